@@ -1,28 +1,31 @@
-"""Evaluation of stored models as a column expression, so that scoring never leaves the JVM."""
+"""The stored form of a model, and its output as a column expression.
+
+The expression suits a few rows per model and recursive forecasts. For many rows per model,
+``tocsin.models.bulk`` gives the same numbers an order of magnitude faster.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A model is a base score plus one leaf per tree plus, for linear models, one slope per feature
-# column. A tree is entered at position 0; a node without a feature is a leaf.
+# A model's output is its base score, plus one leaf of each tree, plus each slope times its feature.
+# A tree is entered at position 0; a node without a feature is a leaf.
 NODE_TYPE = "STRUCT<feature: STRING, threshold: DOUBLE, lt_node: INT, ge_node: INT, leaf: DOUBLE>"
 ARTIFACT_TYPE = (
-    f"STRUCT<base_score: DOUBLE, trees: ARRAY<ARRAY<{NODE_TYPE}>>, slopes: ARRAY<DOUBLE>>"
+    f"STRUCT<base_score: DOUBLE, trees: ARRAY<ARRAY<{NODE_TYPE}>>, "
+    "slopes: ARRAY<STRUCT<feature: STRING, slope: DOUBLE>>>"
 )
 
-_LEVELS_PER_STRIDE = 4
-
 
 def feature_map(features: dict[str, Column]) -> Column:
-    """Named feature columns as the map that ``predict`` takes."""
-    values = [value.cast("double") for value in features.values()]
-    return F.map_from_arrays(F.lit(list(features)), F.array(*values))
+    """Named feature columns as a map from name to value."""
+    values = F.array(*features.values()).cast("array<double>")
+    return F.map_from_arrays(F.lit(list(features)), values)
 
 
-def predict(artifact: Column, feature_columns: Column, features: Column) -> Column:
-    """The unclipped output of ``artifact`` for ``features``, a map from name to value."""
+def predict(artifact: Column, features: Column) -> Column:
+    """The unclipped output of ``artifact`` for the map ``features``."""
 
     def output(values: Column) -> Column:
         boosted = F.aggregate(
@@ -30,8 +33,11 @@ def predict(artifact: Column, feature_columns: Column, features: Column) -> Colu
             artifact["base_score"],
             lambda total, tree: total + _leaf_value(tree, values),
         )
-        terms = F.zip_with(artifact["slopes"], feature_columns, lambda b, name: b * values[name])
-        linear = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+        linear = F.aggregate(
+            artifact["slopes"],
+            F.lit(0.0),
+            lambda total, term: total + term["slope"] * values[term["feature"]],
+        )
         return boosted + F.coalesce(linear, F.lit(0.0))
 
     # Binding the map to a lambda variable builds it once instead of at every node.
@@ -39,20 +45,11 @@ def predict(artifact: Column, feature_columns: Column, features: Column) -> Colu
 
 
 def _leaf_value(tree: Column, values: Column) -> Column:
-    """Walk ``tree`` from its root to a leaf.
-
-    SQL has no loop that stops early, and only its node count bounds a tree's depth. The walk
-    therefore takes strides of a few levels; once at a leaf, a stride costs one null check.
-    """
+    """Walk from the root, with as many steps as the tree has nodes; a leaf leads to itself."""
 
     def descend(node: Column, _: Column) -> Column:
         is_below = values[node["feature"]] < node["threshold"]
         child = tree[F.when(is_below, node["lt_node"]).otherwise(node["ge_node"])]
         return F.when(node["feature"].isNull(), node).otherwise(child)
 
-    def stride(node: Column, _: Column) -> Column:
-        deeper = F.aggregate(F.array_repeat(F.lit(0), _LEVELS_PER_STRIDE), node, descend)
-        return F.when(node["feature"].isNull(), node).otherwise(deeper)
-
-    strides = F.ceil((F.size(tree) - 1) / _LEVELS_PER_STRIDE).cast("int")
-    return F.aggregate(F.array_repeat(F.lit(0), strides), tree[0], stride)["leaf"]
+    return F.aggregate(tree, tree[0], descend)["leaf"]

@@ -4,48 +4,82 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tocsin.functions.clock import HOUR, period_start
 from tocsin.session import materialize
 
-ROWS_PER_SHARD = 250_000
-# At most this many keys are salted. Any other key holds less than one part in so many of the rows.
-_MAX_HOT_KEYS = 10_000
+ROWS_PER_SHARD = 500_000
+MAX_BROADCAST_BYTES = 32 << 20
+# What a broadcast row costs beyond the text of its values.
+_ROW_OVERHEAD_BYTES = 64
 
 
-def salted_join(
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether ``rows`` are small enough to send to every executor."""
+    size = f"sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD_BYTES})"
+    return (rows.selectExpr(size).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left equi-join of ``rows``, however skewed, to a ``lookup`` of any size.
+
+    The lookup is computed once and measured. If it is small it is broadcast and ``rows`` stay
+    where they are. Otherwise this is a ``sharded_join``.
+    """
+    lookup = materialize(lookup)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return sharded_join(rows, lookup, keys, salt, how)
+
+
+def sharded_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     salt: Sequence[str],
     how: str = "inner",
-    rows_per_shard: int = ROWS_PER_SHARD,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left equi-join of ``rows`` to a ``lookup`` of any size that splits hot keys.
-
-    One pass over the key columns finds the keys with more than ``rows_per_shard`` rows. Their
-    rows are dealt to shards by a hash of the ``salt`` columns, and only their lookup rows are
-    copied, once to each shard. Without hot keys this is a plain join.
-    """
-    key_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(key_hash.alias("_key")).count().where(F.col("count") > rows_per_shard)
-    hottest = sizes.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    if not hottest:
-        return rows.join(lookup, list(keys), how)
+    """A shuffle join with hot keys split. ``sizes`` spares counting them if that is done already."""
+    sizes = rows.groupBy(*keys).count() if sizes is None else sizes
+    dealt, copied = with_shards(rows, lookup, sizes, keys, salt, ROWS_PER_SHARD)
+    return dealt.join(copied, [*keys, "_shard"], how).drop("_shard")
 
-    hot = F.broadcast(rows.sparkSession.createDataFrame(hottest, "_key BIGINT, _rows BIGINT"))
-    shards = F.coalesce(F.ceil(F.col("_rows") / rows_per_shard), F.lit(1))
 
-    def sized(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", key_hash).join(hot, "_key", "left")
+def with_shards(
+    rows: DataFrame,
+    lookup: DataFrame,
+    sizes: DataFrame,
+    keys: Sequence[str],
+    salt: Sequence[str],
+    per_shard: int,
+) -> tuple[DataFrame, DataFrame]:
+    """Add a ``_shard`` to both sides that cuts each key's ``count`` in ``sizes`` to ``per_shard``.
 
-    dealt = sized(rows).select(*rows.columns, F.pmod(F.xxhash64(*salt), shards).alias("_shard"))
-    copied = sized(lookup).select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard")
+    The rows of a hot key are dealt to its shards by a hash of the ``salt`` columns, and its lookup
+    rows are copied to each of them. Other keys have one shard, and nothing of theirs is copied.
+    """
+    key_hash = F.xxhash64(*keys).alias("_key")
+    shard_count = F.ceil(F.col("count") / per_shard).alias("_shards")
+    hot = materialize(sizes.select(key_hash, shard_count).where("_shards > 1"))
+    if hot.isEmpty():
+        return rows.withColumn("_shard", F.lit(0)), lookup.withColumn("_shard", F.lit(0))
+    if fits_broadcast(hot):
+        hot = F.broadcast(hot)
+
+    def sharded(side: DataFrame, shard: Column) -> DataFrame:
+        sized = side.select("*", key_hash).join(hot, "_key", "left")
+        return sized.select(*side.columns, shard.alias("_shard"))
+
+    shards = F.coalesce("_shards", F.lit(1))
+    return (
+        sharded(rows, F.pmod(F.xxhash64(*salt), shards)),
+        sharded(lookup, F.explode(F.sequence(F.lit(0), shards - 1))),
     )
-    return dealt.join(copied, [*keys, "_shard"], how).drop("_shard")
 
 
 def as_of_join(
@@ -89,7 +123,7 @@ def as_of_join(
     )
 
     within_hour = Window.partitionBy(key, "_hour").orderBy(F.asc_nulls_first("_order"))
-    spells = materialize(
+    spells = (
         opening.unionByName(timeline, allowMissingColumns=True)
         .withColumn("_until", F.lead("_from").over(within_hour))
         .where("_until IS NULL OR _from < _until")
@@ -97,7 +131,7 @@ def as_of_join(
     )
     is_outside = (F.col(time) < F.col("_from")) | (F.col(time) >= F.col("_until"))
     return (
-        salted_join(placed, spells, [key, "_hour"], salt, "left")
+        lookup_join(placed, spells, [key, "_hour"], salt, "left")
         .where(~is_outside.eqNullSafe(True))
         .select(*rows.columns, "_state.*")
     )

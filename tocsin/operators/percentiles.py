@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tocsin.operators.joins import salted_join
+from tocsin.operators.joins import lookup_join
 from tocsin.session import materialize
 
 MAX_SORTED_VALUES = 200_000
@@ -62,7 +62,7 @@ def _narrow(
     tally: DataFrame, searches: DataFrame, keys: Sequence[str], bin_number: Column
 ) -> DataFrame:
     """Reduce each search to the bin that holds its position, now counted within that bin."""
-    in_range = salted_join(tally, searches, keys, ["value"]).where("value BETWEEN low AND high")
+    in_range = lookup_join(tally, searches, keys, ["value"]).where("value BETWEEN low AND high")
     bins = _summarise(in_range, [*keys, "name", "position", bin_number.alias("bin")])
     below = F.sum("total").over(Window.partitionBy(*keys, "name").orderBy("bin")) - F.col("total")
     return (

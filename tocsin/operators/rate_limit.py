@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tocsin.functions.clock import MICROS
-from tocsin.operators.joins import salted_join
+from tocsin.operators.joins import lookup_join, sharded_join
 from tocsin.operators.traffic import client_key, rate_limited, requests_once
 from tocsin.session import materialize, scratch_folder
 from tocsin.settings import DEFAULTS, Settings
@@ -68,28 +68,24 @@ def decide(
     limit, window = settings.max_requests, settings.window_seconds * MICROS
     bucketed = materialize(_bucketed(requests, window))
     plan = materialize(_replay_plan(bucketed, [limit], rows_per_leg))
-    placed = salted_join(bucketed, plan, _BUCKET, ["request_id"], "left")
+    placed = lookup_join(bucketed, plan, _BUCKET, ["request_id"], "left")
     replayed = _replay(placed.where("run IS NOT NULL"), plan, window)
     admitted = placed.where("run IS NULL").select(*_REPLAYED).unionByName(replayed)
 
     nearby = (
-        admitted.selectExpr("client_key", "explode(array(bucket, bucket + 1)) AS bucket", "at", "request_id")
+        admitted.withColumn("bucket", F.expr("explode(array(bucket, bucket + 1))"))
         .groupBy(*_BUCKET)
-        .agg(F.expr("collect_list((at, request_id)) AS admissions"))
+        .agg(F.expr("sort_array(collect_list((at, request_id))) AS admissions"))
     )
-    holds_slot = (
-        f"a.at > at - {window} AND (a.at < at OR a.at = at AND a.request_id < request_id)"
-    )
-    return (
-        salted_join(bucketed, nearby, _BUCKET, ["request_id"])
-        .selectExpr("*", f"filter(admissions, a -> {holds_slot}).at AS slots")
-        .selectExpr(
-            *requests.columns,
-            f"size(slots) < {limit} AS allowed",
-            f"greatest({limit} - 1 - size(slots), 0) AS remaining",
-            f"if(size(slots) < {limit}, 0, int((array_min(slots) + {window} - at) DIV {MICROS}) + 1)"
-            " AS retry_after_seconds",
-        )
+    matched = sharded_join(bucketed, nearby, _BUCKET, ["request_id"], sizes=plan)
+    # The slots in use are the admissions from the first unexpired one up to the request itself.
+    prefixes = {"expired": f"{{}}.at <= at - {window}", "earlier": "{} < (at, request_id)"}
+    return _count_prefixes(matched, prefixes, 2 * limit).selectExpr(
+        *requests.columns,
+        f"earlier - expired < {limit} AS allowed",
+        f"greatest({limit - 1} - (earlier - expired), 0) AS remaining",
+        f"if(allowed, 0, int((admissions[expired].at + {window} - at) DIV {MICROS}) + 1)"
+        " AS retry_after_seconds",
     )
 
 
@@ -104,7 +100,7 @@ def sizing(
     limits = sorted(set(limits))
     bucketed = materialize(_bucketed(requests, window))
     plan = materialize(_replay_plan(bucketed, limits, rows_per_leg))
-    admitted = _replay(salted_join(bucketed, plan, _BUCKET, ["request_id"]), plan, window)
+    admitted = _replay(lookup_join(bucketed, plan, _BUCKET, ["request_id"]), plan, window)
     denials = (
         plan.selectExpr("max_requests", "client_key", "count AS denied")
         .unionByName(admitted.selectExpr("max_requests", "client_key", "-1L AS denied"))
@@ -123,6 +119,22 @@ def _bucketed(requests: DataFrame, window: int) -> DataFrame:
     return timed.selectExpr("*", f"(at - pmod(at, {window})) DIV {window} AS bucket")
 
 
+def _count_prefixes(rows: DataFrame, conditions: dict[str, str], longest: int) -> DataFrame:
+    """Add, per condition, how many of the sorted ``admissions`` meet it before one does not.
+
+    This is a binary search unrolled into projections, which Spark compiles; a higher-order
+    function would be interpreted and visit every element.
+    """
+    rows = rows.selectExpr("*", *(f"0 AS {name}" for name in conditions))
+    for step in (1 << bit for bit in reversed(range(longest.bit_length()))):
+        advanced = (
+            f"{name} + if({met.format(f'get(admissions, {name} + {step - 1})')}, {step}, 0) {name}"
+            for name, met in conditions.items()
+        )
+        rows = rows.selectExpr(f"* EXCEPT ({', '.join(conditions)})", *advanced)
+    return rows
+
+
 def _replay_plan(bucketed: DataFrame, limits: Sequence[int], rows_per_leg: int) -> DataFrame:
     """The buckets to replay under each limit, with their request ``count``, ``run`` and ``leg``.
 
@@ -186,7 +198,7 @@ def _thin_floods(requests: DataFrame, held: DataFrame, window: int) -> DataFrame
     expiries = held.groupBy(*_RUN).agg(F.expr(f"collect_list(at + {window}) AS expiries"))
     stretch = Window.partitionBy(*_RUN, "expired").orderBy("at", "request_id")
     earliest = (
-        salted_join(flooded, expiries, _RUN, ["request_id"], "left")
+        lookup_join(flooded, expiries, _RUN, ["request_id"], "left")
         .selectExpr("*", "array_size(filter(expiries, expiry -> expiry <= at)) AS expired")
         .withColumn("place", F.row_number().over(stretch))
         .where(F.col("place") <= largest_limit)

@@ -76,11 +76,15 @@ def serving_models(versions: DataFrame, promotions: DataFrame) -> DataFrame:
     return loadable(versions).join(pointers(promotions), VERSION_KEY, "left_semi")
 
 
-def with_version_in_force(rows: DataFrame, promotions: DataFrame, time: str, row_id: str) -> DataFrame:
-    """Add the ``model_version`` at which the row's model pointed at ``time``, if any."""
-    return as_of_join(
-        rows, promotions, "model_name", time, PROMOTION_ORDER, ["model_version"], [row_id]
-    )
+def with_version_in_force(
+    rows: DataFrame, promotions: DataFrame, time: str, row_id: str, details: Sequence[str] = ()
+) -> DataFrame:
+    """Add the ``model_version`` at which the row's model pointed at ``time``, if any.
+
+    ``details`` are further columns of that promotion to add.
+    """
+    values = ["model_version", *details]
+    return as_of_join(rows, promotions, "model_name", time, PROMOTION_ORDER, values, [row_id])
 
 
 def version_listing(versions: DataFrame) -> DataFrame:

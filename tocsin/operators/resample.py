@@ -99,7 +99,7 @@ def fill_gaps(counts: DataFrame, key: str, axis: Column) -> DataFrame:
     """
     busy = spread(counts, key).groupBy(key).agg(F.expr("collect_list((period, count)) AS busy"))
     quiet = "transform(array_except(axis, busy.period), p -> (p AS period, 0L AS count))"
-    return busy.withColumn("axis", axis).selectExpr(key, f"inline(sort_array(busy || {quiet}))")
+    return busy.withColumn("axis", axis).selectExpr(key, f"inline(busy || {quiet})")
 
 
 def periods_between(first: Column, last: Column) -> Column:
@@ -164,4 +164,4 @@ def _labelled(counts: DataFrame, period: Period) -> DataFrame:
         "series_name",
         period.label(F.col("period")).alias(period.column),
         F.col("count").alias("alert_count"),
-    )
+    ).sortWithinPartitions("series_name", period.column)

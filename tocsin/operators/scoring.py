@@ -1,78 +1,69 @@
-"""Answers to forecast requests, each from the model version in force when it arrived.
-
-The registry grows with the data, so models are joined to requests, never broadcast. A model is
-attached once per request, and the requests of a popular version are salted over many tasks.
-"""
+"""Answers to forecast requests, each from the model version in force when it arrived."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions.clock import HOUR, period_start
 from tocsin.functions.metrics import error_metrics
-from tocsin.functions.prediction import predict
+from tocsin.models import bulk
 from tocsin.operators import registry
-from tocsin.operators.joins import salted_join
+from tocsin.operators.joins import lookup_join
 from tocsin.operators.registry import VERSION_KEY
 from tocsin.operators.validation import distinct_events
 from tocsin.session import materialize
 
-# The HTTP status that the service answers for each verdict.
-STATUS_CODES = {"malformed": 422, "model_not_found": 404, "missing_features": 422, "ok": 200}
-# Scoring costs far more per row than joining does, so its shards are smaller than usual.
-_REQUESTS_PER_SHARD = 20_000
+_LACKING = "transform(items, item -> array_except(feature_columns, map_keys(item.features)))"
 
 
-def answer(parsed: DataFrame, versions: DataFrame, promotions: DataFrame) -> DataFrame:
-    """Add to each parsed request its ``verdict``, ``status_code`` and ``predictions``.
+def judge_requests(parsed: DataFrame, versions: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Add to each parsed request its ``verdict`` and the ``status_code`` that the service answers.
 
-    A request is accepted or rejected whole. Only an ``ok`` one has predictions, one per item.
-    ``model_version`` and ``feature_columns`` are those of the version in force. If the predictions
-    are not selected, the models' trees are not read.
+    A request is accepted or rejected whole. ``model_version`` is the version in force, and
+    ``feature_columns`` its inputs; these are null unless it loads. No model's trees are read.
     """
+    inputs = registry.loadable(versions).select(*VERSION_KEY, "feature_columns")
     timed = registry.with_version_in_force(
-        materialize(parsed), promotions, "received_at", "scoring_id"
-    )
-    models = registry.loadable(versions).select(*VERSION_KEY, "feature_columns", "artifact")
-    matched = salted_join(timed, models, VERSION_KEY, ["scoring_id"], "left", _REQUESTS_PER_SHARD)
-
-    verdict = (
-        F.when(~F.col("well_formed"), "malformed")
-        .when(F.isnull("feature_columns"), "model_not_found")
-        .when(F.exists("items", lambda item: F.size(_lacking(item)) > 0), "missing_features")
-        .otherwise("ok")
+        materialize(parsed),
+        promotions.join(inputs, VERSION_KEY, "left"),
+        "received_at",
+        "scoring_id",
+        ["feature_columns"],
     )
-    codes = F.map_from_arrays(F.lit(list(STATUS_CODES)), F.lit(list(STATUS_CODES.values())))
-    predictions = F.transform(
-        "items", lambda item: predict(F.col("artifact"), F.col("feature_columns"), item["features"])
+    verdict = f"""
+        CASE WHEN NOT well_formed THEN 'malformed'
+             WHEN feature_columns IS NULL THEN 'model_not_found'
+             WHEN size(flatten({_LACKING})) > 0 THEN 'missing_features'
+             ELSE 'ok' END
+    """
+    return timed.selectExpr(
+        "*",
+        f"{verdict} AS verdict",
+        "CASE verdict WHEN 'ok' THEN 200 WHEN 'model_not_found' THEN 404 ELSE 422 END status_code",
     )
-    return (
-        matched.withColumn("verdict", verdict)
-        .withColumn("status_code", codes[F.col("verdict")])
-        .withColumn("predictions", F.when(F.col("verdict") == "ok", predictions))
-        .drop("artifact", "well_formed")
+
+
+def score_accepted(judged: DataFrame, versions: DataFrame) -> DataFrame:
+    """The ``ok`` requests, each with the ``regions`` and ``predictions`` of its items in order."""
+    accepted = judged.where("verdict = 'ok'").selectExpr(
+        "scoring_id", "received_at", *VERSION_KEY, "items.region regions", "items.features inputs"
     )
+    return bulk.with_predictions(accepted, versions, ["scoring_id"])
 
 
-def item_predictions(answered: DataFrame) -> DataFrame:
-    """One row per item of the accepted requests, with its label and its prediction."""
-    scored = F.posexplode(F.arrays_zip(F.col("items.region").alias("region"), "predictions"))
-    return answered.select("*", scored.alias("item_no", "scored")).selectExpr(
-        "scoring_id",
-        "received_at",
-        "item_no",
-        "scored.region",
-        *VERSION_KEY,
-        "scored.predictions AS prediction",
+def item_predictions(scored: DataFrame) -> DataFrame:
+    """One row per item of the scored requests, with its label and its prediction."""
+    return scored.selectExpr("*", "posexplode(predictions) AS (item_no, prediction)").selectExpr(
+        "scoring_id", "received_at", "item_no", "regions[item_no] region", *VERSION_KEY, "prediction"
     )
 
 
-def missing_features(answered: DataFrame) -> DataFrame:
+def missing_features(judged: DataFrame) -> DataFrame:
     """One row per item that lacks inputs of its model, with their names in the model's order."""
     return (
-        answered.where("well_formed AND feature_columns IS NOT NULL")
-        .select("*", F.posexplode(F.transform("items", _lacking)).alias("item_no", "missing_features"))
+        judged.where("well_formed AND feature_columns IS NOT NULL")
+        .selectExpr("*", f"posexplode({_LACKING}) AS (item_no, missing_features)")
         .where("size(missing_features) > 0")
         .select("scoring_id", "item_no", *VERSION_KEY, "missing_features")
     )
@@ -108,12 +99,8 @@ def served_accuracy(items: DataFrame, alerts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("alert_count"))
     )
     return (
-        salted_join(forecasts, actuals, cell, ["scoring_id", "item_no"], "left")
+        lookup_join(forecasts, actuals, cell, ["scoring_id", "item_no"], "left")
         .fillna(0, ["alert_count"])
         .groupBy(*VERSION_KEY)
         .agg(F.count("*").alias("forecasts"), *error_metrics())
     )
-
-
-def _lacking(item: Column) -> Column:
-    return F.array_except("feature_columns", F.map_keys(item["features"]))

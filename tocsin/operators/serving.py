@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from tocsin.functions.clock import HOUR, add_seconds, calendar_features
 from tocsin.functions.metrics import error_metrics
 from tocsin.functions.prediction import feature_map, predict
+from tocsin.models import bulk
 from tocsin.operators import degradation, holdout, registry
-from tocsin.operators.features import feature_names, lag_columns
-from tocsin.session import spread
+from tocsin.operators.features import TARGET, feature_names, lag_columns
+from tocsin.session import materialize, spread
 from tocsin.settings import DEFAULTS, Settings
 
 
-def with_prediction(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add the ``prediction`` for rows that hold feature columns and a registered model."""
-    features = feature_map({name: F.col(name) for name in feature_names(settings.lags)})
-    return rows.withColumn("prediction", _output(features))
+def predict_rows(rows: DataFrame, versions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Replace the feature columns of hourly rows by the ``prediction`` of the version they name."""
+    names = feature_names(settings.lags)
+    inputs = F.array(feature_map({name: F.col(name) for name in names}))
+    packed = materialize(rows).withColumn("inputs", inputs).drop(*names)
+    scored = bulk.with_predictions(packed, versions, ["hour_start"])
+    return scored.selectExpr("* EXCEPT (predictions)", "predictions[0] AS prediction")
 
 
 def recursive_forecast(
@@ -45,7 +49,7 @@ def recursive_forecast(
     def prepend_prediction(values: Column, step: Column) -> Column:
         calendar = calendar_features(add_seconds("last_hour", step * HOUR), settings.time_zone)
         lagged = {name: F.element_at(values, lag) for name, lag in lags.items()}
-        return F.array_prepend(values, _output(feature_map({**calendar, **lagged})))
+        return F.array_prepend(values, predict(F.col("artifact"), feature_map(calendar | lagged)))
 
     extended = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), history, prepend_prediction)
     predictions = F.posexplode(F.reverse(F.slice(extended, 1, horizon)))
@@ -68,14 +72,14 @@ def compare_on_holdout(
     series: DataFrame, versions: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """A/B each model's newest loadable version (a) with the one before (b) on today's holdout."""
-    loadable = registry.loadable(versions)
-    # Choosing on the keys alone keeps the trees of all older versions out of the sort.
-    chosen = registry.newest(loadable.select(*registry.VERSION_KEY), 2)
-    contenders = loadable.join(chosen, registry.VERSION_KEY)
+    contenders = registry.newest(registry.loadable(versions).select(*registry.VERSION_KEY), 2)
     _, test_rows = holdout.train_test(holdout.split_features(series, settings))
     named = test_rows.withColumn("model_name", registry.model_of_series(settings.production_model))
+    matched = named.join(contenders, "model_name").select(
+        *registry.VERSION_KEY, "hour_start", TARGET, *feature_names(settings.lags)
+    )
     sides = (
-        with_prediction(spread(named, "model_name").join(contenders, "model_name"), settings)
+        predict_rows(matched, versions, settings)
         .groupBy(*registry.VERSION_KEY)
         .agg(F.struct(*error_metrics()).alias("metrics"))
     )
@@ -92,7 +96,3 @@ def compare_on_holdout(
         .withColumn("evaluation_type", F.lit("holdout_ab"))
     )
     return degradation.compare(pairs)
-
-
-def _output(features: Column) -> Column:
-    return predict(F.col("artifact"), F.col("feature_columns"), features)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tocsin.functions.clock import DAY, HOUR, MINUTE, period_index, period_start, utc_date
+from tocsin.functions.metrics import fixed_point
 from tocsin.operators import registry
 from tocsin.operators.percentiles import exact_percentiles
 from tocsin.operators.resample import fill_gaps, periods_between
@@ -148,11 +149,11 @@ def slo_report(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     max_latency, max_errors = float(settings.slo_p95_seconds), float(settings.slo_error_rate)
     hourly = log.withColumn("hour_start", period_start("requested_at", HOUR))
     latency_ok, errors_ok = F.col("p95_s") <= max_latency, F.col("error_rate") <= max_errors
-    too_slow = F.format_string(f"p95 latency %.3fs exceeds SLO {max_latency:.3f}s", "p95_s")
-    too_faulty = F.format_string(f"error rate %.3f exceeds SLO {max_errors:.3f}", "error_rate")
+    too_slow = f"p95 latency %ss exceeds SLO {max_latency:.3f}s"
+    too_faulty = f"error rate %s exceeds SLO {max_errors:.3f}"
     messages = F.array(
-        F.when(~latency_ok, too_slow),
-        F.when(~errors_ok, too_faulty),
+        F.when(~latency_ok, F.format_string(too_slow, fixed_point("p95_s", 3))),
+        F.when(~errors_ok, F.format_string(too_faulty, fixed_point("error_rate", 3))),
         F.when(latency_ok & errors_ok, "All SLO targets met."),
     )
     return latency_summary(hourly, ["url_path", "hour_start"], {"p95_s": 95}).withColumns(

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.operators import resample
-from tocsin.operators.validation import distinct_events
 from tocsin.plans.evaluate import evaluate_baselines, tune
-from tocsin.plans.prepare import prepare_series
+from tocsin.plans.prepare import extended_series, prepare_series
 from tocsin.session import concurrently
 from tocsin.settings import DEFAULTS, Settings
-from tocsin.sources.loaders import load_source
 
 
 def run_analysis(
@@ -27,10 +25,7 @@ def run_analysis(
     ``extended_location`` is a longer history of the same source type for the seasonal model.
     """
     series, features = prepare_series(spark, source_type, location, output, settings)
-    extended = None
-    if extended_location:
-        longer = load_source(spark, source_type, extended_location, settings)
-        extended = resample.overall_series(distinct_events(longer.rows))
+    extended = extended_series(spark, source_type, extended_location, settings)
     scores, _ = concurrently(
         spark,
         lambda: evaluate_baselines(series, output, settings, extended),

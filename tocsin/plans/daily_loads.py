@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.functions.clock import HOUR, period_start, utc_date
-from tocsin.operators.validation import valid_rows
+from tocsin.operators.joins import lookup_join
+from tocsin.operators.validation import EVENT_KEY, valid_rows
 from tocsin.session import concurrently, materialize
 from tocsin.sinks.tables import Table
 
@@ -52,9 +53,12 @@ class HourlyCounts:
             rows = rows.where(F.col("load_date") < before)
         loads = rows.groupBy("load_date").agg(F.count("*").alias("row_count"))
         pending = materialize(loads.join(self.applied.read(), loads.columns, "left_anti"))
-        (dates,) = pending.agg(F.collect_set("load_date")).first()
-        if dates:
-            self._merge(valid_rows(rows).where(F.col("load_date").isin(dates)))
+        first, last = pending.selectExpr("min(load_date)", "max(load_date)").first()
+        if first is not None:
+            # The range reaches the scan; the join then picks the pending dates within it.
+            in_range = f"loaded_at >= '{first}T00:00:00Z' AND loaded_at <= '{last}T23:59:59.999999Z'"
+            dates = pending.select("load_date")
+            self._merge(lookup_join(valid_rows(rows).where(in_range), dates, ["load_date"], EVENT_KEY))
             self.applied.write(pending)
         return self.counts.read()
 

@@ -111,7 +111,7 @@ def roll_back(models: ModelRegistry, settings: Settings = DEFAULTS) -> DataFrame
 def promote_verified(models: ModelRegistry, targets: DataFrame, origin: str) -> None:
     """Move the pointers to ``targets``, provided that every one loads and predicts a number."""
     zeros = F.expr("map_from_entries(transform(array_distinct(feature_columns), f -> (f, 0D)))")
-    trial = predict(F.col("artifact"), F.col("feature_columns"), zeros)
+    trial = predict(F.col("artifact"), zeros)
     loaded = targets.join(registry.loadable(models.versions()), VERSION_KEY, "left")
     broken = loaded.where(~(F.abs(trial) < float("inf")).eqNullSafe(True))
     require_none(broken.select(*VERSION_KEY), "No pointer was moved, as some versions do not load")

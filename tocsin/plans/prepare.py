@@ -61,6 +61,18 @@ def prepare_series(
     return Prepared(series, features)
 
 
+def extended_series(
+    spark: SparkSession, source_type: str, location: str | None, settings: Settings = DEFAULTS
+) -> DataFrame | None:
+    """The overall series of a longer history at ``location``, if one is given."""
+    if not location:
+        return None
+    events = validation.distinct_events(load_source(spark, source_type, location, settings).rows)
+    series = materialize(resample.overall_series(events))
+    validation.require_rows(series, f"{location} has no usable alert")
+    return series
+
+
 def _row_account(usable: DataFrame, quarantine: DataFrame, overall: DataFrame) -> DataFrame:
     """One row: the events, the repeats that were dropped, and the rejected rows by reason."""
     reasons = quarantine.groupBy("reason").count()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from tocsin.operators.resample import only_overall
 from tocsin.operators.validation import ValidationError, require_none
 from tocsin.plans import monitor
 from tocsin.plans.evaluate import evaluate_baselines, tune
-from tocsin.plans.prepare import prepare_series
+from tocsin.plans.prepare import extended_series, prepare_series
 from tocsin.plans.stores import DriftReferences, ModelRegistry
 from tocsin.session import concurrently, materialize
 from tocsin.settings import DEFAULTS, Settings
@@ -32,6 +33,7 @@ def retrain(
     references: DriftReferences,
     output: str,
     settings: Settings = DEFAULTS,
+    extended_location: str | None = None,
 ) -> DataFrame:
     """The scheduled retrain of the production model. Returns a one-row summary.
 
@@ -55,9 +57,11 @@ def retrain(
         chosen = tuning.searched_params(tuning.TREES, params)
         return _fit_production(overall, params, run_info, settings), {**run_info, **chosen}
 
-    (model, facts), drift_alerts, _ = concurrently(
-        spark, train, count_drift_alerts, lambda: evaluate_baselines(series, output, settings)
-    )
+    def evaluate() -> None:
+        extended = extended_series(spark, source_type, extended_location, settings)
+        evaluate_baselines(series, output, settings, extended)
+
+    (model, facts), drift_alerts, _ = concurrently(spark, train, count_drift_alerts, evaluate)
     version = models.register(model)
     reloaded, compared = concurrently(
         spark,
@@ -85,15 +89,16 @@ def publish_linear_models(
             *METRICS,
             F.lit(features).alias("feature_columns"),
             F.expr("to_json((false AS tuned, n_train, n_test)) AS run_info"),
-            F.expr(f"(coefficients[0], array(), slice(coefficients, 2, {len(features)})) artifact"),
+            linear.artifact(features).alias("artifact"),
         )
     )
     version = models.register(new_models)
 
     reloaded = models.serving().where(F.col("model_version") == version)
+    in_force = reloaded.select(*registry.VERSION_KEY, "run_info")
     upcoming = next_hour_features(series, settings.lags, settings.time_zone)
-    matched = upcoming.withColumn("model_name", model_name).join(reloaded, "model_name")
-    return serving.with_prediction(matched, settings).selectExpr(
+    matched = upcoming.withColumn("model_name", model_name).join(in_force, "model_name")
+    return serving.predict_rows(matched, reloaded, settings).selectExpr(
         "series_name",
         *registry.VERSION_KEY,
         "bigint(get_json_object(run_info, '$.n_train')) AS n_train",
@@ -136,15 +141,16 @@ def _verify(
     models: ModelRegistry, version: str, overall: DataFrame, settings: Settings
 ) -> dict[str, Any]:
     """Score what the pointer loads; it must be ``version`` and reproduce its saved error."""
-    _, test_rows = holdout.train_test(holdout.split_features(overall, settings))
     served = models.serving().where(F.col("model_name") == settings.production_model)
-    loaded = served.select(F.struct("model_version", "metrics", "feature_columns", "artifact"))
-    matched = test_rows.withColumn("model", loaded.scalar()).select("*", "model.*")
-    score = holdout.score(serving.with_prediction(matched, settings), "model_version", "metrics")
-    found = score.where("abs(mae - metrics.mae) <= 1e-9 * (1 + mae)").first()
-    if found is None or found.model_version != version:
-        raise ValidationError(f"Version {version} was saved but does not load as it was fitted")
-    return {"n_train": found.n_train, "n_test": found.n_test, "reloaded_mae": found.mae}
+    pointed = served.select("model_version", "metrics.mae").first()
+    if pointed is None or pointed.model_version != version:
+        raise ValidationError(f"Version {version} was saved, but the pointer does not load it")
+    _, test_rows = holdout.train_test(holdout.split_features(overall, settings))
+    key = {"model_name": F.lit(settings.production_model), "model_version": F.lit(version)}
+    score = holdout.score(serving.predict_rows(test_rows.withColumns(key), served, settings)).first()
+    if not math.isclose(score.mae, pointed.mae, abs_tol=1e-9):
+        raise ValidationError(f"Version {version} scores {score.mae} once loaded, not {pointed.mae}")
+    return {"n_train": score.n_train, "n_test": score.n_test, "reloaded_mae": score.mae}
 
 
 def _compare_with_predecessor(models: ModelRegistry, output: str, settings: Settings) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tocsin.operators import scoring
 from tocsin.session import concurrently, materialize
@@ -21,12 +20,10 @@ def score_requests(
 ) -> DataFrame:
     """Write ``predictions`` and the ``rejected`` requests with their reason; return the former."""
     parsed = parse_requests(requests, settings.production_model)
-    labels_only = F.expr("transform(items, item -> struct(item.region AS region))")
-    answered = materialize(
-        scoring.answer(parsed, versions, promotions).withColumn("items", labels_only)
-    )
-    predictions = scoring.item_predictions(answered).drop("received_at")
-    rejected = answered.where("verdict != 'ok'").selectExpr(
+    judged = materialize(scoring.judge_requests(parsed, versions, promotions))
+    scored = scoring.score_accepted(judged, versions)
+    predictions = scoring.item_predictions(scored).drop("received_at")
+    rejected = judged.where("verdict != 'ok'").selectExpr(
         "scoring_id", "received_at", "model_name", "status_code", "verdict AS reason"
     )
     stored, _ = concurrently(

@@ -8,6 +8,7 @@ from tocsin.operators import registry, scoring, serving
 from tocsin.operators.resample import busy_periods
 from tocsin.plans.score import score_requests
 from tocsin.queries.common import archive_events, output_folder
+from tocsin.session import materialize
 from tocsin.sinks.tables import publish
 from tocsin.sources.forecast_requests import parse_requests
 from tocsin.sources.tables import read_table
@@ -21,7 +22,7 @@ def batch_scoring_job(spark: SparkSession, data_dir: str, output: str | None = N
 
 def scoring_request_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict and HTTP status that the service would give each request."""
-    return _answers(spark, data_dir).selectExpr(
+    return _judged(spark, data_dir).selectExpr(
         "scoring_id",
         "verdict",
         "status_code",
@@ -32,7 +33,7 @@ def scoring_request_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request items that lack inputs of their model, and which inputs."""
-    return scoring.missing_features(_answers(spark, data_dir))
+    return scoring.missing_features(_judged(spark, data_dir))
 
 
 def scoring_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +44,10 @@ def scoring_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def served_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version's error on the regional forecasts that it served, against what then happened."""
-    items = scoring.item_predictions(_answers(spark, data_dir, "is_batch"))
-    return scoring.served_accuracy(items, read_table(spark, data_dir, "alert_events"))
+    batches = materialize(_judged(spark, data_dir, "is_batch"))
+    scored = scoring.score_accepted(batches, read_table(spark, data_dir, "model_versions"))
+    archive = read_table(spark, data_dir, "alert_events")
+    return scoring.served_accuracy(scoring.item_predictions(scored), archive)
 
 
 def next_day_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -59,6 +62,6 @@ def _registry(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in ("model_versions", "model_promotions")]
 
 
-def _answers(spark: SparkSession, data_dir: str, which: str = "true") -> DataFrame:
+def _judged(spark: SparkSession, data_dir: str, which: str = "true") -> DataFrame:
     requests = read_table(spark, data_dir, "scoring_requests").where(which)
-    return scoring.answer(parse_requests(requests), *_registry(spark, data_dir))
+    return scoring.judge_requests(parse_requests(requests), *_registry(spark, data_dir))

@@ -78,8 +78,8 @@ WITH {REQUESTS}
 SELECT url_path, hour_start, n AS requests, failed, failed / n AS error_rate,
     durations[1 + round_even(0.95::DOUBLE * (n - 1), 0)::BIGINT] AS p95_s,
     p95_s <= 0.5 AS latency_ok, error_rate <= 0.01 AS errors_ok, latency_ok AND errors_ok AS passed,
-    if(latency_ok, [], [printf('p95 latency %.3fs exceeds SLO 0.500s', p95_s + 1e-12)])
-        || if(errors_ok, [], [printf('error rate %.3f exceeds SLO 0.010', error_rate + 1e-12)])
+    if(latency_ok, [], [printf('p95 latency %.3fs exceeds SLO 0.500s', p95_s)])
+        || if(errors_ok, [], [printf('error rate %.3f exceeds SLO 0.010', error_rate)])
         || if(passed, ['All SLO targets met.'], []) AS messages
 FROM (
     SELECT url_path, hour_start, count(*) AS n, count(*) FILTER (status_code >= 400) AS failed,

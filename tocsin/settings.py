@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields
@@ -79,12 +80,20 @@ class Settings:
             raise ValueError(f"Unknown time zone: {self.time_zone}") from error
 
     @classmethod
-    def from_file(cls, path: str | Path) -> Settings:
-        """Read a flat TOML file; settings that it leaves out keep their defaults."""
-        given = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    def load(cls, path: str | Path | None = None) -> Settings:
+        """The defaults, overridden by a flat TOML file and then by ``TOCSIN_*`` variables.
+
+        A variable holds plain text for a text setting, and a TOML value for any other.
+        """
+        given = tomllib.loads(Path(path).read_text(encoding="utf-8")) if path else {}
         unknown = sorted(given.keys() - {setting.name for setting in fields(cls)})
         if unknown:
             raise ValueError(f"Unknown settings: {unknown}")
+        for setting in fields(cls):
+            text = os.environ.get(f"TOCSIN_{setting.name.upper()}")
+            if text is not None:
+                is_text = isinstance(setting.default, str)
+                given[setting.name] = text if is_text else tomllib.loads(f"value = {text}")["value"]
         return cls(**given)
 
 

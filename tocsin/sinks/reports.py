@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.functions.metrics import METRICS, fixed_point
 from tocsin.operators.resample import OVERALL, only_overall
 from tocsin.operators.validation import require_rows
 from tocsin.session import concurrently
@@ -41,12 +42,12 @@ def write_json(row: DataFrame, path: str) -> str:
 def summary_rows(scores: DataFrame) -> DataFrame:
     """Add the ``section``, ``label`` and ``line_text`` that each score has in the summary."""
     is_overall = f"series_name = '{OVERALL}'"
+    cells = F.concat_ws(" | ", "label", *(fixed_point(metric, 3) for metric in METRICS))
     return scores.selectExpr(
         "*",
         f"if({is_overall}, 'Global Baselines', 'Regional ' || model || ' (Holdout)') AS section",
         f"if({is_overall}, model, series_name) AS label",
-        "format_string('| %s | %.3f | %.3f | %.3f |', label, mae, rmse, mape) AS line_text",
-    )
+    ).withColumn("line_text", F.format_string("| %s |", cells))
 
 
 def write_evaluation(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tocsin.functions import clock
 from tocsin.functions.parsing import csv_fields, evaluated_once, unquote
-from tocsin.operators.joins import salted_join
+from tocsin.operators.joins import lookup_join
 from tocsin.operators.ordering import with_block_totals
 from tocsin.operators.validation import require_none
 from tocsin.session import materialize
@@ -52,10 +52,10 @@ def raw_rows(
     whether the file has the column. The fields are null if it does not, or if the line is not
     ``well_formed``: its quoting is broken or its field count is not the header's.
     """
-    data = lines.where("line_no > 1 AND line_text != ''")
     headers = _headers(lines, settings, column_map)
-    matched = salted_join(data, headers, ["file_id"], ["line_no"], "left")
-    split = matched.withColumn("fields", evaluated_once(csv_fields(F.col("line_text"))))
+    matched = lookup_join(lines, headers, ["file_id"], ["line_no"], "left")
+    data = matched.where("line_no > 1 AND line_text != ''")
+    split = data.withColumn("fields", evaluated_once(csv_fields(F.col("line_text"))))
     well_formed = F.expr("coalesce(array_size(fields) = width, false)")
 
     def field(position: str) -> Column:

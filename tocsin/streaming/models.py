@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tocsin.functions.metrics import METRICS
 from tocsin.operators import degradation, registry, scoring
 from tocsin.plans.stores import ModelRegistry
+from tocsin.session import materialize
 from tocsin.settings import DEFAULTS, Settings
 from tocsin.sources.forecast_requests import parse_requests
 from tocsin.streaming.job import StreamJob, unseen
@@ -32,10 +34,11 @@ class Scorer(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         new = unseen(batch, self.responses, ["scoring_id"], batch_id)
         parsed = parse_requests(new, self.settings.production_model)
-        answered = scoring.answer(parsed, self._models.versions(), self._models.promotions())
-        responses = answered.selectExpr(
-            "* EXCEPT (model_version)", "if(verdict = 'ok', model_version, NULL) AS model_version"
-        )
+        versions = self._models.versions()
+        judged = materialize(scoring.judge_requests(parsed, versions, self._models.promotions()))
+        accepted = scoring.score_accepted(judged, versions).withColumn("status_code", F.lit(200))
+        rejected = judged.where("verdict != 'ok'").select("scoring_id", "received_at", "status_code")
+        responses = accepted.unionByName(rejected, allowMissingColumns=True)
         self.responses.write(responses, batch_id)
 
     def result(self) -> DataFrame:
