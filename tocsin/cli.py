@@ -41,7 +41,7 @@ from tocsin.sources.tables import read_table_at
 _QUERY_MODULES = (ingestion, series, forecasting, lifecycle, data_drift, inference, service, streams)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one subcommand and show the start of its result; return the exit status."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
@@ -52,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         settings = Settings.load(getattr(arguments, "settings", None))
         if getattr(arguments, "tuning", False):
             settings = replace(settings, tuning=True)
-        spark = build_session(f"tocsin {arguments.command}")
+        spark = spark or build_session(f"tocsin {arguments.command}")
         arguments.run(spark, arguments, settings).show(truncate=False)
     except ValueError as error:
         print(f"tocsin {arguments.command}: {error}", file=sys.stderr)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tocsin.functions.clock import DAY, MINUTE, period_index
@@ -31,24 +31,26 @@ _BUCKETS = [f"bucket_{index}" for index in range(len(LATENCY_BOUNDS))]
 
 
 class AlertRule(NamedTuple):
-    """Fires once the sum of ``measure`` over ``minutes`` has exceeded ``limit`` at a tick and at
-    the ``hold`` ticks before it. ``measure`` is a SQL expression over the ``COUNTERS``."""
+    """Fires at a tick if its condition is met there and at the ``hold`` ticks before.
+
+    The condition is that ``measure``, a SQL expression over the ``COUNTERS``, summed over the last
+    ``minutes``, passes the comparison ``breach``.
+    """
 
     name: str
     severity: str
     measure: str
-    limit: int
+    breach: str
     minutes: int
     hold: int
 
 
 RULES = (
-    AlertRule("rate_limit_rejections", "warning", "rejections", limit=10, minutes=5, hold=5),
-    AlertRule("auth_failures", "warning", "auth_failures", limit=5, minutes=5, hold=5),
+    AlertRule("rate_limit_rejections", "warning", "rejections", "> 10", minutes=5, hold=5),
+    AlertRule("auth_failures", "warning", "auth_failures", "> 5", minutes=5, hold=5),
     # The 95th percentile is above a second when over one request in 20 takes longer.
-    AlertRule("latency_p95", "warning", "20 * slow_requests - requests", 0, minutes=5, hold=10),
-    # Sixty silent minutes out of sixty.
-    AlertRule("no_predictions", "info", "int(predictions = 0)", limit=59, minutes=60, hold=60),
+    AlertRule("latency_p95", "warning", "20 * slow_requests - requests", "> 0", minutes=5, hold=10),
+    AlertRule("no_predictions", "info", "predictions", "= 0", minutes=60, hold=60),
 )
 
 
@@ -79,12 +81,9 @@ def dashboard(log: DataFrame) -> DataFrame:
     """Request rate, counters and histogram p95 over the trailing five minutes of each tick."""
     minutes = RATE_WINDOW // MINUTE
     counters = materialize(tick_counters(requests_once(log, *MEASURED_COLUMNS)))
-    window = _trailing(minutes)
-    totals = _own_ticks(
-        _ticks(counters, tick_days(counters), minutes - 1).withColumns(
-            {name: F.sum(name).over(window) for name in [*COUNTERS, *_BUCKETS]}
-        )
-    )
+    sums = (f"sum({name}) OVER {_trailing(minutes)} AS {name}" for name in [*COUNTERS, *_BUCKETS])
+    ticks = _ticks(counters, tick_days(counters), minutes - 1)
+    totals = _own_ticks(ticks.selectExpr("day", "tick", *sums))
     # Both arrays begin with the lower edge of the first bucket, so bucket b lies from b-1 to b.
     edges = ", ".join(f"double('{bound}')" for bound in ["0", *LATENCY_BOUNDS])
     located = totals.selectExpr(
@@ -113,25 +112,25 @@ def firing_ticks(
     counters: DataFrame, days: DataFrame, rules: Sequence[AlertRule] = RULES
 ) -> DataFrame:
     """``rule``, ``severity`` and ``tick`` wherever a rule fires on the given ``tick_days``."""
-    conditions = {
-        f"met_{index}": F.sum(F.expr(rule.measure)).over(_trailing(rule.minutes)) > rule.limit
+    conditions = [
+        f"sum({rule.measure}) OVER {_trailing(rule.minutes)} {rule.breach} AS met_{index}"
         for index, rule in enumerate(rules)
-    }
-    held = {
-        met: F.count_if(met).over(_trailing(rule.hold + 1)) > rule.hold
-        for met, rule in zip(conditions, rules)
-    }
-    states = [
-        F.struct(
-            F.lit(rule.name).alias("rule"),
-            F.lit(rule.severity).alias("severity"),
-            F.col(met).alias("fires"),
-        )
-        for met, rule in zip(conditions, rules)
     ]
-    evaluated = _ticks(counters, days, lookback(rules)).withColumns(conditions).withColumns(held)
-    per_rule = _own_ticks(evaluated).select(F.inline(F.array(*states)), "tick")
-    return per_rule.where("fires").drop("fires")
+    held = [
+        f"count_if(met_{index}) OVER {_trailing(rule.hold + 1)} > {rule.hold}"
+        for index, rule in enumerate(rules)
+    ]
+    evaluated = (
+        _ticks(counters, days, lookback(rules))
+        .selectExpr("day", "tick", *conditions)
+        .selectExpr("day", "tick", f"array({', '.join(held)}) AS states")
+    )
+    firing = _own_ticks(evaluated).selectExpr("tick", "posexplode(states) AS (index, fires)")
+    return firing.where("fires").select(
+        F.lit([rule.name for rule in rules])[F.col("index")].alias("rule"),
+        F.lit([rule.severity for rule in rules])[F.col("index")].alias("severity"),
+        "tick",
+    )
 
 
 def alert_episodes(log: DataFrame, rules: Sequence[AlertRule] = RULES) -> DataFrame:
@@ -165,5 +164,5 @@ def _own_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.where(f"tick >= day * {TICKS_PER_DAY}")
 
 
-def _trailing(ticks: int) -> WindowSpec:
-    return Window.partitionBy("day").orderBy("tick").rowsBetween(1 - ticks, Window.currentRow)
+def _trailing(ticks: int) -> str:
+    return f"(PARTITION BY day ORDER BY tick ROWS {ticks - 1} PRECEDING)"
