@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from tests.support import at, frame, tuples
 from tocsin.operators.validation import ValidationError
 from tocsin.plans import ingest
+from tocsin.plans.prepare import prepare_series
 from tocsin.settings import Settings
 from tocsin.sinks.tables import read_published
 from tocsin.sources import csv_files
@@ -59,7 +60,8 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     lines = csv_files.read_lines(session, folder, "local_csv")
-    assert tuples(lines, "line_no", "line_text") == sorted([(n, str(n)) for n in range(1, 3001)] * 2)
+    expected = [(n, str(n)) for n in range(1, 3001)]
+    assert tuples(lines, "line_no", "line_text") == sorted(expected * 2)
 
 
 def test_local_files_load_with_bad_lines_quarantined(spark, tmp_path):
@@ -101,6 +103,13 @@ def test_remote_files_are_mapped_and_cached_before_validation(spark, tmp_path):
     assert read_published(spark, f"{tmp_path}/out/raw").count() == 3
 
 
+def test_files_without_regions_give_only_the_overall_series(spark, tmp_path):
+    folder = write_files(tmp_path / "in", ["id,at", f"1,{NOON}", f"2,{NOON}", f"2,{NOON}"])
+    settings = Settings(time_column="at", region_column="")
+    prepared = prepare_series(spark, "local_csv", folder, f"{tmp_path}/out", settings)
+    assert tuples(prepared.series) == [("*", at("2024-01-05 10:00"), 2)]
+
+
 def test_sources_that_cannot_be_loaded(spark, tmp_path):
     with pytest.raises(ValueError, match="No source location"):
         ingest.ingest_remote_csv(spark, None, str(tmp_path))

@@ -15,6 +15,7 @@ NEED_ROWS = {
     "history_feed_ingest",
     "linear_holdout_predictions",
     "load_contract_report",
+    "pooled_boosted_holdout",
     "prepare_series_job",
     "retrain_job",
     "retrain_tuned_job",

@@ -86,8 +86,10 @@ def test_history_of_saved_files_fails_only_if_none_loads(spark, tmp_path):
 
 
 def test_merging_in_any_order_and_again_gives_the_same_events(spark, tmp_path):
-    write_table(tmp_path, "feed_payloads", [payload(1, [record("a"), record("b")], endpoint="active")])
-    write_table(tmp_path, "alert_events", [(TEN, name, "local_csv", TEN) for name in ("b", "c", "")])
+    snapshot = payload(1, [record("a"), record("b")], endpoint="active")
+    archived = [(TEN, region, "local_csv", TEN) for region in ("b", "c", "")]
+    write_table(tmp_path, "feed_payloads", [snapshot])
+    write_table(tmp_path, "alert_events", archived)
     archive = {"archive": table_path(tmp_path, "alert_events")}
     active = {"active_feed": table_path(tmp_path, "feed_payloads")}
     for name, merges in {"apart": [active, archive, active], "at_once": [archive | active]}.items():

@@ -7,10 +7,19 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import HOUR, at, dicts, frame, report_lines, report_text, series_frame, tuples
-from tests.support import write_table
+from tests.support import (
+    HOUR,
+    at,
+    dicts,
+    frame,
+    report_lines,
+    report_text,
+    series_frame,
+    tuples,
+    write_table,
+)
 from tocsin import cli
-from tocsin.operators import drift, registry
+from tocsin.operators import degradation, drift, registry
 from tocsin.operators.features import feature_matrix
 from tocsin.operators.validation import ValidationError
 from tocsin.plans import monitor
@@ -61,7 +70,8 @@ def test_successive_retrains_and_one_that_stops_before_the_pointer(spark, tmp_pa
 
     second = run(30)
     assert second["model_version"] > second["previous_version"] == first["model_version"]
-    assert (second["drift_alerts"], second["mae_degraded"], second["winner"]) == (1, True, "previous")
+    assert second["drift_alerts"] == 1
+    assert second["mae_degraded"] and second["winner"] == "previous"
     assert monitor.metrics_history(spark, str(output)).read().count() == 2
     assert report_lines(spark, output / "monitoring_alerts")[0]["alerts"][0]["metric"] == "mae"
     (comparison,) = report_lines(spark, output / "ab_evaluation")
@@ -74,8 +84,9 @@ def test_successive_retrains_and_one_that_stops_before_the_pointer(spark, tmp_pa
 
 
 def test_a_new_version_sorts_after_one_from_a_fast_clock(spark, tmp_path):
-    write_table(tmp_path, "model_versions", [version("m", "29990101T000000Z", 1.0)])
-    write_table(tmp_path, "model_promotions", [(7, "m", "29990101T000000Z", at("2999-01-01"), "manual")])
+    future = "29990101T000000Z"
+    write_table(tmp_path, "model_versions", [version("m", future, 1.0)])
+    write_table(tmp_path, "model_promotions", [(7, "m", future, at("2999-01-01"), "manual")])
     models = ModelRegistry(spark, f"{tmp_path}/out", str(tmp_path))
     saved = models.register(models.versions().select("*", "metrics.*"))
     assert tuples(models.serving(), "model_version") == [(saved,)] == [("29990101T000001.000000Z",)]
@@ -84,7 +95,8 @@ def test_a_new_version_sorts_after_one_from_a_fast_clock(spark, tmp_path):
 def test_rollback_goes_back_once_and_only_to_a_better_loadable_version(spark, tmp_path):
     versions = [version("worse", str(n), 2.0**n, loads=n != 3) for n in range(1, 5)]
     versions += [version("mixed", "1", 1.0), version("mixed", "4", 1.0, rmse=9.0)]
-    promotions = [(i, name, "4", TEN, "retrain") for i, name in enumerate(["worse", "mixed", "lost"])]
+    names = ["worse", "mixed", "lost"]
+    promotions = [(i, name, "4", TEN, "retrain") for i, name in enumerate(names)]
     write_table(tmp_path, "model_versions", versions)
     write_table(tmp_path, "model_promotions", promotions)
     models = ModelRegistry(spark, f"{tmp_path}/out", str(tmp_path))
@@ -102,6 +114,19 @@ def test_rollback_goes_back_once_and_only_to_a_better_loadable_version(spark, tm
     assert ("worse", "1") in tuples(models.serving(), *registry.VERSION_KEY)
 
 
+def test_any_two_versions_compare_on_any_metric(spark):
+    rows = [version("m", "1", 0.0, 4.0), version("m", "2", 9.0), version("m", "3", 0.5, 3.0)]
+    versions = frame(spark, "model_versions", rows)
+    expected = {"mae": ("m@1", -0.5, -0.5), "rmse": ("m@3", 1, 0.25), "mape": ("tie", 0, 0)}
+    for metric, outcome in expected.items():
+        compared = degradation.compare_versions(versions, "m", "3", "1", metric)
+        assert tuples(compared, "winner", "delta", "relative_delta") == [outcome]
+    with pytest.raises(ValidationError, match="no metrics"):
+        degradation.compare_versions(versions, "m", "3", "4")
+    with pytest.raises(ValueError, match="primary metric"):
+        degradation.compare_versions(versions, "m", "3", "1", "r2")
+
+
 def test_the_history_keeps_entries_and_adds_none_twice(spark, tmp_path):
     tuned = {**version("m", "2", None), "metrics": {"mae": 0.1, "best_mae": 1.25}}
     rows = [version("m", "1", 1.0), tuned, version("m", "3", None), version("m", "4", 1.0, 1.0)]
@@ -115,7 +140,8 @@ def test_the_history_keeps_entries_and_adds_none_twice(spark, tmp_path):
         ("4", "2", ["MAPE degraded: 0.0000 -> 1.0000 (+100.0%)"]),
     ]
 
-    monitor.metrics_history(spark, str(tmp_path)).write(history.withColumn("model_name", F.lit(None)))
+    nameless = history.withColumn("model_name", F.lit(None))
+    monitor.metrics_history(spark, str(tmp_path)).write(nameless)
     with pytest.raises(ValidationError, match="malformed"):
         monitor.monitor_registry(frame(spark, "model_versions", rows), str(tmp_path))
 
@@ -169,7 +195,8 @@ def test_feature_means_ignore_what_is_no_number(spark):
 def test_the_analysis_command_writes_every_output_or_fails(spark, tmp_path, capsys):
     (tmp_path / "settings.toml").write_text("lags = [1, 2]\nseason = 12\ntuning_trials = 2")
     options = ["--output", f"{tmp_path}/out", "--tuning", "--settings", f"{tmp_path}/settings.toml"]
-    assert cli.main(["analyze", "--input", write_alerts(tmp_path / "in.csv", 3), *options], spark) == 0
+    alerts = write_alerts(tmp_path / "in.csv", 3)
+    assert cli.main(["analyze", "--input", alerts, *options], spark) == 0
     assert {path.name for path in (tmp_path / "out").iterdir()} == {
         *("hourly_counts", "features", "regional_counts", "quarantine", "validation"),
         *("baseline_metrics", "evaluation_summary", "skipped", "tuning_results"),

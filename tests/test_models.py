@@ -21,6 +21,10 @@ from tocsin.settings import Settings
 THREE_DAYS = [2, 1, 2, 2] + [1] * 13 + [0] * 6 + [1] * 18 + [0] * 7 + [1] * 17
 
 
+def hours_from(start, count):
+    return [at(start) + step * HOUR for step in range(count)]
+
+
 def awkward_series(length):
     random = np.random.default_rng(length)
     return {
@@ -86,7 +90,7 @@ def test_naive_forecast_repeats_the_last_season(spark):
 @pytest.mark.parametrize("length", [27, 31, 60, 400])
 def test_linear_fits_take_the_shortest_slopes_when_there_are_many(spark, length):
     counts = awkward_series(length)
-    hours = [at("2024-01-04 18:00") + t * HOUR for t in range(length)]
+    hours = hours_from("2024-01-04 18:00", length)
     series = series_frame(spark, "2024-01-04 18:00", **counts)
     found = keyed(holdout.score(linear.holdout_predictions(series)), "series_name")
     for name, values in counts.items():
@@ -170,7 +174,7 @@ def test_arima_survives_degenerate_series_and_reports_short_ones(spark):
 
 def test_a_stump_takes_the_best_split_that_leaves_enough_rows(spark):
     counts = np.random.default_rng(2).poisson(3 + np.arange(200) % 24 // 6)
-    inputs, target = brute_force.feature_rows([at("2024-01-01") + t * HOUR for t in range(200)], counts)
+    inputs, target = brute_force.feature_rows(hours_from("2024-01-01", 200), counts)
     inputs, target = inputs[:140], target[:140]
     least = min(
         target[left].var() * left.sum() + target[~left].var() * (~left).sum()
@@ -188,7 +192,7 @@ def test_boosted_artifacts_reproduce_their_predictions_and_ignore_the_holdout(sp
     series = series_frame(spark, a=counts, b=[*counts[:424], *[0] * 100])
     fits = keyed(boosting.fit(series, [TreeParams(30, 8, subsample=0.7)]), "series_name")
     assert fits["a"]["artifact"] == fits["b"]["artifact"]
-    inputs, _ = brute_force.feature_rows([at("2024-01-01") + t * HOUR for t in range(524)], counts)
+    inputs, _ = brute_force.feature_rows(hours_from("2024-01-01", 524), counts)
     assert fits["a"]["predictions"] == [
         brute_force.model_output(fits["a"]["artifact"], dict(zip(brute_force.FEATURES, row)))
         for row in inputs[400:]

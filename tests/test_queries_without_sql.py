@@ -55,7 +55,7 @@ def test_seasonal_ar_holdout(spark, data_dir, series):
 
 def test_seasonal_arima_holdout(spark, data_dir, series):
     found = keyed(forecasting.seasonal_arima_holdout(spark, data_dir), "series_name")
-    naive = {row["series_name"]: row for row in sql_result(data_dir, SEASONAL_NAIVE_HOLDOUT).to_pylist()}
+    naive = keyed(forecasting.seasonal_naive_holdout(spark, data_dir), "series_name")
     assert found.keys() == series.keys()
     assert all(row["converged"] and math.isfinite(row["rmse"]) for row in found.values())
     assert np.median([found[name]["rmse"] / (naive[name]["rmse"] or 1) for name in found]) < 0.95
@@ -65,7 +65,8 @@ def test_ar_order_search(spark, data_dir, series):
     found = keyed(forecasting.ar_order_search(spark, data_dir), "series_name")
     assert found.keys() == series.keys()
     for name, row in found.items():
-        tried = {order: brute_force.order_mae(series[name][1], *order) for order in np.ndindex(3, 2, 2)}
+        counts = series[name][1]
+        tried = {order: brute_force.order_mae(counts, *order) for order in np.ndindex(3, 2, 2)}
         assert row["best_mae"] == approx(min(tried.values()), abs=1e-9)
         assert row["best_mae"] == approx(tried[row["p"], row["d"], row["sp"]], abs=1e-9)
 
@@ -73,7 +74,8 @@ def test_ar_order_search(spark, data_dir, series):
 def test_linear_holdout_predictions(spark, data_dir, series, tmp_path):
     train_x, train_y, test_x, test_y = split_features(*series["*"])
     expected = brute_force.linear_model(train_x, train_y)(test_x)
-    rows = dicts(forecasting.linear_holdout_predictions(spark, data_dir, str(tmp_path)), "hour_start")
+    predictions = forecasting.linear_holdout_predictions(spark, data_dir, str(tmp_path))
+    rows = dicts(predictions, "hour_start")
     assert [row["alert_count"] for row in rows] == test_y.tolist()
     assert [row["prediction"] for row in rows] == approx(expected.tolist(), abs=1e-8)
     (reported,) = report_lines(spark, tmp_path / "holdout_metrics")
@@ -112,8 +114,8 @@ def test_daily_retrain_backtest(spark, data_dir, series):
         for start, origin in enumerate(hours[24:]):
             if origin.hour == 3 and start >= 168:
                 end = start + sum(hour < origin + 24 * HOUR for hour in hours[24:][start:][:24])
-                predicted = brute_force.linear_model(inputs[:start], target[:start])(inputs[start:end])
-                mae = brute_force.errors(target[start:end], predicted)[0]
+                model = brute_force.linear_model(inputs[:start], target[:start])
+                mae = brute_force.errors(target[start:end], model(inputs[start:end]))[0]
                 expected[region, origin] = approx([start, end - start, mae], abs=1e-8)
     rows = dicts(forecasting.daily_retrain_backtest(spark, data_dir))
     assert len(rows) == len(expected)
@@ -140,12 +142,20 @@ def test_regional_boosted_holdout_and_its_dashboard(spark, data_dir, series):
         counts = series[region][1]
         cut = int(0.8 * len(counts))
         naive = np.abs(counts[cut:] - counts[cut - 24 : -24]).mean()
-        best = "tie" if naive == row["mae"] else "boosted" if row["mae"] < naive else "seasonal_naive"
+        best = {-1: "boosted", 0: "tie", 1: "seasonal_naive"}[np.sign(row["mae"] - naive)]
         assert row["train_std"] == approx(split_features(*series[region])[1].std())
         assert row["train_rmse"] <= row["train_std"]
         assert list(dashboard[region].values()) == [region, approx(naive), approx(row["mae"]), best]
 
 
+def test_pooled_boosted_holdout_beats_each_regions_mean(spark, data_dir, series):
+    found = keyed(forecasting.pooled_boosted_holdout(spark, data_dir), "region")
+    assert found.keys() == series.keys() - {"*"}
+    splits = [split_features(*series[region]) for region in found]
+    by_mean = sum(np.mean((test_y - train_y.mean()) ** 2) for _, train_y, _, test_y in splits)
+    assert sum(row["rmse"] ** 2 for row in found.values()) < 0.95 * by_mean
+
+
 def test_baseline_evaluation_job(spark, data_dir, series, tmp_path):
     rows = dicts(forecasting.baseline_evaluation_job(spark, data_dir, str(tmp_path)))
     found = {(row["series_name"], row["model"]): metrics(row) for row in rows}
@@ -278,7 +288,8 @@ def test_approx_active_clients(spark, data_dir):
 
 
 def test_approx_heavy_clients(spark, data_dir):
-    exact = dict(select(data_dir, common_sql.REQUESTS, "client_key, count(*) FROM requests GROUP BY 1"))
+    per_client = "client_key, count(*) FROM requests GROUP BY 1"
+    exact = dict(select(data_dir, common_sql.REQUESTS, per_client))
     total = sum(exact.values())
     found = keyed(service.approx_heavy_clients(spark, data_dir), "client_key")
     assert {client for client, count in exact.items() if count > 0.005 * total} <= found.keys()

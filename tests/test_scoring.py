@@ -59,7 +59,8 @@ def test_verdicts(spark, registry):
     parsed = parse_requests(frame(spark, "scoring_requests", rows * 2))
     judged = scoring.judge_requests(parsed, *registry)
     assert tuples(judged, "scoring_id", "verdict") == [(i, case[2]) for i, case in enumerate(cases)]
-    assert tuples(scoring.missing_features(judged), "scoring_id", "item_no", "missing_features") == [
+    missing = scoring.missing_features(judged)
+    assert tuples(missing, "scoring_id", "item_no", "missing_features") == [
         (2, 0, ["hour", "is_weekend"]),
         (3, 1, ["hour", "is_weekend"]),
     ]
@@ -84,10 +85,10 @@ def test_sharded_and_inline_predictions_equal_a_plain_walk(spark):
     linear = {"base_score": 1.0, "trees": [], "slopes": [{"feature": "hour", "slope": -2.0}]}
     artifacts = {"deep": staircase(30), "flat": staircase(0), "linear": linear}
     draw = random.Random(1)
-    rows = [
-        (i, "boosted_global", name, [{"x": 0.0, "hour": draw.randrange(80) / 2} for _ in range(i % 9)])
-        for i, name in enumerate([*artifacts] * 9)
-    ]
+    rows = []
+    for i, name in enumerate([*artifacts] * 9):
+        inputs = [{"x": 0.0, "hour": draw.randrange(80) / 2} for _ in range(i % 9)]
+        rows.append((i, "boosted_global", name, inputs))
     expected = [
         (i, [brute_force.model_output(artifacts[name], features) for features in inputs])
         for i, _, name, inputs in rows

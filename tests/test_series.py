@@ -60,9 +60,8 @@ def test_a_mistyped_year_is_refused(spark, series_of):
 
 
 def test_matrix_has_zero_columns_for_silent_regions(spark):
-    series = resample.regional_series(events(spark, a=[0], b=[0], c=[0, 1]))
     listed = frame(spark, "feed_regions", [(9, "a"), (3, "silent")])
-    matrix = resample.region_matrix(series, listed)
+    matrix = resample.region_matrix(events(spark, a=[0], b=[0], c=[0, 1]), listed)
     assert matrix.columns == ["hour_start", "region_01", "region_02", "other_regions"]
     assert tuples(matrix) == [(START, 0, 1, 2), (START + HOUR, 0, 0, 1)]
 
@@ -116,6 +115,6 @@ def test_loads_in_any_order_with_a_stop_give_the_same_counts(spark, tmp_path, mo
     stored.apply(archive)
     assert_same_table(stored.apply(archive).toArrow(), sql_result(tmp_path, HOURLY_COUNTS_UPSERT))
 
-    late = frame(spark, "alert_events", [(START + 0.1 * HOUR, "a", "local_csv", START + 999 * HOUR)])
-    stored.apply(archive.union(late))
+    late = (START + 0.1 * HOUR, "a", "local_csv", START + 999 * HOUR)
+    stored.apply(archive.union(frame(spark, "alert_events", [late])))
     assert tuples(read_published(spark, f"{tmp_path}/out/counts"), "region") == [("a",)]

@@ -24,7 +24,8 @@ def bursty_requests(seed):
         "": [draw.randrange(300) for _ in range(70)],
         "calm": [0, 10, 20, 30, 40, 50],
     }
-    times = [(c, at("1969-12-31 23:59") + timedelta(seconds=s)) for c in seconds for s in seconds[c]]
+    start = at("1969-12-31 23:59")
+    times = [(c, start + timedelta(seconds=s)) for c in seconds for s in seconds[c]]
     draw.shuffle(times)
     return [(request_id, *request) for request_id, request in enumerate(times)]
 
@@ -34,7 +35,8 @@ def test_decisions_equal_a_sequential_limiter(spark, huge_data, seed, rows_per_l
     requests = bursty_requests(seed)
     settings = Settings(max_requests=4, window_seconds=10)
     decided = rate_limit.decide(frame(spark, ATTEMPTS, requests), settings, rows_per_leg)
-    assert tuples(decided.drop("client_key", "requested_at")) == brute_force.limiter(requests, 4, 10)
+    expected = brute_force.limiter(requests, 4, 10)
+    assert tuples(decided.drop("client_key", "requested_at")) == expected
 
 
 @pytest.mark.parametrize("rows_per_leg", [10_000, 70])
@@ -70,8 +72,8 @@ def test_client_keys(spark):
 def test_heavy_clients_are_found_among_more_than_the_sketch_tracks(spark):
     log = spark.range(400_000).selectExpr(
         "id AS request_id",
-        "CASE WHEN id % 3 = 0 THEN ',' WHEN id % 120 = 1 THEN 'heavy' WHEN id % 420 = 2 THEN 'light' "
-        "ELSE string(id) END AS forwarded_for",
+        "CASE WHEN id % 3 = 0 THEN ',' WHEN id % 120 = 1 THEN 'heavy' "
+        "WHEN id % 420 = 2 THEN 'light' ELSE string(id) END AS forwarded_for",
         "string(NULL) AS client_host",
     )
     assert tuples(traffic.estimated_heavy_clients(log)) == [
@@ -84,7 +86,8 @@ def test_heavy_clients_are_found_among_more_than_the_sketch_tracks(spark):
 def test_an_incident_across_midnight_and_a_silent_day(spark, tmp_path, name):
     def request(minute, number, status, duration, predictions=None):
         time = at("2024-01-01 23:50") + timedelta(minutes=minute, seconds=number)
-        return (minute * 100 + number, time, "GET", "/", status, duration, None, None, "m", predictions)
+        request_id = minute * 100 + number
+        return (request_id, time, "GET", "/", status, duration, None, None, "m", predictions)
 
     durations = [0.0, 0.005, 1.0, 1.0001, 10.0, 99.0]
     rows = [request(m, n, [429, 401][n % 2], durations[n]) for m in range(25) for n in range(6)]

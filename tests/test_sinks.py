@@ -40,7 +40,8 @@ def test_many_writes_are_folded_without_changing_the_rows(spark, tmp_path, key,
     table = Table(spark, str(tmp_path), SCHEMA, key)
     for number in range(18):
         table.write(frame(spark, SCHEMA, [(WEEKS[number % 3], number)]))
-    assert len(OutputFolder(spark, str(tmp_path)).live()) == 3
+    folder = OutputFolder(spark, str(tmp_path))
+    assert (len(folder.live()), len(folder.superseded())) == (3, 16)
     assert tuples(table.read(), "value") == [(value,) for value in values]
     assert max(tuples(table.read(before=15), "value")) == (14,)
 

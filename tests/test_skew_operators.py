@@ -81,14 +81,15 @@ def test_neighbours_and_row_numbers_cross_blocks(spark):
 def test_percentiles_are_exact_however_the_values_cluster(spark, max_sorted):
     draw = random.Random(3)
     groups = {
-        "clustered": [1 + draw.random() * 1e-9 for _ in range(2000)] + [0.0, 1e3, 1e300],
+        "clustered": [1 + draw.random() * 1e-9 for _ in range(2000)] + [-5.0, 0.0, 1e3, 1e305],
         "tied": [float(draw.randrange(5)) for _ in range(500)],
         **{f"n{n}": [draw.random() for _ in range(n)] for n in (1, 2, 4, 11, 31, 51)},
     }
     rows = frame(spark, "key STRING, value DOUBLE", [(k, v) for k in groups for v in groups[k]])
     percents = {"p0": 0, "p50": 50, "p95": 95, "p99": 99, "p100": 100}
-    found = dicts(exact_percentiles(rows.groupBy("key", "value").count(), ["key"], percents, max_sorted))
+    found = dicts(exact_percentiles(rows, ["key"], percents, max_sorted))
     assert len(found) == len(groups)
     for row in found:
         values = sorted(groups[row.pop("key")])
-        assert row == {name: values[round(p / 100 * (len(values) - 1))] for name, p in percents.items()}
+        last = len(values) - 1
+        assert row == {name: values[round(p / 100 * last)] for name, p in percents.items()}

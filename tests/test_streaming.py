@@ -27,7 +27,10 @@ STREAMED_TABLE = {
     "stream_request_rate": "request_log",
     "stream_alert_rules": "request_log",
     "stream_rate_limit": "request_log",
+    "stream_latency_histogram": "request_log",
 }
+NEED_TIME_ORDER = {"stream_rate_limit", "stream_latency_histogram"}
+STATIC_TABLES = {"model_versions", "model_promotions", "drift_references"}
 
 
 def request(request_id, seconds, predictions=None):
@@ -35,12 +38,16 @@ def request(request_id, seconds, predictions=None):
     return (request_id, time, "POST", "/", 200, 0.1, None, "client", "m", predictions)
 
 
+def feed(job, requests, batch_id):
+    job.process(job.prepare(frame(job.spark, "request_log", requests)), batch_id)
+
+
 @pytest.mark.parametrize("name", STREAMED_TABLE)
 def test_overlapping_deliveries_and_a_stop(spark, data_dir, tmp_path, monkeypatch, name):
-    for static in {"model_versions", "model_promotions", "drift_references"} - {STREAMED_TABLE[name]}:
+    for static in STATIC_TABLES - {STREAMED_TABLE[name]}:
         write_table(tmp_path, static, pq.read_table(table_path(data_dir, static)))
     rows = pq.read_table(table_path(data_dir, STREAMED_TABLE[name]))
-    if name == "stream_rate_limit":
+    if name in NEED_TIME_ORDER:
         rows = rows.sort_by([("requested_at", "ascending"), ("request_id", "ascending")])
     else:
         rows = rows.take(random.Random(1).sample(range(len(rows)), len(rows)))
@@ -61,10 +68,10 @@ def test_overlapping_deliveries_and_a_stop(spark, data_dir, tmp_path, monkeypatc
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(OutputFolder, "commit", commit_once_and_stop)
         land_and_run(1)
+    result = land_and_run(2).toArrow()
     # Only the count of late rows includes repeats, and so sees the overlap of the deliveries.
     tables = tmp_path if name == "stream_hourly_counts" else data_dir
-    expected = sql_result(tables, getattr(streams_sql, name.upper()))
-    assert_same_table(land_and_run(2).toArrow(), expected)
+    assert_same_table(result, sql_result(tables, getattr(streams_sql, name.upper())))
 
 
 def test_alerts_follow_silence_backfill_and_late_rows(spark, tmp_path):
@@ -79,7 +86,7 @@ def test_alerts_follow_silence_backfill_and_late_rows(spark, tmp_path):
     job = AlertRules(spark, f"{tmp_path}/out")
     for number, rows in enumerate(batches):
         write_table(tmp_path, "request_log", rows, number)
-        job.process(frame(spark, "request_log", rows), number)
+        feed(job, rows, number)
         expected = sql_result(tmp_path, streams_sql.STREAM_ALERT_RULES)
         assert_same_table(job.result().toArrow(), expected)
     assert job.alerts.read().where("withdrawn").count() == 120
@@ -89,10 +96,19 @@ def test_the_limiter_carries_its_window_and_forgets_the_rest(spark, tmp_path):
     rows = [request(i, seconds) for i, seconds in enumerate([0, 1, 1, 1, 9, 10, 10, 11, 30])]
     job = RateLimiter(spark, str(tmp_path), Settings(max_requests=2, window_seconds=10))
     for number, batch in enumerate([rows[:3], [], rows[2:6], rows[6:]]):
-        job.process(frame(spark, "request_log", batch), number)
+        feed(job, batch, number)
     expected = brute_force.limiter([(row[0], "client", row[1]) for row in rows], 2, 10)
     assert tuples(job.result().drop("client_key")) == expected
     assert tuples(job.admissions.read(), "request_id") == [(8,)]
 
-    job.process(frame(spark, "request_log", [request(20, 25), request(21, 26)]), 4)
+    feed(job, [request(20, 25), request(21, 26)], 4)
     assert tuples(job.result(), "request_id", "allowed")[-2:] == [(20, True), (21, False)]
+
+
+def test_the_live_histogram_ignores_only_rows_behind_its_watermark(spark, tmp_path):
+    day = 86_400
+    deliveries = [[request(1, 0), request(2, 3 * day)], [request(3, 0), request(4, 2.5 * day)]]
+    for part, rows in enumerate(deliveries):
+        write_table(tmp_path, "request_log", rows * 2, part)
+        result = streams.stream_latency_histogram(spark, str(tmp_path), f"{tmp_path}/out")
+    assert tuples(result, "requests") == [(1,)] * 3

@@ -14,6 +14,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tocsin.functions.metrics import METRICS
+from tocsin.operators.degradation import compare_versions
 from tocsin.operators.registry import VERSION_KEY, serving_status
 from tocsin.plans import monitor
 from tocsin.plans.analysis import run_analysis
@@ -38,7 +40,7 @@ from tocsin.sinks.tables import publish
 from tocsin.sources.loaders import LOADERS
 from tocsin.sources.tables import read_table_at
 
-_QUERY_MODULES = (ingestion, series, forecasting, lifecycle, data_drift, inference, service, streams)
+_MODULES = (ingestion, series, forecasting, lifecycle, data_drift, inference, service, streams)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -64,7 +66,7 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the query modules."""
     return {
         name: query
-        for module in _QUERY_MODULES
+        for module in _MODULES
         for name, query in vars(module).items()
         if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
     }
@@ -77,7 +79,8 @@ def _prepare(spark: SparkSession, given: argparse.Namespace, settings: Settings)
 
 def _analyze(spark: SparkSession, given: argparse.Namespace, settings: Settings) -> DataFrame:
     """Prepare a source, evaluate the baselines and write the reports."""
-    return run_analysis(spark, given.source_type, given.input, given.output, settings, given.extended)
+    source = given.source_type, given.input
+    return run_analysis(spark, *source, given.output, settings, given.extended)
 
 
 def _retrain(spark: SparkSession, given: argparse.Namespace, settings: Settings) -> DataFrame:
@@ -120,6 +123,12 @@ def _promote(spark: SparkSession, given: argparse.Namespace, settings: Settings)
     return status.where(F.col("model_name") == given.model)
 
 
+def _compare(spark: SparkSession, given: argparse.Namespace, settings: Settings) -> DataFrame:
+    """A/B two versions of a model on their stored metrics."""
+    versions = ModelRegistry(spark, given.registry, given.data).versions()
+    return compare_versions(versions, given.model, *given.version, given.metric)
+
+
 def _query(spark: SparkSession, given: argparse.Namespace, settings: Settings) -> DataFrame:
     """Run a named query on a data folder and write its rows to OUTPUT/result."""
     query = named_queries()[given.name]
@@ -159,6 +168,10 @@ def _parser() -> argparse.ArgumentParser:
     promote = command("promote", _promote, registry)
     promote.add_argument("model")
     promote.add_argument("version")
+    compare = command("compare", _compare, registry)
+    compare.add_argument("model")
+    compare.add_argument("version", nargs=2)
+    compare.add_argument("--metric", choices=METRICS, default="mae")
     query = command("query", _query, output)
     query.add_argument("name", choices=list(named_queries()), metavar="NAME")
     query.add_argument("--data", required=True, help="folder of Parquet tables")

@@ -27,7 +27,7 @@ def fit(split_rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def artifact(features: Sequence[str]) -> Column:
     """The ``coefficients`` of a fit in the form that the registry stores."""
-    slopes = (f"('{name}' AS feature, coefficients[{i}] AS slope)" for i, name in enumerate(features, 1))
+    slopes = (f"('{name}' feature, coefficients[{i}] slope)" for i, name in enumerate(features, 1))
     return F.expr(f"(coefficients[0] base_score, array() trees, array({', '.join(slopes)}) slopes)")
 
 

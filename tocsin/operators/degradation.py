@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tocsin.functions.metrics import METRICS, change_text, lower_of, relative_change
 from tocsin.operators import registry
 from tocsin.operators.registry import VERSION_KEY
+from tocsin.operators.validation import require_rows
 from tocsin.settings import DEFAULTS
 
 
@@ -84,6 +85,18 @@ def compare_with_predecessor(paired: DataFrame, primary_metric: str = "mae") ->
     return compare(pairs, primary_metric)
 
 
+def compare_versions(
+    versions: DataFrame, model_name: str, a: str, b: str, primary_metric: str = "mae"
+) -> DataFrame:
+    """A/B any two versions of a model on the metrics stored with them."""
+    scored = registry.scored_versions(versions).where(F.col("model_name") == model_name)
+    side_a, side_b = (scored.where(F.col("model_version") == version) for version in (a, b))
+    previous = side_b.select("model_name", F.struct("model_version", *METRICS).alias("previous"))
+    paired = side_a.join(previous, "model_name")
+    require_rows(paired, f"{model_name} has no metrics for version {a} or for version {b}")
+    return compare_with_predecessor(paired, primary_metric)
+
+
 def rollback_decisions(
     versions: DataFrame, promotions: DataFrame, threshold: float = DEFAULTS.degradation_threshold
 ) -> DataFrame:

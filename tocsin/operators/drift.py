@@ -45,7 +45,9 @@ def newest_references(references: DataFrame) -> DataFrame:
     )
 
 
-def with_change(rows: DataFrame, flag: str, threshold: float, observed: str = "observed_mean") -> DataFrame:
+def with_change(
+    rows: DataFrame, flag: str, threshold: float, observed: str = "observed_mean"
+) -> DataFrame:
     """Add the ``relative_change`` from ``reference_mean``, and as ``flag`` whether it is drift."""
     change = relative_change(F.col("reference_mean"), F.col(observed))
     return rows.withColumns({"relative_change": change, flag: change > threshold})
@@ -101,13 +103,13 @@ def weekly_timeline(
     weeks = materialize(
         series.groupBy("series_name", week_start)
         .agg(F.count("*").cast("int").alias("hours"), F.avg(TARGET).alias("observed_mean"))
-        .withColumn("begins_at", local_midnight("week_start", zone))
+        .withColumn("monday", local_midnight("week_start", zone))
     )
     means = references.withColumn("reference_mean", F.col(f"reference_stats.{TARGET}"))
     compared = as_of_join(
-        weeks, means, "series_name", "begins_at", ["generated_at"], ["reference_mean"], ["begins_at"]
+        weeks, means, "series_name", "monday", ["generated_at"], ["reference_mean"], ["monday"]
     )
-    return with_change(compared, "drifted", settings.drift_threshold).drop("begins_at")
+    return with_change(compared, "drifted", settings.drift_threshold).drop("monday")
 
 
 def surge_sensitivity(

@@ -51,8 +51,8 @@ def add_features(
     Lags count rows, not hours, so they reach across holes in the axis.
     """
     require_columns(series, ["series_name", "hour_start", target])
-    window = in_time_order()
-    lagged = {name: F.lag(target, lag).over(window) for name, lag in lag_columns(lags, target).items()}
+    window, distances = in_time_order(), lag_columns(lags, target)
+    lagged = {name: F.lag(target, lag).over(window) for name, lag in distances.items()}
     return series.withColumns({**calendar_features("hour_start", zone), **lagged})
 
 

@@ -66,7 +66,7 @@ def score(predictions: DataFrame, *details: str) -> DataFrame:
 def with_skipped(scores: DataFrame, series: DataFrame) -> DataFrame:
     """Give every series a row, with a ``skip_reason`` where it has no score.
 
-    A fit that failed gives its ``error`` as the reason; a series that was never fitted is too short.
+    A failed fit gives its ``error`` as the reason; a series that was never fitted is too short.
     """
     failure = F.col("error") if "error" in scores.columns else F.lit(None)
     reason = F.when(F.isnull("n_train"), "series too short").otherwise(failure)

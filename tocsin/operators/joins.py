@@ -44,7 +44,7 @@ def sharded_join(
     how: str = "inner",
     sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """A shuffle join with hot keys split. ``sizes`` spares counting them if that is done already."""
+    """A shuffle join with hot keys split. Known ``sizes`` spare the pass that counts them."""
     sizes = rows.groupBy(*keys).count() if sizes is None else sizes
     dealt, copied = with_shards(rows, lookup, sizes, keys, salt, ROWS_PER_SHARD)
     return dealt.join(copied, [*keys, "_shard"], how).drop("_shard")

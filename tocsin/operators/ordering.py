@@ -19,7 +19,7 @@ def with_neighbours(
 ) -> DataFrame:
     """Add the structs ``previous`` and ``following``: the ``values`` of the key's adjacent rows.
 
-    ``block`` is a coarse form of ``order``, such as the hour of a time; it never decreases along it.
+    ``block`` is a coarse form of ``order``, like the hour of a time: it never decreases.
     """
     placed = rows.withColumns({"_block": block, "_side": F.lit(0), "_own": F.struct(*values)})
     position = F.struct(*order)

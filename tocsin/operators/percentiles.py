@@ -4,69 +4,70 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.operators.joins import lookup_join
 from tocsin.session import materialize
 
-MAX_SORTED_VALUES = 200_000
-_BINS = 4096
+MAX_SORTED_ROWS = 200_000
+# The first histogram knows nothing of the values' range, so its bins grow by about 3% each.
+# Later ones divide the range that is left into equal parts.
+_LOG_BIN = "floor(signum(value) * log1p(abs(value) * 1e6) * 32)"
+_EVEN_BIN = "floor((value - low) / (high - low) * 4096)"
 
 
 def exact_percentiles(
-    tally: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
     percents: Mapping[str, float],
-    max_sorted: int = MAX_SORTED_VALUES,
+    max_sorted: int = MAX_SORTED_ROWS,
 ) -> DataFrame:
-    """One row per group with a column for each of the named ``percents``.
+    """One row per group with a column for each of the named ``percents`` of ``value``.
 
-    ``tally`` has one row per group and distinct ``value``, with its ``count``; it is read more
-    than once. Percentile p is the value at position ``p/100 * (n-1)``, exact halves going to the
-    even position.
+    Percentile p is the value at position ``p/100 * (n-1)``, exact halves going to the even
+    position. ``rows`` is read more than once and should be cheap to read.
 
-    Each percentile is a search for a position within a range of values. While a range holds over
-    ``max_sorted`` distinct values, a histogram narrows it to the bin that has the position. No
-    task therefore orders more than that many rows for one group, however large the group is.
+    A histogram, which aggregates partially, tells which bin holds each wanted position. A bin with
+    over ``max_sorted`` rows is divided again, unless they are all equal. Only the distinct values
+    of the final bins are ordered, so no task sorts a whole group.
     """
-    wanted = ", ".join(
+    positions = ", ".join(
         f"('{name}' AS name, bigint(rint({percent / 100}D * (total - 1))) AS position)"
         for name, percent in percents.items()
     )
-    searches = materialize(
-        _summarise(tally, keys).selectExpr("* EXCEPT (total)", f"inline(array({wanted}))")
-    )
-    too_wide = F.col("distinct_values") > max_sorted
-    bin_number = F.expr(f"floor((value - low) / (high - low) * {_BINS})")
-    while not searches.where(too_wide).isEmpty():
-        narrowed = _narrow(tally, searches.where(too_wide), keys, bin_number)
-        searches = materialize(searches.where(~too_wide).unionByName(narrowed))
-
-    found = _narrow(tally, searches, keys, F.col("value"))
-    return found.groupBy(*keys).agg(
-        *(F.expr(f"max(if(name = '{name}', low, NULL)) AS {name}") for name in percents)
-    )
+    bins = _histogram(rows, keys, _LOG_BIN).selectExpr("*", f"inline(array({positions}))")
+    searches = materialize(_bins_at_position(bins))
 
+    def narrowed(open_searches: DataFrame, bin_number: str) -> DataFrame:
+        matched = lookup_join(rows, open_searches, keys, rows.columns)
+        in_range = matched.where("value BETWEEN low AND high")
+        return _bins_at_position(_histogram(in_range, [*keys, "name", "position"], bin_number))
 
-def _summarise(tally: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    return tally.groupBy(*keys).agg(
-        F.expr("sum(count) AS total"),
-        F.expr("min(value) AS low"),
-        F.expr("max(value) AS high"),
-        F.expr("count(*) AS distinct_values"),
-    )
+    too_full = F.expr(f"count > {max_sorted} AND low < high")
+    while not searches.where(too_full).isEmpty():
+        divided = narrowed(searches.where(too_full), _EVEN_BIN)
+        searches = materialize(searches.where(~too_full).unionByName(divided))
 
+    columns = (F.expr(f"max(if(name = '{name}', low, NULL)) AS {name}") for name in percents)
+    return narrowed(searches, "value").groupBy(*keys).agg(*columns)
 
-def _narrow(
-    tally: DataFrame, searches: DataFrame, keys: Sequence[str], bin_number: Column
-) -> DataFrame:
-    """Reduce each search to the bin that holds its position, now counted within that bin."""
-    in_range = lookup_join(tally, searches, keys, ["value"]).where("value BETWEEN low AND high")
-    bins = _summarise(in_range, [*keys, "name", "position", bin_number.alias("bin")])
-    below = F.sum("total").over(Window.partitionBy(*keys, "name").orderBy("bin")) - F.col("total")
+
+def _histogram(rows: DataFrame, keys: Sequence[str], bin_number: str) -> DataFrame:
+    """Per group and bin: its ``count`` and range, the rows ``below`` it, the group's ``total``."""
+    group = f"PARTITION BY {', '.join(keys)} ORDER BY bin ROWS BETWEEN UNBOUNDED PRECEDING"
     return (
-        bins.withColumn("position", F.col("position") - below)
-        .where("position >= 0 AND position < total")
-        .drop("bin", "total")
+        rows.groupBy(*keys, F.expr(f"{bin_number} AS bin"))
+        .agg(*map(F.expr, ["count(*) AS count", "min(value) AS low", "max(value) AS high"]))
+        .selectExpr(
+            "* EXCEPT (bin)",
+            f"sum(count) OVER ({group} AND CURRENT ROW) - count AS below",
+            f"sum(count) OVER ({group} AND UNBOUNDED FOLLOWING) AS total",
+        )
     )
+
+
+def _bins_at_position(bins: DataFrame) -> DataFrame:
+    """The bins that hold their ``position``, which from here on counts within the bin."""
+    within = bins.selectExpr("* EXCEPT (position, below, total)", "position - below AS position")
+    return within.where("position >= 0 AND position < count")

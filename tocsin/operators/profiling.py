@@ -29,14 +29,16 @@ def archive_summary(archive: DataFrame) -> DataFrame:
         "min(first_started_at) AS first_started_at",
         "max(last_started_at) AS last_started_at",
     )
-    regions = groups.where("series_name != ''")
+    summary = groups.where("series_name != ''").unionByName(overall)
+    marked = summary.withColumn("is_region", F.col("series_name") != OVERALL)
+    placed = with_row_number(marked, "place", [F.desc("row_count"), "series_name"], ["is_region"])
     ranks = (
-        with_row_number(regions, "place", [F.desc("row_count"), "series_name"])
-        .groupBy("row_count")
+        placed.where("is_region")
+        .groupBy("is_region", "row_count")
         .agg(F.min("place").alias("count_rank"))
     )
-    ranked = regions.join(ranks, "row_count").select(*regions.columns, "count_rank")
-    return ranked.unionByName(overall, allowMissingColumns=True)
+    ranked = placed.join(ranks, ["is_region", "row_count"], "left")
+    return ranked.select(*summary.columns, "count_rank")
 
 
 def estimated_event_counts(archive: DataFrame) -> DataFrame:

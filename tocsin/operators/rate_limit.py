@@ -7,7 +7,7 @@ work is arranged so that as little as possible is done in sequence:
 * Time is cut into buckets as long as the window. If a client's bucket and the one before it hold
   no more than the limit together, all its requests are allowed, whatever came earlier.
 * Only runs of contended buckets are replayed, each on its own, and only to find which requests
-  were admitted. A long run is replayed in legs of bounded size that hand over their last admissions.
+  were admitted. A long run is cut into legs of bounded size that hand over their last admissions.
 * Decisions then follow in parallel from the admissions of a request's bucket and the one before,
   of which there are at most twice the limit.
 """
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tocsin.functions.clock import MICROS
+from tocsin.functions.clock import HOUR, MICROS, period_start
 from tocsin.operators.joins import lookup_join, sharded_join
 from tocsin.operators.traffic import client_key, rate_limited, requests_once
 from tocsin.session import materialize, scratch_folder
@@ -59,14 +59,17 @@ def trailing_counts(
 
 
 def decide(
-    requests: DataFrame, settings: Settings = DEFAULTS, rows_per_leg: int = ROWS_PER_LEG
+    requests: DataFrame,
+    settings: Settings = DEFAULTS,
+    rows_per_leg: int = ROWS_PER_LEG,
+    time: str = "requested_at",
 ) -> DataFrame:
     """Add ``allowed``, ``remaining`` and ``retry_after_seconds`` to each of the ``attempts``.
 
-    A client's requests are taken in ``(requested_at, request_id)`` order.
+    A client's requests are taken in ``(time, request_id)`` order.
     """
     limit, window = settings.max_requests, settings.window_seconds * MICROS
-    bucketed = materialize(_bucketed(requests, window))
+    bucketed = materialize(_bucketed(requests, window, time))
     plan = materialize(_replay_plan(bucketed, [limit], rows_per_leg))
     placed = lookup_join(bucketed, plan, _BUCKET, ["request_id"], "left")
     replayed = _replay(placed.where("run IS NOT NULL"), plan, window)
@@ -114,8 +117,29 @@ def sizing(
     return per_limit.join(denials, "max_requests", "left").fillna(0)
 
 
-def _bucketed(requests: DataFrame, window: int) -> DataFrame:
-    timed = requests.withColumn("at", F.unix_micros("requested_at"))
+def audit(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per hour, how the logged answers differ from those of one shared limiter.
+
+    Replicas that each keep their own window let a client through several times over, which shows
+    as ``let_through``. ``wrongly_refused`` counts a logged 429 for a request within the limit.
+    """
+    was_refused = F.expr("status_code = 429 AS was_refused")
+    requests = requests_once(rate_limited(log, settings), client_key(), "requested_at", was_refused)
+    return (
+        decide(requests, settings)
+        .groupBy(period_start("requested_at", HOUR).alias("hour_start"))
+        .agg(
+            F.expr("count(*) AS requests"),
+            F.expr("count_if(was_refused) AS refused"),
+            F.expr("count_if(NOT allowed) AS over_limit"),
+            F.expr("count_if(NOT allowed AND NOT was_refused) AS let_through"),
+            F.expr("count_if(allowed AND was_refused) AS wrongly_refused"),
+        )
+    )
+
+
+def _bucketed(requests: DataFrame, window: int, time: str = "requested_at") -> DataFrame:
+    timed = requests.withColumn("at", F.unix_micros(time))
     return timed.selectExpr("*", f"(at - pmod(at, {window})) DIV {window} AS bucket")
 
 

@@ -136,6 +136,14 @@ def serving_status(versions: DataFrame, promotions: DataFrame) -> DataFrame:
     )
 
 
+def serving_metadata(versions: DataFrame, promotions: DataFrame) -> DataFrame:
+    """What a caller may ask about each model that loads: its version, inputs and metrics."""
+    pointed = pointers(promotions).join(loadable(versions), VERSION_KEY)
+    return pointed.withColumns(common_metrics(F.col("metrics"))).select(
+        *VERSION_KEY, "promoted_at", "origin", "feature_columns", *METRICS, "run_info"
+    )
+
+
 def pointer_intervals(promotions: DataFrame) -> DataFrame:
     """Each promotion as the interval in which its version served, with rollbacks marked."""
     hour = period_index("promoted_at", HOUR)

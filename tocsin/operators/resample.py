@@ -19,8 +19,8 @@ from tocsin.functions import clock
 from tocsin.session import materialize, spread
 
 OVERALL = "*"
-# 114 years of hours. A longer axis comes from a mistyped year and is refused.
-MAX_PERIODS = 1_000_000
+# 228 years of hours. A longer axis comes from a mistyped year and is refused.
+MAX_PERIODS = 2_000_000
 MAX_MATRIX_COLUMNS = 1000
 
 
@@ -56,7 +56,7 @@ HOURS = every(clock.HOUR, "hour_start")
 def overall_series(events: DataFrame, period: Period = HOURS) -> DataFrame:
     """The series ``*``: all events per period from the first event to the last, gaps as 0."""
     counts = events.groupBy(period.number("started_at").alias("period")).count()
-    named = counts.withColumn("series_name", F.lit(OVERALL))
+    named = materialize(counts.withColumn("series_name", F.lit(OVERALL)))
     return _labelled(fill_gaps(named, "series_name", _own_span()), period)
 
 
@@ -107,23 +107,22 @@ def periods_between(first: Column, last: Column) -> Column:
     return _within_limit(first, last, F.sequence(first, last))
 
 
-def region_matrix(series: DataFrame, regions: DataFrame) -> DataFrame:
-    """Regional series side by side: a column per listed region, and one for all the others.
+def region_matrix(events: DataFrame, regions: DataFrame, period: Period = HOURS) -> DataFrame:
+    """The regional series side by side: a column per listed region, and one for all the others.
 
     Columns are numbered in ``region_uid`` order, since region names make poor column names.
     """
-    listed = regions.orderBy("region_uid").take(MAX_MATRIX_COLUMNS + 1)
+    listed = [row.region for row in regions.orderBy("region_uid").take(MAX_MATRIX_COLUMNS + 1)]
     if len(listed) > MAX_MATRIX_COLUMNS:
-        raise ValueError(f"Over {MAX_MATRIX_COLUMNS} regions do not fit a matrix; use the long form")
-    columns = {row.region: f"region_{number:02d}" for number, row in enumerate(listed, 1)}
-    names = F.lit(list(columns)).cast("array<string>")
-    labels = ["other_regions", *columns.values()]
-    label = F.lit(labels)[F.array_position(names, F.col("series_name"))]
+        raise ValueError(f"Over {MAX_MATRIX_COLUMNS} regions are too many for a matrix")
+    counts = _regional_counts(events, period)
+    region, count = F.col("series_name"), F.col("count")
+    cells = {f"region_{number:02d}": region == name for number, name in enumerate(listed, 1)}
+    cells["other_regions"] = ~region.isin(listed)
     return (
-        series.withColumn("label", label)
-        .groupBy("hour_start")
-        .pivot("label", [*columns.values(), "other_regions"])
-        .sum("alert_count")
+        counts.unionByName(_covered_periods(counts), allowMissingColumns=True)
+        .groupBy(period.label(F.col("period")).alias(period.column))
+        .agg(*(F.sum(F.when(belongs, count)).alias(name) for name, belongs in cells.items()))
         .fillna(0)
     )
 
@@ -142,16 +141,20 @@ def _own_span() -> Column:
     return periods_between(F.array_min("busy.period"), F.array_max("busy.period"))
 
 
-def _shared_axis(counts: DataFrame) -> Column:
-    """The union of all series' spans. Series that begin together are expanded only once."""
+def _covered_periods(counts: DataFrame) -> DataFrame:
+    """The periods of all series' spans. Series that begin together are expanded only once."""
     spans = (
         counts.groupBy("series_name")
-        .agg(F.min("period").alias("first"), F.max("period").alias("last"))
+        .agg(F.expr("min(period) AS first"), F.expr("max(period) AS last"))
         .groupBy("first")
-        .agg(F.max("last").alias("last"))
+        .agg(F.expr("max(last) AS last"))
     )
-    covered = spans.select(F.explode(periods_between(F.col("first"), F.col("last"))).alias("p"))
-    return covered.agg(_within_limit(F.min("p"), F.max("p"), F.collect_set("p"))).scalar()
+    return spans.select(F.explode(periods_between(spans["first"], spans["last"])).alias("period"))
+
+
+def _shared_axis(counts: DataFrame) -> Column:
+    axis = _within_limit(*map(F.expr, ["min(period)", "max(period)", "collect_set(period)"]))
+    return _covered_periods(counts).agg(axis).scalar()
 
 
 def _within_limit(first: Column, last: Column, periods: Column) -> Column:

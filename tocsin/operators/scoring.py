@@ -54,8 +54,10 @@ def score_accepted(judged: DataFrame, versions: DataFrame) -> DataFrame:
 
 def item_predictions(scored: DataFrame) -> DataFrame:
     """One row per item of the scored requests, with its label and its prediction."""
-    return scored.selectExpr("*", "posexplode(predictions) AS (item_no, prediction)").selectExpr(
-        "scoring_id", "received_at", "item_no", "regions[item_no] region", *VERSION_KEY, "prediction"
+    return (
+        scored.selectExpr("*", "posexplode(predictions) AS (item_no, prediction)")
+        .withColumn("region", F.expr("regions[item_no]"))
+        .select("scoring_id", "received_at", "item_no", "region", *VERSION_KEY, "prediction")
     )
 
 

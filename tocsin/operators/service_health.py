@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from tocsin.functions.clock import DAY, MINUTE, period_index
 from tocsin.operators.resample import periods_between
-from tocsin.operators.traffic import LATENCY_BOUNDS, RATE_WINDOW, cumulative_buckets, requests_once
+from tocsin.operators.traffic import (
+    LATENCY_BOUNDS,
+    RATE_WINDOW,
+    cumulative_buckets,
+    histogram_quantile,
+    requests_once,
+)
 from tocsin.session import materialize
 
 TICKS_PER_DAY = DAY // MINUTE
@@ -84,27 +90,14 @@ def dashboard(log: DataFrame) -> DataFrame:
     sums = (f"sum({name}) OVER {_trailing(minutes)} AS {name}" for name in [*COUNTERS, *_BUCKETS])
     ticks = _ticks(counters, tick_days(counters), minutes - 1)
     totals = _own_ticks(ticks.selectExpr("day", "tick", *sums))
-    # Both arrays begin with the lower edge of the first bucket, so bucket b lies from b-1 to b.
-    edges = ", ".join(f"double('{bound}')" for bound in ["0", *LATENCY_BOUNDS])
-    located = totals.selectExpr(
-        "*",
-        f"array({edges}) AS edge",
-        f"array(0L, {', '.join(_BUCKETS)}) AS within",
-        "0.95D * requests AS rank",
-    ).selectExpr("*", "size(filter(within, count -> count < rank)) AS b")
-    p95 = f"""
-        CASE WHEN requests = 0 THEN NULL
-             WHEN b = {len(LATENCY_BOUNDS)} THEN edge[b - 1]
-             ELSE edge[b - 1] + (edge[b] - edge[b - 1])
-                  * (rank - within[b - 1]) / (within[b] - within[b - 1]) END
-    """
-    return located.selectExpr(
+    histograms = totals.selectExpr("*", f"array({', '.join(_BUCKETS)}) AS counts")
+    return histograms.withColumn("p95_s", histogram_quantile("counts", 0.95)).selectExpr(
         f"timestamp_seconds(tick * {MINUTE}) AS tick",
         f"requests / {RATE_WINDOW} AS request_rate",
         "predictions",
         "rejections",
         "auth_failures",
-        f"{p95} AS p95_s",
+        "p95_s",
     )
 
 

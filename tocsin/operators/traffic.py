@@ -58,6 +58,21 @@ def cumulative_buckets() -> list[Column]:
     return [F.expr(f"count_if(duration_s <= double('{bound}'))") for bound in LATENCY_BOUNDS]
 
 
+def histogram_quantile(counts: str, share: float) -> Column:
+    """A quantile from an array of ``cumulative_buckets``, interpolated within its bucket.
+
+    In the open last bucket it is that bucket's lower edge; without requests it is null.
+    """
+    edges = ", ".join(f"{bound}D" for bound in ["0", *LATENCY_BOUNDS[:-1], LATENCY_BOUNDS[-2]])
+    rank = f"{share}D * element_at({counts}, -1)"
+    bucket = f"size(filter({counts}, count -> count < {rank}))"
+    low, high = f"array({edges})[{bucket}]", f"array({edges})[{bucket} + 1]"
+    below = f"coalesce(get({counts}, {bucket} - 1), 0)"
+    return F.expr(
+        f"{low} + try_divide(({high} - {low}) * ({rank} - {below}), {counts}[{bucket}] - {below})"
+    )
+
+
 def hourly_counters(log: DataFrame) -> DataFrame:
     """Requests per method, path, status and hour, with their running total."""
     requests = requests_once(log, *LABELS, period_start("requested_at", HOUR).alias("hour_start"))
@@ -131,17 +146,14 @@ def latency_summary(
     log: DataFrame, keys: Sequence[str] = ENDPOINT, percents: Mapping[str, float] = PERCENTILES
 ) -> DataFrame:
     """Requests, failures (status 400 or more), error rate and exact latency percentiles."""
-    tally = materialize(
-        requests_once(log, *keys, "status_code", F.col("duration_s").alias("value"))
-        .groupBy(*keys, "value")
-        .agg(F.expr("count(*) AS count"), F.expr("count_if(status_code >= 400) AS failed"))
-    )
-    totals = tally.groupBy(*keys).agg(
-        F.expr("sum(count) AS requests"),
-        F.expr("sum(failed) AS failed"),
-        F.expr("sum(failed) / sum(count) AS error_rate"),
+    measured = F.expr("duration_s AS value"), F.expr("status_code >= 400 AS has_failed")
+    requests = materialize(requests_once(log, *keys, *measured))
+    totals = requests.groupBy(*keys).agg(
+        F.expr("count(*) AS requests"),
+        F.expr("count_if(has_failed) AS failed"),
+        F.expr("count_if(has_failed) / count(*) AS error_rate"),
     )
-    return totals.join(exact_percentiles(tally, keys, percents), list(keys))
+    return totals.join(exact_percentiles(requests, keys, percents), list(keys))
 
 
 def slo_report(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -56,9 +56,9 @@ class HourlyCounts:
         first, last = pending.selectExpr("min(load_date)", "max(load_date)").first()
         if first is not None:
             # The range reaches the scan; the join then picks the pending dates within it.
-            in_range = f"loaded_at >= '{first}T00:00:00Z' AND loaded_at <= '{last}T23:59:59.999999Z'"
-            dates = pending.select("load_date")
-            self._merge(lookup_join(valid_rows(rows).where(in_range), dates, ["load_date"], EVENT_KEY))
+            span = f"loaded_at BETWEEN '{first}T00:00:00Z' AND '{last}T23:59:59.999999Z'"
+            candidates = valid_rows(rows).where(span)
+            self._merge(lookup_join(candidates, pending, ["load_date"], EVENT_KEY))
             self.applied.write(pending)
         return self.counts.read()
 
@@ -67,13 +67,11 @@ class HourlyCounts:
         arrived = rows.select("region", hour_start, "started_at", "load_date")
         stored_events, stored_counts = concurrently(
             self._spark,
-            lambda: self.events.read(near=arrived),
-            lambda: self.counts.read(near=arrived),
+            lambda: self.events.read(near=arrived, on=_HOUR_KEY),
+            lambda: self.counts.read(near=arrived, on=_HOUR_KEY),
         )
-        touched_hours = arrived.select(*_HOUR_KEY).distinct()
         merged = materialize(
-            stored_events.join(touched_hours, _HOUR_KEY, "left_semi")
-            .withColumn("stored_date", F.col("load_date"))
+            stored_events.withColumn("stored_date", F.col("load_date"))
             .unionByName(arrived, allowMissingColumns=True)
             .groupBy(*_HOUR_KEY, "started_at")
             .agg(F.min("load_date").alias("load_date"), F.min("stored_date").alias("stored_date"))
@@ -89,8 +87,9 @@ class HourlyCounts:
                 F.max("load_date").alias("last_load"),
             )
         )
+        changed = recounted.join(stored_counts, recounted.columns, "left_anti")
         concurrently(
             self._spark,
             lambda: self.events.write(merged.where("NOT load_date <=> stored_date")),
-            lambda: self.counts.write(recounted.join(stored_counts, recounted.columns, "left_anti")),
+            lambda: self.counts.write(changed),
         )

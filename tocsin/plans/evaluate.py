@@ -54,10 +54,9 @@ def evaluate_baselines(
 
     def evaluate(model: str) -> DataFrame:
         scorer, rows = models[model]
-        scores = holdout.with_skipped(scorer(rows, settings), rows).withColumn("model", F.lit(model))
-        return materialize(
-            scores.select("series_name", "model", "n_train", "n_test", *METRICS, "skip_reason")
-        )
+        scores = holdout.with_skipped(scorer(rows, settings), rows)
+        outcome = ["n_train", "n_test", *METRICS, "skip_reason"]
+        return materialize(scores.select("series_name", F.lit(model).alias("model"), *outcome))
 
     outcomes = reduce(
         DataFrame.unionByName,

@@ -87,7 +87,8 @@ def ingest_active_feed(
     snapshots = _publish_both(
         feed.snapshot_rows(judged), f"{output}/snapshots", feed.failed_payloads(judged), output
     )
-    report = publish(validation.fault_counts(snapshots, ["payload_id"]), f"{output}/snapshot_report")
+    faults = validation.fault_counts(snapshots, ["payload_id"])
+    report = publish(faults, f"{output}/snapshot_report")
     if settings.strict:
         validation.enforce(report)
     return snapshots
@@ -139,7 +140,7 @@ def merge_sources(
     )
     flags_set = F.expr(" + ".join(f"int({flag})" for flag in _FLAGS))
     changed = (
-        events.read(near=arrived)
+        events.read(near=arrived, on=EVENT_KEY)
         .withColumn("stored_flags", flags_set)
         .unionByName(arrived.withColumn("stored_flags", F.lit(0)))
         .groupBy(*EVENT_KEY)

@@ -15,7 +15,8 @@ from tocsin.settings import DEFAULTS, Settings
 from tocsin.sinks import reports
 from tocsin.sinks.tables import Table
 
-_ROLLBACK = "rollback"
+# The origin that marks the promotions written by `roll_back`.
+_ROLLBACK = "automatic_rollback"
 
 
 def check_drift(

@@ -40,9 +40,10 @@ def prepare_series(
     if settings.strict:
         require_clean(loaded)
 
+    series_of = resample.all_series if settings.region_column else resample.overall_series
     series, quarantine = concurrently(
         spark,
-        lambda: materialize(resample.all_series(validation.distinct_events(loaded.rows))),
+        lambda: materialize(series_of(validation.distinct_events(loaded.rows))),
         lambda: publish(loaded.rejected, f"{output}/quarantine"),
     )
     validation.require_rows(series, f"{location} has no usable alert; see {output}/quarantine")

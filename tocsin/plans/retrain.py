@@ -127,7 +127,8 @@ def _fit_production(
 ) -> DataFrame:
     fit = materialize(boosting.fit(overall, [params], settings))
     require_none(fit.where("error IS NOT NULL").select("error"), "The production fit failed")
-    scored = per_series.holdout_scores(fit).join(fit.select("series_name", "artifact"), "series_name")
+    artifact = fit.select("series_name", "artifact")
+    scored = per_series.holdout_scores(fit).join(artifact, "series_name")
     return scored.select(
         F.lit(settings.production_model).alias("model_name"),
         *METRICS,
@@ -147,9 +148,10 @@ def _verify(
         raise ValidationError(f"Version {version} was saved, but the pointer does not load it")
     _, test_rows = holdout.train_test(holdout.split_features(overall, settings))
     key = {"model_name": F.lit(settings.production_model), "model_version": F.lit(version)}
-    score = holdout.score(serving.predict_rows(test_rows.withColumns(key), served, settings)).first()
+    predictions = serving.predict_rows(test_rows.withColumns(key), served, settings)
+    score = holdout.score(predictions).first()
     if not math.isclose(score.mae, pointed.mae, abs_tol=1e-9):
-        raise ValidationError(f"Version {version} scores {score.mae} once loaded, not {pointed.mae}")
+        raise ValidationError(f"Reloaded, {version} has an MAE of {score.mae}, not {pointed.mae}")
     return {"n_train": score.n_train, "n_test": score.n_test, "reloaded_mae": score.mae}
 
 

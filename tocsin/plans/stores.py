@@ -75,9 +75,8 @@ class ModelRegistry:
 
     def promote(self, targets: DataFrame, origin: str) -> None:
         """Point each model of ``targets`` at its ``model_version``, after all earlier pointers."""
-        last_id, last_time = (
-            self.promotions().selectExpr("max(promotion_id)", "max(unix_micros(promoted_at))").first()
-        )
+        latest = self.promotions().selectExpr("max(promotion_id)", "max(unix_micros(promoted_at))")
+        last_id, last_time = latest.first()
         promoted_at = F.greatest(F.current_timestamp(), F.timestamp_micros(F.lit(last_time or 0)))
         self._promotions.added.write(
             targets.select(
@@ -110,7 +109,7 @@ class DriftReferences:
         return self._references.read()
 
     def save(self, stats: DataFrame) -> None:
-        """Make the given ``reference_stats`` the newest of their series; others stay as they are."""
+        """Make the given ``reference_stats`` the newest of their series; others are untouched."""
         last_time = self.read().selectExpr("max(generated_at) + INTERVAL 1 SECOND").scalar()
         generated_at = F.greatest(F.current_timestamp(), last_time)
         self._references.added.write(stats.withColumn("generated_at", generated_at))

@@ -196,8 +196,8 @@ paired AS (
 ),
 degraded AS (
     SELECT *,
-        if(previous_value = 0, current_value, (current_value - previous_value) / abs(previous_value))
-            AS relative_change,
+        if(previous_value = 0, current_value,
+           (current_value - previous_value) / abs(previous_value)) AS relative_change,
         printf('%s degraded: %.4f -> %.4f (+%.1f%%)',
                upper(metric), previous_value, current_value, relative_change * 100) AS message
     FROM (

@@ -21,7 +21,9 @@ def drift_check_job(spark: SparkSession, data_dir: str, output: str | None = Non
     return outcomes.drop("series_name")
 
 
-def regional_drift_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def regional_drift_check(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The same check for every region at once."""
     output = output_folder(spark, output)
     features = feature_matrix(regional_series(archive_events(spark, data_dir)))

@@ -24,7 +24,8 @@ compared AS (
     )
 ),
 outcomes AS (
-    SELECT series_name AS region, feature, observed_mean, reference_mean, {DRIFT} AS relative_change,
+    SELECT series_name AS region, feature, observed_mean, reference_mean,
+        {DRIFT} AS relative_change,
         CASE WHEN is_new THEN 'seeded' WHEN reference_mean IS NULL THEN 'skipped'
              WHEN relative_change > 0.25 THEN 'alert' ELSE 'ok' END AS outcome
     FROM compared

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.functions.metrics import METRICS
-from tocsin.models import arima, autoregressive, boosting, linear, naive, per_series
+from tocsin.models import arima, autoregressive, boosting, linear, naive, per_series, pooled
 from tocsin.models.arima import ArimaOrder
 from tocsin.operators import holdout
 from tocsin.operators.ordering import with_row_number
@@ -23,10 +23,13 @@ DAILY_ARMA = ArimaOrder(p=1, q=1, sp=1, sq=1, period=24)
 _PREDICTION = ("hour_start", "alert_count", "prediction")
 
 
-def seasonal_naive_holdout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def seasonal_naive_holdout(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """How well the same hour of the day before predicts each series' holdout."""
     series = all_series(archive_events(spark, data_dir))
-    return evaluate.report_skipped(naive.holdout_scores(series), series, output_folder(spark, output))
+    scores = naive.holdout_scores(series)
+    return evaluate.report_skipped(scores, series, output_folder(spark, output))
 
 
 def seasonal_naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +102,12 @@ def regional_boosted_holdout(
     return by_region(evaluate.report_skipped(scores, series, output_folder(spark, output)))
 
 
+def pooled_boosted_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's holdout error under one boosted model that is trained on all regions."""
+    series = regional_series(archive_events(spark, data_dir))
+    return by_region(holdout.score(pooled.holdout_predictions(series)))
+
+
 def regional_mae_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's seasonal-naive and boosted holdout MAE, and which is lower."""
     return by_region(evaluate.regional_dashboard(regional_series(archive_events(spark, data_dir))))

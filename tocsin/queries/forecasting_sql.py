@@ -21,8 +21,8 @@ AR1_HOLDOUT = f"""
 WITH {ARCHIVE_FEATURES},
 fits AS (
     SELECT series_name, arg_max(alert_count, row_no) AS last_count,
-        coalesce(sum(alert_count * alert_count_lag_1) / nullif(sum(pow(alert_count_lag_1, 2)), 0), 0)
-            AS phi
+        coalesce(sum(alert_count * alert_count_lag_1)
+                 / nullif(sum(pow(alert_count_lag_1, 2)), 0), 0) AS phi
     FROM split_series WHERE NOT is_test GROUP BY ALL
 )
 SELECT series_name, n_train, n_test, phi, {ERRORS}

@@ -66,7 +66,7 @@ def history_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The archive with both CSV sources and both feeds merged in, and where each alert was found."""
+    """The archive with all four sources merged in, and where each alert was found."""
     output = output_folder(spark, output)
     lines, payloads = table_path(data_dir, "alert_csv_lines"), table_path(data_dir, "feed_payloads")
     sources = {

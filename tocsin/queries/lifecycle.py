@@ -70,6 +70,12 @@ def registry_serving_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.serving_status(_versions(spark, data_dir), promotions)
 
 
+def serving_model_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The version that each model serves, since when, and its inputs, metrics and run details."""
+    promotions = read_table(spark, data_dir, "model_promotions")
+    return registry.serving_metadata(_versions(spark, data_dir), promotions)
+
+
 def registry_pointer_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -105,7 +111,9 @@ def registry_ab_comparison(
     return _report_ab(degradation.compare_with_predecessor(paired), "label", output)
 
 
-def holdout_ab_comparison(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def holdout_ab_comparison(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each model's two newest versions against each other, on the same current holdout."""
     series = all_series(archive_events(spark, data_dir))
     comparisons = serving.compare_on_holdout(series, _versions(spark, data_dir))
@@ -116,7 +124,9 @@ def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_versions")
 
 
-def _retrain(spark: SparkSession, data_dir: str, output: str | None, settings: Settings) -> DataFrame:
+def _retrain(
+    spark: SparkSession, data_dir: str, output: str | None, settings: Settings
+) -> DataFrame:
     output = output_folder(spark, output)
     models = ModelRegistry(spark, output, data_dir)
     references = DriftReferences(spark, output, data_dir)

@@ -32,6 +32,15 @@ LEFT JOIN versions USING (model_name, model_version)
 LEFT JOIN listings USING (model_name)
 """
 
+SERVING_MODEL_METADATA = f"""
+WITH {VERSIONS}
+SELECT model_name, model_version, promoted_at, origin, feature_columns, mae, rmse, mape, run_info
+FROM intervals
+JOIN model_promotions USING (promotion_id, model_name, model_version)
+JOIN versions USING (model_name, model_version)
+WHERE valid_to IS NULL AND loads
+"""
+
 REGISTRY_POINTER_HISTORY = f"""
 WITH {VERSIONS}
 SELECT *, coalesce(model_version < replaced_version, false) AS is_rollback FROM intervals

@@ -43,11 +43,13 @@ def regional_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_counts_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts as a matrix with a column per configured region, and one for the rest."""
-    series = resample.regional_series(archive_events(spark, data_dir))
-    return resample.region_matrix(series, read_table(spark, data_dir, "feed_regions"))
+    regions = read_table(spark, data_dir, "feed_regions")
+    return resample.region_matrix(archive_events(spark, data_dir), regions)
 
 
-def hourly_counts_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def hourly_counts_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The stored regional hourly counts: backfilled from earlier loads, then given the newest."""
     archive = read_table(spark, data_dir, "alert_events")
     (newest_load,) = archive.agg(utc_date(F.max("loaded_at"))).first()
@@ -67,7 +69,9 @@ def regional_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_region(feature_matrix(resample.regional_series(archive_events(spark, data_dir))))
 
 
-def feature_csv_roundtrip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def feature_csv_roundtrip(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The overall feature matrix, exported as CSV with local times and read back typed."""
     path = f"{output_folder(spark, output)}/features"
     features = feature_matrix(resample.overall_series(archive_events(spark, data_dir)))

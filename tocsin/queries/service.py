@@ -92,5 +92,10 @@ def rate_limit_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_limit.sizing(requests, [limit // 2, limit, limit * 2])
 
 
+def rate_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, where the replicas' own limiters disagreed with one shared limiter."""
+    return rate_limit.audit(_log(spark, data_dir))
+
+
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "request_log")

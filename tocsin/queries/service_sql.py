@@ -2,7 +2,7 @@
 
 from tocsin.queries.common_sql import DECISIONS, FIRING, REQUESTS, VERSIONS
 
-_BUCKETS = """
+BUCKETS = """
 buckets AS (
     SELECT *, le::DOUBLE AS high, lag(le::DOUBLE, 1, 0) OVER (ORDER BY bucket_no) AS low
     FROM (
@@ -54,7 +54,7 @@ WHERE r.model_name IS NOT NULL AND prediction_count IS NOT NULL GROUP BY 1, 2
 """
 
 LATENCY_HISTOGRAM = f"""
-WITH {REQUESTS}, {_BUCKETS}
+WITH {REQUESTS}, {BUCKETS}
 SELECT http_method, url_path, bucket_no, le,
     count(*) FILTER (duration_s <= high) AS cumulative_count, sum(duration_s) AS duration_sum_s
 FROM requests, buckets GROUP BY ALL
@@ -89,7 +89,7 @@ FROM (
 """
 
 SERVICE_DASHBOARD = f"""
-WITH {REQUESTS}, {_BUCKETS},
+WITH {REQUESTS}, {BUCKETS},
 histograms AS (
     SELECT tick, bucket_no, low, high, 0.95::DOUBLE * count(*) AS wanted,
         count(*) FILTER (bucket_no > 1 AND duration_s <= low) AS below,
@@ -150,3 +150,12 @@ SELECT max_requests, count(*) AS requests, count(*) FILTER (len(slots) >= max_re
     count(DISTINCT client_key) FILTER (len(slots) >= max_requests) AS clients_denied
 FROM decisions GROUP BY max_requests
 """
+
+RATE_LIMIT_AUDIT = f"""
+WITH {REQUESTS}
+SELECT hour_start, count(*) AS requests, count(*) FILTER (status_code = 429) AS refused,
+    count(*) FILTER (NOT allowed) AS over_limit,
+    count(*) FILTER (NOT allowed AND status_code <> 429) AS let_through,
+    count(*) FILTER (allowed AND status_code = 429) AS wrongly_refused
+FROM requests JOIN ({RATE_LIMIT_DECISIONS}) USING (request_id) GROUP BY hour_start
+"""

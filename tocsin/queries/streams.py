@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tocsin.plans.stores import ModelRegistry
 from tocsin.queries.common import output_folder
 from tocsin.sources.tables import read_table, stream_table
-from tocsin.streaming import alerts, models, service
+from tocsin.streaming import alerts, live, models, service
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -25,7 +25,9 @@ def stream_event_dedup(spark: SparkSession, data_dir: str, output: str | None =
     return job.catch_up(stream_table(spark, data_dir, "alert_events"))
 
 
-def stream_hourly_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_hourly_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Per region and hour, the alerts that came within an hour's grace, and the late rows."""
     job = alerts.OnTimeCounts(spark, output_folder(spark, output))
     return job.catch_up(stream_table(spark, data_dir, "alert_events"))
@@ -76,4 +78,12 @@ def stream_alert_rules(spark: SparkSession, data_dir: str, output: str | None =
 def stream_rate_limit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The rate limiter's decision on each arriving request."""
     job = service.RateLimiter(spark, output_folder(spark, output))
-    return job.catch_up(stream_table(spark, data_dir, "request_log"))
+    return job.catch_up(stream_table(spark, data_dir, "request_log", bytes_per_batch=None))
+
+
+def stream_latency_histogram(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Each endpoint's live five-minute latency histogram and its p95."""
+    job = live.LatencyHistogram(spark, output_folder(spark, output))
+    return job.catch_up(stream_table(spark, data_dir, "request_log", bytes_per_batch=None))

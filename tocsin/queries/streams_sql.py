@@ -12,7 +12,7 @@ from tocsin.queries.common_sql import (
 )
 from tocsin.queries.data_drift_sql import NEWEST_STATS
 from tocsin.queries.lifecycle_sql import ALL_CHANGES
-from tocsin.queries.service_sql import RATE_LIMIT_DECISIONS
+from tocsin.queries.service_sql import BUCKETS, RATE_LIMIT_DECISIONS
 
 STREAM_FEED_INGEST = f"WITH {FEED} SELECT DISTINCT started_at, region FROM feed_alerts"
 
@@ -53,7 +53,8 @@ FROM days JOIN newest_stats ON region = series_name WHERE relative_change > 0.25
 
 STREAM_SCORING = f"""
 WITH RECURSIVE {SCORED_REQUESTS}
-SELECT scoring_id, status_code, if(verdict = 'ok', model_version, NULL) AS model_version, predictions
+SELECT scoring_id, status_code, if(verdict = 'ok', model_version, NULL) AS model_version,
+    predictions
 FROM answers LEFT JOIN (
     SELECT scoring_id, list(prediction ORDER BY item_no) AS predictions FROM outputs GROUP BY ALL
 ) USING (scoring_id)
@@ -75,3 +76,20 @@ FROM requests GROUP BY 1, 2, 3, 4
 STREAM_ALERT_RULES = f"WITH {REQUESTS}, {FIRING} SELECT * FROM firing"
 
 STREAM_RATE_LIMIT = RATE_LIMIT_DECISIONS
+
+STREAM_LATENCY_HISTOGRAM = f"""
+WITH {REQUESTS}, {BUCKETS},
+histograms AS (
+    SELECT window_start, http_method, url_path, bucket_no, low, high, count(*) AS n,
+        0.95::DOUBLE * count(*) AS wanted,
+        count(*) FILTER (bucket_no > 1 AND duration_s <= low) AS below,
+        count(*) FILTER (duration_s <= high) AS reached
+    FROM requests, buckets GROUP BY ALL
+)
+SELECT window_start, http_method, url_path, n AS requests,
+    list(reached ORDER BY bucket_no) AS cumulative_counts,
+    arg_min(
+        if(bucket_no = 15, 10, low + (high - low) * (wanted - below) / (reached - below)), bucket_no
+    ) FILTER (reached >= wanted) AS p95_s
+FROM histograms GROUP BY ALL
+"""

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,10 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_MAX_TASKS_PER_CORE = 3
 
 
 def build_session(app_name: str = "tocsin", conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -34,11 +37,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
+    configured, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured and urlsplit(configured).path.rstrip("/") + "/" not in (in_use or ""):
+        context.setCheckpointDir(configured)
+    elif in_use is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tocsin-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tocsin-"))
     return context.getCheckpointDir()
 
 
@@ -59,9 +64,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes partitions by bytes. It would pack few, small rows into one task
     even though each is about to become a long series or a model fit.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(max(configured, cores), _MAX_TASKS_PER_CORE * cores), *keys)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

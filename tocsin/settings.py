@@ -33,7 +33,7 @@ class Settings:
     # Input
     time_zone: str = "Europe/Kyiv"
     time_column: str = "timestamp"
-    region_column: str = "region"
+    region_column: str = "region"  # Empty for CSV files without regions.
     column_map: Mapping[str, str] = field(
         default_factory=lambda: {"began": "timestamp", "area": "region"}
     )

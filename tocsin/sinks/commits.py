@@ -58,6 +58,12 @@ class OutputFolder:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         return live[0].path
 
+    def superseded(self) -> list[str]:
+        """The paths that neither a reader nor a replay of the last write needs any more."""
+        number = self.next_number()
+        needed = {*self.live(), *self.live(before=number - 1)}
+        return sorted(c.path for c in self._attempts() if c.last < number and c not in needed)
+
     def commit(self, first: int, last: int, write: Callable[[str], None]) -> str:
         """Have ``write`` fill a new commit, unless an earlier run did; return its path."""
         for commit in self._attempts():
@@ -80,10 +86,8 @@ class OutputFolder:
 
     def _attempts(self) -> list[Commit]:
         root = self._hadoop_path(self.path)
-        if not self._files.exists(root):
-            return []
         attempts = []
-        for entry in self._files.listStatus(root):
+        for entry in self._files.listStatus(root) if self._files.exists(root) else []:
             name = entry.getPath().getName()
             if parts := _COMMIT_NAME.fullmatch(name):
                 first, last = int(parts["first"]), int(parts["last"])

@@ -109,9 +109,10 @@ def _stamped(entries: DataFrame) -> DataFrame:
 
 def _write_nested_metrics(scores: DataFrame, path: str) -> str:
     """``{"global": {model: metrics}, "regional": {region: {model: metrics}}}``."""
+    by_model = "map_from_entries(sort_array(collect_list((model, (mae, rmse, mape)))))"
     series = (
         scores.groupBy("series_name")
-        .agg(F.expr("map_from_entries(sort_array(collect_list((model, (mae, rmse, mape))))) models"))
+        .agg(F.expr(f"{by_model} AS models"))
         .selectExpr("*", f"(series_name != '{OVERALL}' AS is_region, series_name) AS place")
     )
     is_last = F.col("place") == series.agg(F.max("place")).scalar()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,17 +49,28 @@ class Table:
         self._key = list(key)
         self._time = time
 
-    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, near: DataFrame | None = None, on: Sequence[str] = ()
+    ) -> DataFrame:
         """The table as it was before write ``before``, or as it is; empty if never written.
 
         ``near`` has the table's time column. Stored rows with any of its times are all returned;
-        most others are left unread.
+        most others are left unread. With ``on``, columns of the key, only the rows that match one
+        of ``near`` are returned, so a small batch need not shuffle the history that it meets.
         """
         paths = [commit.path for commit in self._folder.live(before)]
         if not paths:
             nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self._fields]
             return self._spark.range(0).selectExpr(*nulls).limit(0)
-        return self._scan(paths, None if near is None else self._overlapping(near))
+        if near is None:
+            return self._scan(paths)
+        overlapping = self._overlapping(near)
+
+        def relevant(rows: DataFrame) -> DataFrame:
+            rows = rows.where(overlapping)
+            return rows.join(near.select(*on).distinct(), list(on), "left_semi") if on else rows
+
+        return self._scan(paths, relevant)
 
     def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Append or upsert ``rows`` as write ``number`` (default: the next); return that write."""
@@ -72,16 +83,22 @@ class Table:
         """Make ``rows`` the whole table as of write ``number``."""
         self._commit(rows, 0, number)
 
-    def _scan(self, paths: list[str], condition: Column | None = None) -> DataFrame:
+    def _scan(
+        self, paths: list[str], keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The rows that ``keep`` lets through of the commits at ``paths``, given newest first."""
         layout = "commit STRING, week DATE" if self._time else "commit STRING"
         reader = self._spark.read.schema(f"{self._schema}, {layout}")
-        rows = reader.option("basePath", self._folder.path).parquet(*paths)
-        if condition is not None:
-            rows = rows.where(condition)
-        if self._key and len(paths) > 1:
-            newest_first = Window.partitionBy(*self._key).orderBy(F.desc("commit"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.select(*self._fields.names)
+        reader = reader.option("basePath", self._folder.path)
+        if not self._key or len(paths) == 1:
+            return keep(reader.parquet(*paths)).select(*self._fields.names)
+
+        # The oldest commit holds most rows. It is only checked against the later changes.
+        base, changes = keep(reader.parquet(paths[-1])), keep(reader.parquet(*paths[:-1]))
+        newest_first = Window.partitionBy(*self._key).orderBy(F.desc("commit"))
+        newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        unchanged = base.join(changes, self._key, "left_anti")
+        return unchanged.unionByName(newest.drop("_age")).select(*self._fields.names)
 
     def _commit(self, rows: DataFrame, first: int, last: int) -> str:
         rows = rows.selectExpr(

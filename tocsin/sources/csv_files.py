@@ -61,13 +61,17 @@ def raw_rows(
     def field(position: str) -> Column:
         return F.when(well_formed, unquote(F.get("fields", F.col(position))))
 
+    has_region, region = F.isnotnull("region_at"), field("region_at")
+    if not settings.region_column:
+        # Without regions, it is the whole line that tells simultaneous alerts apart.
+        has_region, region = F.lit(True), F.when(well_formed, F.col("line_text"))
     return split.select(
         *lines.columns,
         well_formed.alias("well_formed"),
         F.isnotnull("time_at").alias("has_time"),
-        F.isnotnull("region_at").alias("has_region"),
+        has_region.alias("has_region"),
         field("time_at").alias("timestamp"),
-        field("region_at").alias("region"),
+        region.alias("region"),
     )
 
 

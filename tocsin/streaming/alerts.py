@@ -57,7 +57,8 @@ class EventDedup(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = valid_rows(batch)
         delivery = F.struct("loaded_at", "source_type")
-        stored = self.events.read(batch_id, near=rows).select(*EVENT_KEY, delivery.alias("stored"))
+        known = self.events.read(batch_id, near=rows, on=EVENT_KEY)
+        stored = known.select(*EVENT_KEY, delivery.alias("stored"))
         earlier = (
             rows.groupBy(*EVENT_KEY)
             .agg(F.min(delivery).alias("arrived"))
@@ -143,7 +144,7 @@ class RegionalFeatures(StreamJob):
         counts = stored.selectExpr(*increments.columns, "false AS is_new").union(
             increments.selectExpr("*", "true")
         )
-        sums = [f"sum(if(shift = {hours}, {TARGET}, 0)) {name}" for name, hours in distances.items()]
+        sums = [f"sum(if(shift = {lag}, {TARGET}, 0)) AS {name}" for name, lag in distances.items()]
         revised = (
             _shifted(counts, set(distances.values()))
             .groupBy(*_HOUR_KEY)
@@ -158,7 +159,7 @@ class RegionalFeatures(StreamJob):
 
 
 class CountDrift(StreamJob):
-    """Alert on each region and UTC day whose hourly mean runs above the region's drift reference."""
+    """Alert on each region and UTC day whose hourly mean runs above the region's saved mean."""
 
     def __init__(
         self,

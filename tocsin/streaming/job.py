@@ -1,6 +1,6 @@
 """What all streaming jobs share: a checkpointed query whose micro-batches update tables.
 
-These jobs must count a row however late it comes and drop a repeat however far apart its copies
+Most jobs must count a row however late it comes and drop a repeat however far apart its copies
 are. A watermark cannot promise that, and without one Spark's state store would grow for ever. What
 a job has to remember is therefore kept in tables laid out by week, and a micro-batch reads only
 the weeks that its rows fall in.
@@ -26,14 +26,20 @@ from tocsin.sinks.tables import Table
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its tables in one ``folder``."""
 
+    OUTPUT_MODE = "append"
+
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
         self.spark = spark
         self.folder = folder
         self.settings = settings
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The steps that run in the streaming plan itself, where they can prune the scan."""
+        return stream
+
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one micro-batch."""
+        """Bring the tables up to date with one micro-batch of the prepared stream."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -43,7 +49,9 @@ class StreamJob(ABC):
         """Start or resume. Polls ``every`` interval, or else stops when it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(self.process)
+            self.prepare(stream)
+            .writeStream.outputMode(self.OUTPUT_MODE)
+            .foreachBatch(self.process)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -62,7 +70,7 @@ class StreamJob(ABC):
 
 def unseen(rows: DataFrame, seen: Table, key: Sequence[str], batch_id: int) -> DataFrame:
     """The distinct ``rows`` whose ``key`` no earlier batch has written to ``seen``."""
-    return rows.distinct().join(seen.read(batch_id, near=rows), list(key), "left_anti")
+    return rows.distinct().join(seen.read(batch_id, near=rows, on=key), list(key), "left_anti")
 
 
 def append_unseen(rows: DataFrame, seen: Table, key: Sequence[str], batch_id: int) -> DataFrame:
@@ -70,10 +78,13 @@ def append_unseen(rows: DataFrame, seen: Table, key: Sequence[str], batch_id: in
     return seen.write(unseen(rows, seen, key, batch_id), batch_id)
 
 
-def plus_stored(increments: DataFrame, totals: Table, key: Sequence[str], batch_id: int) -> DataFrame:
-    """The new totals of the keys in ``increments``: each of its other columns added to the stored."""
+def plus_stored(
+    increments: DataFrame, totals: Table, key: Sequence[str], batch_id: int
+) -> DataFrame:
+    """The new totals of the keys in ``increments``: its other columns added to the stored ones."""
     counters = [name for name in increments.columns if name not in key]
-    stored = totals.read(batch_id, near=increments).select(*key, F.struct(*counters).alias("old"))
-    return increments.join(stored, list(key), "left").selectExpr(
+    stored = totals.read(batch_id, near=increments, on=key)
+    old = stored.select(*key, F.struct(*counters).alias("old"))
+    return increments.join(old, list(key), "left").selectExpr(
         *key, *(f"{name} + coalesce(old.{name}, 0) AS {name}" for name in counters)
     )

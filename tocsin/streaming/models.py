@@ -37,7 +37,7 @@ class Scorer(StreamJob):
         versions = self._models.versions()
         judged = materialize(scoring.judge_requests(parsed, versions, self._models.promotions()))
         accepted = scoring.score_accepted(judged, versions).withColumn("status_code", F.lit(200))
-        rejected = judged.where("verdict != 'ok'").select("scoring_id", "received_at", "status_code")
+        rejected = judged.where("verdict != 'ok'").drop("model_version")
         responses = accepted.unionByName(rejected, allowMissingColumns=True)
         self.responses.write(responses, batch_id)
 
@@ -60,14 +60,16 @@ class DegradationMonitor(StreamJob):
         )
         self.status = self._table("status", schema, ["model_name"])
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return registry.scored_versions(stream)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = registry.scored_versions(batch)
         known = (
             self.status.read(batch_id)
-            .join(arrived.select("model_name").distinct(), "model_name", "left_semi")
+            .join(batch.select("model_name").distinct(), "model_name", "left_semi")
             .selectExpr("model_name", "inline(array_compact(array(latest, previous)))")
         )
-        paired = registry.latest_with_predecessor(arrived.unionByName(known).distinct())
+        paired = registry.latest_with_predecessor(batch.unionByName(known).distinct())
         checked = degradation.with_alerts(paired, self.settings.degradation_threshold).selectExpr(
             "model_name",
             f"(model_version, {', '.join(METRICS)}) AS latest",

@@ -14,7 +14,6 @@ from tocsin.settings import DEFAULTS, Settings
 from tocsin.streaming.job import StreamJob, plus_stored, unseen
 
 _SEEN_SCHEMA = "request_id BIGINT, requested_at TIMESTAMP"
-_ATTEMPT_SCHEMA = f"{_SEEN_SCHEMA}, client_key STRING"
 
 
 class RequestRate(StreamJob):
@@ -31,9 +30,11 @@ class RequestRate(StreamJob):
         )
         self.counters = self._table("counters", schema, self._KEY, "window_start")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("request_id", "requested_at", *LABELS, "duration_s")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("request_id", "requested_at", *LABELS, "duration_s")
-        new = materialize(unseen(rows, self._seen, ["request_id"], batch_id))
+        new = materialize(unseen(batch, self._seen, ["request_id"], batch_id))
         increments = (
             new.withColumn("window_start", period_start("requested_at", RATE_WINDOW))
             .groupBy(*self._KEY)
@@ -71,9 +72,11 @@ class AlertRules(StreamJob):
         schema = "rule STRING, tick TIMESTAMP, severity STRING, withdrawn BOOLEAN"
         self.alerts = self._table("alerts", schema, ["rule", "tick"], "tick")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("request_id", *MEASURED_COLUMNS)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("request_id", *MEASURED_COLUMNS)
-        new = materialize(unseen(rows, self._seen, ["request_id"], batch_id))
+        new = materialize(unseen(batch, self._seen, ["request_id"], batch_id))
         increments = materialize(service_health.tick_counters(new).select("tick", *COUNTERS))
         old_span = self._span.read(batch_id)
         old_ends = old_span.selectExpr("explode(array(first_tick, last_tick)) AS tick")
@@ -138,34 +141,31 @@ class RateLimiter(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
         super().__init__(spark, folder, settings)
-        self.admissions = self._table("admissions", _ATTEMPT_SCHEMA)
+        attempt = "request_id BIGINT, client_key STRING, decided_at TIMESTAMP"
+        self.admissions = self._table("admissions", attempt)
         schema = (
-            f"{_ATTEMPT_SCHEMA}, decided_at TIMESTAMP, allowed BOOLEAN, remaining INT, "
+            f"{attempt}, requested_at TIMESTAMP, allowed BOOLEAN, remaining INT, "
             "retry_after_seconds INT"
         )
         self.decisions = self._table("decisions", schema, time="requested_at")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        limited = rate_limited(stream, self.settings)
+        return limited.select("request_id", "requested_at", client_key())
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = rate_limited(batch, self.settings).select("request_id", "requested_at", client_key())
         held = self.admissions.read(batch_id)
-        order = F.struct(F.unix_micros("requested_at").alias("at"), "request_id")
-        last = held.agg(F.max(order)).scalar()
-        decided_at = F.when(order < last, F.timestamp_micros(last["at"] + 1))
-        new = unseen(rows, self.decisions, ["request_id"], batch_id).withColumns(
-            {"sent_at": F.col("requested_at"), "requested_at": F.coalesce(decided_at, "requested_at")}
-        )
+        last = held.selectExpr("max((unix_micros(decided_at) AS at, request_id))").scalar()
+        is_late = F.expr("(unix_micros(requested_at) AS at, request_id)") < last
+        decided_at = F.coalesce(F.when(is_late, F.timestamp_micros(last["at"] + 1)), "requested_at")
+        new = unseen(batch, self.decisions, ["request_id"], batch_id)
         # Replayed ahead of the new requests, the held admissions take their slots again.
-        replayed = rate_limit.decide(new.unionByName(held, allowMissingColumns=True), self.settings)
-        decided = self.decisions.write(
-            replayed.where("sent_at IS NOT NULL").withColumns(
-                {"decided_at": F.col("requested_at"), "requested_at": F.col("sent_at")}
-            ),
-            batch_id,
-        )
+        queue = new.withColumn("decided_at", decided_at).unionByName(held, allowMissingColumns=True)
+        replayed = rate_limit.decide(queue, self.settings, time="decided_at")
+        decided = self.decisions.write(replayed.where("requested_at IS NOT NULL"), batch_id)
 
-        allowed = decided.where("allowed").withColumn("requested_at", F.col("decided_at"))
-        admitted = held.unionByName(allowed.select(*held.columns))
-        at = F.unix_micros("requested_at")
+        admitted = held.unionByName(decided.where("allowed").select(*held.columns))
+        at = F.unix_micros("decided_at")
         expired_until = admitted.agg(F.max(at)).scalar() - self.settings.window_seconds * MICROS
         self.admissions.replace(admitted.where(at > expired_until), batch_id)
 
