@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tocsin.operators import joins
+from tocsin.operators import joins, ordering
 from tocsin.session import build_session
 
 
@@ -33,6 +33,7 @@ def data_dir():
 
 @pytest.fixture
 def huge_data(monkeypatch):
-    """Make a few rows count as too many to broadcast, and as a hot key."""
+    """Make a few rows count as a hot key, and as too many to broadcast or to sort in one task."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SHARD", 5)
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 3)

@@ -49,9 +49,11 @@ def test_sizing_applies_each_limit_on_its_own(spark, rows_per_leg):
     assert tuples(sized) == expected
 
 
-def test_trailing_counts_include_ties_and_exclude_the_expired(spark):
+@pytest.mark.parametrize("rows_per_task", [10_000, 10])
+def test_trailing_counts_include_ties_and_exclude_the_expired(spark, huge_data, rows_per_task):
     requests, window = bursty_requests(5), timedelta(seconds=10)
-    assert tuples(rate_limit.trailing_counts(frame(spark, ATTEMPTS, requests), 10)) == [
+    counted = rate_limit.trailing_counts(frame(spark, ATTEMPTS, requests), 10, rows_per_task)
+    assert tuples(counted) == [
         (i, client, sum(c == client and time - window < t <= time for _, c, t in requests))
         for i, client, time in requests
     ]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, dicts, frame, tuples
-from tocsin.operators import joins, ordering
+from tocsin.operators import as_of, joins, ordering
 from tocsin.operators.percentiles import exact_percentiles
 
 
@@ -36,10 +36,12 @@ def test_broadcast_is_judged_by_bytes_not_rows(spark):
     assert not joins.fits_broadcast(spark.range(40).selectExpr("repeat('x', 1000000)"))
 
 
-@pytest.mark.parametrize("is_huge", [False, True])
-def test_as_of_join_finds_the_last_change(spark, request, is_huge):
-    if is_huge:
+@pytest.mark.parametrize("changes_are", ["few", "many", "crowded"])
+def test_as_of_join_finds_the_last_change(spark, request, monkeypatch, changes_are):
+    if changes_are != "few":
         request.getfixturevalue("huge_data")
+    if changes_are == "crowded":
+        monkeypatch.setattr(as_of, "MAX_CHANGES_PER_HOUR", 1)
     draw = random.Random(1)
 
     def moment():
@@ -47,7 +49,7 @@ def test_as_of_join_finds_the_last_change(spark, request, is_huge):
 
     changes = [(draw.choice("ab"), moment(), i, draw.choice([None, i])) for i in range(30)]
     rows = [(i, draw.choice(["a", "a", "b", "c", None]), moment()) for i in range(400)]
-    joined = joins.as_of_join(
+    joined = as_of.as_of_join(
         frame(spark, "id INT, key STRING, time TIMESTAMP", rows),
         frame(spark, "key STRING, since TIMESTAMP, serial INT, value INT", changes),
         "key",
@@ -62,16 +64,16 @@ def test_as_of_join_finds_the_last_change(spark, request, is_huge):
     ]
 
 
-def test_neighbours_and_row_numbers_cross_blocks(spark):
+def test_neighbours_and_row_numbers_cross_ranges(spark, huge_data):
     values = {"a": sorted(random.Random(2).sample(range(200), 40)), "b": [5]}
     rows = frame(spark, "key STRING, x INT", [(key, x) for key in values for x in values[key]])
-    paired = ordering.with_neighbours(rows, "key", ["x"], F.floor(F.col("x") / 7), ["x"])
+    paired = ordering.with_neighbours(rows, "key", ["x"], ["x"])
     assert tuples(paired, "key", "x", "previous.x", "following.x") == [
         (key, *triple)
         for key, xs in values.items()
         for triple in zip(xs, [None, *xs], [*xs[1:], None])
     ]
-    numbered = ordering.with_row_number(rows, "place", [F.desc("x")], ["key"])
+    numbered = ordering.with_row_number(rows, "place", "key", [F.desc("x")])
     assert tuples(numbered) == [
         (key, x, len(xs) - index) for key, xs in values.items() for index, x in enumerate(xs)
     ]

@@ -133,8 +133,8 @@ def _shocks(counts: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> tuple[np.ndar
 def _divide(signals: np.ndarray, polynomial: np.ndarray) -> np.ndarray:
     """Undo a convolution by FFT. Damping the signals keeps the endless tail from wrapping."""
     length = signals.shape[-1]
-    size = 1 << (3 * length).bit_length()
-    damping = 1e-12 ** (np.arange(length) / size)
+    size = 1 << (2 * length).bit_length()
+    damping = 1e-10 ** (np.arange(length) / size)
     divisor = np.fft.rfft(polynomial * damping[: len(polynomial)], size)
     return np.fft.irfft(np.fft.rfft(signals * damping, size) / divisor)[..., :length] / damping
 

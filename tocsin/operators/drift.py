@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tocsin.functions.clock import local_date, local_midnight
 from tocsin.functions.metrics import change_text, relative_change
+from tocsin.operators.as_of import as_of_join
 from tocsin.operators.features import CALENDAR_FEATURES, TARGET
-from tocsin.operators.joins import as_of_join
 from tocsin.session import materialize
 from tocsin.settings import DEFAULTS, Settings
 

@@ -1,7 +1,7 @@
 """Order-dependent columns for groups that are too large to sort in one task.
 
-Each group is cut into blocks that respect the order. Windows run within a block, and one summary
-row per block carries what has to cross the borders.
+The rows are cut into ranges of bounded size, so a hot key spans many of them. Windows run
+within a key's range, and one summary row per range carries what has to cross the borders.
 """
 
 from __future__ import annotations
@@ -13,77 +13,78 @@ from pyspark.sql import functions as F
 
 from tocsin.session import materialize
 
+ROWS_PER_RANGE = 250_000
 
-def with_neighbours(
-    rows: DataFrame, key: str, order: Sequence[str], block: Column, values: Sequence[str]
-) -> DataFrame:
-    """Add the structs ``previous`` and ``following``: the ``values`` of the key's adjacent rows.
 
-    ``block`` is a coarse form of ``order``, like the hour of a time: it never decreases.
+def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``_range``, which never decreases along ``order`` and holds ``ROWS_PER_RANGE`` at most.
+
+    Spark draws a sort's partition borders from a sample, so they are fixed by materializing it.
     """
-    placed = rows.withColumns({"_block": block, "_side": F.lit(0), "_own": F.struct(*values)})
+    number = F.expr(f"monotonically_increasing_id() DIV {ROWS_PER_RANGE}")
+    return materialize(rows.orderBy(*order).withColumn("_range", number))
+
+
+def with_neighbours(
+    rows: DataFrame, key: str, order: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """Add the structs ``previous`` and ``following``: the ``values`` of the key's adjacent rows."""
+    placed = in_ranges(rows, [key, *order]).withColumns(
+        {"_side": F.lit(0), "_own": F.struct(*values)}
+    )
     position = F.struct(*order)
-    ends = placed.groupBy(key, "_block").agg(
+    ends = placed.groupBy(key, "_range").agg(
         F.min_by("_own", position).alias("head"), F.max_by("_own", position).alias("tail")
     )
-    across_blocks = Window.partitionBy(key).orderBy("_block")
+    across_ranges = Window.partitionBy(key).orderBy("_range")
     borders = ends.select(
         key,
-        "_block",
-        F.lag("tail").over(across_blocks).alias("before"),
-        F.lead("head").over(across_blocks).alias("after"),
-    ).selectExpr(key, "_block", "stack(2, -1, before, 1, after) AS (_side, _own)")
+        "_range",
+        F.lag("tail").over(across_ranges).alias("before"),
+        F.lead("head").over(across_ranges).alias("after"),
+    ).selectExpr(key, "_range", "stack(2, -1, before, 1, after) AS (_side, _own)")
 
-    within_block = Window.partitionBy(key, "_block").orderBy("_side", *order)
+    within_range = Window.partitionBy(key, "_range").orderBy("_side", *order)
     adjacent = {"previous": F.lag("_own"), "following": F.lead("_own")}
     return (
         placed.unionByName(borders, allowMissingColumns=True)
-        .withColumns({name: value.over(within_block) for name, value in adjacent.items()})
+        .withColumns({name: value.over(within_range) for name, value in adjacent.items()})
         .where("_side = 0")
         .select(*rows.columns, *adjacent)
     )
 
 
-def with_block_totals(
+def with_running_total(
     rows: DataFrame,
     name: str,
     weight: Column,
-    keys: Sequence[str],
-    block: str,
+    key: str,
     order: Sequence[Column | str],
+    ranges: str | None = None,
 ) -> DataFrame:
-    """Add the running total of ``weight`` per ``keys``, by column ``block`` and then ``order``."""
-    earlier_blocks = Window.partitionBy(*keys).orderBy(block)
+    """Add each key's running total of ``weight`` in ``order``, the row's own weight included.
+
+    ``ranges`` names a column that already cuts the rows into ranges, and so sorts before ``order``.
+    """
+    placed = rows.withColumn("_range", F.col(ranges)) if ranges else in_ranges(rows, [key, *order])
+    across_ranges = Window.partitionBy(key).orderBy("_range")
     offsets = (
-        rows.groupBy(*keys, block)
+        placed.groupBy(key, "_range")
         .agg(F.sum(weight).alias("_size"))
-        .withColumn("_offset", F.sum("_size").over(earlier_blocks) - F.col("_size"))
+        .withColumn("_offset", F.sum("_size").over(across_ranges) - F.col("_size"))
     )
-    within_block = (
-        Window.partitionBy(*keys, block)
+    within_range = (
+        Window.partitionBy(key, "_range")
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    total = F.col("_offset") + F.sum(weight).over(within_block)
-    return rows.join(offsets, [*keys, block]).select(*rows.columns, total.alias(name))
-
-
-def with_running_total(
-    rows: DataFrame,
-    name: str,
-    weight: Column,
-    order: Sequence[Column | str],
-    keys: Sequence[str] = (),
-) -> DataFrame:
-    """Add the running total of ``weight`` in ``order``, in blocks of about equal size."""
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    totals = with_block_totals(materialize(ranged), name, weight, keys, "_range", order)
-    return totals.drop("_range")
+    total = F.col("_offset") + F.sum(weight).over(within_range)
+    return placed.join(offsets, [key, "_range"]).select(*rows.columns, total.alias(name))
 
 
 def with_row_number(
-    rows: DataFrame, name: str, order: Sequence[Column | str], keys: Sequence[str] = ()
+    rows: DataFrame, name: str, key: str, order: Sequence[Column | str]
 ) -> DataFrame:
-    """Number the rows of each key from 1, in ``order``."""
-    numbered = with_running_total(rows, name, F.lit(1), order, keys)
+    """Number each key's rows from 1, in ``order``."""
+    numbered = with_running_total(rows, name, F.lit(1), key, order)
     return numbered.withColumn(name, F.col(name).cast("int"))

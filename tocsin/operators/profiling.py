@@ -31,7 +31,7 @@ def archive_summary(archive: DataFrame) -> DataFrame:
     )
     summary = groups.where("series_name != ''").unionByName(overall)
     marked = summary.withColumn("is_region", F.col("series_name") != OVERALL)
-    placed = with_row_number(marked, "place", [F.desc("row_count"), "series_name"], ["is_region"])
+    placed = with_row_number(marked, "place", "is_region", [F.desc("row_count"), "series_name"])
     ranks = (
         placed.where("is_region")
         .groupBy("is_region", "row_count")

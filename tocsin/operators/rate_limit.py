@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tocsin.functions.clock import HOUR, MICROS, period_start
 from tocsin.operators.joins import lookup_join, sharded_join
+from tocsin.operators.ordering import with_running_total
 from tocsin.operators.traffic import client_key, rate_limited, requests_once
 from tocsin.session import materialize, scratch_folder
 from tocsin.settings import DEFAULTS, Settings
@@ -38,24 +39,33 @@ def attempts(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def trailing_counts(
-    requests: DataFrame, window_seconds: int = DEFAULTS.window_seconds
+    requests: DataFrame,
+    window_seconds: int = DEFAULTS.window_seconds,
+    rows_per_task: int = ROWS_PER_LEG,
 ) -> DataFrame:
     """For each request, its client's ``attempts`` in the window that ends with it, itself included.
 
-    A sliding frame would recount the window for every row. Instead each request enters in its own
-    bucket and leaves in the next, and a running sum per client and bucket keeps the balance.
+    A sliding frame would recount the window for every row. Instead each request enters at its own
+    time and leaves a window later, and a running sum keeps the balance: per client and bucket, or
+    over evenly sized ranges if some bucket is too large for one task.
     """
     window = window_seconds * MICROS
-    changes = _bucketed(requests, window).selectExpr(
-        "request_id",
-        "client_key",
-        f"stack(2, bucket, at, 1, bucket + 1, at + {window}, -1) AS (bucket, at, change)",
-    )
-    so_far = Window.partitionBy(*_BUCKET).orderBy("at")
-    whole_bucket = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    balance = F.count_if(F.col("change") < 0).over(whole_bucket) + F.sum("change").over(so_far)
-    counted = changes.withColumn("attempts", balance).where("change > 0")
-    return counted.select("request_id", "client_key", "attempts")
+    bucketed = materialize(_bucketed(requests, window))
+    ids = ["request_id", "client_key"]
+    if bucketed.groupBy(*_BUCKET).count().where(f"count > {rows_per_task}").isEmpty():
+        steps = f"stack(2, bucket, at, 1, bucket + 1, at + {window}, -1) AS (bucket, at, change)"
+        so_far = Window.partitionBy(*_BUCKET).orderBy("at")
+        whole_bucket = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        balance = F.count_if(F.col("change") < 0).over(whole_bucket) + F.sum("change").over(so_far)
+        counted = bucketed.selectExpr(*ids, steps).withColumn("attempts", balance)
+        return counted.where("change = 1").select(*ids, "attempts")
+
+    # A third step, which changes nothing, reads the balance after all changes of its instant.
+    steps = f"stack(3, at, 1, at + {window}, -1, at, 0) AS (at, change)"
+    changes = bucketed.selectExpr(*ids, steps).selectExpr("*", "change = 0 AS reads")
+    order = ["at", "reads", "request_id"]
+    counted = with_running_total(changes, "attempts", F.col("change"), "client_key", order)
+    return counted.where("reads").select(*ids, "attempts")
 
 
 def decide(

@@ -11,9 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tocsin.functions.clock import HOUR, period_index
 from tocsin.functions.metrics import METRICS, common_metrics
-from tocsin.operators.joins import as_of_join
+from tocsin.operators.as_of import as_of_join
 from tocsin.operators.ordering import with_neighbours, with_row_number
 from tocsin.operators.resample import OVERALL
 from tocsin.settings import DEFAULTS
@@ -55,7 +54,7 @@ def newest(rows: DataFrame, count: int, order: Sequence[str] = ("model_version",
 def with_predecessor(scored: DataFrame) -> DataFrame:
     """Add to each scored version the struct ``previous``: the one just before it, if any."""
     values = ["model_version", *METRICS]
-    paired = with_neighbours(scored, "model_name", ["model_version"], _version_hour(), values)
+    paired = with_neighbours(scored, "model_name", ["model_version"], values)
     return paired.drop("following")
 
 
@@ -97,7 +96,7 @@ def version_listing(versions: DataFrame) -> DataFrame:
         .withColumn("tuned", F.when(tuned.isin("true", "false"), tuned == "true"))
         .select(*VERSION_KEY, *details)
     )
-    ranked = with_row_number(listed, "recency", [F.desc("model_version")], ["model_name"])
+    ranked = with_row_number(listed, "recency", "model_name", [F.desc("model_version")])
     return ranked.select(*VERSION_KEY, "recency", *details)
 
 
@@ -146,9 +145,8 @@ def serving_metadata(versions: DataFrame, promotions: DataFrame) -> DataFrame:
 
 def pointer_intervals(promotions: DataFrame) -> DataFrame:
     """Each promotion as the interval in which its version served, with rollbacks marked."""
-    hour = period_index("promoted_at", HOUR)
     values = ["model_version", "promoted_at"]
-    return with_neighbours(promotions, "model_name", PROMOTION_ORDER, hour, values).selectExpr(
+    return with_neighbours(promotions, "model_name", PROMOTION_ORDER, values).selectExpr(
         "promotion_id",
         *VERSION_KEY,
         "promoted_at AS valid_from",
@@ -156,8 +154,3 @@ def pointer_intervals(promotions: DataFrame) -> DataFrame:
         "previous.model_version AS replaced_version",
         "coalesce(model_version < previous.model_version, false) AS is_rollback",
     )
-
-
-def _version_hour() -> Column:
-    """The ``yyyyMMddTHH`` that a version begins with. Any prefix sorts as the whole text does."""
-    return F.substring("model_version", 1, 11)

@@ -26,11 +26,15 @@ LABELS = (*ENDPOINT, "status_code")
 LATENCY_BOUNDS = "0.005 0.01 0.025 0.05 0.075 0.1 0.25 0.5 0.75 1.0 2.5 5.0 7.5 10.0 +Inf".split()
 PERCENTILES = {"p50_s": 50, "p95_s": 95, "p99_s": 99}
 
-# Sketch sizes: a rank error of 0.02%, a standard error of 0.8% in distinct counts, and an error
-# of about 0.02% of all requests in a client's count.
+# A rank error of 0.02% in quantiles, and a standard error of 0.8% in distinct counts.
 _QUANTILE_ACCURACY = 5000
 _SKETCH_BITS = 14
+# A client's count errs by up to 0.02% of all requests in the sketches, and by up to 0.05% more
+# for the groups in which it is not among the leaders.
 _TRACKED_CLIENTS = 10_000
+_LEADING_CLIENTS = 2000
+_SKETCH_GROUPS = 256
+_CLIENT_COUNT_ERROR = 0.001
 
 
 def requests_once(log: DataFrame, *columns: Column | str) -> DataFrame:
@@ -234,20 +238,24 @@ def estimated_active_clients(log: DataFrame, settings: Settings = DEFAULTS) -> D
 def estimated_heavy_clients(log: DataFrame, share: float = 0.005) -> DataFrame:
     """Every client with over ``share`` of the requests, and none with under half of that.
 
-    Each task keeps a frequent-items sketch of fixed size, so nothing is shuffled by client.
+    Each task keeps a frequent-items sketch of fixed size, so requests are not shuffled by client.
+    The sketches are merged in groups, and the leading clients of all groups are added up. A count
+    is off by under 0.1% of all requests.
     """
-    candidates = int(2 / share)
-    if 10 * candidates > _TRACKED_CLIENTS:
+    if share < 4 * _CLIENT_COUNT_ERROR:
         raise ValueError(f"A share of {share} is too small to estimate; use client_activity")
-    return (
+    leaders = f"approx_top_k(client_key, {_LEADING_CLIENTS}, {_TRACKED_CLIENTS}) AS leaders"
+    groups = materialize(
         requests_once(log, client_key())
-        .selectExpr(
-            "count(*) AS requests",
-            f"approx_top_k(client_key, {candidates}, {_TRACKED_CLIENTS}) AS heaviest",
-        )
-        .selectExpr("requests", "inline(heaviest) AS (client_key, estimated_requests)")
-        .where(F.col("estimated_requests") >= F.col("requests") * (0.75 * share))
-        .drop("requests")
+        .withColumn("group", F.spark_partition_id() % _SKETCH_GROUPS)
+        .groupBy("group")
+        .agg(F.count("*").alias("requests"), F.expr(leaders))
+    )
+    return (
+        groups.selectExpr("inline(leaders) AS (client_key, count)")
+        .groupBy("client_key")
+        .agg(F.sum("count").alias("estimated_requests"))
+        .where(F.col("estimated_requests") >= groups.agg(F.sum("requests")).scalar() * 0.75 * share)
     )
 
 

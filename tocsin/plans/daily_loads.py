@@ -67,7 +67,7 @@ class HourlyCounts:
         arrived = rows.select("region", hour_start, "started_at", "load_date")
         stored_events, stored_counts = concurrently(
             self._spark,
-            lambda: self.events.read(near=arrived, on=_HOUR_KEY),
+            lambda: self._stored_events(arrived),
             lambda: self.counts.read(near=arrived, on=_HOUR_KEY),
         )
         merged = materialize(
@@ -93,3 +93,10 @@ class HourlyCounts:
             lambda: self.events.write(merged.where("NOT load_date <=> stored_date")),
             lambda: self.counts.write(changed),
         )
+
+    def _stored_events(self, arrived: DataFrame) -> DataFrame:
+        """The stored events of the hours that ``arrived`` touches, however busy one of them is."""
+        nearby = self.events.read(near=arrived)
+        if nearby.isEmpty():
+            return nearby
+        return lookup_join(nearby, arrived.select(*_HOUR_KEY).distinct(), _HOUR_KEY, ["started_at"])

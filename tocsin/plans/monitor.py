@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tocsin.functions.prediction import predict
 from tocsin.operators import degradation, drift, registry
+from tocsin.operators.joins import lookup_join
 from tocsin.operators.registry import VERSION_KEY
 from tocsin.operators.validation import require_none
 from tocsin.plans.stores import DriftReferences, ModelRegistry
@@ -145,8 +146,9 @@ class PointerAudit:
         """
         stored = self.history.read()
         columns = ["promotion_id", *VERSION_KEY, "promoted_at"]
-        new = promotions.select(*columns).join(stored, "promotion_id", "left_anti")
-        affected = stored.join(new.select("model_name").distinct(), "model_name", "left_semi")
+        new = materialize(promotions.select(*columns).join(stored, "promotion_id", "left_anti"))
+        models = new.select("model_name").distinct()
+        affected = lookup_join(stored, models, ["model_name"], ["promotion_id"])
         known = affected.withColumnRenamed("valid_from", "promoted_at").select(*columns)
         changed = materialize(registry.pointer_intervals(known.unionByName(new)).exceptAll(stored))
         self.current.write(changed.where("valid_to IS NULL"))

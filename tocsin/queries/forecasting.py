@@ -120,7 +120,7 @@ def evaluation_report_markdown(
     scores = naive.holdout_scores(all_series(archive_events(spark, data_dir)))
     scores = materialize(scores.withColumn("model", F.lit("seasonal_naive")))
     reports.write_evaluation(scores, output_folder(spark, output))
-    rows = with_row_number(reports.summary_rows(scores), "row_no", ["label"], ["section"])
+    rows = with_row_number(reports.summary_rows(scores), "row_no", "section", ["label"])
     return rows.select("series_name", "section", "row_no", *METRICS, "line_text")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tocsin.functions import clock
 from tocsin.functions.parsing import csv_fields, evaluated_once, unquote
 from tocsin.operators.joins import lookup_join
-from tocsin.operators.ordering import with_block_totals
+from tocsin.operators.ordering import with_running_total
 from tocsin.operators.validation import require_none
 from tocsin.session import materialize
 from tocsin.settings import DEFAULTS, Settings
@@ -39,7 +39,7 @@ def read_lines(spark: SparkSession, location: str | None, source_type: str) -> D
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
     )
-    numbered = with_block_totals(lines, "line_no", F.lit(1), ["file_id"], "split", ["read_order"])
+    numbered = with_running_total(lines, "line_no", F.lit(1), "file_id", ["read_order"], "split")
     return materialize(numbered.select("file_id", "line_no", "line_text"))
 
 

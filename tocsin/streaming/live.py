@@ -14,6 +14,9 @@ from tocsin.session import materialize
 from tocsin.settings import DEFAULTS, Settings
 from tocsin.streaming.job import StreamJob
 
+# Streaming deduplication has no partial step, so a salted one first thins a flood of copies.
+_SALTS = 256
+
 
 class LatencyHistogram(StreamJob):
     """Keep each endpoint's five-minute latency ``histograms`` and their p95.
@@ -43,6 +46,8 @@ class LatencyHistogram(StreamJob):
         return (
             stream.select("request_id", "requested_at", *ENDPOINT, "duration_s")
             .withWatermark("requested_at", self._max_lateness)
+            .withColumn("salt", F.spark_partition_id() % _SALTS)
+            .dropDuplicates(["request_id", "requested_at", "salt"])
             .dropDuplicates(["request_id", "requested_at"])
             .groupBy(F.window("requested_at", f"{RATE_WINDOW} seconds"), *ENDPOINT)
             .agg(F.count("*").alias("requests"), F.array(*cumulative_buckets()).alias("counts"))
