@@ -7,7 +7,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import assert_same_table, at, frame, sql_result, tuples, write_table
-from tocsin.operators import rate_limit, traffic
+from tocsin.operators import admission, rate_limit, traffic
 from tocsin.queries import service, service_sql
 from tocsin.settings import Settings
 
@@ -30,22 +30,46 @@ def bursty_requests(seed):
     return [(request_id, *request) for request_id, request in enumerate(times)]
 
 
-@pytest.mark.parametrize(("seed", "rows_per_leg"), [(1, 10_000), (2, 10_000), (3, 40)])
-def test_decisions_equal_a_sequential_limiter(spark, huge_data, seed, rows_per_leg):
+@pytest.fixture(params=["whole runs", "legs", "thinned legs"])
+def replay_in(request, monkeypatch):
+    """Lower the limits of the replay until the few requests here take each of its ways."""
+    if request.param != "whole runs":
+        monkeypatch.setattr(admission, "ROWS_PER_LEG", 70)
+    if request.param == "thinned legs":
+        monkeypatch.setattr(admission, "DRIFT_MARGIN", 1)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_decisions_equal_a_sequential_limiter(spark, huge_data, replay_in, seed):
     requests = bursty_requests(seed)
     settings = Settings(max_requests=4, window_seconds=10)
-    decided = rate_limit.decide(frame(spark, ATTEMPTS, requests), settings, rows_per_leg)
+    decided = rate_limit.decide(frame(spark, ATTEMPTS, requests), settings)
     expected = brute_force.limiter(requests, 4, 10)
     assert tuples(decided.drop("client_key", "requested_at")) == expected
 
 
-@pytest.mark.parametrize("rows_per_leg", [10_000, 70])
-def test_sizing_applies_each_limit_on_its_own(spark, rows_per_leg):
+def test_a_long_flood_of_changing_strength_is_decided_exactly(spark, monkeypatch):
+    monkeypatch.setattr(admission, "DRIFT_MARGIN", 6)
+    draw = random.Random(6)
+    seconds = [
+        10 * (bucket + draw.random())
+        for bucket in range(40)
+        for _ in range(draw.choice([2, 100, 100, 300]))
+    ]
+    requests = [(i, "a", at("2024-01-01") + timedelta(seconds=s)) for i, s in enumerate(seconds)]
+    settings = Settings(max_requests=3, window_seconds=10)
+    decided = rate_limit.decide(frame(spark, ATTEMPTS, requests), settings)
+    expected = brute_force.limiter(requests, 3, 10)
+    assert tuples(decided.drop("client_key", "requested_at")) == expected
+
+
+@pytest.mark.parametrize("limits", [(1, 5, 1000), (1, 2, 4)])
+def test_sizing_applies_each_limit_on_its_own(spark, replay_in, limits):
     requests, expected = bursty_requests(4), []
-    for limit in (1, 5, 1000):
+    for limit in limits:
         denied = [i for i, allowed, *_ in brute_force.limiter(requests, limit, 10) if not allowed]
         expected.append((limit, len(requests), len(denied), len({requests[i][1] for i in denied})))
-    sized = rate_limit.sizing(frame(spark, ATTEMPTS, requests), [1, 5, 1000], 10, rows_per_leg)
+    sized = rate_limit.sizing(frame(spark, ATTEMPTS, requests), limits, 10)
     assert tuples(sized) == expected
 
 

@@ -28,7 +28,8 @@ def test_upserts_repeats_and_earlier_states(spark, tmp_path):
     table.write(frame(spark, SCHEMA, [(week, 0) for week in WEEKS]))
     table.write(frame(spark, SCHEMA, []))
     table.write(frame(spark, SCHEMA, [(WEEKS[1], 1)]), 2)
-    assert tuples(table.write(frame(spark, SCHEMA, [(WEEKS[1], 99)]), 2)) == [(WEEKS[1], 1)]
+    repeated = table.write(frame(spark, SCHEMA, [(WEEKS[1], 99)]), 2)
+    assert tuples(table.read_commit(repeated)) == [(WEEKS[1], 1)]
     assert tuples(table.read()) == list(zip(WEEKS, [0, 1, 0]))
     assert tuples(table.read(before=2)) == list(zip(WEEKS, [0, 0, 0]))
     ends = [(WEEKS[0], 0), (WEEKS[2], 0)]

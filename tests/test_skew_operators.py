@@ -25,8 +25,8 @@ def test_a_hot_key_is_split_and_only_its_lookup_rows_are_copied(spark, skewed):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_sharded_join_equals_a_plain_one(spark, skewed, huge_data, how):
-    lookup = spark.range(100).selectExpr("id DIV 2 AS key", "id AS value")
+def test_a_sharded_join_equals_a_plain_one_even_across_key_types(spark, skewed, huge_data, how):
+    lookup = spark.range(100).selectExpr("int(id DIV 2) AS key", "id AS value")
     joined = joins.lookup_join(skewed, lookup, ["key"], ["id"], how)
     assert tuples(joined) == tuples(skewed.join(lookup, ["key"], how))
 

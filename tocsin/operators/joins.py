@@ -62,16 +62,20 @@ def with_shards(
     The rows of a hot key are dealt to its shards by a hash of the ``salt`` columns, and its lookup
     rows are copied to each of them. Other keys have one shard, and nothing of theirs is copied.
     """
-    key_hash = F.xxhash64(*keys).alias("_key")
-    shard_count = F.ceil(F.col("count") / per_shard).alias("_shards")
-    hot = materialize(sizes.select(key_hash, shard_count).where("_shards > 1"))
+    # Hashes make the list of hot keys small. Equal values of unequal types would hash apart.
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    hot = materialize(
+        sizes.where(F.col("count") > per_shard)
+        .groupBy(key_hash.alias("_key"))
+        .agg(F.ceil(F.max("count") / per_shard).alias("_shards"))
+    )
     if hot.isEmpty():
         return rows.withColumn("_shard", F.lit(0)), lookup.withColumn("_shard", F.lit(0))
     if fits_broadcast(hot):
         hot = F.broadcast(hot)
 
     def sharded(side: DataFrame, shard: Column) -> DataFrame:
-        sized = side.select("*", key_hash).join(hot, "_key", "left")
+        sized = side.withColumn("_key", key_hash).join(hot, "_key", "left")
         return sized.select(*side.columns, shard.alias("_shard"))
 
     shards = F.coalesce("_shards", F.lit(1))

@@ -88,3 +88,18 @@ def with_row_number(
     """Number each key's rows from 1, in ``order``."""
     numbered = with_running_total(rows, name, F.lit(1), key, order)
     return numbered.withColumn(name, F.col(name).cast("int"))
+
+
+def with_prefix_length(
+    rows: DataFrame, name: str, array: str, condition: str, longest: int
+) -> DataFrame:
+    """Add how many leading elements of a sorted ``array`` of at most ``longest`` meet a condition.
+
+    ``condition`` is SQL with ``{}`` for the element. This is a binary search unrolled into
+    projections, which Spark compiles; a higher-order function would interpret every element.
+    """
+    rows = rows.selectExpr("*", f"0 AS {name}")
+    for step in (1 << bit for bit in reversed(range(longest.bit_length()))):
+        is_met = condition.format(f"get({array}, {name} + {step - 1})")
+        rows = rows.withColumn(name, F.expr(f"{name} + if({is_met}, {step}, 0)"))
+    return rows

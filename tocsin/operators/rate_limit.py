@@ -1,37 +1,26 @@
 """The sliding-window rate limit, applied to logged requests as one shared limiter would.
 
 A request is allowed if fewer than ``max_requests`` of its client's allowed requests are younger
-than the window; a denied request takes no slot. Each decision thus depends on earlier ones. The
-work is arranged so that as little as possible is done in sequence:
-
-* Time is cut into buckets as long as the window. If a client's bucket and the one before it hold
-  no more than the limit together, all its requests are allowed, whatever came earlier.
-* Only runs of contended buckets are replayed, each on its own, and only to find which requests
-  were admitted. A long run is cut into legs of bounded size that hand over their last admissions.
-* Decisions then follow in parallel from the admissions of a request's bucket and the one before,
-  of which there are at most twice the limit.
+than the window; a denied request takes no slot. Time is cut into buckets as long as the window,
+so that a request concerns only its own bucket and the next, and a busy client is spread over many
+tasks. ``tocsin.operators.admission`` has the part that must be done in sequence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tocsin.functions.clock import HOUR, MICROS, period_start
+from tocsin.operators.admission import BUCKET, ROWS_PER_LEG, contended_buckets, replay
 from tocsin.operators.joins import lookup_join, sharded_join
-from tocsin.operators.ordering import with_running_total
+from tocsin.operators.ordering import with_prefix_length, with_running_total
 from tocsin.operators.traffic import client_key, rate_limited, requests_once
-from tocsin.session import materialize, scratch_folder
+from tocsin.session import materialize
 from tocsin.settings import DEFAULTS, Settings
 
-ROWS_PER_LEG = 4_000_000
-_BUCKET = ["client_key", "bucket"]
-_RUN = ["client_key", "max_requests", "run"]
-_REPLAYED = [*_RUN, "bucket", "at", "request_id"]
-
 
 def attempts(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """``request_id``, ``client_key`` and ``requested_at`` of each request that is rate limited."""
@@ -52,9 +41,9 @@ def trailing_counts(
     window = window_seconds * MICROS
     bucketed = materialize(_bucketed(requests, window))
     ids = ["request_id", "client_key"]
-    if bucketed.groupBy(*_BUCKET).count().where(f"count > {rows_per_task}").isEmpty():
+    if bucketed.groupBy(*BUCKET).count().where(f"count > {rows_per_task}").isEmpty():
         steps = f"stack(2, bucket, at, 1, bucket + 1, at + {window}, -1) AS (bucket, at, change)"
-        so_far = Window.partitionBy(*_BUCKET).orderBy("at")
+        so_far = Window.partitionBy(*BUCKET).orderBy("at")
         whole_bucket = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         balance = F.count_if(F.col("change") < 0).over(whole_bucket) + F.sum("change").over(so_far)
         counted = bucketed.selectExpr(*ids, steps).withColumn("attempts", balance)
@@ -69,31 +58,31 @@ def trailing_counts(
 
 
 def decide(
-    requests: DataFrame,
-    settings: Settings = DEFAULTS,
-    rows_per_leg: int = ROWS_PER_LEG,
-    time: str = "requested_at",
+    requests: DataFrame, settings: Settings = DEFAULTS, time: str = "requested_at"
 ) -> DataFrame:
     """Add ``allowed``, ``remaining`` and ``retry_after_seconds`` to each of the ``attempts``.
 
-    A client's requests are taken in ``(time, request_id)`` order.
+    A client's requests are taken in ``(time, request_id)`` order. Once it is known which were
+    admitted, every answer follows from the at most twice ``max_requests`` admissions nearby.
     """
     limit, window = settings.max_requests, settings.window_seconds * MICROS
     bucketed = materialize(_bucketed(requests, window, time))
-    plan = materialize(_replay_plan(bucketed, [limit], rows_per_leg))
-    placed = lookup_join(bucketed, plan, _BUCKET, ["request_id"], "left")
-    replayed = _replay(placed.where("run IS NOT NULL"), plan, window)
-    admitted = placed.where("run IS NULL").select(*_REPLAYED).unionByName(replayed)
+    contended = contended_buckets(bucketed, [limit])
+    placed = lookup_join(bucketed, contended, BUCKET, ["request_id"], "left")
+    replayed = replay(placed.where("run IS NOT NULL"), contended, window)
+    admitted = placed.where("run IS NULL").select(*replayed.columns).unionByName(replayed)
 
     nearby = (
         admitted.withColumn("bucket", F.expr("explode(array(bucket, bucket + 1))"))
-        .groupBy(*_BUCKET)
+        .groupBy(*BUCKET)
         .agg(F.expr("sort_array(collect_list((at, request_id))) AS admissions"))
     )
-    matched = sharded_join(bucketed, nearby, _BUCKET, ["request_id"], sizes=plan)
+    matched = sharded_join(bucketed, nearby, BUCKET, ["request_id"], sizes=contended)
     # The slots in use are the admissions from the first unexpired one up to the request itself.
     prefixes = {"expired": f"{{}}.at <= at - {window}", "earlier": "{} < (at, request_id)"}
-    return _count_prefixes(matched, prefixes, 2 * limit).selectExpr(
+    for name, condition in prefixes.items():
+        matched = with_prefix_length(matched, name, "admissions", condition, 2 * limit)
+    return matched.selectExpr(
         *requests.columns,
         f"earlier - expired < {limit} AS allowed",
         f"greatest({limit - 1} - (earlier - expired), 0) AS remaining",
@@ -103,19 +92,16 @@ def decide(
 
 
 def sizing(
-    requests: DataFrame,
-    limits: Sequence[int],
-    window_seconds: int = DEFAULTS.window_seconds,
-    rows_per_leg: int = ROWS_PER_LEG,
+    requests: DataFrame, limits: Sequence[int], window_seconds: int = DEFAULTS.window_seconds
 ) -> DataFrame:
     """How many requests and clients each of the ``limits`` would turn away, all in one replay."""
     window = window_seconds * MICROS
     limits = sorted(set(limits))
     bucketed = materialize(_bucketed(requests, window))
-    plan = materialize(_replay_plan(bucketed, limits, rows_per_leg))
-    admitted = _replay(lookup_join(bucketed, plan, _BUCKET, ["request_id"]), plan, window)
+    contended = contended_buckets(bucketed, limits)
+    admitted = replay(lookup_join(bucketed, contended, BUCKET, ["request_id"]), contended, window)
     denials = (
-        plan.selectExpr("max_requests", "client_key", "count AS denied")
+        contended.selectExpr("max_requests", "client_key", "count AS denied")
         .unionByName(admitted.selectExpr("max_requests", "client_key", "-1L AS denied"))
         .groupBy("max_requests", "client_key")
         .agg(F.sum("denied").alias("denied"))
@@ -151,108 +137,3 @@ def audit(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def _bucketed(requests: DataFrame, window: int, time: str = "requested_at") -> DataFrame:
     timed = requests.withColumn("at", F.unix_micros(time))
     return timed.selectExpr("*", f"(at - pmod(at, {window})) DIV {window} AS bucket")
-
-
-def _count_prefixes(rows: DataFrame, conditions: dict[str, str], longest: int) -> DataFrame:
-    """Add, per condition, how many of the sorted ``admissions`` meet it before one does not.
-
-    This is a binary search unrolled into projections, which Spark compiles; a higher-order
-    function would be interpreted and visit every element.
-    """
-    rows = rows.selectExpr("*", *(f"0 AS {name}" for name in conditions))
-    for step in (1 << bit for bit in reversed(range(longest.bit_length()))):
-        advanced = (
-            f"{name} + if({met.format(f'get(admissions, {name} + {step - 1})')}, {step}, 0) {name}"
-            for name, met in conditions.items()
-        )
-        rows = rows.selectExpr(f"* EXCEPT ({', '.join(conditions)})", *advanced)
-    return rows
-
-
-def _replay_plan(bucketed: DataFrame, limits: Sequence[int], rows_per_leg: int) -> DataFrame:
-    """The buckets to replay under each limit, with their request ``count``, ``run`` and ``leg``.
-
-    A run begins with the uncontended bucket before its first contended one, if there is one, as
-    that sets the limiter's state. Past its first bucket, a leg has under ``rows_per_leg`` rows.
-    """
-    timeline = Window.partitionBy("client_key", "max_requests").orderBy("bucket")
-    count, limit = F.col("count"), F.col("max_requests")
-    before, after = (
-        F.coalesce(F.sum(count).over(timeline.rangeBetween(step, step)), F.lit(0))
-        for step in (-1, 1)
-    )
-    continues_run = (F.col("before") > 0) & (count + F.col("before") > limit)
-    rows_so_far = F.sum(count).over(Window.partitionBy(*_RUN).orderBy("bucket"))
-    return (
-        bucketed.groupBy(*_BUCKET)
-        .count()
-        .withColumn("max_requests", F.explode(F.lit(list(limits))))
-        .withColumns({"before": before, "after": after})
-        .where(count + F.greatest("before", "after") > limit)
-        .withColumn("run", F.max(F.when(~continues_run, F.col("bucket"))).over(timeline))
-        .withColumn("leg", F.floor(rows_so_far / rows_per_leg))
-        .withColumn("leg", F.dense_rank().over(Window.partitionBy(*_RUN).orderBy("leg")))
-        .withColumn("leg_start", F.min("bucket").over(Window.partitionBy(*_RUN, "leg")))
-        .withColumn("is_flooded", count >= rows_per_leg)
-        .drop("before", "after")
-    )
-
-
-def _replay(contended: DataFrame, plan: DataFrame, window: int) -> DataFrame:
-    """The admitted requests among those of the planned buckets."""
-    spark = plan.sparkSession
-    legs, any_flooded = plan.agg(F.max("leg"), F.bool_or("is_flooded")).first()
-    if (legs or 0) <= 1 and not any_flooded:
-        return _admit(contended, window)
-
-    # The n-th legs of all runs go together. Each step reads only its own folder and writes its
-    # result, so a lost executor costs one leg at most.
-    folder = scratch_folder(spark, "rate-limit")
-    contended.hint("rebalance", "leg").write.partitionBy("leg").parquet(f"{folder}/requests")
-    admitted = contended.select(*_REPLAYED).limit(0)
-    for leg in range(1, legs + 1):
-        requests = spark.read.parquet(f"{folder}/requests/leg={leg}")
-        handover = plan.where(f"leg = {leg}").selectExpr(*_RUN, "leg_start - 1 AS bucket")
-        held = admitted.join(handover, [*_RUN, "bucket"], "left_semi")
-        candidates = _thin_floods(requests, held, window).unionByName(held)
-        newly_admitted = _admit(candidates, window).join(handover, [*_RUN, "bucket"], "left_anti")
-        newly_admitted.write.parquet(f"{folder}/admitted/leg={leg}")
-        admitted = spark.read.parquet(f"{folder}/admitted/leg={leg}")
-    return spark.read.parquet(f"{folder}/admitted").select(*_REPLAYED)
-
-
-def _thin_floods(requests: DataFrame, held: DataFrame, window: int) -> DataFrame:
-    """Leave out the requests of a flooded bucket that cannot be admitted.
-
-    Such a bucket opens its leg, so the ``held`` slots are known. No slot frees up between two of
-    their expiries; of the requests in such a stretch only the first ``max_requests`` have a chance.
-    """
-    flooded = requests.where("is_flooded")
-    largest_limit = flooded.agg(F.max("max_requests")).first()[0] or 0
-    expiries = held.groupBy(*_RUN).agg(F.expr(f"collect_list(at + {window}) AS expiries"))
-    stretch = Window.partitionBy(*_RUN, "expired").orderBy("at", "request_id")
-    earliest = (
-        lookup_join(flooded, expiries, _RUN, ["request_id"], "left")
-        .selectExpr("*", "array_size(filter(expiries, expiry -> expiry <= at)) AS expired")
-        .withColumn("place", F.row_number().over(stretch))
-        .where(F.col("place") <= largest_limit)
-    )
-    return earliest.select(*_REPLAYED).union(requests.where("NOT is_flooded").select(*_REPLAYED))
-
-
-def _admit(requests: DataFrame, window: int) -> DataFrame:
-    """Replay each run from an empty window, jumping over the denied requests."""
-
-    def admit_run(run: pa.Table) -> pa.Table:
-        run = run.sort_by([("at", "ascending"), ("request_id", "ascending")])
-        times, limit = run["at"].to_numpy(), run["max_requests"][0].as_py()
-        admitted, position = [], 0
-        while position < len(times):
-            admitted.append(position)
-            position += 1
-            if len(admitted) >= limit:
-                position = max(position, times.searchsorted(times[admitted[-limit]] + window))
-        return run.take(admitted)
-
-    narrow = requests.select(*_REPLAYED)
-    return narrow.groupBy(*_RUN).applyInArrow(admit_run, narrow.schema)

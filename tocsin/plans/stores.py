@@ -70,7 +70,7 @@ class ModelRegistry:
                 }
             )
         )
-        self.promote(saved, "retrain")
+        self.promote(self._versions.added.read_commit(saved), "retrain")
         return version
 
     def promote(self, targets: DataFrame, origin: str) -> None:
@@ -94,7 +94,11 @@ class ModelRegistry:
         now = datetime.now(UTC).strftime(_VERSION)
         if stored is None or stored < now:
             return now
-        second = datetime.strptime(stored[:15], _VERSION_SECOND)
+        try:
+            second = datetime.strptime(stored[:15], _VERSION_SECOND)
+        except ValueError:
+            # A version that was named by hand is followed by any text that begins with it.
+            return f"{stored}+{now}"
         return (second + timedelta(seconds=1)).strftime(_VERSION)
 
 

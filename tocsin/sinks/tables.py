@@ -72,12 +72,16 @@ class Table:
 
         return self._scan(paths, relevant)
 
-    def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        """Append or upsert ``rows`` as write ``number`` (default: the next); return that write."""
+    def write(self, rows: DataFrame, number: int | None = None) -> str:
+        """Append or upsert ``rows`` as write ``number`` (default: the next); return its commit."""
         number = self._folder.next_number() if number is None else number
-        written = self._scan([self._commit(rows, number, number)])
+        commit = self._commit(rows, number, number)
         self._fold(number)
-        return written
+        return commit
+
+    def read_commit(self, commit: str) -> DataFrame:
+        """The rows of one write."""
+        return self._scan([commit])
 
     def replace(self, rows: DataFrame, number: int) -> None:
         """Make ``rows`` the whole table as of write ``number``."""

@@ -101,11 +101,11 @@ class OnTimeCounts(StreamJob):
         rows = valid_rows(batch)
         hour_start = period_start("started_at", HOUR)
         is_late = F.col("loaded_at") >= add_seconds(hour_start, HOUR + self._grace_seconds)
-        on_time = rows.where(~is_late).select(*EVENT_KEY)
-        new, late = concurrently(
+        on_time, late = rows.where(~is_late).select(*EVENT_KEY), rows.where(is_late)
+        new, _ = concurrently(
             self.spark,
             lambda: append_unseen(on_time, self._on_time, EVENT_KEY, batch_id),
-            lambda: self.late_rows.write(rows.where(is_late), batch_id),
+            lambda: self.late_rows.write(late, batch_id),
         )
         increments = (
             new.selectExpr(*EVENT_KEY, "false AS is_late")

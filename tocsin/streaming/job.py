@@ -75,7 +75,7 @@ def unseen(rows: DataFrame, seen: Table, key: Sequence[str], batch_id: int) -> D
 
 def append_unseen(rows: DataFrame, seen: Table, key: Sequence[str], batch_id: int) -> DataFrame:
     """Append the ``unseen`` rows to ``seen`` and return them."""
-    return seen.write(unseen(rows, seen, key, batch_id), batch_id)
+    return seen.read_commit(seen.write(unseen(rows, seen, key, batch_id), batch_id))
 
 
 def plus_stored(

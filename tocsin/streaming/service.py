@@ -162,9 +162,10 @@ class RateLimiter(StreamJob):
         # Replayed ahead of the new requests, the held admissions take their slots again.
         queue = new.withColumn("decided_at", decided_at).unionByName(held, allowMissingColumns=True)
         replayed = rate_limit.decide(queue, self.settings, time="decided_at")
-        decided = self.decisions.write(replayed.where("requested_at IS NOT NULL"), batch_id)
+        written = self.decisions.write(replayed.where("requested_at IS NOT NULL"), batch_id)
 
-        admitted = held.unionByName(decided.where("allowed").select(*held.columns))
+        allowed = self.decisions.read_commit(written).where("allowed")
+        admitted = held.unionByName(allowed.select(*held.columns))
         at = F.unix_micros("decided_at")
         expired_until = admitted.agg(F.max(at)).scalar() - self.settings.window_seconds * MICROS
         self.admissions.replace(admitted.where(at > expired_until), batch_id)
