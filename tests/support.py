@@ -43,7 +43,8 @@ def write_table(data_dir: Path, name: str, records: list | pa.Table, part: int =
     folder = Path(table_path(str(data_dir), name))
     folder.mkdir(parents=True, exist_ok=True)
     table = records if isinstance(records, pa.Table) else arrow_table(SCHEMAS[name], records)
-    pq.write_table(table, folder / f"part-{part}.parquet")
+    pq.write_table(table, folder / "_landing")
+    (folder / "_landing").rename(folder / f"part-{part}.parquet")
 
 
 def series_frame(spark: SparkSession, start: str = "2024-01-01", **counts: list[int]) -> DataFrame:

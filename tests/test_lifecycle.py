@@ -20,12 +20,13 @@ from tests.support import (
 )
 from tocsin import cli
 from tocsin.operators import degradation, drift, registry
-from tocsin.operators.features import feature_matrix
+from tocsin.operators.features import feature_matrix, feature_names
 from tocsin.operators.validation import ValidationError
 from tocsin.plans import monitor
 from tocsin.plans.retrain import retrain
 from tocsin.plans.stores import DriftReferences, ModelRegistry
 from tocsin.settings import Settings
+from tocsin.sinks.tables import read_published
 
 TEN = at("2024-01-05 10:00")
 
@@ -207,3 +208,25 @@ def test_the_analysis_command_writes_every_output_or_fails(spark, tmp_path, caps
     (tmp_path / "empty.csv").write_text("timestamp,region\n")
     assert cli.main(["analyze", "--input", f"{tmp_path}/empty.csv", *options], spark) == 1
     assert "no usable alert" in capsys.readouterr().err
+
+
+def test_commands_carry_a_model_from_its_alerts_to_its_forecasts(spark, tmp_path):
+    source = ["--input", write_alerts(tmp_path / "in.csv", 3)]
+    models = ["--registry", f"{tmp_path}/registry"]
+    body = json.dumps({"features": dict.fromkeys(feature_names(), 1)})
+    write_table(tmp_path, "scoring_requests", [(1, at("2999-01-01"), False, body)])
+    for command in (
+        ["merge", *source],
+        ["prepare", *source],
+        ["retrain", *source, *models],
+        ["monitor", *models],
+        ["score", *models, f"{tmp_path}/scoring_requests.parquet"],
+        ["query", "scoring_feature_means", "--data", str(tmp_path)],
+    ):
+        assert cli.main([*command, "--output", f"{tmp_path}/{command[0]}"], spark) == 0
+    assert cli.main(["rollback", *models], spark) == cli.main(["list"]) == 0
+    (forecast,) = dicts(read_published(spark, f"{tmp_path}/score/predictions"))
+    assert 0 < forecast["prediction"] < 4
+    assert read_published(spark, f"{tmp_path}/query/result").count() == 5
+    same_version = ["boosted_global", *[forecast["model_version"]] * 2]
+    assert cli.main(["compare", *models, *same_version], spark) == 0

@@ -9,7 +9,7 @@ from pytest import approx
 
 from tests import brute_force
 from tests.support import HOUR, at, dicts, keyed, report_lines, report_text, series_frame, tuples
-from tocsin.models import arima, autoregressive, boosting, linear, naive, per_series
+from tocsin.models import arima, autoregressive, boosting, linear, naive, per_series, pooled
 from tocsin.models.arima import ArimaOrder
 from tocsin.models.boosting import TreeParams
 from tocsin.operators import holdout
@@ -199,6 +199,15 @@ def test_boosted_artifacts_reproduce_their_predictions_and_ignore_the_holdout(sp
     ]
 
 
+def test_boosting_in_a_task_is_as_accurate_as_spark_ml(spark):
+    hours = np.arange(3000)
+    rate = 20 + 10 * np.sin(hours * np.pi / 12) + 8 * (hours // 24 % 7 >= 5)
+    series = series_frame(spark, a=np.random.default_rng(4).poisson(rate))
+    (in_task,) = dicts(per_series.holdout_scores(boosting.fit(series, [TreeParams()])))
+    (distributed,) = dicts(holdout.score(pooled.holdout_predictions(series)))
+    assert in_task["rmse"] < 1.03 * distributed["rmse"]
+
+
 def test_one_failing_series_does_not_stop_the_others(spark, tmp_path):
     def learner(_, counts, inputs):
         return np.full(len(inputs) - len(counts), 1 / int(counts[0])), {}

@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether a query scales."""
 
 import re
+from itertools import takewhile
 
 import pytest
 
@@ -25,8 +26,16 @@ def main_operators(plan):
     "query",
     [series.regional_feature_matrix, forecasting.ar1_holdout, forecasting.seasonal_ar_holdout],
 )
-def test_gap_filling_windows_and_fits_share_one_shuffle(plan_of, query):
-    assert main_operators(plan_of(query)).count("Exchange") == 1
+def test_gap_filled_rows_are_never_shuffled(plan_of, query):
+    operators = main_operators(plan_of(query))
+    after_filling = operators[operators.index("Generate") :]
+    while_dense = list(takewhile(lambda name: "Aggregate" not in name, after_filling))
+    assert "Window" in while_dense and "Exchange" not in while_dense
+
+
+def test_each_model_is_solved_once(plan_of):
+    assert plan_of(forecasting.seasonal_ar_holdout).count("_solve_seasonal") == 1
+    assert plan_of(forecasting.daily_retrain_backtest).count("solve_with_intercept") == 1
 
 
 @pytest.mark.parametrize(

@@ -13,8 +13,8 @@ from tests.support import assert_same_table, at, frame, sql_result, tuples, writ
 from tocsin.queries import streams, streams_sql
 from tocsin.settings import Settings
 from tocsin.sinks.commits import OutputFolder
-from tocsin.sources.tables import table_path
-from tocsin.streaming.service import AlertRules, RateLimiter
+from tocsin.sources.tables import stream_table, table_path
+from tocsin.streaming.service import AlertRules, RateLimiter, RequestRate
 
 STREAMED_TABLE = {
     "stream_feed_ingest": "feed_payloads",
@@ -112,3 +112,16 @@ def test_the_live_histogram_ignores_only_rows_behind_its_watermark(spark, tmp_pa
         write_table(tmp_path, "request_log", rows * 2, part)
         result = streams.stream_latency_histogram(spark, str(tmp_path), f"{tmp_path}/out")
     assert tuples(result, "requests") == [(1,)] * 3
+
+
+def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
+    write_table(tmp_path, "request_log", [request(1, 0)])
+    job = RequestRate(spark, f"{tmp_path}/out")
+    running = job.start(stream_table(spark, str(tmp_path), "request_log"), every="1 second")
+    try:
+        running.processAllAvailable()
+        write_table(tmp_path, "request_log", [request(1, 0), request(2, 1)], part=1)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert tuples(job.result(), "requests") == [(2,)]

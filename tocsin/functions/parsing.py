@@ -5,21 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.functions.barrier import evaluated_once
+
 # One RFC 4180 field. Possessive quantifiers keep matching linear on very long lines.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _DECIMAL = r"\A\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*\z"
 
 
-def evaluated_once(value: Column) -> Column:
-    """Select a costly ``value`` so that later filters use its result instead of repeating it.
-
-    Catalyst pushes a filter through a projection by copying the projected expression into it,
-    once for each mention. It does not push filters through a generator.
-    """
-    return F.explode(F.array(value))
-
-
 def csv_fields(line: Column) -> Column:
     """The fields of an RFC 4180 line, still quoted; null if its quoting is broken."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from tocsin.functions.barrier import evaluated_once
 from tocsin.models.least_squares import gram_matrices, product_sums, solve_through_origin
 from tocsin.operators import holdout
 from tocsin.operators.features import TARGET, in_time_order
@@ -66,7 +67,7 @@ def seasonal_ar_scores(
         .where(F.col("n_train") >= (min_train or reach + 1))
         .groupBy(*holdout.SPLIT_KEYS)
         .agg(F.expr(f"array({', '.join(sums)}) AS sums"), *_forecast_inputs(reach))
-        .withColumn("fit", _solve_seasonal("sums"))
+        .withColumn("fit", evaluated_once(_solve_seasonal("sums")))
         .selectExpr("*", "fit[0] AS train_sse", "fit[1] AS phi", "fit[2] AS seasonal_phi")
         .selectExpr("*", f"transform(sequence(1, {reach}), k -> {weight}) AS weights")
     )
@@ -107,7 +108,8 @@ def order_scores(
         .groupBy(*holdout.SPLIT_KEYS)
         .agg(F.expr(f"array({candidates}) AS candidates"), *_forecast_inputs(reach))
         .selectExpr("* EXCEPT (candidates)", "inline(candidates)")
-        .withColumn("slope", F.map_from_arrays(F.lit(all_lags), solve_through_origin("sums")))
+        .withColumn("slopes", evaluated_once(solve_through_origin("sums")))
+        .withColumn("slope", F.map_from_arrays(F.lit(all_lags), "slopes"))
         .selectExpr("*", f"transform(sequence(1, {reach}), k -> {weight}) AS weights")
     )
     return _score_recursion(fits, "p", "d", "sp")

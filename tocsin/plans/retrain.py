@@ -83,14 +83,12 @@ def publish_linear_models(
     split_rows = holdout.split_features(series, settings)
     fitted = materialize(linear.fit(split_rows, features))
     scores = holdout.score(linear.predict_holdout(split_rows, fitted, features))
-    new_models = materialize(
-        fitted.join(scores, "series_name").select(
-            model_name.alias("model_name"),
-            *METRICS,
-            F.lit(features).alias("feature_columns"),
-            F.expr("to_json((false AS tuned, n_train, n_test)) AS run_info"),
-            linear.artifact(features).alias("artifact"),
-        )
+    new_models = fitted.join(scores, "series_name").select(
+        model_name.alias("model_name"),
+        *METRICS,
+        F.lit(features).alias("feature_columns"),
+        F.expr("to_json((false AS tuned, n_train, n_test)) AS run_info"),
+        linear.artifact(features).alias("artifact"),
     )
     version = models.register(new_models)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tocsin.operators import registry
 from tocsin.operators.registry import VERSION_KEY
+from tocsin.session import materialize
 from tocsin.sinks.tables import Table
 from tocsin.sources.tables import SCHEMAS, read_table
 
@@ -60,6 +61,7 @@ class ModelRegistry:
         ``run_info`` and ``artifact``. Both writes are all-or-nothing, so a stop at any moment
         leaves every pointer on a complete version.
         """
+        models = materialize(models)
         version = self._next_version(models)
         saved = self._versions.added.write(
             models.withColumns(

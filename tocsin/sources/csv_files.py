@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.functions import clock
-from tocsin.functions.parsing import csv_fields, evaluated_once, unquote
+from tocsin.functions.barrier import evaluated_once
+from tocsin.functions.parsing import csv_fields, unquote
 from tocsin.operators.joins import lookup_join
 from tocsin.operators.ordering import with_running_total
 from tocsin.operators.validation import require_none

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tocsin.functions.barrier import evaluated_once
 from tocsin.functions.clock import parse_instant
-from tocsin.functions.parsing import evaluated_once, with_json
+from tocsin.functions.parsing import with_json
 from tocsin.settings import DEFAULTS
 from tocsin.sources.tables import is_table, read_table_at
 

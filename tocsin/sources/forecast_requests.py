@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.functions.parsing import evaluated_once, finite_number, with_json
+from tocsin.functions.barrier import evaluated_once
+from tocsin.functions.parsing import finite_number, with_json
 from tocsin.settings import DEFAULTS
 
 # Labels stay variants until their type is checked. Feature values are read as text, which makes
