@@ -215,11 +215,15 @@ def test_commands_carry_a_model_from_its_alerts_to_its_forecasts(spark, tmp_path
     models = ["--registry", f"{tmp_path}/registry"]
     body = json.dumps({"features": dict.fromkeys(feature_names(), 1)})
     write_table(tmp_path, "scoring_requests", [(1, at("2999-01-01"), False, body)])
+    for name in ("model_versions", "model_promotions"):
+        write_table(tmp_path, name, [])
     for command in (
         ["merge", *source],
         ["prepare", *source],
         ["retrain", *source, *models],
         ["monitor", *models],
+        ["drift", *models, f"{tmp_path}/prepare/features"],
+        ["stream", "scoring", *models, "--data", str(tmp_path)],
         ["score", *models, f"{tmp_path}/scoring_requests.parquet"],
         ["query", "scoring_feature_means", "--data", str(tmp_path)],
     ):

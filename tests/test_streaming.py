@@ -13,7 +13,7 @@ from tests.support import assert_same_table, at, frame, sql_result, tuples, writ
 from tocsin.queries import streams, streams_sql
 from tocsin.settings import Settings
 from tocsin.sinks.commits import OutputFolder
-from tocsin.sources.tables import stream_table, table_path
+from tocsin.sources.tables import table_path
 from tocsin.streaming.service import AlertRules, RateLimiter, RequestRate
 
 STREAMED_TABLE = {
@@ -117,7 +117,7 @@ def test_the_live_histogram_ignores_only_rows_behind_its_watermark(spark, tmp_pa
 def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
     write_table(tmp_path, "request_log", [request(1, 0)])
     job = RequestRate(spark, f"{tmp_path}/out")
-    running = job.start(stream_table(spark, str(tmp_path), "request_log"), every="1 second")
+    running = job.start(str(tmp_path), every="1 second")
     try:
         running.processAllAvailable()
         write_table(tmp_path, "request_log", [request(1, 0), request(2, 1)], part=1)

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from tocsin.functions.metrics import METRICS
 from tocsin.operators.degradation import compare_versions
+from tocsin.operators.features import feature_schema
 from tocsin.operators.registry import VERSION_KEY, serving_status
+from tocsin.operators.resample import OVERALL
 from tocsin.plans import monitor
 from tocsin.plans.analysis import run_analysis
 from tocsin.plans.ingest import merge_sources
@@ -36,11 +38,29 @@ from tocsin.queries import (
 )
 from tocsin.session import build_session
 from tocsin.settings import Settings
+from tocsin.sinks.csv_export import read_export
 from tocsin.sinks.tables import publish
 from tocsin.sources.loaders import LOADERS
 from tocsin.sources.tables import read_table_at
+from tocsin.streaming import alerts
+from tocsin.streaming.live import LatencyHistogram
+from tocsin.streaming.models import DegradationMonitor, Scorer
+from tocsin.streaming.service import AlertRules, RateLimiter, RequestRate
 
 _MODULES = (ingestion, series, forecasting, lifecycle, data_drift, inference, service, streams)
+_STREAM_JOBS = {
+    "feed_ingest": alerts.FeedIngest,
+    "event_dedup": alerts.EventDedup,
+    "hourly_counts": alerts.OnTimeCounts,
+    "regional_features": alerts.RegionalFeatures,
+    "count_drift": alerts.CountDrift,
+    "scoring": Scorer,
+    "degradation_monitor": DegradationMonitor,
+    "request_rate": RequestRate,
+    "alert_rules": AlertRules,
+    "rate_limit": RateLimiter,
+    "latency_histogram": LatencyHistogram,
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -129,6 +149,27 @@ def _compare(spark: SparkSession, given: argparse.Namespace, settings: Settings)
     return compare_versions(versions, given.model, *given.version, given.metric)
 
 
+def _drift(spark: SparkSession, given: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Check an exported feature matrix against the saved feature means."""
+    exported = read_export(spark, given.features, feature_schema(settings.lags))
+    features = exported.withColumn("series_name", F.lit(OVERALL))
+    references = DriftReferences(spark, given.registry, given.data)
+    return monitor.check_drift(features, references, given.output, settings)
+
+
+def _stream(spark: SparkSession, given: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Run a streaming job on a data folder until it has caught up, or for good."""
+    job_type, stores = _STREAM_JOBS[given.job], given.registry or given.output
+    inputs = []
+    if job_type is Scorer:
+        inputs.append(ModelRegistry(spark, stores, given.data))
+    if job_type is alerts.CountDrift:
+        inputs.append(DriftReferences(spark, stores, given.data).read())
+    job = job_type(spark, given.output, *inputs, settings)
+    job.start(given.data, given.every).awaitTermination()
+    return job.result()
+
+
 def _query(spark: SparkSession, given: argparse.Namespace, settings: Settings) -> DataFrame:
     """Run a named query on a data folder and write its rows to OUTPUT/result."""
     query = named_queries()[given.name]
@@ -172,6 +213,12 @@ def _parser() -> argparse.ArgumentParser:
     compare.add_argument("model")
     compare.add_argument("version", nargs=2)
     compare.add_argument("--metric", choices=METRICS, default="mae")
+    command("drift", _drift, registry, output, settings).add_argument("features")
+    stream = command("stream", _stream, output, settings)
+    stream.add_argument("job", choices=list(_STREAM_JOBS))
+    stream.add_argument("--data", required=True, help="folder of Parquet tables")
+    stream.add_argument("--registry", help="folder of models and drift references saved since")
+    stream.add_argument("--every", help="polling interval, such as '1 minute'")
     query = command("query", _query, output)
     query.add_argument("name", choices=list(named_queries()), metavar="NAME")
     query.add_argument("--data", required=True, help="folder of Parquet tables")

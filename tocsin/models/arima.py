@@ -15,6 +15,7 @@ from typing import Any
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tocsin.models import per_series
 from tocsin.operators import holdout
@@ -41,6 +42,9 @@ class ArimaOrder:
     sq: int = 0
     period: int = 24
 
+    def __str__(self) -> str:
+        return f"({self.p},{self.d},{self.q})({self.sp},{self.sd},{self.sq},{self.period})"
+
 
 def fit(
     series: DataFrame, orders: Sequence[ArimaOrder], test_share: float = DEFAULTS.test_share
@@ -55,7 +59,8 @@ def holdout_scores(
     series: DataFrame, order: ArimaOrder, test_share: float = DEFAULTS.test_share
 ) -> DataFrame:
     """Each series' estimates, likelihood and holdout metrics under ``order``."""
-    return per_series.holdout_scores(fit(series, [order], test_share), *DETAILS)
+    fits = fit(series, [order], test_share).withColumn("arima_order", F.lit(str(order)))
+    return per_series.holdout_scores(fits, "arima_order", *DETAILS)
 
 
 def _learn(

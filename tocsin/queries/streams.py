@@ -9,81 +9,70 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tocsin.plans.stores import ModelRegistry
 from tocsin.queries.common import output_folder
-from tocsin.sources.tables import read_table, stream_table
+from tocsin.sources.tables import read_table
 from tocsin.streaming import alerts, live, models, service
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each alert of the arriving feed responses, exactly once."""
-    job = alerts.FeedIngest(spark, output_folder(spark, output))
-    return job.catch_up(stream_table(spark, data_dir, "feed_payloads"))
+    return alerts.FeedIngest(spark, output_folder(spark, output)).catch_up(data_dir)
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each valid arriving alert, with its first delivery."""
-    job = alerts.EventDedup(spark, output_folder(spark, output))
-    return job.catch_up(stream_table(spark, data_dir, "alert_events"))
+    return alerts.EventDedup(spark, output_folder(spark, output)).catch_up(data_dir)
 
 
 def stream_hourly_counts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Per region and hour, the alerts that came within an hour's grace, and the late rows."""
-    job = alerts.OnTimeCounts(spark, output_folder(spark, output))
-    return job.catch_up(stream_table(spark, data_dir, "alert_events"))
+    return alerts.OnTimeCounts(spark, output_folder(spark, output)).catch_up(data_dir)
 
 
 def stream_regional_features(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Calendar and lag features of each region's hours with alerts, revised for late ones."""
-    job = alerts.RegionalFeatures(spark, output_folder(spark, output))
-    return job.catch_up(stream_table(spark, data_dir, "alert_events"))
+    return alerts.RegionalFeatures(spark, output_folder(spark, output)).catch_up(data_dir)
 
 
 def stream_count_drift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The regions and days whose alert rate runs over 25% above the saved mean."""
     references = read_table(spark, data_dir, "drift_references")
-    job = alerts.CountDrift(spark, output_folder(spark, output), references)
-    return job.catch_up(stream_table(spark, data_dir, "alert_events"))
+    return alerts.CountDrift(spark, output_folder(spark, output), references).catch_up(data_dir)
 
 
 def stream_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The response to each arriving forecast request."""
     output = output_folder(spark, output)
-    job = models.Scorer(spark, output, ModelRegistry(spark, output, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "scoring_requests"))
+    return models.Scorer(spark, output, ModelRegistry(spark, output, data_dir)).catch_up(data_dir)
 
 
 def stream_degradation_monitor(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Each model's last two versions, and the metrics that degraded between them."""
-    job = models.DegradationMonitor(spark, output_folder(spark, output))
-    return job.catch_up(stream_table(spark, data_dir, "model_versions"))
+    return models.DegradationMonitor(spark, output_folder(spark, output)).catch_up(data_dir)
 
 
 def stream_request_rate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Five-minute request counts, rates and mean latency by method, path and status."""
-    job = service.RequestRate(spark, output_folder(spark, output))
-    return job.catch_up(stream_table(spark, data_dir, "request_log"))
+    return service.RequestRate(spark, output_folder(spark, output)).catch_up(data_dir)
 
 
 def stream_alert_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every minute at which one of the operational alert rules fires."""
-    job = service.AlertRules(spark, output_folder(spark, output))
-    return job.catch_up(stream_table(spark, data_dir, "request_log"))
+    return service.AlertRules(spark, output_folder(spark, output)).catch_up(data_dir)
 
 
 def stream_rate_limit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The rate limiter's decision on each arriving request."""
-    job = service.RateLimiter(spark, output_folder(spark, output))
-    return job.catch_up(stream_table(spark, data_dir, "request_log", bytes_per_batch=None))
+    return service.RateLimiter(spark, output_folder(spark, output)).catch_up(data_dir)
 
 
 def stream_latency_histogram(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Each endpoint's live five-minute latency histogram and its p95."""
-    job = live.LatencyHistogram(spark, output_folder(spark, output))
-    return job.catch_up(stream_table(spark, data_dir, "request_log", bytes_per_batch=None))
+    return live.LatencyHistogram(spark, output_folder(spark, output)).catch_up(data_dir)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tocsin.functions.prediction import ARTIFACT_TYPE
 
-BYTES_PER_BATCH = 256 << 30
 SCHEMAS = {
     "alert_events": "started_at TIMESTAMP, region STRING, source_type STRING, loaded_at TIMESTAMP",
     "alert_csv_lines": "file_id BIGINT, line_no INT, source_type STRING, line_text STRING",
@@ -59,13 +58,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = BYTES_PER_BATCH
+    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """Table ``name`` as a stream of its files, oldest first.
-
-    A backlog is worked off in batches of ``bytes_per_batch``. With None each batch takes all that
-    has landed, which suits jobs that depend on time order when the files do not follow it.
-    """
+    """Table ``name`` as a stream of its files, oldest first; by default all new ones at once."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)

@@ -22,6 +22,8 @@ _HOUR_KEY = ["region", "hour_start"]
 class FeedIngest(StreamJob):
     """Append each alert of the landed feed responses to ``events``, exactly once."""
 
+    SOURCE = "feed_payloads"
+
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
         super().__init__(spark, folder, settings)
         self.events = self._table("events", _EVENT_SCHEMA, time="started_at")
@@ -48,6 +50,8 @@ class EventDedup(StreamJob):
     An earlier delivery that reaches the stream later replaces the stored one.
     """
 
+    SOURCE = "alert_events"
+
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
         super().__init__(spark, folder, settings)
         schema = f"{_EVENT_SCHEMA}, loaded_at TIMESTAMP, source_type STRING"
@@ -83,6 +87,8 @@ class OnTimeCounts(StreamJob):
     the same counts.
     """
 
+    SOURCE = "alert_events"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -125,6 +131,8 @@ class RegionalFeatures(StreamJob):
     A new event revises its own hour and the later hours that have it as a lag.
     """
 
+    SOURCE = "alert_events"
+
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
         super().__init__(spark, folder, settings)
         self._lags = lag_columns(settings.lags)
@@ -161,6 +169,8 @@ class RegionalFeatures(StreamJob):
 class CountDrift(StreamJob):
     """Alert on each region and UTC day whose hourly mean runs above the region's saved mean."""
 
+    SOURCE = "alert_events"
+
     def __init__(
         self,
         spark: SparkSession,

@@ -21,11 +21,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tocsin.settings import DEFAULTS, Settings
 from tocsin.sinks.tables import Table
+from tocsin.sources.tables import stream_table
+
+BYTES_PER_BATCH = 256 << 30
 
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its tables in one ``folder``."""
 
+    # The table that the job reads. One that depends on time order takes all that has landed as
+    # one batch, since the files need not follow that order.
+    SOURCE: str
+    NEEDS_TIME_ORDER = False
     OUTPUT_MODE = "append"
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
@@ -45,8 +52,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output for the rows processed so far."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. Polls ``every`` interval, or else stops when it has caught up."""
+    def start(self, data_dir: str, every: str | None = None) -> StreamingQuery:
+        """Start or resume on a data folder. Polls ``every`` interval, or stops once caught up."""
+        batch_size = None if self.NEEDS_TIME_ORDER else BYTES_PER_BATCH
+        stream = stream_table(self.spark, data_dir, self.SOURCE, batch_size)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
@@ -57,9 +66,9 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, data_dir: str) -> DataFrame:
         """Process all that has arrived since the last run, and return the result."""
-        self.start(stream).awaitTermination()
+        self.start(data_dir).awaitTermination()
         return self.result()
 
     def _table(

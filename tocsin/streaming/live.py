@@ -24,6 +24,8 @@ class LatencyHistogram(StreamJob):
     A row that is more than ``max_lateness`` older than the newest of an earlier batch is ignored.
     """
 
+    SOURCE = "request_log"
+    NEEDS_TIME_ORDER = True
     OUTPUT_MODE = "update"
 
     def __init__(

@@ -20,6 +20,8 @@ class Scorer(StreamJob):
     The registry is read anew for each batch, so a promotion takes effect without a restart.
     """
 
+    SOURCE = "scoring_requests"
+
     def __init__(
         self, spark: SparkSession, folder: str, models: ModelRegistry, settings: Settings = DEFAULTS
     ):
@@ -51,6 +53,8 @@ class DegradationMonitor(StreamJob):
     Those two versions are all that a model's status needs, in whatever order versions arrive.
     """
 
+    SOURCE = "model_versions"
+
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
         super().__init__(spark, folder, settings)
         version = "STRUCT<model_version: STRING, mae: DOUBLE, rmse: DOUBLE, mape: DOUBLE>"

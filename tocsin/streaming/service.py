@@ -19,6 +19,7 @@ _SEEN_SCHEMA = "request_id BIGINT, requested_at TIMESTAMP"
 class RequestRate(StreamJob):
     """Keep five-minute request counts and mean latency per method, path and status."""
 
+    SOURCE = "request_log"
     _KEY = ("window_start", *LABELS)
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
@@ -63,6 +64,8 @@ class AlertRules(StreamJob):
     grown, silent ones included. An alert that late rows disprove is marked as withdrawn.
     """
 
+    SOURCE = "request_log"
+
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
         super().__init__(spark, folder, settings)
         self._seen = self._table("seen_requests", _SEEN_SCHEMA, time="requested_at")
@@ -139,6 +142,9 @@ class RateLimiter(StreamJob):
     admission, as a live limiter would have to.
     """
 
+    SOURCE = "request_log"
+    NEEDS_TIME_ORDER = True
+
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
         super().__init__(spark, folder, settings)
         attempt = "request_id BIGINT, client_key STRING, decided_at TIMESTAMP"
