@@ -82,6 +82,7 @@ def test_alerts_follow_silence_backfill_and_late_rows(spark, tmp_path):
         [],
         [request(4, day + 7000, 1)],
         [request(5, -2 * day)],
+        [request(6, -5 * day)],
     ]
     job = AlertRules(spark, f"{tmp_path}/out")
     for number, rows in enumerate(batches):

@@ -28,6 +28,12 @@ def test_every_copy_counts_and_a_blank_region_equals_a_missing_one(archive):
     ]
 
 
+def test_any_columns_can_be_the_key(archive):
+    counts = validation.fault_counts(archive, key=["loaded_at"])
+    assert counts.columns[1] == "null_loaded_at"
+    assert tuples(counts) == [(8, 0, 7, 1, False)]
+
+
 def test_failures_say_what_is_wrong(archive):
     with pytest.raises(ValidationError, match="'duplicate_rows': 5"):
         validation.check_loads(archive, enforcing=True)
@@ -37,7 +43,7 @@ def test_failures_say_what_is_wrong(archive):
         validation.check_loads(archive.limit(0))
     with pytest.raises(ValidationError, match="no time zone"):
         zoneless = F.col("started_at").cast("timestamp_ntz")
-        validation.fault_counts(archive.withColumn("started_at", zoneless))
+        validation.check_loads(archive.withColumn("started_at", zoneless))
 
 
 def test_tied_regions_share_a_rank(archive):

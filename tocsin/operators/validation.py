@@ -62,22 +62,23 @@ def distinct_events(rows: DataFrame) -> DataFrame:
     return valid_rows(rows).select(*EVENT_KEY).distinct()
 
 
-def fault_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Count missing values and duplicated alerts, per ``by`` group or in all, in one scan.
+def fault_counts(
+    rows: DataFrame, by: Sequence[str] = (), key: Sequence[str] = EVENT_KEY
+) -> DataFrame:
+    """Count the missing values and duplicates of ``key``, per ``by`` group or in all, in one scan.
 
-    ``duplicate_rows`` counts every copy of a repeated key, not only the extra ones.
+    Empty text counts as missing. ``duplicate_rows`` counts every copy of a repeated key, not only
+    the extra ones.
     """
-    require_columns(rows, [*EVENT_KEY, *by])
-    require_instants(rows, "started_at")
-    copies = _blank_regions_as_null(rows).groupBy(*by, *EVENT_KEY).agg(F.count("*").alias("n"))
+    require_columns(rows, [*key, *by])
+    copies = _blanks_as_null(rows, key).groupBy(*by, *key).agg(F.count("*").alias("_copies"))
+    faults = {f"null_{name}": f"{name} IS NULL" for name in key} | {"duplicate_rows": "_copies > 1"}
     counts = copies.groupBy(*by).agg(
-        F.expr("sum(n) AS row_count"),
-        F.expr("sum(if(started_at IS NULL, n, 0)) AS null_started_at"),
-        F.expr("sum(if(region IS NULL, n, 0)) AS null_region"),
-        F.expr("sum(if(n > 1, n, 0)) AS duplicate_rows"),
-        F.expr("count_if(n > 1) AS duplicate_keys"),
+        F.expr("sum(_copies) AS row_count"),
+        *(F.expr(f"sum(if({fault}, _copies, 0)) AS {name}") for name, fault in faults.items()),
+        F.expr("count_if(_copies > 1) AS duplicate_keys"),
     )
-    return counts.withColumn("passed", F.expr("null_started_at + null_region + duplicate_rows = 0"))
+    return counts.withColumn("passed", F.expr(" + ".join(faults)) == 0)
 
 
 def enforce(counts: DataFrame) -> None:
@@ -88,6 +89,7 @@ def enforce(counts: DataFrame) -> None:
 def check_loads(archive: DataFrame, enforcing: bool = False) -> DataFrame:
     """``fault_counts`` for each load: the rows that one source delivered on one UTC date."""
     require_columns(archive, [*EVENT_KEY, "source_type", "loaded_at"])
+    require_instants(archive, "started_at")
     require_rows(archive, "The alert archive is empty")
     loads = archive.withColumn("load_date", utc_date("loaded_at"))
     counts = fault_counts(loads, ["source_type", "load_date"])
@@ -99,7 +101,7 @@ def check_loads(archive: DataFrame, enforcing: bool = False) -> DataFrame:
 def duplicated_alerts(archive: DataFrame) -> DataFrame:
     """Every key with more than one row, with the sources and load times of its copies."""
     return (
-        _blank_regions_as_null(archive)
+        _blanks_as_null(archive, EVENT_KEY)
         .groupBy(*EVENT_KEY)
         .agg(
             F.count("*").alias("copies"),
@@ -111,5 +113,6 @@ def duplicated_alerts(archive: DataFrame) -> DataFrame:
     )
 
 
-def _blank_regions_as_null(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("region", F.expr("nullif(region, '')"))
+def _blanks_as_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    texts = [name for name, kind in rows.dtypes if name in columns and kind == "string"]
+    return rows.withColumns({name: F.expr(f"nullif({name}, '')") for name in texts})

@@ -99,21 +99,15 @@ class AlertRules(StreamJob):
 
     @staticmethod
     def _affected(days: DataFrame, old_span: DataFrame, increments: DataFrame) -> DataFrame:
-        """The days that a new row's windows reach, or that were not wholly inside the old span."""
-        reached = increments.selectExpr(
-            f"explode(sequence(floor(tick / {TICKS_PER_DAY}), "
-            f"floor((tick + {service_health.lookback()}) / {TICKS_PER_DAY}))) AS day"
+        """The days that a new row's windows reach, and any between the row and the old span."""
+        reaches = increments.withColumn("old", old_span.select(F.struct("*")).scalar()).selectExpr(
+            "least(tick, old.last_tick) AS first",
+            f"greatest(tick, old.first_tick) + {service_health.lookback()} AS last",
         )
-        # The first ticks of the old span were held back by ticks that did not exist yet.
-        settled = old_span.selectExpr(
-            f"explode(sequence(floor(first_tick / {TICKS_PER_DAY}), "
-            f"floor(last_tick / {TICKS_PER_DAY}))) AS day",
-            "*",
-        ).where(
-            f"day * {TICKS_PER_DAY} >= first_tick + {service_health.lookback()} "
-            f"AND (day + 1) * {TICKS_PER_DAY} - 1 <= last_tick"
-        )
-        return days.join(settled.join(reached, "day", "left_anti"), "day", "left_anti")
+        first_day, last_day = (F.floor(F.col(end) / TICKS_PER_DAY) for end in ("first", "last"))
+        day_spans = reaches.select(first_day.alias("first"), last_day.alias("last")).distinct()
+        reached = day_spans.selectExpr("explode(sequence(first, last)) AS day")
+        return days.join(reached, "day", "left_semi")
 
     def _changed_alerts(self, days: DataFrame, batch_id: int) -> DataFrame:
         earliest = f"day * {TICKS_PER_DAY} - {service_health.lookback()}"
