@@ -100,6 +100,8 @@ class AlertRules(StreamJob):
     @staticmethod
     def _affected(days: DataFrame, old_span: DataFrame, increments: DataFrame) -> DataFrame:
         """The days that a new row's windows reach, and any between the row and the old span."""
+        if old_span.isEmpty():
+            return days
         reaches = increments.withColumn("old", old_span.select(F.struct("*")).scalar()).selectExpr(
             "least(tick, old.last_tick) AS first",
             f"greatest(tick, old.first_tick) + {service_health.lookback()} AS last",
