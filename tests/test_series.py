@@ -3,8 +3,6 @@
 import random
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -53,10 +51,32 @@ def test_other_rules(spark):
     assert tuples(days) == [("a", START.date(), 1), ("a", at("2024-01-02").date(), 2)]
 
 
-@pytest.mark.parametrize("series_of", [resample.overall_series, resample.regional_series])
-def test_a_mistyped_year_is_refused(spark, series_of):
-    with pytest.raises((PySparkException, Py4JJavaError), match="mistyped timestamp"):
-        series_of(events(spark, a=[0], b=[2_000_000])).count()
+def test_a_stray_year_lengthens_only_the_overall_series(spark):
+    in_1790 = (at("1790-01-01") - START) // HOUR
+    series = resample.all_series(events(spark, a=[in_1790], b=[0]))
+    assert tuples(resample.only_regional(series)) == [
+        ("a", at("1790-01-01"), 1),
+        ("a", START, 0),
+        ("b", at("1790-01-01"), 0),
+        ("b", START, 1),
+    ]
+    totals = "count(*)", "count(DISTINCT hour_start)", "sum(alert_count)"
+    assert tuples(resample.only_overall(series).selectExpr(*totals)) == [(1 - in_1790,) * 2 + (2,)]
+
+
+def test_spans_that_nest_touch_and_cross_blocks_form_one_axis(spark, monkeypatch):
+    monkeypatch.setattr(resample, "PERIODS_PER_BLOCK", 8)
+    draw = random.Random(3)
+    starts = [draw.randrange(-60, 60) for _ in range(25)]
+    hours = {f"r{n:02d}": [s, s + draw.choice([0, 1, 2, 11])] for n, s in enumerate(starts)}
+    axis = sorted({hour for first, last in hours.values() for hour in range(first, last + 1)})
+    assert len(axis) < axis[-1] - axis[0]
+    expected = [(name, START + h * HOUR, hours[name].count(h)) for name in hours for h in axis]
+    rows = events(spark, **hours)
+    assert tuples(resample.regional_series(rows)) == expected
+    stored = resample.SeriesSet.from_counts(resample.regional_counts(rows))
+    assert tuples(stored.regional) == expected
+    assert tuples(stored.overall) == tuples(resample.overall_series(rows))
 
 
 def test_matrix_has_zero_columns_for_silent_regions(spark):
@@ -118,3 +138,11 @@ def test_loads_in_any_order_with_a_stop_give_the_same_counts(spark, tmp_path, mo
     late = (START + 0.1 * HOUR, "a", "local_csv", START + 999 * HOUR)
     stored.apply(archive.union(frame(spark, "alert_events", [late])))
     assert tuples(read_published(spark, f"{tmp_path}/out/counts"), "region") == [("a",)]
+
+
+def test_equally_sized_deliveries_of_one_load_both_count(spark, tmp_path):
+    stored = HourlyCounts(spark, str(tmp_path))
+    for region in "aba":
+        counts = stored.apply(frame(spark, "alert_events", [(START, region, "local_csv", START)]))
+    assert tuples(counts, "region", "alert_count") == [("a", 1), ("b", 1)]
+    assert stored.applied.read().count() == 2

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tocsin.operators.joins import lookup_join
 from tocsin.operators.ordering import with_prefix_length
-from tocsin.session import materialize, scratch_folder, spread
+from tocsin.session import materialize, spread, temporary_folder
 
 ROWS_PER_LEG = 4_000_000
 # How many requests beyond the limit are kept after each expected expiry, to absorb its drift.
@@ -78,7 +78,7 @@ def replay(requests: DataFrame, buckets: DataFrame, window: int) -> DataFrame:
     # All runs advance together. A step reads only the folders of its legs and writes its result,
     # so a lost executor costs part of one step.
     spark = buckets.sparkSession
-    folder = scratch_folder(spark, "admission")
+    folder = temporary_folder(spark, "admission")
     requests.hint("rebalance", "leg").write.partitionBy("leg").parquet(f"{folder}/requests")
     stored = spark.read.parquet(f"{folder}/requests")
     starts, held = buckets.where("bucket = run"), stored.select(*_REQUEST).limit(0)

@@ -3,8 +3,8 @@
 A series table is long: ``series_name``, a period column such as ``hour_start``, ``alert_count``.
 Events are reduced to counts by ordinary partial aggregation before anything is grouped by series.
 From then on a series' size depends on the calendar alone, never on how many events it had: the
-busiest region has as many rows as the quietest, and none has more than ``MAX_PERIODS``. This is
-what lets later operators use one window or one model fit per series.
+busiest region has as many rows as the quietest. This is what lets later operators use one window
+or one model fit per series.
 """
 
 from __future__ import annotations
@@ -12,16 +12,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tocsin.functions import clock
 from tocsin.session import materialize, spread
 
 OVERALL = "*"
-# 228 years of hours. A longer axis comes from a mistyped year and is refused.
-MAX_PERIODS = 2_000_000
-MAX_MATRIX_COLUMNS = 1000
+PERIODS_PER_BLOCK = 8192
 
 
 class Period(NamedTuple):
@@ -53,11 +51,47 @@ def local_days(zone: str) -> Period:
 HOURS = every(clock.HOUR, "hour_start")
 
 
+class SeriesSet(NamedTuple):
+    """Series for a job that reads them many times, kept apart so that no step reads too much.
+
+    ``regions`` has the ``series_name`` of each ``regional`` series.
+    """
+
+    overall: DataFrame
+    regional: DataFrame
+    regions: DataFrame
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, with_regions: bool = True) -> SeriesSet:
+        """From hourly ``regional_counts``. Only the overall series is stored with its zeros."""
+        overall = fill_gaps(_overall_counts(counts), "series_name", _overall_span(counts))
+        regional = counts if with_regions else counts.limit(0)
+        spans = materialize(_shared_spans(regional))
+        return cls(
+            # In one partition, the windows and aggregates of a single series need no exchange.
+            materialize(_labelled(overall, HOURS)).coalesce(1),
+            _labelled(fill_gaps(regional, "series_name", spans), HOURS),
+            spans.select("series_name").distinct(),
+        )
+
+    @classmethod
+    def from_series(cls, series: DataFrame) -> SeriesSet:
+        """From a table that already holds the overall and the regional series."""
+        regional = only_regional(series)
+        return cls(only_overall(series), regional, regional.select("series_name").distinct())
+
+
+def regional_counts(events: DataFrame, period: Period = HOURS, *totals: Column) -> DataFrame:
+    """The stored ``count``, and any other ``totals``, of each region's periods that have events."""
+    keys = F.col("region").alias("series_name"), period.number("started_at").alias("period")
+    return materialize(events.groupBy(*keys).agg(F.count("*").alias("count"), *totals))
+
+
 def overall_series(events: DataFrame, period: Period = HOURS) -> DataFrame:
     """The series ``*``: all events per period from the first event to the last, gaps as 0."""
     counts = events.groupBy(period.number("started_at").alias("period")).count()
     named = materialize(counts.withColumn("series_name", F.lit(OVERALL)))
-    return _labelled(fill_gaps(named, "series_name", _own_span()), period)
+    return _labelled(fill_gaps(named, "series_name", _own_spans(named)), period)
 
 
 def regional_series(events: DataFrame, period: Period = HOURS) -> DataFrame:
@@ -65,20 +99,20 @@ def regional_series(events: DataFrame, period: Period = HOURS) -> DataFrame:
 
     A period that lies in no region's span was not observed, and is absent rather than 0.
     """
-    counts = _regional_counts(events, period)
-    return _labelled(fill_gaps(counts, "series_name", _shared_axis(counts)), period)
+    counts = regional_counts(events, period)
+    return _labelled(fill_gaps(counts, "series_name", _shared_spans(counts)), period)
 
 
 def all_series(events: DataFrame, period: Period = HOURS) -> DataFrame:
     """The regional series and the overall one, from one pass over the events."""
-    regional = _regional_counts(events, period)
-    axis = F.when(F.col("series_name") == OVERALL, _own_span()).otherwise(_shared_axis(regional))
-    return _labelled(fill_gaps(_with_overall(regional), "series_name", axis), period)
+    regional = regional_counts(events, period)
+    spans = _shared_spans(regional).unionByName(_overall_span(regional))
+    return _labelled(fill_gaps(_with_overall(regional), "series_name", spans), period)
 
 
 def busy_periods(events: DataFrame, period: Period = HOURS) -> DataFrame:
     """The rows of ``all_series`` that have events."""
-    return _labelled(_with_overall(_regional_counts(events, period)), period)
+    return _labelled(_with_overall(regional_counts(events, period)), period)
 
 
 def only_overall(series: DataFrame) -> DataFrame:
@@ -91,20 +125,30 @@ def only_regional(series: DataFrame) -> DataFrame:
     return series.where(F.col("series_name") != OVERALL)
 
 
-def fill_gaps(counts: DataFrame, key: str, axis: Column) -> DataFrame:
-    """Complete ``(key, period, count)`` rows with a zero for each other period of ``axis``.
+def fill_gaps(counts: DataFrame, key: str, spans: DataFrame) -> DataFrame:
+    """Complete ``(key, period, count)`` rows with a zero for each other period of the key's spans.
 
-    Only the given rows are shuffled. The zeros appear in place, and the result is partitioned by
-    ``key``, so windows and fits per key need no further shuffle.
+    ``spans`` has disjoint ``(key, first, last)`` intervals that cover the counts. Only the given
+    rows are shuffled. The zeros appear in place, and the result is partitioned by ``key``, so
+    windows and fits per key need no further shuffle.
     """
-    busy = spread(counts, key).groupBy(key).agg(F.expr("collect_list((period, count)) AS busy"))
-    quiet = "transform(array_except(axis, busy.period), p -> (p AS period, 0L AS count))"
-    return busy.withColumn("axis", axis).selectExpr(key, f"inline(busy || {quiet})")
+    borders = spans.selectExpr(key, "stack(2, first, 0L, last + 1, NULL) AS (period, count)")
+    following = F.lead("period").over(Window.partitionBy(key).orderBy("period", "count"))
+    # Each count, and each start of a span, is followed by zeros up to the next count or border.
+    stretches = (
+        spread(counts.select(*borders.columns).union(borders), key)
+        .select(key, "count", F.col("period").alias("start"), (following - 1).alias("end"))
+        .where("count IS NOT NULL AND start <= end")
+    )
+    periods = each_period(stretches, F.col("start"), F.col("end"), "period")
+    return periods.selectExpr(key, "period", "if(period = start, count, 0) AS count")
 
 
-def periods_between(first: Column, last: Column) -> Column:
-    """The period numbers from ``first`` to ``last``; an error beyond ``MAX_PERIODS``."""
-    return _within_limit(first, last, F.sequence(first, last))
+def each_period(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+    """A copy of each row for each number from ``first`` to ``last``, made a block at a time."""
+    starts = F.explode(F.sequence(first, last, F.lit(PERIODS_PER_BLOCK)))
+    block = F.sequence("_start", F.least(F.col("_start") + PERIODS_PER_BLOCK - 1, last))
+    return rows.withColumn("_start", starts).withColumn(name, F.explode(block)).drop("_start")
 
 
 def region_matrix(events: DataFrame, regions: DataFrame, period: Period = HOURS) -> DataFrame:
@@ -112,54 +156,69 @@ def region_matrix(events: DataFrame, regions: DataFrame, period: Period = HOURS)
 
     Columns are numbered in ``region_uid`` order, since region names make poor column names.
     """
-    listed = [row.region for row in regions.orderBy("region_uid").take(MAX_MATRIX_COLUMNS + 1)]
-    if len(listed) > MAX_MATRIX_COLUMNS:
-        raise ValueError(f"Over {MAX_MATRIX_COLUMNS} regions are too many for a matrix")
-    counts = _regional_counts(events, period)
+    listed = [row.region for row in sorted(regions.select("region_uid", "region").collect())]
+    counts = regional_counts(events, period)
+    axis = each_period(_axis_intervals(counts), F.col("first"), F.col("last"), "period")
     region, count = F.col("series_name"), F.col("count")
     cells = {f"region_{number:02d}": region == name for number, name in enumerate(listed, 1)}
     cells["other_regions"] = ~region.isin(listed)
     return (
-        counts.unionByName(_covered_periods(counts), allowMissingColumns=True)
+        counts.unionByName(axis, allowMissingColumns=True)
         .groupBy(period.label(F.col("period")).alias(period.column))
         .agg(*(F.sum(F.when(belongs, count)).alias(name) for name, belongs in cells.items()))
         .fillna(0)
     )
 
 
-def _regional_counts(events: DataFrame, period: Period) -> DataFrame:
-    keys = F.col("region").alias("series_name"), period.number("started_at").alias("period")
-    return materialize(events.groupBy(*keys).count())
+def _overall_counts(regional: DataFrame) -> DataFrame:
+    overall = regional.groupBy("period").agg(F.sum("count").alias("count"))
+    return overall.withColumn("series_name", F.lit(OVERALL))
 
 
 def _with_overall(regional: DataFrame) -> DataFrame:
-    overall = regional.groupBy("period").agg(F.sum("count").alias("count"))
-    return regional.unionByName(overall.withColumn("series_name", F.lit(OVERALL)))
+    return regional.unionByName(_overall_counts(regional))
 
 
-def _own_span() -> Column:
-    return periods_between(F.array_min("busy.period"), F.array_max("busy.period"))
+def _own_spans(counts: DataFrame) -> DataFrame:
+    ends = F.min("period").alias("first"), F.max("period").alias("last")
+    return counts.groupBy("series_name").agg(*ends)
 
 
-def _covered_periods(counts: DataFrame) -> DataFrame:
-    """The periods of all series' spans. Series that begin together are expanded only once."""
-    spans = (
-        counts.groupBy("series_name")
-        .agg(F.expr("min(period) AS first"), F.expr("max(period) AS last"))
-        .groupBy("first")
-        .agg(F.expr("max(last) AS last"))
-    )
-    return spans.select(F.explode(periods_between(spans["first"], spans["last"])).alias("period"))
+def _overall_span(regional: DataFrame) -> DataFrame:
+    return _own_spans(regional.withColumn("series_name", F.lit(OVERALL)))
+
 
+def _axis_intervals(counts: DataFrame) -> DataFrame:
+    """The union of all series' spans as disjoint intervals, merged block by block."""
+    size = PERIODS_PER_BLOCK
+    blocks = F.explode(F.sequence(F.floor(F.col("first") / size), F.floor(F.col("last") / size)))
+    pieces = (
+        _own_spans(counts)
+        .withColumn("block", blocks)
+        .groupBy("block", F.expr(f"greatest(first, block * {size}) AS first"))
+        .agg(F.expr(f"max(least(last, (block + 1) * {size} - 1)) AS last"))
+    )
+    in_block = Window.partitionBy("block").orderBy("first")
+    reached = F.max("last").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.col("first") <= reached + 1, None).otherwise(F.col("first"))
+    return (
+        pieces.withColumn("opening", opening)
+        .withColumn("first", F.max("opening").over(in_block))
+        .groupBy("block", "first")
+        .agg(F.max("last").alias("last"))
+        .drop("block")
+    )
 
-def _shared_axis(counts: DataFrame) -> Column:
-    axis = _within_limit(*map(F.expr, ["min(period)", "max(period)", "collect_set(period)"]))
-    return _covered_periods(counts).agg(axis).scalar()
 
+def _shared_spans(counts: DataFrame) -> DataFrame:
+    """Every series with every interval of the axis.
 
-def _within_limit(first: Column, last: Column, periods: Column) -> Column:
-    problem = f"The time axis would have over {MAX_PERIODS} periods; look for a mistyped timestamp"
-    return F.when(last - first >= MAX_PERIODS, F.raise_error(problem)).otherwise(periods)
+    Beyond one per block, there are fewer intervals than series, and so fewer than the square root
+    of the rows that they will fill. That is few enough to send to every task.
+    """
+    intervals = _axis_intervals(counts).agg(F.collect_list(F.struct("first", "last"))).scalar()
+    names = counts.select("series_name").distinct()
+    return names.withColumn("intervals", intervals).select("series_name", F.inline("intervals"))
 
 
 def _labelled(counts: DataFrame, period: Period) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tocsin.functions.clock import DAY, MINUTE, period_index
-from tocsin.operators.resample import periods_between
+from tocsin.operators.resample import each_period
 from tocsin.operators.traffic import (
     LATENCY_BOUNDS,
     RATE_WINDOW,
@@ -71,11 +71,9 @@ def tick_counters(requests: DataFrame) -> DataFrame:
 
 def tick_days(counters: DataFrame) -> DataFrame:
     """One row per ``day`` from the ``first_tick`` to the ``last_tick`` of the counters."""
-    days = periods_between(
-        F.floor(F.col("first_tick") / TICKS_PER_DAY), F.floor(F.col("last_tick") / TICKS_PER_DAY)
-    )
     span = counters.selectExpr("min(tick) AS first_tick", "max(tick) AS last_tick")
-    return span.withColumn("day", F.explode(days))
+    first, last = (F.floor(F.col(end) / TICKS_PER_DAY) for end in span.columns)
+    return each_period(span, first, last, "day")
 
 
 def lookback(rules: Sequence[AlertRule] = RULES) -> int:

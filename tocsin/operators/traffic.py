@@ -15,7 +15,7 @@ from tocsin.functions.clock import DAY, HOUR, MINUTE, period_index, period_start
 from tocsin.functions.metrics import fixed_point
 from tocsin.operators import registry
 from tocsin.operators.percentiles import exact_percentiles
-from tocsin.operators.resample import fill_gaps, periods_between
+from tocsin.operators.resample import fill_gaps
 from tocsin.session import materialize
 from tocsin.settings import DEFAULTS, Settings
 
@@ -103,8 +103,9 @@ def rate_by_status(log: DataFrame) -> DataFrame:
     counts = materialize(
         requests_once(log, "status_code", period).groupBy("status_code", "period").count()
     )
-    span = counts.agg(periods_between(F.min("period"), F.max("period"))).scalar()
-    return fill_gaps(counts, "status_code", span).selectExpr(
+    span = counts.selectExpr("(min(period) AS first, max(period) AS last)").scalar()
+    statuses = counts.select("status_code").distinct().withColumn("span", span)
+    return fill_gaps(counts, "status_code", statuses.select("status_code", "span.*")).selectExpr(
         f"timestamp_seconds(period * {RATE_WINDOW}) AS window_start",
         "status_code",
         "count AS requests",
@@ -160,23 +161,30 @@ def latency_summary(
     return totals.join(exact_percentiles(requests, keys, percents), list(keys))
 
 
+def slo_breaches(settings: Settings = DEFAULTS) -> tuple[Column, Column]:
+    """The messages for a ``p95_s`` and an ``error_rate`` beyond their objectives; else null."""
+
+    def breach(column: str, limit: float, wording: str) -> Column:
+        message = F.format_string(wording.format(limit), fixed_point(column, 3))
+        return F.when(F.col(column) > float(limit), message)
+
+    return (
+        breach("p95_s", settings.slo_p95_seconds, "p95 latency %ss exceeds SLO {:.3f}s"),
+        breach("error_rate", settings.slo_error_rate, "error rate %s exceeds SLO {:.3f}"),
+    )
+
+
 def slo_report(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each path's hours against the objectives for p95 latency and error rate."""
-    max_latency, max_errors = float(settings.slo_p95_seconds), float(settings.slo_error_rate)
     hourly = log.withColumn("hour_start", period_start("requested_at", HOUR))
-    latency_ok, errors_ok = F.col("p95_s") <= max_latency, F.col("error_rate") <= max_errors
-    too_slow = f"p95 latency %ss exceeds SLO {max_latency:.3f}s"
-    too_faulty = f"error rate %s exceeds SLO {max_errors:.3f}"
-    messages = F.array(
-        F.when(~latency_ok, F.format_string(too_slow, fixed_point("p95_s", 3))),
-        F.when(~errors_ok, F.format_string(too_faulty, fixed_point("error_rate", 3))),
-        F.when(latency_ok & errors_ok, "All SLO targets met."),
-    )
+    too_slow, too_faulty = slo_breaches(settings)
+    passed = too_slow.isNull() & too_faulty.isNull()
+    messages = F.array(too_slow, too_faulty, F.when(passed, "All SLO targets met."))
     return latency_summary(hourly, ["url_path", "hour_start"], {"p95_s": 95}).withColumns(
         {
-            "latency_ok": latency_ok,
-            "errors_ok": errors_ok,
-            "passed": latency_ok & errors_ok,
+            "latency_ok": too_slow.isNull(),
+            "errors_ok": too_faulty.isNull(),
+            "passed": passed,
             "messages": F.array_compact(messages),
         }
     )

@@ -41,17 +41,21 @@ class HourlyCounts:
             key=[*_HOUR_KEY, "started_at"],
             time="hour_start",
         )
-        self.applied = Table(spark, f"{folder}/applied_loads", "load_date DATE, row_count BIGINT")
+        self.applied = Table(
+            spark, f"{folder}/applied_loads", "load_date DATE, row_count BIGINT, digest DECIMAL(38)"
+        )
 
     def apply(self, archive: DataFrame, before: date | None = None) -> DataFrame:
-        """Apply the loads that are new or have grown, optionally only those ``before`` a date.
+        """Apply the loads that are new or changed, optionally only those ``before`` a date.
 
-        Hours that gain no event are not written. Returns the whole counts table.
+        A load is known by a digest of its rows, which doesn't depend on their order. Hours that
+        gain no event are not written. Returns the whole counts table.
         """
         rows = archive.withColumn("load_date", utc_date("loaded_at"))
         if before is not None:
             rows = rows.where(F.col("load_date") < before)
-        loads = rows.groupBy("load_date").agg(F.count("*").alias("row_count"))
+        digest = F.sum(F.xxhash64(*EVENT_KEY).cast("decimal(28)")).alias("digest")
+        loads = rows.groupBy("load_date").agg(F.count("*").alias("row_count"), digest)
         pending = materialize(loads.join(self.applied.read(), loads.columns, "left_anti"))
         first, last = pending.selectExpr("min(load_date)", "max(load_date)").first()
         if first is not None:

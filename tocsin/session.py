@@ -19,10 +19,11 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Keeps the rate limiter's thinning of a flood ahead of the shuffle for every allowed limit.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "20000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_MAX_TASKS_PER_CORE = 3
 
 
 def build_session(app_name: str = "tocsin", conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -52,21 +53,40 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a ``scratch_folder`` that is removed when the application ends."""
+    folder = scratch_folder(spark, purpose)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def materialize_columnar(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: compressed, and readers skip what they don't need."""
+    spark = rows.sparkSession
+    path = f"{temporary_folder(spark, 'table')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def spread(rows: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
     """Partition by ``keys`` over the whole cluster, ahead of work that outweighs its input.
 
     Adaptive execution sizes partitions by bytes. It would pack few, small rows into one task
-    even though each is about to become a long series or a model fit.
+    even though each is about to become a long series or a model fit. A caller that has measured
+    the work asks for ``at_least`` as many tasks as that needs.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(min(max(configured, cores), _MAX_TASKS_PER_CORE * cores), *keys)
+    return rows.repartition(max(configured, cores, at_least), *keys)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

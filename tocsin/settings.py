@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import tomllib
 from collections.abc import Mapping, Sequence
@@ -15,13 +16,18 @@ _RANGES = {
     "season": (1, 8784),
     "n_trees": (10, 1000),
     "tuning_trials": (2, 100),
+    "max_iterations": (1, 100_000),
     "degradation_threshold": (0.0, 5.0),
     "drift_threshold": (0.0, 5.0),
     "max_requests": (1, 10_000),
     "window_seconds": (1, 3600),
     "slo_p95_seconds": (0.01, 30.0),
     "slo_error_rate": (0.0, 1.0),
+    "stream_retention_seconds": (0, math.inf),
 }
+# How CSV times are written: as local wall times, with an offset, or either, told apart by value.
+# `by_source` is `wall` for local files and `offset` for remote ones.
+TIME_FORMATS = ("by_source", "wall", "offset", "auto")
 
 
 @dataclass(frozen=True)
@@ -31,21 +37,31 @@ class Settings:
     project_name: str = "Alert forecasts"
 
     # Input
+    source_type: str = "local_csv"
     time_zone: str = "Europe/Kyiv"
+    time_format: str = "by_source"
     time_column: str = "timestamp"
     region_column: str = "region"  # Empty for CSV files without regions.
     column_map: Mapping[str, str] = field(
         default_factory=lambda: {"began": "timestamp", "area": "region"}
     )
     alert_type: str = "air_raid"
+    history_regions: Sequence[int] | None = None  # The region_uid values to load; None for all.
     strict: bool = False
 
+    # Output
+    target: str = "alert_count"  # What prepared tables call the count and its lags.
+    regional_features: bool = False
+    stream_retention_seconds: float = 3600  # How long a running stream keeps what it supersedes.
+
     # Models
     lags: Sequence[int] = (1, 24)
     test_share: float = 0.2
     season: int = 24
     arima_order: Sequence[int] = (1, 0, 0)
-    seasonal_order: Sequence[int] = (1, 0, 0)
+    arima_seasonal_order: Sequence[int] = (0, 0, 0)  # Of the first ARIMA baseline.
+    seasonal_order: Sequence[int] = (1, 0, 0)  # Of the second.
+    max_iterations: int = 300  # Of one likelihood search.
     n_trees: int = 100
     seed: int = 42
     tuning: bool = False
@@ -70,7 +86,11 @@ class Settings:
         for name, (low, high) in _RANGES.items():
             if not low <= getattr(self, name) <= high:
                 raise ValueError(f"{name} must lie between {low} and {high}")
-        for name in ("arima_order", "seasonal_order"):
+        if self.time_format not in TIME_FORMATS:
+            raise ValueError(f"time_format must be one of {TIME_FORMATS}")
+        if not self.target.isidentifier():
+            raise ValueError("target must be a name of letters, digits and underscores")
+        for name in ("arima_order", "arima_seasonal_order", "seasonal_order"):
             order = getattr(self, name)
             if len(order) != 3 or min(order) < 0:
                 raise ValueError(f"{name} must be three numbers, none negative")
