@@ -1,5 +1,7 @@
 """Committed tables and exports."""
 
+import os
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -47,6 +49,40 @@ def test_many_writes_are_folded_without_changing_the_rows(spark, tmp_path, key,
     assert max(tuples(table.read(before=15), "value")) == (14,)
 
 
+def test_a_late_row_reads_little_more_than_its_own_day(spark, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA, time="time")
+    start, day = int(WEEKS[0].timestamp()), 86_400
+    every_second = spark.range(7 * day).selectExpr(f"timestamp_seconds({start} + id)", "id")
+    table.write(every_second.toDF("time", "value"))
+    found = table.read(near=frame(spark, SCHEMA, [(WEEKS[0], 0), (WEEKS[1] - HOUR, 0)]))
+    assert len(found.collect()) == 2 * 3600
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 2.5 * day
+
+
+def test_reads_and_writes_list_nothing_unless_the_manifest_is_torn(spark, tmp_path, monkeypatch):
+    folder = OutputFolder(spark, str(tmp_path))
+    first = folder.replace(os.mkdir)
+    with monkeypatch.context() as patch:
+        patch.setattr(OutputFolder, "_attempts", lambda _: pytest.fail("the folder was listed"))
+        written = [folder.replace(os.mkdir) for _ in range(40)]
+        assert OutputFolder(spark, str(tmp_path)).current() == written[-1]
+        assert [commit.path for commit in folder.live(before=40)] == [written[-2]]
+        assert folder.commit(0, 40, os.mkdir) == written[-1]
+    assert [commit.path for commit in folder.live(before=1)] == [first]
+    manifest = tmp_path / "_MANIFEST"
+    manifest.write_text(manifest.read_text()[:35])
+    assert folder.current() == written[-1]
+
+
+def test_a_writer_expires_only_what_it_wrote_and_superseded(spark, tmp_path):
+    earlier_run = OutputFolder(spark, str(tmp_path), retention_seconds=3600)
+    earlier = [earlier_run.replace(os.mkdir) for _ in range(4)]
+    folder = OutputFolder(spark, str(tmp_path), retention_seconds=0)
+    own = [folder.replace(os.mkdir) for _ in range(5)]
+    assert sorted(map(str, tmp_path.glob("commit=*"))) == earlier + own[-2:]
+
+
 def test_a_folder_with_foreign_files_is_left_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     with pytest.raises(ValueError, match="notes.txt is not a commit"):

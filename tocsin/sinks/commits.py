@@ -4,20 +4,27 @@ Every write goes to a new ``commit=...`` folder and counts only once its marker
 that stops midway therefore leaves the previous output readable, and a rerun never has to delete
 anything. A commit stands for a range of write numbers and supersedes the commits within it.
 Each output folder has one writer at a time.
+
+A manifest names the few commits that are still needed, so reads and writes don't slow down as
+commits pile up. The markers remain the truth: without a whole manifest the folder is listed.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import time
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _COMMIT_NAME = re.compile(r"commit=(?P<last>\d+)-from-(?P<first>\d+)-\w+")
 _MARKER = "_COMMITTED"
+_MANIFEST, _MANIFEST_END = "_MANIFEST", "end"
 
 
 class Commit(NamedTuple):
@@ -29,22 +36,23 @@ class Commit(NamedTuple):
 
 
 class OutputFolder:
-    """A folder of commits."""
+    """A folder of commits.
+
+    With ``retention_seconds``, this object removes the commits that it wrote itself once they have
+    been superseded for that long. It never removes those of another run.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, retention_seconds: float = math.inf):
         self.path = path
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._retention_seconds = retention_seconds
+        self._own_expiries: dict[Commit, float] = {}
 
-    def live(self, before: int | None = None) -> list[Commit]:
+    def live(self, before: float | None = None) -> list[Commit]:
         """The commits that make up the content, as of before write ``before``; newest first."""
-        bound = math.inf if before is None else before
-        found = []
-        for commit in sorted(self._attempts(), key=lambda commit: (-commit.last, commit.first)):
-            if commit.last < bound and self._is_complete(commit):
-                found.append(commit)
-                bound = commit.first
-        return found
+        before = math.inf if before is None else before
+        return _content(self._completed(before), before)
 
     def next_number(self) -> int:
         """The number that follows the last completed write."""
@@ -60,19 +68,26 @@ class OutputFolder:
 
     def superseded(self) -> list[str]:
         """The paths that neither a reader nor a replay of the last write needs any more."""
-        number = self.next_number()
-        needed = {*self.live(), *self.live(before=number - 1)}
+        number, needed = self.next_number(), _needed(self._completed(math.inf))
         return sorted(c.path for c in self._attempts() if c.last < number and c not in needed)
 
     def commit(self, first: int, last: int, write: Callable[[str], None]) -> str:
         """Have ``write`` fill a new commit, unless an earlier run did; return its path."""
-        for commit in self._attempts():
-            if (commit.first, commit.last) == (first, last) and self._is_complete(commit):
+        completed = self._completed(last)
+        for commit in completed:
+            if (commit.first, commit.last) == (first, last):
                 return commit.path
-        path = f"{self.path}/commit={last:09d}-from-{first}-{uuid.uuid4().hex[:8]}"
-        write(path)
-        self._files.create(self._hadoop_path(path, _MARKER), False).close()
-        return path
+        new = self._named(f"commit={last:09d}-from-{first}-{uuid.uuid4().hex[:8]}")
+        write(new.path)
+        needed = _needed([*completed, new])
+        names = sorted(commit.path.rpartition("/")[2] for commit in needed)
+        # Voided first, the manifest can never hide a commit that has its marker.
+        self._put(self.path, _MANIFEST, "")
+        self._put(new.path, _MARKER, "")
+        self._put(self.path, _MANIFEST, "\n".join([*names, _MANIFEST_END]))
+        self._own_expiries[new] = math.inf
+        self._expire(needed)
+        return new.path
 
     def replace(self, write: Callable[[str], None]) -> str:
         """Commit a write that supersedes all earlier ones."""
@@ -84,17 +99,62 @@ class OutputFolder:
         if not self._files.rename(part.getPath(), self._hadoop_path(path, name)):
             raise OSError(f"Could not create {name} in {path}")
 
+    def _completed(self, number: float) -> list[Commit]:
+        """Completed commits, among them all that matter just before and after write ``number``."""
+        listed = self._manifest()
+        if listed and number >= max(commit.last for commit in listed):
+            return listed
+        marked = self._files.exists
+        return [c for c in self._attempts() if marked(self._hadoop_path(c.path, _MARKER))]
+
+    def _manifest(self) -> list[Commit]:
+        """The commits in the manifest; none if it is absent, torn or being replaced."""
+        path = self._hadoop_path(self.path, _MANIFEST)
+        if not self._files.exists(path):
+            return []
+        try:
+            with closing(self._files.open(path)) as stream:
+                *names, end = stream.readAllBytes().decode().split("\n")
+        except Py4JJavaError:
+            return []
+        return [self._named(name) for name in names] if end == _MANIFEST_END else []
+
     def _attempts(self) -> list[Commit]:
         root = self._hadoop_path(self.path)
-        attempts = []
-        for entry in self._files.listStatus(root) if self._files.exists(root) else []:
-            name = entry.getPath().getName()
-            if parts := _COMMIT_NAME.fullmatch(name):
-                first, last = int(parts["first"]), int(parts["last"])
-                attempts.append(Commit(first, last, f"{self.path}/{name}"))
-            elif not name.startswith((".", "_")):
-                raise ValueError(f"Malformed output folder {self.path}: {name} is not a commit")
-        return attempts
-
-    def _is_complete(self, commit: Commit) -> bool:
-        return self._files.exists(self._hadoop_path(commit.path, _MARKER))
+        entries = self._files.listStatus(root) if self._files.exists(root) else []
+        names = (entry.getPath().getName() for entry in entries)
+        return [self._named(name) for name in names if not name.startswith((".", "_"))]
+
+    def _named(self, name: str) -> Commit:
+        if not (parts := _COMMIT_NAME.fullmatch(name)):
+            raise ValueError(f"Malformed output folder {self.path}: {name} is not a commit")
+        return Commit(int(parts["first"]), int(parts["last"]), f"{self.path}/{name}")
+
+    def _put(self, folder: str, name: str, text: str) -> None:
+        with closing(self._files.create(self._hadoop_path(folder, name), True)) as stream:
+            stream.writeBytes(text)
+
+    def _expire(self, needed: set[Commit]) -> None:
+        now = time.monotonic()
+        for commit in self._own_expiries.keys() - needed:
+            expiry = min(self._own_expiries.pop(commit), now + self._retention_seconds)
+            if expiry <= now:
+                self._files.delete(self._hadoop_path(commit.path), True)
+            else:
+                self._own_expiries[commit] = expiry
+
+
+def _content(completed: list[Commit], before: float) -> list[Commit]:
+    found = []
+    for commit in sorted(completed, key=lambda commit: (-commit.last, commit.first)):
+        if commit.last < before:
+            found.append(commit)
+            before = commit.first
+    return found
+
+
+def _needed(completed: list[Commit]) -> set[Commit]:
+    """The content, and what a replay of the last write reads and has already written."""
+    last = max((commit.last for commit in completed), default=0)
+    written_last = (commit for commit in completed if commit.last == last)
+    return {*_content(completed, math.inf), *_content(completed, last), *written_last}

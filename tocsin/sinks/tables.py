@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tocsin.functions.clock import utc_date
+from tocsin.functions.clock import HOUR, utc_date
 from tocsin.sinks.commits import OutputFolder
 
 _COMMITS_PER_FOLD = 16
@@ -31,7 +32,9 @@ class Table:
 
     With a ``key``, a write is an upsert: it holds only the changed rows, and readers see the
     newest row of each key. With a ``time`` column, which the key must determine, files are laid
-    out by week, so that a batch reads only the history that it can overlap.
+    out by week and clustered by UTC day. A batch opens only its weeks' folders, and Parquet's
+    statistics let it skip their other days. For ``retention_seconds`` see ``OutputFolder``; it ends
+    access to states before the last write.
     """
 
     def __init__(
@@ -41,9 +44,10 @@ class Table:
         schema: str,
         key: Sequence[str] = (),
         time: str | None = None,
+        retention_seconds: float = math.inf,
     ):
         self._spark = spark
-        self._folder = OutputFolder(spark, path)
+        self._folder = OutputFolder(spark, path, retention_seconds)
         self._schema = schema
         self._fields = StructType.fromDDL(schema)
         self._key = list(key)
@@ -54,9 +58,9 @@ class Table:
     ) -> DataFrame:
         """The table as it was before write ``before``, or as it is; empty if never written.
 
-        ``near`` has the table's time column. Stored rows with any of its times are all returned;
-        most others are left unread. With ``on``, columns of the key, only the rows that match one
-        of ``near`` are returned, so a small batch need not shuffle the history that it meets.
+        ``near`` has the table's time column. Only its days are read, and only the stored rows
+        in its hours are returned. With ``on``, columns of the key, only the rows that match one
+        of ``near`` are, so a small batch need not shuffle the history that it meets.
         """
         paths = [commit.path for commit in self._folder.live(before)]
         if not paths:
@@ -72,6 +76,10 @@ class Table:
 
         return self._scan(paths, relevant)
 
+    def is_unwritten(self, before: int) -> bool:
+        """Whether write ``before`` is the table's first."""
+        return not self._folder.live(before)
+
     def write(self, rows: DataFrame, number: int | None = None) -> str:
         """Append or upsert ``rows`` as write ``number`` (default: the next); return its commit."""
         number = self._folder.next_number() if number is None else number
@@ -91,7 +99,7 @@ class Table:
         self, paths: list[str], keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
         """The rows that ``keep`` lets through of the commits at ``paths``, given newest first."""
-        layout = "commit STRING, week DATE" if self._time else "commit STRING"
+        layout = "utc_day DATE, commit STRING, week DATE" if self._time else "commit STRING"
         reader = self._spark.read.schema(f"{self._schema}, {layout}")
         reader = reader.option("basePath", self._folder.path)
         if not self._key or len(paths) == 1:
@@ -110,8 +118,9 @@ class Table:
         )
         if not self._time:
             return self._folder.commit(first, last, rows.write.parquet)
-        # Unlike a repartition, a rebalance splits a busy week over as many tasks as it needs.
-        by_week = rows.withColumn("week", self._week()).hint("rebalance", "week")
+        # Unlike a repartition, a rebalance splits a busy day over as many tasks as it needs.
+        by_day = rows.withColumn("utc_day", utc_date(self._time)).hint("rebalance", "utc_day")
+        by_week = by_day.withColumn("week", F.trunc("utc_day", "week"))
         writer = by_week.sortWithinPartitions("week", self._time).write.partitionBy("week")
         return self._folder.commit(first, last, writer.parquet)
 
@@ -125,15 +134,13 @@ class Table:
             merged = self._scan([commit.path for commit in recent])
             self._commit(merged, recent[-1].first, recent[0].last)
 
-    def _week(self) -> Column:
-        return F.trunc(utc_date(self._time), "week")
-
     def _overlapping(self, near: DataFrame) -> Column:
-        micros = F.unix_micros(self._time)
-        weeks, first, last = near.agg(
-            F.collect_set(self._week()), F.min(micros), F.max(micros)
-        ).first()
-        if not weeks:
+        """A filter for the hours of ``near``, and for their days and weeks to prune by."""
+        day, hour = utc_date(self._time), f"floor(unix_seconds({self._time}) / {HOUR})"
+        periods = F.trunc(day, "week"), day, F.expr(hour)
+        *dates, hours = near.agg(*map(F.collect_set, periods)).first()
+        if not hours:
             return F.lit(False)
-        span = [F.timestamp_micros(F.lit(bound)) for bound in (first, last)]
-        return F.col("week").isin(weeks) & F.col(self._time).between(*span)
+        weeks, days = (", ".join(f"DATE '{date}'" for date in some) for some in dates)
+        hours = ", ".join(map(str, hours))
+        return F.expr(f"week IN ({weeks}) AND utc_day IN ({days}) AND {hour} IN ({hours})")
