@@ -89,3 +89,26 @@ def limiter(requests: list[tuple], limit: int, seconds: int) -> list[tuple]:
             wait = (window - (time - slots[0])) // timedelta(seconds=1)
             decisions.append((request_id, False, 0, wait + 1))
     return sorted(decisions)
+
+
+def seasonal_arma_log_likelihoods(train: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """For rows of (ar, seasonal ar, ma, seasonal ma), given the first 25 counts, with period 24.
+
+    What the autoregression leaves has a banded covariance, which is factored row by row.
+    """
+    a, b, m, s = points.T[:, :, None]
+    left = train[25:] - a * train[24:-1] - b * train[1:-24] + a * b * train[:-25]
+    lag = np.abs(np.subtract.outer(np.arange(26), np.arange(26)))
+    by_lag = np.zeros((len(points), 26))
+    by_lag[:, [0, 1]] = np.hstack([1 + m**2, m]) * (1 + s**2)
+    by_lag[:, [23, 24, 25]] = np.hstack([m, 1 + m**2, m]) * s
+    n, band = left.shape[1], by_lag[:, lag]
+    left, squares, log_determinant = np.pad(left, [(0, 0), (0, 25)]), 0, 0
+    for t in range(n):
+        variance, column = band[:, 0, 0].copy(), band[:, 1:, 0].copy()
+        squares += left[:, t] ** 2 / variance
+        log_determinant += np.log(variance)
+        slopes = column / variance[:, None]
+        left[:, t + 1 : t + 26] -= slopes * left[:, t, None]
+        band[:, :-1, :-1] = band[:, 1:, 1:] - slopes[:, :, None] * column[:, None, :]
+    return -(n * (np.log(2 * np.pi * squares / n) + 1) + log_determinant) / 2

@@ -107,7 +107,44 @@ def test_files_without_regions_give_only_the_overall_series(spark, tmp_path):
     folder = write_files(tmp_path / "in", ["id,at", f"1,{NOON}", f"2,{NOON}", f"2,{NOON}"])
     settings = Settings(time_column="at", region_column="")
     prepared = prepare_series(spark, "local_csv", folder, f"{tmp_path}/out", settings)
-    assert tuples(prepared.series) == [("*", at("2024-01-05 10:00"), 2)]
+    assert tuples(prepared.series.overall) == [("*", at("2024-01-05 10:00"), 2)]
+    assert tuples(prepared.series.regional) == tuples(prepared.series.regions) == []
+
+
+def test_times_are_recognised_by_their_own_text(spark, tmp_path):
+    wall = [NOON, "2024-01-05T12:00:00", f"{NOON}.0000009"]
+    zoned = [f"{NOON}+02:00", "2024-01-05T10:00:00Z", "2024-01-05 05:00:00.000-05:00"]
+    bad = [SKIPPED, f"{REPEATED}.5", f"{NOON} +02:00", f"{NOON}+02", "2024-02-30T10:00:00Z"]
+    folder = write_files(
+        tmp_path / "in",
+        ["began,area", *(f"{time},a" for time in [*wall, *zoned, *bad, f"{REPEATED}+02:00"])],
+        ["began,area,timestamp,region", f"ignored,ignored,{NOON},a"],
+    )
+    events = ingest.ingest_mixed_csv(spark, folder, f"{tmp_path}/out")
+    assert tuples(events) == [(at("2024-01-05 10"), "a", 4, 3), (at("2024-10-27 01:30"), "a", 0, 1)]
+    reasons = tuples(read_published(spark, f"{tmp_path}/out/quarantine"), "line_no", "reason")
+    expected = ["nonexistent_time", "ambiguous_time", *["bad_timestamp"] * 3]
+    assert reasons == list(enumerate(expected, 8))
+    with pytest.raises(ValidationError, match="bad rows"):
+        ingest.ingest_mixed_csv(spark, folder, f"{tmp_path}/out", Settings(strict=True))
+
+
+@pytest.mark.parametrize(
+    ("source_type", "time_format", "regions"),
+    [
+        ("remote_csv", "by_source", "z"),
+        ("remote_csv", "wall", "w"),
+        ("remote_csv", "auto", "wz"),
+        ("local_csv", "offset", "z"),
+        ("local_csv", "auto", "wz"),
+    ],
+)
+def test_both_loaders_take_a_time_format(spark, tmp_path, source_type, time_format, regions):
+    folder = write_files(tmp_path / "in", [HEADER, f"{NOON},w", "2024-01-05T10:00:00Z,z"])
+    settings, cache = Settings(time_format=time_format), tmp_path / "cache"
+    loaded = load_source(spark, source_type, f"file://{folder}", settings, str(cache))
+    assert tuples(loaded.rows) == [(at("2024-01-05 10:00"), region) for region in regions]
+    assert cache.exists() == (source_type == "remote_csv")
 
 
 def test_sources_that_cannot_be_loaded(spark, tmp_path):

@@ -13,6 +13,7 @@ NEED_ROWS = {
     "boosted_holdout_predictions",
     "evaluation_report_markdown",
     "history_feed_ingest",
+    "history_prepare_job",
     "linear_holdout_predictions",
     "load_contract_report",
     "pooled_boosted_holdout",

@@ -4,11 +4,15 @@ import json
 
 import pytest
 
-from tests.support import HOUR, at, frame, tuples, write_table
+from tests.support import HOUR, at, frame, report_text, tuples, write_table
 from tocsin.operators.validation import ValidationError
 from tocsin.plans import ingest
+from tocsin.plans.prepare import prepare_series
+from tocsin.settings import Settings
+from tocsin.sinks.commits import OutputFolder
 from tocsin.sinks.tables import read_published
 from tocsin.sources import feed
+from tocsin.sources.loaders import load_source
 from tocsin.sources.tables import table_path
 
 TEN = at("2024-01-05 10:00")
@@ -85,6 +89,28 @@ def test_history_of_saved_files_fails_only_if_none_loads(spark, tmp_path):
     assert ingest.ingest_history_feed(spark, str(saved), f"{tmp_path}/out").count() == 1
 
 
+def test_strict_preparation_of_overlapping_and_failed_polls(spark, tmp_path):
+    repeated_hour = [at("2024-10-27 00:30:00.000001"), at("2024-10-27 01:30")]
+    events = [(time, ' "Київ", north ') for time in repeated_hour]
+    body = [record(region, started_at=time.isoformat()) for time, region in events]
+    polls = [payload(1, body), payload(2, body), payload(3, None, 500, region_uid=2)]
+    write_table(tmp_path, "feed_payloads", [*polls, payload(4, [record()], region_uid=9)])
+    settings = Settings(strict=True, history_regions=[1, 2], target="sirens", lags=[1])
+    source, output = table_path(tmp_path, "feed_payloads"), f"{tmp_path}/out"
+    for _ in range(2):
+        prepare_series(spark, "history_feed", source, output, settings)
+
+    assert tuples(read_published(spark, f"{output}/quarantine"), "region_uid") == [(2,)]
+    assert tuples(read_published(spark, f"{output}/regional_counts"), "sirens") == [(1,), (1,)]
+    assert report_text(spark, f"{output}/features").splitlines() == [
+        "timestamp,sirens,hour,day_of_week,is_weekend,sirens_lag_1",
+        "2024-10-27 03:00:00+02:00,1,3,6,1,1",
+    ]
+    cache = OutputFolder(spark, f"{output}/raw_cache").current()
+    reloaded = load_source(spark, "local_csv", cache, Settings(time_format="auto"))
+    assert tuples(reloaded.rows) == events
+
+
 def test_merging_in_any_order_and_again_gives_the_same_events(spark, tmp_path):
     snapshot = payload(1, [record("a"), record("b")], endpoint="active")
     archived = [(TEN, region, "local_csv", TEN) for region in ("b", "c", "")]

@@ -62,6 +62,18 @@ def test_only_real_times_in_the_exact_format_parse(spark):
     assert evaluate(spark, clock.parse_instant, good) == [instant] * 3
 
 
+def test_leap_seconds_and_large_offsets_parse(spark):
+    cases = {
+        "2016-12-31T23:59:60Z": at("2017-01-01"),
+        "2016-12-31T15:29:60.5-08:30": at("2017-01-01 00:00:00.5"),
+        "2024-01-05T23:30:00+23:30": at("2024-01-05"),
+        "2024-01-05T00:00:00-19:00": at("2024-01-05 19:00"),
+    }
+    cases |= dict.fromkeys(["2024-01-05T23:59:60Z", "2016-12-31T23:59:61Z", "2016-12-31T10:00:60Z"])
+    cases |= dict.fromkeys(["2024-01-05T10:00:00+24:00", "2024-02-30T10:00:00+20:00"])
+    assert evaluate(spark, clock.parse_instant, cases) == list(cases.values())
+
+
 def test_csv_fields_undo_what_a_csv_writer_did(spark):
     draw = random.Random(1)
     records = [

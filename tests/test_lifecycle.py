@@ -84,6 +84,23 @@ def test_successive_retrains_and_one_that_stops_before_the_pointer(spark, tmp_pa
     assert tuples(models.serving(), "model_version") == [(second["model_version"],)]
 
 
+def test_a_version_that_fails_verification_leaves_no_history(spark, tmp_path, monkeypatch):
+    output = f"{tmp_path}/out"
+    models, references = ModelRegistry(spark, output), DriftReferences(spark, output)
+    register, damaged = models.register, F.col("artifact").withField("base_score", F.lit(99.0))
+    monkeypatch.setattr(models, "register", lambda m: register(m.withColumn("artifact", damaged)))
+    source = "local_csv", write_alerts(tmp_path / "in.csv", 3)
+    with pytest.raises(ValidationError, match="Reloaded"):
+        retrain(spark, *source, models, references, output, Settings(n_trees=10))
+    assert monitor.metrics_history(spark, output).read().isEmpty()
+
+
+def test_run_details_read_alike_in_a_fresh_session(spark):
+    details = {**version("m", "1", 1.0), "run_info": '{"tuned":true,"a":1,"a":2}'}
+    listing = registry.version_listing(frame(spark.newSession(), "model_versions", [details]))
+    assert tuples(listing, "tuned") == [(True,)]
+
+
 def test_a_new_version_sorts_after_one_from_a_fast_clock(spark, tmp_path):
     future = "29990101T000000Z"
     write_table(tmp_path, "model_versions", [version("m", future, 1.0)])
@@ -222,6 +239,8 @@ def test_commands_carry_a_model_from_its_alerts_to_its_forecasts(spark, tmp_path
         ["prepare", *source],
         ["retrain", *source, *models],
         ["monitor", *models],
+        ["challenge", *source, *models, "trees", "boosted_global", "--metric", "rmse"],
+        ["backfill", *source, *models],
         ["drift", *models, f"{tmp_path}/prepare/features"],
         ["stream", "scoring", *models, "--data", str(tmp_path)],
         ["score", *models, f"{tmp_path}/scoring_requests.parquet"],
@@ -231,6 +250,8 @@ def test_commands_carry_a_model_from_its_alerts_to_its_forecasts(spark, tmp_path
     assert cli.main(["rollback", *models], spark) == cli.main(["list"]) == 0
     (forecast,) = dicts(read_published(spark, f"{tmp_path}/score/predictions"))
     assert 0 < forecast["prediction"] < 4
+    contest, *_ = report_lines(spark, tmp_path / "challenge" / "ab_evaluation")
+    assert (contest["label_b"], contest["primary_metric"]) == ("boosted_global", "rmse")
     assert read_published(spark, f"{tmp_path}/query/result").count() == 5
     same_version = ["boosted_global", *[forecast["model_version"]] * 2]
     assert cli.main(["compare", *models, *same_version], spark) == 0

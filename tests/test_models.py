@@ -13,12 +13,23 @@ from tocsin.models import arima, autoregressive, boosting, linear, naive, per_se
 from tocsin.models.arima import ArimaOrder
 from tocsin.models.boosting import TreeParams
 from tocsin.operators import holdout
+from tocsin.operators.resample import SeriesSet
 from tocsin.operators.validation import ValidationError
 from tocsin.plans import evaluate
 from tocsin.settings import Settings
 
 # Hourly alert counts from 06:00 on Saturday 1 June 2024 in Kyiv: busy days and quiet nights.
 THREE_DAYS = [2, 1, 2, 2] + [1] * 13 + [0] * 6 + [1] * 18 + [0] * 7 + [1] * 17
+# The same hours by region: a letter per alert, and a dash for a quiet hour.
+THREE_DAYS_BY_REGION = """
+    aa b ca de a b c a d e a b c a d e a - - - - - -
+    b a c d e a b c a d e a b c a d e a - - - - - - -
+    b a c d e a b c a d e a b c a d e
+""".split()
+
+
+def evaluated(series, folder, *options):
+    return evaluate.evaluate_baselines(SeriesSet.from_series(series), str(folder), *options)
 
 
 def hours_from(start, count):
@@ -45,7 +56,7 @@ def magnitude(name):
 
 def test_baselines_reach_the_known_errors_of_three_days(spark, tmp_path):
     series = series_frame(spark, "2024-06-01 03:00", overall=THREE_DAYS)
-    found = keyed(evaluate.evaluate_baselines(series, str(tmp_path)), "model")
+    found = keyed(evaluated(series, tmp_path), "model")
     errors = {model: [row["mae"], row["rmse"]] for model, row in found.items()}
     assert errors["seasonal_naive"] == [0, 0]
     assert errors["linear_regression"] == approx([0.0542426736, 0.0569978407])
@@ -55,14 +66,35 @@ def test_baselines_reach_the_known_errors_of_three_days(spark, tmp_path):
     assert json.loads(report_text(spark, tmp_path / "baseline_metrics"))["regional"] == {}
 
 
+def test_regional_baselines_reach_the_known_errors_of_three_days(spark):
+    counts = {name: [hour.count(name) for hour in THREE_DAYS_BY_REGION] for name in "abcde"}
+    assert list(map(sum, zip(*counts.values()))) == THREE_DAYS
+    dashboard = evaluate.regional_dashboard(series_frame(spark, "2024-06-01 03:00", **counts))
+    _, by_season, by_trees, _ = zip(*tuples(dashboard))
+    assert by_season == approx([9 / 13, 4 / 13, 4 / 13, 4 / 13, 5 / 13])
+    assert by_trees == approx([0.416667, 0.208333, 0.232639, 0.291667, 0.291667], abs=1e-6)
+
+
+def test_the_summary_tells_of_partial_and_cut_off_fits(spark, tmp_path):
+    counts = 100 + np.arange(31) % 7
+    settings = Settings(arima_seasonal_order=(0, 0, 1), max_iterations=1)
+    found = keyed(evaluated(series_frame(spark, overall=counts), tmp_path, settings), "model")
+    phi = counts[1:24] @ counts[:23] / (counts[:23] @ counts[:23])
+    forecast = brute_force.continue_series(counts[:24], {1: phi}, 7)
+    assert found["seasonal_ar"]["mae"] == approx(brute_force.errors(counts[24:], forecast)[0])
+    *_, cut_off, partial = report_text(spark, tmp_path / "evaluation_summary").splitlines()
+    assert cut_off == "- `ar1`: the likelihood search did not converge."
+    assert partial.startswith("- `seasonal_ar`") and "only the first lag" in partial
+
+
 def test_evaluation_needs_thirty_hours_overall_but_skips_short_regions(spark, tmp_path):
     with pytest.raises(ValidationError, match="seasonal_naive"):
-        evaluate.evaluate_baselines(series_frame(spark, overall=range(29)), str(tmp_path))
+        evaluated(series_frame(spark, overall=range(29)), tmp_path)
 
     series = series_frame(spark, overall=range(30), **{'"Київ"': range(30), "short": range(28)})
     settings = Settings(arima_order=(1, 0, 1))
     extended = series_frame(spark, overall=np.arange(100) % 24)
-    scores = evaluate.evaluate_baselines(series, str(tmp_path), settings, extended)
+    scores = evaluated(series, tmp_path, settings, extended)
     assert tuples(scores.where("n_train = 80"), "model") == [("seasonal_ar",)]
     skipped = report_lines(spark, tmp_path / "skipped")
     assert [(row["series_name"], row["skip_reason"]) for row in skipped] == [
@@ -169,6 +201,8 @@ def test_arima_survives_degenerate_series_and_reports_short_ones(spark):
     found = keyed(arima.holdout_scores(series, ArimaOrder(1, 1, 1, 1, 1, 1)), "series_name")
     assert "too few" in found["short"]["error"]
     assert [found[name]["mae"] for name in ("silent", "constant", "periodic", "trend")] == [0] * 4
+    assert found["silent"]["degenerate"] and found["silent"]["log_likelihood"] is None
+    assert not found["sparse9"]["degenerate"]
     assert all((row["mae"] is None) != (row["error"] is None) for row in found.values())
 
 
@@ -187,6 +221,22 @@ def test_a_stump_takes_the_best_split_that_leaves_enough_rows(spark):
     assert fit["train_rmse"] == approx((least / 140) ** 0.5)
 
 
+def test_splits_are_exact_unless_bins_are_asked_for(spark):
+    series = series_frame(spark, a=np.random.default_rng(5).normal(0, 1000, 900).cumsum())
+    stumps = [TreeParams(1, 1, learning_rate=1, l2=0, max_bins=bins) for bins in (None, 9999, 3)]
+    fits = dicts(boosting.fit(series, stumps), "trial_no")
+    assert fits[0]["train_rmse"] == fits[1]["train_rmse"] < fits[2]["train_rmse"]
+
+
+def test_the_pooled_model_takes_its_trees_and_seed_from_the_settings(spark, monkeypatch):
+    def report_parameters(trainer, _):
+        raise LookupError(trainer.getMaxIter(), trainer.getSeed())
+
+    monkeypatch.setattr(pooled.GBTRegressor, "fit", report_parameters)
+    with pytest.raises(LookupError, match="37, 5"):
+        pooled.holdout_predictions(series_frame(spark, a=range(40)), Settings(n_trees=37, seed=5))
+
+
 def test_boosted_artifacts_reproduce_their_predictions_and_ignore_the_holdout(spark):
     counts = np.random.default_rng(3).poisson(5000 + 100 * (np.arange(524) % 24))
     series = series_frame(spark, a=counts, b=[*counts[:424], *[0] * 100])
@@ -204,7 +254,7 @@ def test_boosting_in_a_task_is_as_accurate_as_spark_ml(spark):
     rate = 20 + 10 * np.sin(hours * np.pi / 12) + 8 * (hours // 24 % 7 >= 5)
     series = series_frame(spark, a=np.random.default_rng(4).poisson(rate))
     (in_task,) = dicts(per_series.holdout_scores(boosting.fit(series, [TreeParams()])))
-    (distributed,) = dicts(holdout.score(pooled.holdout_predictions(series)))
+    (distributed,) = dicts(holdout.score(pooled.holdout_predictions(series, Settings(n_trees=20))))
     assert in_task["rmse"] < 1.03 * distributed["rmse"]
 
 

@@ -1,11 +1,13 @@
 """Properties of the plans that decide whether a query scales."""
 
 import re
-from itertools import takewhile
 
 import pytest
 
-from tocsin.queries import forecasting, ingestion, lifecycle, series, service
+from tocsin.models import naive
+from tocsin.operators.resample import SeriesSet, regional_counts
+from tocsin.queries import forecasting, inference, ingestion, lifecycle, series, service
+from tocsin.queries.common import archive_events
 
 
 @pytest.fixture
@@ -17,20 +19,28 @@ def plan_of(spark, data_dir, capsys):
     return explain
 
 
-def main_operators(plan):
-    """The operator names of the main plan, without its subqueries."""
-    return re.findall(r"^\(\d+\) (\w+)", plan.partition("===== Subqueries")[0], re.MULTILINE)
-
-
 @pytest.mark.parametrize(
     "query",
     [series.regional_feature_matrix, forecasting.ar1_holdout, forecasting.seasonal_ar_holdout],
 )
 def test_gap_filled_rows_are_never_shuffled(plan_of, query):
-    operators = main_operators(plan_of(query))
-    after_filling = operators[operators.index("Generate") :]
-    while_dense = list(takewhile(lambda name: "Aggregate" not in name, after_filling))
-    assert "Window" in while_dense and "Exchange" not in while_dense
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(query))
+    assert shuffled and not any(re.search("hour_start|alert_count", row) for row in shuffled)
+
+
+def test_overall_models_read_no_regional_rows_and_shuffle_nothing(plan_of):
+    def overall_scores(spark, data_dir):
+        stored = SeriesSet.from_counts(regional_counts(archive_events(spark, data_dir)))
+        return naive.holdout_scores(stored.overall)
+
+    plan = plan_of(overall_scores)
+    assert "period" not in plan and "Exchange" not in plan
+
+
+def test_request_bodies_are_no_shuffle_key(plan_of):
+    plan = plan_of(inference.scoring_feature_means)
+    keys = re.findall(r"hashpartitioning\(.*", plan)
+    assert any("scoring_id" in key for key in keys) and not any("body" in key for key in keys)
 
 
 def test_each_model_is_solved_once(plan_of):

@@ -3,6 +3,8 @@
 import json
 import math
 import re
+from bisect import bisect_left
+from itertools import repeat
 
 import numpy as np
 import pytest
@@ -10,7 +12,10 @@ from pytest import approx
 
 from tests import brute_force
 from tests.support import HOUR, dicts, keyed, report_lines, report_text, sql_result
+from tocsin.models import arima, boosting
+from tocsin.operators.resample import regional_series
 from tocsin.queries import common_sql, forecasting, inference, ingestion, lifecycle, service
+from tocsin.queries.common import archive_events
 from tocsin.queries.forecasting_sql import AR1_HOLDOUT, SEASONAL_NAIVE_HOLDOUT
 
 
@@ -41,6 +46,16 @@ def split_features(hours, counts):
     return inputs[:cut], target[:cut], inputs[cut:], target[cut:]
 
 
+def walked(artifact, inputs):
+    distinct, row_of = np.unique(inputs, axis=0, return_inverse=True)
+    named = (dict(zip(brute_force.FEATURES, row)) for row in distinct.tolist())
+    return np.array([brute_force.model_output(artifact, features) for features in named])[row_of]
+
+
+def model_of(series_name):
+    return "boosted_global" if series_name == "*" else f"boosted_{series_name}"
+
+
 def test_seasonal_ar_holdout(spark, data_dir, series):
     found = keyed(forecasting.seasonal_ar_holdout(spark, data_dir), "series_name")
     assert found.keys() == series.keys()
@@ -60,6 +75,20 @@ def test_seasonal_arima_holdout(spark, data_dir, series):
     assert all(row["converged"] and math.isfinite(row["rmse"]) for row in found.values())
     assert np.median([found[name]["rmse"] / (naive[name]["rmse"] or 1) for name in found]) < 0.95
 
+    # No point near the estimate, or far off along either pair of terms, is more likely.
+    ridge = [(ar, gap - ar) for ar in (-0.9, 0, 0.5, 0.9, 0.99, 1) for gap in (0.004, 0.02, 0.08)]
+    for name, row in found.items():
+        train = series[name][1][: row["n_train"]]
+        assert row["degenerate"] == (not train[25:].any())
+        if not row["degenerate"]:
+            a, b, m, s = estimate = [row[term][0] for term in arima.COEFFICIENTS]
+            nearby = estimate + 0.003 * np.vstack([np.eye(4), -np.eye(4)])
+            far = [point for ar, ma in ridge for point in ([ar, b, ma, s], [a, ar, m, ma])]
+            points = np.vstack([estimate, nearby, far])
+            own, *others = brute_force.seasonal_arma_log_likelihoods(train, points)
+            assert row["log_likelihood"] == approx(own, abs=1e-3), name
+            assert max(others) < own + 0.1, name
+
 
 def test_ar_order_search(spark, data_dir, series):
     found = keyed(forecasting.ar_order_search(spark, data_dir), "series_name")
@@ -147,6 +176,12 @@ def test_regional_boosted_holdout_and_its_dashboard(spark, data_dir, series):
         assert row["train_rmse"] <= row["train_std"]
         assert list(dashboard[region].values()) == [region, approx(naive), approx(row["mae"]), best]
 
+    hourly = regional_series(archive_events(spark, data_dir))
+    for fit in dicts(boosting.fit(hourly, [boosting.min_leaf_params()])):
+        _, _, test_x, test_y = split_features(*series[fit["series_name"]])
+        expected = brute_force.errors(test_y, walked(fit["artifact"], test_x))
+        assert metrics(found[fit["series_name"]]) == approx(expected)
+
 
 def test_pooled_boosted_holdout_beats_each_regions_mean(spark, data_dir, series):
     found = keyed(forecasting.pooled_boosted_holdout(spark, data_dir), "region")
@@ -227,7 +262,7 @@ def test_next_day_forecast(spark, data_dir, series):
     models = {name: (version, artifact) for name, version, artifact in serving}
     expected = []
     for name in sorted(series):
-        version, artifact = models.get(f"boosted_{name.replace('*', 'global')}", (None, None))
+        version, artifact = models.get(model_of(name), (None, None))
         values = dict(zip(*series[name]))
         for step in range(1, 25 if version else 1):
             hour = series["*"][0][-1] + step * HOUR
@@ -239,6 +274,38 @@ def test_next_day_forecast(spark, data_dir, series):
     assert expected and [list(row.values()) for row in rows] == expected
 
 
+def test_challenger_ab_job(spark, data_dir, series):
+    loading = "model_name, artifact FROM pointers NATURAL JOIN versions WHERE loads"
+    artifacts, expected = dict(select(data_dir, common_sql.VERSIONS, loading)), {}
+    for name in (name for name in series if model_of(name) in artifacts):
+        train_x, train_y, test_x, test_y = split_features(*series[name])
+        linear = brute_force.errors(test_y, brute_force.linear_model(train_x, train_y)(test_x))
+        serving = brute_force.errors(test_y, walked(artifacts[model_of(name)], test_x))
+        for metric, a, b in zip(["mae", "rmse", "mape"], linear, serving):
+            winner = "challenger" if a < b else "serving" if b < a else "tie"
+            expected[name, metric] = approx([a, b, winner, b - a, (b - a) / (b or 1)], abs=1e-7)
+    rows = [list(row.values()) for row in dicts(lifecycle.challenger_ab_job(spark, data_dir))]
+    assert len(rows) == len(expected) > 0
+    assert {(name, metric): outcome for name, metric, *outcome in rows} == expected
+
+
+def test_forecast_backfill_job(spark, data_dir, series):
+    spells = "model_name, model_version, valid_from, valid_to, if(loads, artifact, NULL)"
+    history = f"{spells} FROM intervals LEFT JOIN versions USING (model_name, model_version)"
+    names, expected = {model_of(name): name for name in series}, {}
+    features = {name: brute_force.feature_rows(*series[name]) for name in series}
+    for model, version, start, end, artifact in select(data_dir, common_sql.VERSIONS, history):
+        if name := names.get(model):
+            hours, (inputs, counts) = series[name][0][24:], features[name]
+            served = slice(bisect_left(hours, start), end and bisect_left(hours, end))
+            outputs = walked(artifact, inputs[served]) if artifact else repeat(None)
+            for hour, count, output in zip(hours[served], counts[served], outputs):
+                expected[name, hour] = [version, count, output]
+    rows = [list(row.values()) for row in dicts(inference.forecast_backfill_job(spark, data_dir))]
+    assert len(rows) == len(expected) > 0
+    assert [row for row in rows if row[2:] != expected[row[0], row[1]]] == []
+
+
 def test_approx_distinct_alerts(spark, data_dir):
     exact = select(
         data_dir,

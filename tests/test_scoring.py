@@ -2,6 +2,7 @@
 
 import json
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from tests.support import HOUR, at, frame, tuples
 from tocsin.functions.prediction import predict
 from tocsin.models import bulk
 from tocsin.operators import scoring
-from tocsin.plans.score import score_requests
+from tocsin.operators.validation import ValidationError
+from tocsin.plans.score import backfill_forecasts, score_requests
 from tocsin.sinks.tables import read_published
 from tocsin.sources.forecast_requests import parse_requests
 
@@ -81,6 +83,26 @@ def test_each_request_meets_the_version_in_force(spark, registry, tmp_path):
     assert tuples(rejected, "scoring_id", "status_code") == [(-1, 404), (2, 404), (3, 404)]
 
 
+def test_each_past_hour_meets_the_version_in_force(spark, registry, tmp_path):
+    versions, promotions = registry
+    just_after = [(20, "boosted_global", "1", TEN + 4 * HOUR + timedelta(microseconds=1), "manual")]
+    promotions = promotions.union(frame(spark, "model_promotions", just_after))
+    schema = "series_name STRING, hour_start TIMESTAMP, alert_count LONG, hour INT, is_weekend INT"
+    rows = [(name, TEN + h * HOUR, h, 2, 0) for name in ("*", "no model") for h in range(-1, 6)]
+    features = frame(spark, schema, rows)
+    forecasts = backfill_forecasts(features, versions, promotions, str(tmp_path))
+    assert tuples(forecasts, "alert_count", "model_version", "prediction") == [
+        (0, "1", 2.5),
+        (1, "2", 102.5),
+        (2, "3", None),
+        (3, "mistyped", None),
+        (4, "mistyped", None),
+        (5, "1", 2.5),
+    ]
+    with pytest.raises(ValidationError, match="is_weekend"):
+        backfill_forecasts(features.drop("is_weekend"), versions, promotions, str(tmp_path))
+
+
 def test_sharded_and_inline_predictions_equal_a_plain_walk(spark):
     linear = {"base_score": 1.0, "trees": [], "slopes": [{"feature": "hour", "slope": -2.0}]}
     artifacts = {"deep": staircase(30), "flat": staircase(0), "linear": linear}
@@ -100,5 +122,6 @@ def test_sharded_and_inline_predictions_equal_a_plain_walk(spark):
 
     sharded = bulk.with_predictions(requests, versions, ["id"], inputs_per_shard=3)
     assert tuples(sharded, "id", "predictions") == expected
+    assert sharded.rdd.getNumPartitions() == sum(len(row[3]) for row in rows) // 3
     inline = F.transform("inputs", lambda features: predict(F.col("artifact"), features))
     assert tuples(requests.join(versions, "model_version"), "id", inline) == expected

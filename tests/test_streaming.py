@@ -9,11 +9,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
-from tests.support import assert_same_table, at, frame, sql_result, tuples, write_table
+from tests.support import HOUR, assert_same_table, at, frame, sql_result, tuples, write_table
+from tocsin.plans.stores import DriftReferences
 from tocsin.queries import streams, streams_sql
 from tocsin.settings import Settings
 from tocsin.sinks.commits import OutputFolder
 from tocsin.sources.tables import table_path
+from tocsin.streaming.alerts import CountDrift, OnTimeCounts
+from tocsin.streaming.live import LatencyHistogram
 from tocsin.streaming.service import AlertRules, RateLimiter, RequestRate
 
 STREAMED_TABLE = {
@@ -33,9 +36,9 @@ NEED_TIME_ORDER = {"stream_rate_limit", "stream_latency_histogram"}
 STATIC_TABLES = {"model_versions", "model_promotions", "drift_references"}
 
 
-def request(request_id, seconds, predictions=None):
+def request(request_id, seconds, predictions=None, client="client"):
     time = at("2024-01-07 22:00") + timedelta(seconds=seconds)
-    return (request_id, time, "POST", "/", 200, 0.1, None, "client", "m", predictions)
+    return (request_id, time, "POST", "/", 200, 0.1, None, client, "m", predictions)
 
 
 def feed(job, requests, batch_id):
@@ -106,13 +109,53 @@ def test_the_limiter_carries_its_window_and_forgets_the_rest(spark, tmp_path):
     assert tuples(job.result(), "request_id", "allowed")[-2:] == [(20, True), (21, False)]
 
 
-def test_the_live_histogram_ignores_only_rows_behind_its_watermark(spark, tmp_path):
-    day = 86_400
-    deliveries = [[request(1, 0), request(2, 3 * day)], [request(3, 0), request(4, 2.5 * day)]]
+def test_one_clients_wrong_clock_changes_no_decision_of_another(spark, tmp_path):
+    rows = [request(i, seconds) for i, seconds in enumerate([0, 1, 2, 600, 1200, 1800])]
+    from_the_future = request(99, 10**8, client="wrong clock")
+    job = RateLimiter(spark, str(tmp_path), Settings(max_requests=2))
+    for number, batch in enumerate([rows[:2], [from_the_future], rows[2:]]):
+        feed(job, batch, number)
+    expected = brute_force.limiter([(row[0], "client", row[1]) for row in rows], 2, 60)
+    assert [allowed for _, allowed, _, _ in expected] == [True, True, False, True, True, True]
+    assert tuples(job.result().drop("client_key")) == [*expected, (99, True, 1, 0)]
+
+
+@pytest.mark.parametrize(("idle_batches", "late"), [("true", [3, 5, 7]), ("false", [7])])
+def test_the_live_histogram_counts_a_row_or_sets_it_aside(spark, tmp_path, idle_batches, late):
+    session, day = spark.newSession(), 86_400
+    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", idle_batches)
+    deliveries = [
+        [request(1, 0), request(2, 3 * day)],
+        [request(3, 0), request(4, 2.5 * day), request(5, 2 * day), request(6, 2 * day + 1e-6)],
+        [request(7, day)],
+    ]
+    job = LatencyHistogram(session, f"{tmp_path}/out")
     for part, rows in enumerate(deliveries):
         write_table(tmp_path, "request_log", rows * 2, part)
-        result = streams.stream_latency_histogram(spark, str(tmp_path), f"{tmp_path}/out")
-    assert tuples(result, "requests") == [(1,)] * 3
+        result = job.catch_up(str(tmp_path))
+    assert tuples(job.late_rows.read().distinct(), "request_id") == [(number,) for number in late]
+    assert sum(count for (count,) in tuples(result, "requests")) == 7 - len(late)
+
+
+def test_a_batch_is_read_from_its_source_once(spark, tmp_path):
+    start = at("2024-01-01")
+    rows = [(start + n * HOUR, "a", "local_csv", start + 9 * HOUR) for n in range(10)]
+    job = OnTimeCounts(spark, f"{tmp_path}/out")
+    for part in range(2):
+        write_table(tmp_path, "alert_events", rows, part)
+        running = job.start(str(tmp_path))
+        running.awaitTermination()
+        assert sum(progress.numInputRows for progress in running.recentProgress) == len(rows)
+
+
+def test_the_drift_stream_follows_a_new_reference(spark, tmp_path):
+    start, references = at("2024-01-01"), DriftReferences(spark, str(tmp_path))
+    job = CountDrift(spark, f"{tmp_path}/out", references)
+    for number, (mean, alerts) in enumerate([(0.01, [("a", 0.01)]), (9.0, [])]):
+        references.save(frame(spark, "drift_references", [("a", start, {"alert_count": mean})]))
+        event = (start + number * HOUR, "a", "local_csv", start)
+        job.process(frame(spark, "alert_events", [event]), number)
+        assert tuples(job.result(), "region", "reference_mean") == alerts
 
 
 def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):

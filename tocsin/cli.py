@@ -9,22 +9,24 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.functions.metrics import METRICS
 from tocsin.operators.degradation import compare_versions
-from tocsin.operators.features import feature_schema
+from tocsin.operators.features import TARGET, feature_matrix, feature_schema, target_renames
 from tocsin.operators.registry import VERSION_KEY, serving_status
-from tocsin.operators.resample import OVERALL
-from tocsin.plans import monitor
+from tocsin.operators.resample import OVERALL, all_series, overall_series
+from tocsin.operators.validation import distinct_events
+from tocsin.plans import challenge, monitor
 from tocsin.plans.analysis import run_analysis
 from tocsin.plans.ingest import merge_sources
 from tocsin.plans.prepare import prepare_series
+from tocsin.plans.release import check_releases, require_newest_passes
 from tocsin.plans.retrain import retrain
-from tocsin.plans.score import score_requests
+from tocsin.plans.score import backfill_forecasts, score_requests
 from tocsin.plans.stores import DriftReferences, ModelRegistry
 from tocsin.queries import (
     data_drift,
@@ -40,7 +42,7 @@ from tocsin.session import build_session
 from tocsin.settings import Settings
 from tocsin.sinks.csv_export import read_export
 from tocsin.sinks.tables import publish
-from tocsin.sources.loaders import LOADERS
+from tocsin.sources.loaders import LOADERS, load_source
 from tocsin.sources.tables import read_table_at
 from tocsin.streaming import alerts
 from tocsin.streaming.live import LatencyHistogram
@@ -71,9 +73,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             print(f"{name:30}{query.__doc__.splitlines()[0]}")
         return 0
     try:
-        settings = Settings.load(getattr(arguments, "settings", None))
-        if getattr(arguments, "tuning", False):
-            settings = replace(settings, tuning=True)
+        settings = _settings(arguments)
         spark = spark or build_session(f"tocsin {arguments.command}")
         arguments.run(spark, arguments, settings).show(truncate=False)
     except ValueError as error:
@@ -92,14 +92,22 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _settings(given: argparse.Namespace) -> Settings:
+    """The settings of the file and the environment, overridden by options of the same name."""
+    options = {setting.name: getattr(given, setting.name, None) for setting in fields(Settings)}
+    overrides = {name: value for name, value in options.items() if value is not None}
+    return replace(Settings.load(getattr(given, "settings", None)), **overrides)
+
+
 def _prepare(spark: SparkSession, given: argparse.Namespace, settings: Settings) -> DataFrame:
     """Turn a source into validated hourly counts and features."""
-    return prepare_series(spark, given.source_type, given.input, given.output, settings).features
+    prepared = prepare_series(spark, settings.source_type, given.input, given.output, settings)
+    return prepared.features.withColumnsRenamed(target_renames(settings.target, settings.lags))
 
 
 def _analyze(spark: SparkSession, given: argparse.Namespace, settings: Settings) -> DataFrame:
     """Prepare a source, evaluate the baselines and write the reports."""
-    source = given.source_type, given.input
+    source = settings.source_type, given.input
     return run_analysis(spark, *source, given.output, settings, given.extended)
 
 
@@ -107,13 +115,13 @@ def _retrain(spark: SparkSession, given: argparse.Namespace, settings: Settings)
     """Analyze a source, check drift, and register and monitor a new production model."""
     models = ModelRegistry(spark, given.registry, given.data)
     references = DriftReferences(spark, given.registry, given.data)
-    source = given.source_type, given.input
+    source = settings.source_type, given.input
     return retrain(spark, *source, models, references, given.output, settings, given.extended)
 
 
 def _merge(spark: SparkSession, given: argparse.Namespace, settings: Settings) -> DataFrame:
     """Upsert a source's alerts into the stored event table."""
-    return merge_sources(spark, {given.source_type: given.input}, given.output, settings)
+    return merge_sources(spark, {settings.source_type: given.input}, given.output, settings)
 
 
 def _score(spark: SparkSession, given: argparse.Namespace, settings: Settings) -> DataFrame:
@@ -149,10 +157,48 @@ def _compare(spark: SparkSession, given: argparse.Namespace, settings: Settings)
     return compare_versions(versions, given.model, *given.version, given.metric)
 
 
+def _challenge(spark: SparkSession, given: argparse.Namespace, settings: Settings) -> DataFrame:
+    """A/B any two models on the holdout of every series of a source."""
+    models = ModelRegistry(spark, given.registry, given.data)
+    fresh = {"linear": challenge.fresh_linear, "trees": challenge.fresh_trees}
+
+    def contender(label: str) -> challenge.Contender:
+        if label in fresh:
+            return fresh[label](label)
+        name, version = label.rsplit("@", 1) if "@" in label else (label, None)
+        return challenge.registered(label, models, None if name == "serving" else name, version)
+
+    sides, counts = map(contender, given.model), _source_series(spark, given, settings)
+    return challenge.challenge(counts, *sides, given.output, [given.metric], settings)
+
+
+def _backfill(spark: SparkSession, given: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Forecast every past hour of a source with the model version that was then in force."""
+    models = ModelRegistry(spark, given.registry, given.data)
+    counts = _source_series(spark, given, settings)
+    rows = feature_matrix(counts, settings.lags, settings.time_zone)
+    return backfill_forecasts(rows, models.versions(), models.promotions(), given.output, settings)
+
+
+def _release(spark: SparkSession, given: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Check every release against a Parquet request log, and fail if the newest one failed."""
+    models = ModelRegistry(spark, given.registry, given.data)
+    log = read_table_at(spark, given.log, "request_log")
+    verdicts = check_releases(log, models.versions(), models.promotions(), given.output, settings)
+    require_newest_passes(verdicts)
+    return verdicts
+
+
+def _source_series(spark: SparkSession, given: argparse.Namespace, settings: Settings) -> DataFrame:
+    loaded = load_source(spark, settings.source_type, given.input, settings)
+    series_of = all_series if settings.region_column else overall_series
+    return series_of(distinct_events(loaded.rows))
+
+
 def _drift(spark: SparkSession, given: argparse.Namespace, settings: Settings) -> DataFrame:
     """Check an exported feature matrix against the saved feature means."""
-    exported = read_export(spark, given.features, feature_schema(settings.lags))
-    features = exported.withColumn("series_name", F.lit(OVERALL))
+    exported = read_export(spark, given.features, feature_schema(settings.lags, settings.target))
+    features = exported.withColumns({"series_name": F.lit(OVERALL), TARGET: F.col(settings.target)})
     references = DriftReferences(spark, given.registry, given.data)
     return monitor.check_drift(features, references, given.output, settings)
 
@@ -164,7 +210,7 @@ def _stream(spark: SparkSession, given: argparse.Namespace, settings: Settings)
     if job_type is Scorer:
         inputs.append(ModelRegistry(spark, stores, given.data))
     if job_type is alerts.CountDrift:
-        inputs.append(DriftReferences(spark, stores, given.data).read())
+        inputs.append(DriftReferences(spark, stores, given.data))
     job = job_type(spark, given.output, *inputs, settings)
     job.start(given.data, given.every).awaitTermination()
     return job.result()
@@ -173,23 +219,27 @@ def _stream(spark: SparkSession, given: argparse.Namespace, settings: Settings)
 def _query(spark: SparkSession, given: argparse.Namespace, settings: Settings) -> DataFrame:
     """Run a named query on a data folder and write its rows to OUTPUT/result."""
     query = named_queries()[given.name]
-    writes = "output" in inspect.signature(query).parameters
-    rows = query(spark, given.data, given.output) if writes else query(spark, given.data)
+    offered, taken = {"output": given.output, "settings": settings}, inspect.signature(query)
+    options = {name: value for name, value in offered.items() if name in taken.parameters}
+    rows = query(spark, given.data, **options)
     return publish(rows, f"{given.output}/result")
 
 
 def _parser() -> argparse.ArgumentParser:
-    settings, output, source, modelling, registry = (
-        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    settings, output, source, modelling, registry, objectives = (
+        argparse.ArgumentParser(add_help=False) for _ in range(6)
     )
     settings.add_argument("--settings", help="TOML file of settings")
     output.add_argument("--output", required=True, help="folder for tables and reports")
     source.add_argument("--input", required=True, help="file, folder, pattern or Parquet table")
-    source.add_argument("--source-type", choices=list(LOADERS), default="local_csv")
-    modelling.add_argument("--tuning", action="store_true", help="also search model parameters")
+    source.add_argument("--source-type", choices=list(LOADERS), help="default: local_csv")
+    modelling.add_argument("--tuning", action="store_true", default=None, help="tune the models")
     modelling.add_argument("--extended", help="longer history for the seasonal model")
     registry.add_argument("--registry", required=True, help="folder of the model registry")
     registry.add_argument("--data", help="data folder whose registry tables it continues")
+    objectives.add_argument("--production-model", help="name of the model that is released")
+    objectives.add_argument("--slo-p95-seconds", type=float, help="highest allowed p95 latency")
+    objectives.add_argument("--slo-error-rate", type=float, help="highest allowed error rate")
 
     parser = argparse.ArgumentParser(prog="tocsin", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -213,13 +263,19 @@ def _parser() -> argparse.ArgumentParser:
     compare.add_argument("model")
     compare.add_argument("version", nargs=2)
     compare.add_argument("--metric", choices=METRICS, default="mae")
+    contest = command("challenge", _challenge, source, registry, output, settings)
+    contest.add_argument("model", nargs=2, help="linear, trees, serving, NAME or NAME@VERSION")
+    contest.add_argument("--metric", choices=METRICS, default="mae")
+    command("backfill", _backfill, source, registry, output, settings)
+    release = command("release", _release, registry, output, settings, objectives)
+    release.add_argument("log")
     command("drift", _drift, registry, output, settings).add_argument("features")
     stream = command("stream", _stream, output, settings)
     stream.add_argument("job", choices=list(_STREAM_JOBS))
     stream.add_argument("--data", required=True, help="folder of Parquet tables")
     stream.add_argument("--registry", help="folder of models and drift references saved since")
     stream.add_argument("--every", help="polling interval, such as '1 minute'")
-    query = command("query", _query, output)
+    query = command("query", _query, output, settings, objectives)
     query.add_argument("name", choices=list(named_queries()), metavar="NAME")
     query.add_argument("--data", required=True, help="folder of Parquet tables")
     commands.add_parser("list", help="List the named queries.")

@@ -11,7 +11,9 @@ DAY = 24 * HOUR
 MICROS = 1_000_000
 
 _WALL_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-_RFC_3339 = r"\A\d{4}-\d\d-\d\d[Tt]\d\d:\d\d:\d\d(\.\d+)?([Zz]|[+-]\d\d:\d\d)\z"
+_READING = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:[0-5]\d(\.\d+)?"
+_OFFSET = r"[+-]([01]\d|2[0-3]):[0-5]\d"
+_RFC_3339 = rf"\A\d{{4}}-\d\d-\d\d[Tt]\d\d:\d\d:\d\d(\.\d+)?([Zz]|{_OFFSET})\z"
 
 
 def period_index(instant: Column | str, seconds: int) -> Column:
@@ -49,6 +51,13 @@ def utc_offset_seconds(instant: Column | str, zone: str) -> Column:
     return F.unix_seconds(F.from_utc_timestamp(instant, zone)) - F.unix_seconds(instant)
 
 
+def utc_text(instant: Column | str) -> Column:
+    """RFC 3339 to the microsecond, like ``2024-01-05T12:00:00.25Z``."""
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    reading = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch).cast("string")
+    return F.concat(F.replace(reading, F.lit(" "), F.lit("T")), F.lit("Z"))
+
+
 def local_text(instant: Column | str, zone: str) -> Column:
     """Clock reading and offset, like ``2024-01-05 14:00:00+02:00``."""
     reading = F.unix_seconds(F.from_utc_timestamp(instant, zone))
@@ -73,13 +82,28 @@ def calendar_features(instant: Column | str, zone: str) -> dict[str, Column]:
 
 
 def parse_instant(text: Column) -> Column:
-    """The instant that an RFC 3339 text denotes; null for any other text."""
-    return F.when(text.rlike(_RFC_3339), F.upper(text).try_cast("timestamp"))
+    """The instant that an RFC 3339 text denotes; null for any other text.
+
+    A leap second, which can only end a UTC month, counts as the second after it.
+    """
+    instant = F.coalesce(F.upper(text).try_cast("timestamp"), _beyond_cast(F.upper(text)))
+    return F.when(text.rlike(_RFC_3339), instant)
 
 
 def parse_clock_reading(text: Column) -> Column:
     """A real ``yyyy-MM-dd HH:mm:ss``, held as the instant at which UTC clocks show it."""
-    return F.when(text.rlike(_WALL_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    return F.when(text.rlike(_WALL_TIME), _on_utc_clocks(text))
+
+
+def parse_loose_reading(text: Column) -> Column:
+    """Like ``parse_clock_reading``, but ``T`` may replace the space and a fraction may follow."""
+    return F.when(text.rlike(rf"\A{_READING}\z"), _on_utc_clocks(text))
+
+
+def parse_loose_instant(text: Column) -> Column:
+    """The instant of a loose reading that is followed by ``Z`` or an offset; otherwise null."""
+    is_zoned = text.rlike(rf"\A{_READING}(Z|{_OFFSET})\z")
+    return F.when(is_zoned, parse_instant(F.replace(text, F.lit(" "), F.lit("T"))))
 
 
 def clock_status(reading: Column, zone: str) -> Column:
@@ -95,3 +119,19 @@ def clock_status(reading: Column, zone: str) -> Column:
         .when((later != earlier) & (F.from_utc_timestamp(later, zone) == reading), "ambiguous")
         .when(reading.isNotNull(), "ok")
     )
+
+
+def _on_utc_clocks(reading: Column) -> Column:
+    return F.concat(reading, F.lit("Z")).try_cast("timestamp")
+
+
+def _beyond_cast(text: Column) -> Column:
+    """What RFC 3339 allows and Spark's cast does not: leap seconds, and offsets over 18 hours."""
+    reading = F.regexp_replace(text, rf"(Z|{_OFFSET})\z", "")
+    offset = F.regexp_extract(text, rf"{_OFFSET}\z", 0).try_cast("interval hour to minute")
+    is_leap = F.substring(text, 18, 2) == "60"
+    shift = is_leap.cast("int") - F.coalesce(offset.cast("int"), F.lit(0)) * MINUTE
+    second = F.when(is_leap, F.overlay(reading, F.lit("59"), 18)).otherwise(reading)
+    instant = add_seconds(_on_utc_clocks(second), shift)
+    month_start = F.unix_date(F.trunc(utc_date(instant), "month")).cast("long") * DAY
+    return F.when(~is_leap | (F.unix_seconds(instant) == month_start), instant)

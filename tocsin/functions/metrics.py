@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 METRICS = ("mae", "rmse", "mape")
 
 
+def require_metric(name: str) -> None:
+    """Fail unless models can be compared by the metric ``name``."""
+    if name not in METRICS:
+        raise ValueError(f"The primary metric must be one of {METRICS}, not {name!r}")
+
+
 def error_metrics(actual: str = "alert_count", predicted: str = "prediction") -> list[Column]:
     """The aggregates ``mae``, ``rmse`` and ``mape`` (percent; an actual of 0 divides as 1)."""
     truth = F.col(actual)

@@ -16,12 +16,13 @@ ARTIFACT_TYPE = (
     f"STRUCT<base_score: DOUBLE, trees: ARRAY<ARRAY<{NODE_TYPE}>>, "
     "slopes: ARRAY<STRUCT<feature: STRING, slope: DOUBLE>>>"
 )
+_USUAL_DEPTH = 8
 
 
 def feature_map(features: dict[str, Column]) -> Column:
     """Named feature columns as a map from name to value."""
     values = F.array(*features.values()).cast("array<double>")
-    return F.map_from_arrays(F.lit(list(features)), values)
+    return F.map_from_arrays(F.lit(list(features)).cast("array<string>"), values)
 
 
 def predict(artifact: Column, features: Column) -> Column:
@@ -45,11 +46,18 @@ def predict(artifact: Column, features: Column) -> Column:
 
 
 def _leaf_value(tree: Column, values: Column) -> Column:
-    """Walk from the root, with as many steps as the tree has nodes; a leaf leads to itself."""
+    """Walk from the root; a leaf leads to itself.
+
+    A fold cannot stop early. So it takes a few steps, and only if those end above a leaf, as many
+    more as the tree has nodes.
+    """
 
     def descend(node: Column, _: Column) -> Column:
         is_below = values[node["feature"]] < node["threshold"]
         child = tree[F.when(is_below, node["lt_node"]).otherwise(node["ge_node"])]
         return F.when(node["feature"].isNull(), node).otherwise(child)
 
-    return F.aggregate(tree, tree[0], descend)["leaf"]
+    def finish(node: Column) -> Column:
+        return F.when(node["feature"].isNull(), node).otherwise(F.aggregate(tree, node, descend))
+
+    return F.aggregate(F.array_repeat(F.lit(0), _USUAL_DEPTH), tree[0], descend, finish)["leaf"]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 import numpy as np
@@ -19,15 +19,17 @@ from pyspark.sql import functions as F
 
 from tocsin.models import per_series
 from tocsin.operators import holdout
-from tocsin.settings import DEFAULTS
+from tocsin.settings import DEFAULTS, Settings
 
 COEFFICIENTS = ("ar", "seasonal_ar", "ma", "seasonal_ma")
-DETAILS = (*COEFFICIENTS, "sigma2", "log_likelihood", "aic", "converged")
+DETAILS = (*COEFFICIENTS, "sigma2", "log_likelihood", "aic", "converged", "degenerate")
 _DETAILS_SCHEMA = (
     "ar ARRAY<DOUBLE>, seasonal_ar ARRAY<DOUBLE>, ma ARRAY<DOUBLE>, seasonal_ma ARRAY<DOUBLE>, "
-    "sigma2 DOUBLE, log_likelihood DOUBLE, aic DOUBLE, converged BOOLEAN"
+    "sigma2 DOUBLE, log_likelihood DOUBLE, aic DOUBLE, converged BOOLEAN, degenerate BOOLEAN"
 )
-_MAX_ITERATIONS = 100
+# An autoregressive and a moving-average term nearly cancel along a ridge that can have several
+# peaks. These pairs of coefficients start a search near its ends and between them.
+_RIDGE_STARTS = ((0.999, -0.99), (0.97, -0.95), (0.75, -0.7), (-0.75, 0.75), (-0.99, 0.98))
 
 
 @dataclass(frozen=True)
@@ -47,43 +49,67 @@ class ArimaOrder:
 
 
 def fit(
-    series: DataFrame, orders: Sequence[ArimaOrder], test_share: float = DEFAULTS.test_share
+    series: DataFrame, orders: Sequence[ArimaOrder], settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Fit each order to each series and forecast its holdout; see ``per_series.fit_each``."""
-    return per_series.fit_each(
-        holdout.split(series, test_share), [], _learn, orders, _DETAILS_SCHEMA
-    )
+    """Fit each order to each series and forecast its holdout; see ``per_series.fit_each``.
+
+    A fit has ``converged`` unless its best search stalled or was cut off at ``max_iterations``. It
+    is ``degenerate`` if it leaves no error, as on a series of zeros; it then has no likelihood.
+    """
+    learner = partial(_learn, settings.max_iterations)
+    split_rows = holdout.split(series, settings.test_share)
+    return per_series.fit_each(split_rows, [], learner, orders, _DETAILS_SCHEMA)
 
 
 def holdout_scores(
-    series: DataFrame, order: ArimaOrder, test_share: float = DEFAULTS.test_share
+    series: DataFrame, order: ArimaOrder, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each series' estimates, likelihood and holdout metrics under ``order``."""
-    fits = fit(series, [order], test_share).withColumn("arima_order", F.lit(str(order)))
+    fits = fit(series, [order], settings).withColumn("arima_order", F.lit(str(order)))
     return per_series.holdout_scores(fits, "arima_order", *DETAILS)
 
 
 def _learn(
-    order: ArimaOrder, counts: np.ndarray, inputs: np.ndarray
+    max_iterations: int, order: ArimaOrder, counts: np.ndarray, inputs: np.ndarray
 ) -> tuple[np.ndarray, dict[str, Any]]:
     n_free = order.p + order.sp + order.q + order.sq
     n_used = len(counts) - order.p - order.d - (order.sp + order.sd) * order.period
     if len(counts) < 3 or n_used <= n_free:
         raise ValueError(f"{len(counts)} training rows are too few for this order")
 
-    # The moving-average search starts from the best purely autoregressive model.
-    without_ma = replace(order, q=0, sq=0)
-    start, _ = _minimise(_objective(without_ma, counts), np.zeros(order.p + order.sp))
-    free, converged = _minimise(_objective(order, counts), np.pad(start, (0, order.q + order.sq)))
-
+    free, converged = _most_likely(order, counts, max_iterations)
     coefficients = _coefficients(order, free)
     ar, ma = _polynomials(order, *coefficients)
     shocks, log_determinant = _shocks(counts, ar, ma)
-    sigma2 = max(shocks @ shocks / n_used, np.finfo(float).tiny)
-    log_likelihood = -(n_used * (np.log(2 * np.pi * sigma2) + 1) + log_determinant) / 2
-    aic = 2 * (n_free + 1 - log_likelihood)
-    details = dict(zip(DETAILS, [*coefficients, sigma2, log_likelihood, aic, converged]))
-    return _forecast(counts, shocks, ar, ma, len(inputs) - len(counts)), details
+    sigma2 = shocks @ shocks / n_used
+    degenerate = bool(sigma2 <= 1e-20 * np.mean(counts**2))
+    log_likelihood = aic = None
+    if not degenerate:
+        log_likelihood = -(n_used * (np.log(2 * np.pi * sigma2) + 1) + log_determinant) / 2
+        aic = 2 * (n_free + 1 - log_likelihood)
+    details = [*coefficients, sigma2, log_likelihood, aic, converged, degenerate]
+    return _forecast(counts, shocks, ar, ma, len(inputs) - len(counts)), dict(zip(DETAILS, details))
+
+
+def _most_likely(
+    order: ArimaOrder, counts: np.ndarray, max_iterations: int
+) -> tuple[np.ndarray, bool]:
+    """Search from the best purely autoregressive model, then along each ridge; keep the best."""
+
+    def search(own: ArimaOrder, start: np.ndarray) -> tuple[float, np.ndarray, bool]:
+        return _minimise(_objective(own, counts), start, max_iterations)
+
+    _, without_ma, _ = search(replace(order, q=0, sq=0), np.zeros(order.p + order.sp))
+    best = search(order, np.pad(without_ma, (0, order.q + order.sq)))
+    first_ma = order.p + order.sp
+    seasonal_ridge = [[order.p, first_ma + order.q]] if order.sp and order.sq else []
+    plain_ridge = [[0, first_ma]] if order.p and order.q else []
+    for ridge in seasonal_ridge + plain_ridge:
+        for ar, ma in _RIDGE_STARTS:
+            start = best[1].copy()
+            start[ridge] = ar, np.arcsin(ma)
+            best = min(best, search(order, start), key=lambda found: found[0])
+    return best[1:]
 
 
 def _coefficients(order: ArimaOrder, free: np.ndarray) -> list[np.ndarray]:
@@ -156,11 +182,11 @@ def _objective(order: ArimaOrder, counts: np.ndarray) -> Callable[[np.ndarray],
 
 
 def _minimise(
-    residuals: Callable[[np.ndarray], np.ndarray], point: np.ndarray
-) -> tuple[np.ndarray, bool]:
-    """Levenberg-Marquardt search from ``point``; the result and whether it converged."""
+    residuals: Callable[[np.ndarray], np.ndarray], point: np.ndarray, max_iterations: int
+) -> tuple[float, np.ndarray, bool]:
+    """Levenberg-Marquardt search from ``point``: the least sum, where, and whether it converged."""
     current, damping, identity = residuals(point), 1e-3, np.eye(len(point))
-    for _ in range(_MAX_ITERATIONS if len(point) else 0):
+    for _ in range(max_iterations if len(point) else 0):
         jacobian = np.array([residuals(point + 1e-6 * axis) - current for axis in identity]) / 1e-6
         curvature = jacobian @ jacobian.T
         scale = identity * (np.trace(curvature) / len(point) + 1e-12)
@@ -172,11 +198,11 @@ def _minimise(
                 break
             damping *= 10
             if damping > 1e6:
-                return point, True
+                return error, point, bool(np.isfinite(curvature).all() and np.isfinite(error))
         point, current, damping = point + step, trial, max(damping / 10, 1e-12)
         if error - current @ current <= 1e-8 * error:
-            return point, True
-    return point, len(point) == 0
+            return current @ current, point, True
+    return current @ current, point, len(point) == 0
 
 
 def _forecast(

@@ -53,11 +53,14 @@ def seasonal_ar_scores(
     """Fit ``y[t] = a*y[t-1] + b*y[t-s] - a*b*y[t-s-1]`` to each series, and score it.
 
     ``phi`` and ``seasonal_phi`` are the a and b with the globally least ``train_sse``. By default
-    a series needs one training row that has all three lags.
+    a series needs one training row that has all three lags. If a lower ``min_train`` admits one
+    without, only a is fitted, on the rows that have their first lag, and b is 0.
     """
     season = settings.season
     reach = season + 1
-    sums = product_sums([TARGET, "y_1", f"y_{season}", f"y_{reach}"], _has_lags(reach))
+    has_season = f"n_train > {reach}"
+    seasonal_lags = [f"if({has_season}, y_{lag}, 0)" for lag in (season, reach)]
+    sums = product_sums([TARGET, "y_1", *seasonal_lags], _has_lags(f"if({has_season}, {reach}, 1)"))
     weight = (
         f"if(k = 1, phi, 0D) + if(k = {season}, seasonal_phi, 0D)"
         f" - if(k = {reach}, phi * seasonal_phi, 0D)"
@@ -129,7 +132,7 @@ def _with_lags(split_rows: DataFrame, lags: Sequence[int]) -> DataFrame:
     return split_rows.withColumns({f"y_{lag}": F.lag(TARGET, lag).over(window) for lag in lags})
 
 
-def _has_lags(reach: int) -> str:
+def _has_lags(reach: int | str) -> str:
     return f"NOT is_test AND position >= {reach}"
 
 

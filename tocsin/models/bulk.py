@@ -39,8 +39,9 @@ def with_predictions(
     sizes = materialize(rows.groupBy(*VERSION_KEY).agg(F.sum(F.size("inputs")).alias("count")))
     in_use = versions.join(sizes, VERSION_KEY, "left_semi").select(*VERSION_KEY, "artifact")
     group = [*VERSION_KEY, "_shard"]
+    n_tasks = (sizes.agg(F.sum("count")).first()[0] or 0) // inputs_per_shard
     dealt, copied = (
-        spread(side, *group).groupBy(*group)
+        spread(side, *group, at_least=n_tasks).groupBy(*group)
         for side in with_shards(rows, in_use, sizes, VERSION_KEY, salt, inputs_per_shard)
     )
     schema = rows.drop("inputs").schema.add("predictions", ArrayType(DoubleType()))

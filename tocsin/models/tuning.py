@@ -63,11 +63,13 @@ def search(series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per series, family and trial, with its ``params`` as JSON and its holdout ``mae``.
 
     A failed trial has no ``mae``. ``is_best`` marks each family's earliest trial of least error.
+    ``converged`` is false where the likelihood search was cut off.
     Orders are searched only on series that are at least five hours longer than a season.
     """
     trees, orders = tree_trials(settings), order_trials(settings)
-    tree_scores = _scored(TREES, trees, boosting.fit(series, trees, settings))
-    order_scores = _scored(ARIMA, orders, arima.fit(series, orders, settings.test_share))
+    tree_fits = boosting.fit(series, trees, settings).withColumn("converged", F.lit(True))
+    tree_scores = _scored(TREES, trees, tree_fits)
+    order_scores = _scored(ARIMA, orders, arima.fit(series, orders, settings))
     long_enough = f"n_train + n_test >= {max(settings.season + 5, 10)}"
     by_error = Window.partitionBy("series_name", "family").orderBy(
         F.asc_nulls_last("mae"), "trial_no"
@@ -78,7 +80,7 @@ def search(series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def _scored(family: str, trials: Sequence[TreeParams | ArimaOrder], fits: DataFrame) -> DataFrame:
     params = F.lit([json.dumps(searched_params(family, trial)) for trial in trials])
-    return per_series.holdout_scores(fits, "trial_no").select(
+    return per_series.holdout_scores(fits, "trial_no", "converged").select(
         "series_name",
         F.lit(family).alias("family"),
         "trial_no",
@@ -86,4 +88,5 @@ def _scored(family: str, trials: Sequence[TreeParams | ArimaOrder], fits: DataFr
         "n_test",
         F.element_at(params, F.col("trial_no")).alias("params"),
         F.when(F.col("mae") < math.inf, F.col("mae")).alias("mae"),
+        "converged",
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.functions.metrics import METRICS, change_text, lower_of, relative_change
+from tocsin.functions.metrics import METRICS, change_text, lower_of, relative_change, require_metric
 from tocsin.operators import registry
 from tocsin.operators.registry import VERSION_KEY
 from tocsin.operators.validation import require_rows
@@ -59,12 +59,13 @@ def compare(pairs: DataFrame, primary_metric: str = "mae") -> DataFrame:
 
     The lower primary metric wins. ``delta`` is b minus a, so it is positive when a wins.
     """
-    if primary_metric not in METRICS:
-        raise ValueError(f"The primary metric must be one of {METRICS}, not {primary_metric!r}")
+    require_metric(primary_metric)
     a, b = F.col(f"metrics_a.{primary_metric}"), F.col(f"metrics_b.{primary_metric}")
     return pairs.withColumns(
         {
             "primary_metric": F.lit(primary_metric),
+            "value_a": a,
+            "value_b": b,
             "winner": lower_of(a, b, F.col("label_a"), F.col("label_b")),
             "delta": b - a,
             "relative_delta": F.when(b == 0, b - a).otherwise((b - a) / b),

@@ -33,11 +33,16 @@ def feature_names(lags: Sequence[int] | None = None) -> list[str]:
     return [*CALENDAR_FEATURES, *lag_columns(lags)]
 
 
-def feature_schema(lags: Sequence[int] | None = None) -> str:
+def target_renames(target: str, lags: Sequence[int] | None = None) -> dict[str, str]:
+    """What the count and its lags are called in tables that name the count ``target``."""
+    return dict(zip([TARGET, *lag_columns(lags)], [target, *lag_columns(lags, target)]))
+
+
+def feature_schema(lags: Sequence[int] | None = None, target: str = TARGET) -> str:
     """The types of the target and its features."""
     calendar = [f"{name} INT" for name in CALENDAR_FEATURES]
-    lagged = [f"{name} BIGINT" for name in lag_columns(lags)]
-    return ", ".join([f"{TARGET} BIGINT", *calendar, *lagged])
+    lagged = [f"{name} BIGINT" for name in lag_columns(lags, target)]
+    return ", ".join([f"{target} BIGINT", *calendar, *lagged])
 
 
 def add_features(

@@ -63,12 +63,12 @@ def score(predictions: DataFrame, *details: str) -> DataFrame:
     return predictions.groupBy(*SPLIT_KEYS, *details).agg(*error_metrics())
 
 
-def with_skipped(scores: DataFrame, series: DataFrame) -> DataFrame:
-    """Give every series a row, with a ``skip_reason`` where it has no score.
+def with_skipped(scores: DataFrame, expected: DataFrame) -> DataFrame:
+    """Give every key in ``expected`` a row, with a ``skip_reason`` where it has no score.
 
     A failed fit gives its ``error`` as the reason; a series that was never fitted is too short.
     """
     failure = F.col("error") if "error" in scores.columns else F.lit(None)
     reason = F.when(F.isnull("n_train"), "series too short").otherwise(failure)
-    every_series = series.select("series_name").distinct().join(scores, "series_name", "left")
-    return every_series.withColumn("skip_reason", reason).drop("error")
+    outcomes = expected.join(scores, expected.columns, "left")
+    return outcomes.withColumn("skip_reason", reason).drop("error")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tocsin.functions.metrics import METRICS, common_metrics
+from tocsin.functions.parsing import with_json
 from tocsin.operators.as_of import as_of_join
 from tocsin.operators.ordering import with_neighbours, with_row_number
 from tocsin.operators.resample import OVERALL
@@ -88,10 +89,10 @@ def with_version_in_force(
 
 def version_listing(versions: DataFrame) -> DataFrame:
     """The versions that have metadata, with their ``recency`` within the model, newest first."""
-    tuned = F.to_json(F.try_variant_get(F.try_parse_json("run_info"), "$.tuned", "variant"))
+    tuned = F.to_json(F.try_variant_get("run", "$.tuned", "variant"))
     details = ["created_at", "feature_columns", *METRICS, "tuned"]
     listed = (
-        versions.where("metrics IS NOT NULL")
+        with_json(versions.where("metrics IS NOT NULL"), "run", F.col("run_info"))
         .withColumns(common_metrics(F.col("metrics")))
         .withColumn("tuned", F.when(tuned.isin("true", "false"), tuned == "true"))
         .select(*VERSION_KEY, *details)

@@ -12,7 +12,7 @@ from tocsin.operators import registry
 from tocsin.operators.joins import lookup_join
 from tocsin.operators.registry import VERSION_KEY
 from tocsin.operators.validation import distinct_events
-from tocsin.session import materialize
+from tocsin.session import materialize, materialize_columnar
 
 _LACKING = "transform(items, item -> array_except(feature_columns, map_keys(item.features)))"
 
@@ -22,10 +22,12 @@ def judge_requests(parsed: DataFrame, versions: DataFrame, promotions: DataFrame
 
     A request is accepted or rejected whole. ``model_version`` is the version in force, and
     ``feature_columns`` its inputs; these are null unless it loads. No model's trees are read.
+
+    The requests are stored once, and versions are resolved without reading their items.
     """
     inputs = registry.loadable(versions).select(*VERSION_KEY, "feature_columns")
     timed = registry.with_version_in_force(
-        materialize(parsed),
+        materialize_columnar(parsed),
         promotions.join(inputs, VERSION_KEY, "left"),
         "received_at",
         "scoring_id",

@@ -2,28 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tocsin.functions.clock import HOUR, add_seconds, calendar_features
+from tocsin.functions.clock import HOUR, MICROS, add_seconds, calendar_features, period_start
 from tocsin.functions.metrics import error_metrics
 from tocsin.functions.prediction import feature_map, predict
 from tocsin.models import bulk
 from tocsin.operators import degradation, holdout, registry
 from tocsin.operators.features import TARGET, feature_names, lag_columns
-from tocsin.session import materialize, spread
+from tocsin.operators.validation import require_columns
+from tocsin.session import materialize, materialize_columnar, spread
 from tocsin.settings import DEFAULTS, Settings
 
 
-def predict_rows(rows: DataFrame, versions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Replace the feature columns of hourly rows by the ``prediction`` of the version they name."""
-    names = feature_names(settings.lags)
+def predict_rows(rows: DataFrame, versions: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace the features ``names`` of hourly rows by the ``prediction`` of the row's version.
+
+    ``rows`` is read twice and should be cheap to read.
+    """
     inputs = F.array(feature_map({name: F.col(name) for name in names}))
-    packed = materialize(rows).withColumn("inputs", inputs).drop(*names)
+    packed = rows.withColumn("inputs", inputs).drop(*names)
     scored = bulk.with_predictions(packed, versions, ["hour_start"])
     return scored.selectExpr("* EXCEPT (predictions)", "predictions[0] AS prediction")
 
 
+def forecasts_in_force(
+    features: DataFrame, versions: DataFrame, promotions: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each feature row's ``prediction`` by the ``model_version`` in force when its hour began.
+
+    Rows before their model's first promotion are left out, and a version that does not load
+    predicts null. It is an error if a version in use needs a column that ``features`` lacks.
+    """
+    require_columns(features, ["series_name", "hour_start", TARGET])
+    inputs = registry.loadable(versions).select(*registry.VERSION_KEY, "feature_columns")
+    # Only an hour's last promotion can matter, so a timeline is as bounded as a series.
+    almost_an_hour_on = F.timestamp_micros(F.unix_micros("promoted_at") + (HOUR * MICROS - 1))
+    takes_effect = period_start(almost_an_hour_on, HOUR).alias("hour_start")
+    pointer = F.struct("model_version", "feature_columns")
+    changes = (
+        promotions.join(inputs, registry.VERSION_KEY, "left")
+        .groupBy("model_name", takes_effect)
+        .agg(F.max_by(pointer, F.struct(*registry.PROMOTION_ORDER)).alias("pointer"))
+    )
+    so_far = (
+        Window.partitionBy("model_name")
+        .orderBy("hour_start", F.isnull("pointer"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    rows = materialize_columnar(
+        features.withColumn("model_name", registry.model_of_series(settings.production_model))
+        .unionByName(changes, allowMissingColumns=True)
+        .withColumn("pointer", F.last("pointer", ignorenulls=True).over(so_far))
+        .where("series_name IS NOT NULL AND pointer IS NOT NULL")
+        .select(*features.columns, "model_name", "pointer.*")
+    )
+    needed = [name for (name,) in rows.select(F.explode("feature_columns")).distinct().collect()]
+    require_columns(features, needed)
+
+    kept = ["series_name", "hour_start", "model_version", TARGET]
+    loading = rows.where("feature_columns IS NOT NULL").select(*kept, "model_name", *needed)
+    broken = rows.where("feature_columns IS NULL").select(*kept)
+    scored = predict_rows(loading, versions, needed).select(*kept, "prediction")
+    return scored.unionByName(broken, allowMissingColumns=True)
+
+
 def recursive_forecast(
     counts: DataFrame, models: DataFrame, settings: Settings = DEFAULTS, horizon: int = 24
 ) -> DataFrame:
@@ -79,7 +125,7 @@ def compare_on_holdout(
         *registry.VERSION_KEY, "hour_start", TARGET, *feature_names(settings.lags)
     )
     sides = (
-        predict_rows(matched, versions, settings)
+        predict_rows(materialize(matched), versions, feature_names(settings.lags))
         .groupBy(*registry.VERSION_KEY)
         .agg(F.struct(*error_metrics()).alias("metrics"))
     )

@@ -24,24 +24,23 @@ def run_analysis(
 
     ``extended_location`` is a longer history of the same source type for the seasonal model.
     """
-    series, features = prepare_series(spark, source_type, location, output, settings)
+    series, features, _ = prepare_series(spark, source_type, location, output, settings)
     extended = extended_series(spark, source_type, extended_location, settings)
     scores, _ = concurrently(
         spark,
         lambda: evaluate_baselines(series, output, settings, extended),
-        lambda: tune(series, output, settings),
+        lambda: tune(series.overall, output, settings),
     )
 
-    overall, regional = resample.only_overall(series), resample.only_regional(series)
     errors = resample.only_overall(scores).selectExpr(
         "max(mae) FILTER (WHERE model = 'seasonal_naive') AS seasonal_naive_mae",
         "min((mae, model)).model AS best_model",
         "min(mae) AS best_mae",
     )
     return errors.select(
-        overall.agg(F.sum("alert_count")).scalar().alias("events"),
-        overall.agg(F.count("*")).scalar().alias("processed_rows"),
+        series.overall.agg(F.sum("alert_count")).scalar().alias("events"),
+        series.overall.agg(F.count("*")).scalar().alias("processed_rows"),
         features.agg(F.count("*")).scalar().alias("feature_rows"),
-        regional.agg(F.count_distinct("series_name")).scalar().alias("regions"),
+        series.regions.agg(F.count("*")).scalar().alias("regions"),
         "*",
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -11,18 +12,17 @@ from tocsin.functions.metrics import METRICS, lower_of
 from tocsin.models import arima, autoregressive, boosting, linear, naive, per_series, tuning
 from tocsin.models.arima import ArimaOrder
 from tocsin.operators import holdout
-from tocsin.operators.resample import only_overall
-from tocsin.operators.validation import require_none, require_rows
+from tocsin.operators.resample import OVERALL, SeriesSet, only_overall
+from tocsin.operators.validation import ValidationError, require_rows
 from tocsin.session import concurrently, materialize
 from tocsin.settings import DEFAULTS, Settings
 from tocsin.sinks import reports
 
-_FIRST_ORDER = (1, 0, 0)
-
 
 def report_skipped(scores: DataFrame, series: DataFrame, output: str) -> DataFrame:
     """Write the series that got no score to ``skipped``, with the reason; return the others."""
-    return _set_skipped_aside(materialize(holdout.with_skipped(scores, series)), output)
+    names = series.select("series_name").distinct()
+    return _set_skipped_aside(materialize(holdout.with_skipped(scores, names)), output)
 
 
 def report_holdout(predictions: DataFrame, output: str) -> DataFrame:
@@ -34,38 +34,51 @@ def report_holdout(predictions: DataFrame, output: str) -> DataFrame:
 
 
 def evaluate_baselines(
-    series: DataFrame, output: str, settings: Settings = DEFAULTS, extended: DataFrame | None = None
+    series: SeriesSet, output: str, settings: Settings = DEFAULTS, extended: DataFrame | None = None
 ) -> DataFrame:
     """Score six baselines on the overall series and two on every region, and write the reports.
 
-    ``series`` is read once per model and should be cheap to read. ``extended`` is a longer overall
-    series for the seasonal model. An overall model that cannot be scored fails the job, as any does
-    below 30 hours with the default settings; a regional one is listed in ``skipped``.
+    ``extended`` is a longer overall series for the seasonal model. An overall model that cannot be
+    scored fails the job, as any does below 30 hours with the default settings; a regional one is
+    listed in ``skipped``. The summary notes any overall model that could be fitted only in part.
     """
-    overall = only_overall(series)
-    models = {
-        "seasonal_naive": (naive.holdout_scores, series),
-        "boosted_min_leaf": (boosting.min_leaf_scores, series),
-        "linear_regression": (_linear_scores, overall),
-        "boosted_trees": (_production_scores, overall),
-        "ar1": (_arima_scores, overall),
-        "seasonal_ar": (_seasonal_scores, overall if extended is None else extended),
+    everywhere = {
+        "seasonal_naive": naive.holdout_scores,
+        "boosted_min_leaf": boosting.min_leaf_scores,
+    }
+    overall_only = {
+        "linear_regression": _linear_scores,
+        "boosted_trees": _production_scores,
+        "ar1": _arima_scores,
+        "seasonal_ar": _seasonal_scores,
     }
 
-    def evaluate(model: str) -> DataFrame:
-        scorer, rows = models[model]
-        scores = holdout.with_skipped(scorer(rows, settings), rows)
-        outcome = ["n_train", "n_test", *METRICS, "skip_reason"]
-        return materialize(scores.select("series_name", F.lit(model).alias("model"), *outcome))
-
-    outcomes = reduce(
-        DataFrame.unionByName,
-        concurrently(series.sparkSession, *(partial(evaluate, model) for model in models)),
+    def evaluate(scorers: dict[str, Callable], rows: DataFrame, names: DataFrame) -> DataFrame:
+        """One plan for all ``scorers``, so that they share the steps that they have in common."""
+        inputs = {} if extended is None else {"seasonal_ar": extended}
+        scores = (
+            scorer(inputs.get(model, rows), settings).withColumn("model", F.lit(model))
+            for model, scorer in scorers.items()
+        )
+        found = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scores)
+        expected = names.withColumn("model", F.explode(F.lit(list(scorers))))
+        return materialize(holdout.with_skipped(found, expected))
+
+    spark = series.overall.sparkSession
+    overall_name = spark.sql(f"VALUES ('{OVERALL}') AS names(series_name)")
+    overall, regional = concurrently(
+        spark,
+        lambda: evaluate(everywhere | overall_only, series.overall, overall_name),
+        lambda: evaluate(everywhere, series.regional, series.regions),
     )
-    failed = only_overall(outcomes).where("skip_reason IS NOT NULL").select("model", "skip_reason")
-    require_none(failed, "Not every overall baseline could be scored")
-    scores = _set_skipped_aside(outcomes, output)
-    reports.write_evaluation(scores, output, settings.project_name)
+    remarks = overall.select("model", "skip_reason", "caveat").collect()
+    if failed := {model: reason for model, reason, _ in sorted(remarks) if reason}:
+        raise ValidationError(f"Not every overall baseline could be scored: {failed}")
+    notes = [f"`{model}`: {caveat}" for model, _, caveat in sorted(remarks) if caveat]
+
+    columns = ["series_name", "model", "n_train", "n_test", *METRICS, "skip_reason"]
+    scores = _set_skipped_aside(overall[columns].union(regional[columns]), output)
+    reports.write_evaluation(scores, output, settings.project_name, notes)
     return scores
 
 
@@ -108,13 +121,21 @@ def _production_scores(series: DataFrame, settings: Settings) -> DataFrame:
 
 def _arima_scores(series: DataFrame, settings: Settings) -> DataFrame:
     """The default order has a closed form; any other needs the likelihood search."""
-    if tuple(settings.arima_order) == _FIRST_ORDER:
+    order = ArimaOrder(*settings.arima_order, *settings.arima_seasonal_order, settings.season)
+    if order == ArimaOrder(p=1, period=settings.season):
         return autoregressive.ar1_scores(series, settings)
-    return arima.holdout_scores(series, ArimaOrder(*settings.arima_order), settings.test_share)
+    return _searched_scores(series, order, settings)
 
 
 def _seasonal_scores(series: DataFrame, settings: Settings) -> DataFrame:
-    if tuple(settings.arima_order) == tuple(settings.seasonal_order) == _FIRST_ORDER:
-        return autoregressive.seasonal_ar_scores(series, settings, min_train=settings.season)
     order = ArimaOrder(*settings.arima_order, *settings.seasonal_order, settings.season)
-    return arima.holdout_scores(series, order, settings.test_share)
+    if order != ArimaOrder(p=1, sp=1, period=settings.season):
+        return _searched_scores(series, order, settings)
+    scores = autoregressive.seasonal_ar_scores(series, settings, min_train=settings.season)
+    caveat = "no training row has all seasonal lags, so only the first lag was fitted."
+    return scores.withColumn("caveat", F.when(F.col("n_train") <= settings.season + 1, caveat))
+
+
+def _searched_scores(series: DataFrame, order: ArimaOrder, settings: Settings) -> DataFrame:
+    caveat = F.when(~F.col("converged"), "the likelihood search did not converge.")
+    return arima.holdout_scores(series, order, settings).withColumn("caveat", caveat)

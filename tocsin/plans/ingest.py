@@ -19,7 +19,7 @@ from tocsin.session import concurrently, materialize
 from tocsin.settings import DEFAULTS, Settings
 from tocsin.sinks.tables import Table, publish
 from tocsin.sources import csv_files, feed
-from tocsin.sources.loaders import Loaded, load_source, sort_out_lines
+from tocsin.sources.loaders import Loaded, judge_lines, load_source, sort_out_lines
 
 # The flag that each source type sets on a merged event.
 SOURCE_FLAGS = {
@@ -34,7 +34,8 @@ _FLAGS = list(dict.fromkeys(SOURCE_FLAGS.values()))
 
 def require_clean(loaded: Loaded) -> None:
     """Fail if the source had a bad row or delivered an alert twice."""
-    validation.require_none(loaded.rejected, "The input has bad rows")
+    if not loaded.is_polled:
+        validation.require_none(loaded.rejected, "The input has bad rows")
     validation.enforce(validation.fault_counts(loaded.rows))
 
 
@@ -58,7 +59,7 @@ def ingest_remote_csv(
     """
     lines = csv_files.read_lines(spark, location, "remote_csv")
     cached = publish(csv_files.raw_rows(lines, settings, settings.column_map), f"{output}/raw")
-    loaded = sort_out_lines(csv_files.judge_remote_rows(cached))
+    loaded = sort_out_lines(judge_lines(cached, "remote_csv", settings))
     if settings.strict:
         require_clean(loaded)
     local_time = local_text("started_at", settings.time_zone).alias("local_time")
@@ -66,6 +67,24 @@ def ingest_remote_csv(
     return _publish_both(events, f"{output}/events", loaded.rejected, output)
 
 
+def ingest_mixed_csv(
+    spark: SparkSession, location: str | None, output: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Load CSV files of any origin into ``events``, telling each time's format by its own text.
+
+    ``wall_lines`` and ``zoned_lines`` count the lines that gave an alert in either form.
+    """
+    lines = csv_files.read_lines(spark, location, None)
+    raw = csv_files.raw_rows(lines, settings, settings.column_map)
+    judged = materialize(csv_files.judge_rows(raw, "auto", settings.time_zone))
+    loaded = sort_out_lines(judged)
+    if settings.strict:
+        require_clean(loaded)
+    kinds = F.expr("count_if(NOT is_zoned) wall_lines"), F.expr("count_if(is_zoned) zoned_lines")
+    events = judged.where("reason IS NULL").groupBy(*EVENT_KEY).agg(*kinds)
+    return _publish_both(events, f"{output}/events", loaded.rejected, output)
+
+
 def ingest_feed_records(payloads: DataFrame, output: str) -> DataFrame:
     """Unwrap responses into the table ``records``, unfiltered and with their fields as sent."""
     unwrapped = materialize(
@@ -122,7 +141,8 @@ def merge_sources(
     """
 
     def load(source_type: str) -> DataFrame:
-        loaded = load_source(spark, source_type, sources[source_type], settings)
+        cache = f"{output}/raw_cache/{source_type}"
+        loaded = load_source(spark, source_type, sources[source_type], settings, cache)
         publish(loaded.rejected, f"{output}/quarantine/{source_type}")
         flags = {flag: F.lit(flag == SOURCE_FLAGS[source_type]) for flag in _FLAGS}
         return loaded.rows.withColumns(flags)

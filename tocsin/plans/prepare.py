@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.operators import resample, validation
-from tocsin.operators.features import feature_matrix
+from tocsin.operators.features import feature_matrix, target_renames
 from tocsin.plans.ingest import require_clean
 from tocsin.session import concurrently, materialize
 from tocsin.settings import DEFAULTS, Settings
@@ -19,10 +19,11 @@ from tocsin.sources.loaders import load_source
 
 
 class Prepared(NamedTuple):
-    """The overall and regional hourly ``series``, and the overall series' ``features``."""
+    """The hourly ``series``, the overall ``features``, and the regional ones if asked for."""
 
-    series: DataFrame
+    series: resample.SeriesSet
     features: DataFrame
+    regional_features: DataFrame | None
 
 
 def prepare_series(
@@ -30,36 +31,47 @@ def prepare_series(
 ) -> Prepared:
     """Load, validate and resample a source, and replace the prepared tables in ``output``.
 
-    Writes ``hourly_counts`` and ``features`` as CSV, ``regional_counts`` and ``quarantine`` as
-    Parquet, and a ``validation`` report that accounts for every input row. An input without a
-    usable row is an error, and so is any bad or repeated row under the ``strict`` setting.
+    Writes ``hourly_counts``, ``features`` and a remote source's ``raw_cache`` as CSV;
+    ``regional_counts``, ``quarantine`` and optionally ``regional_features`` as Parquet; and a
+    ``validation`` report that accounts for every loaded row. An input without a usable row is an
+    error, and so is any bad or repeated row under the ``strict`` setting.
     """
-    loaded = load_source(spark, source_type, location, settings)
+    loaded = load_source(spark, source_type, location, settings, f"{output}/raw_cache")
     validation.require_columns(loaded.rows, validation.EVENT_KEY)
     validation.require_instants(loaded.rows, "started_at")
+    quarantine = publish(loaded.rejected, f"{output}/quarantine")
     if settings.strict:
         require_clean(loaded)
 
-    series_of = resample.all_series if settings.region_column else resample.overall_series
-    series, quarantine = concurrently(
-        spark,
-        lambda: materialize(series_of(validation.distinct_events(loaded.rows))),
-        lambda: publish(loaded.rejected, f"{output}/quarantine"),
-    )
-    validation.require_rows(series, f"{location} has no usable alert; see {output}/quarantine")
+    events = loaded.rows.groupBy(*validation.EVENT_KEY).agg(F.count("*").alias("copies"))
+    counts = resample.regional_counts(events, resample.HOURS, F.sum("copies").alias("copies"))
+    series = resample.SeriesSet.from_counts(counts, with_regions=bool(settings.region_column))
+    problem = f"{location} has no usable alert; see {output}/quarantine"
+    validation.require_rows(series.overall, problem)
+
+    zone, names = settings.time_zone, target_renames(settings.target, settings.lags)
+    features = feature_matrix(series.overall, settings.lags, zone)
+
+    def write_overall(rows: DataFrame, name: str) -> None:
+        export_csv(rows.drop("series_name").withColumnsRenamed(names), f"{output}/{name}", zone)
 
-    overall = resample.only_overall(series)
-    regional = resample.only_regional(series).withColumnRenamed("series_name", "region")
-    features = feature_matrix(overall, settings.lags, settings.time_zone)
-    zone = settings.time_zone
-    concurrently(
+    def write_regional(rows: DataFrame, name: str) -> DataFrame:
+        renamed = rows.withColumnsRenamed({"series_name": "region", **names})
+        return publish(renamed, f"{output}/{name}").toDF(*rows.columns)
+
+    def write_regional_features() -> DataFrame | None:
+        matrix = feature_matrix(series.regional, settings.lags, zone)
+        return write_regional(matrix, "regional_features") if settings.regional_features else None
+
+    regional_features, *_ = concurrently(
         spark,
-        lambda: export_csv(overall.drop("series_name"), f"{output}/hourly_counts", zone),
-        lambda: export_csv(features.drop("series_name"), f"{output}/features", zone),
-        lambda: publish(regional, f"{output}/regional_counts"),
-        lambda: write_json(_row_account(loaded.rows, quarantine, overall), f"{output}/validation"),
+        write_regional_features,
+        lambda: write_regional(series.regional, "regional_counts"),
+        lambda: write_overall(series.overall, "hourly_counts"),
+        lambda: write_overall(features, "features"),
+        lambda: write_json(_row_account(counts, quarantine), f"{output}/validation"),
     )
-    return Prepared(series, features)
+    return Prepared(series, features, regional_features)
 
 
 def extended_series(
@@ -74,13 +86,15 @@ def extended_series(
     return series
 
 
-def _row_account(usable: DataFrame, quarantine: DataFrame, overall: DataFrame) -> DataFrame:
+def _row_account(counts: DataFrame, quarantine: DataFrame) -> DataFrame:
     """One row: the events, the repeats that were dropped, and the rejected rows by reason."""
-    reasons = quarantine.groupBy("reason").count()
-    rejected = reasons.selectExpr("map_from_entries(sort_array(collect_list((reason, count))))")
-    return overall.agg(F.sum("alert_count").alias("events")).withColumns(
-        {
-            "repeated_rows": usable.agg(F.count("*")).scalar() - F.col("events"),
-            "rejected_rows": rejected.scalar(),
-        }
+    rows = counts.selectExpr("string(NULL) AS reason", "count AS events", "copies AS rows").union(
+        quarantine.selectExpr("reason", "0", "1")
+    )
+    by_reason = rows.groupBy("reason").agg(F.expr("sum(events) events"), F.expr("sum(rows) rows"))
+    rejected = "collect_list((reason, rows)) FILTER (WHERE reason IS NOT NULL)"
+    return by_reason.coalesce(1).selectExpr(
+        "sum(events) AS events",
+        "sum(rows - events) FILTER (WHERE reason IS NULL) AS repeated_rows",
+        f"map_from_entries(sort_array({rejected})) AS rejected_rows",
     )

@@ -9,12 +9,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tocsin.functions.barrier import evaluated_once
 from tocsin.functions.metrics import METRICS, lower_of
+from tocsin.functions.prediction import feature_map, predict
 from tocsin.models import boosting, linear, per_series, tuning
 from tocsin.models.boosting import TreeParams
 from tocsin.operators import degradation, holdout, registry, serving
-from tocsin.operators.features import feature_names, next_hour_features
-from tocsin.operators.resample import only_overall
+from tocsin.operators.features import feature_names, lag_columns, next_hour_features
 from tocsin.operators.validation import ValidationError, require_none
 from tocsin.plans import monitor
 from tocsin.plans.evaluate import evaluate_baselines, tune
@@ -38,11 +39,11 @@ def retrain(
     """The scheduled retrain of the production model. Returns a one-row summary.
 
     It prepares the series, checks drift, evaluates the baselines and, if that is on, tunes. Only
-    when all of these succeed is the new model registered. It is then reloaded through its pointer,
-    scored again, and compared with the version before it.
+    when all of these succeed is the new model registered. It is then reloaded through its pointer
+    and scored again, and only if that holds is it recorded and compared with the version before.
     """
-    series, features = prepare_series(spark, source_type, location, output, settings)
-    overall = only_overall(series)
+    series, features, _ = prepare_series(spark, source_type, location, output, settings)
+    overall = series.overall
 
     def count_drift_alerts() -> int | None:
         if not settings.drift_check:
@@ -51,8 +52,9 @@ def retrain(
         return outcomes.where("outcome = 'alert'").count()
 
     def train() -> tuple[DataFrame, dict[str, Any]]:
-        params, tuning_info = _choose_params(tune(series, output, settings), settings)
-        sizes = {"rows_processed": overall.count(), "rows_features": features.count()}
+        params, tuning_info = _choose_params(tune(overall, output, settings), settings)
+        hours, reach = overall.count(), max(lag_columns(settings.lags).values())
+        sizes = {"rows_processed": hours, "rows_features": max(hours - reach, 0)}
         run_info = {"source_type": source_type, **sizes, **tuning_info}
         chosen = tuning.searched_params(tuning.TREES, params)
         return _fit_production(overall, params, run_info, settings), {**run_info, **chosen}
@@ -63,11 +65,8 @@ def retrain(
 
     (model, facts), drift_alerts, _ = concurrently(spark, train, count_drift_alerts, evaluate)
     version = models.register(model)
-    reloaded, compared = concurrently(
-        spark,
-        lambda: _verify(models, version, overall, settings),
-        lambda: _compare_with_predecessor(models, output, settings),
-    )
+    reloaded = _verify(models, version, overall, settings)
+    compared = _compare_with_predecessor(models, output, settings)
     return _summary(compared, {**facts, **reloaded, "drift_alerts": drift_alerts})
 
 
@@ -96,7 +95,7 @@ def publish_linear_models(
     in_force = reloaded.select(*registry.VERSION_KEY, "run_info")
     upcoming = next_hour_features(series, settings.lags, settings.time_zone)
     matched = upcoming.withColumn("model_name", model_name).join(in_force, "model_name")
-    return serving.predict_rows(matched, reloaded, settings).selectExpr(
+    return serving.predict_rows(materialize(matched), reloaded, features).selectExpr(
         "series_name",
         *registry.VERSION_KEY,
         "bigint(get_json_object(run_info, '$.n_train')) AS n_train",
@@ -123,7 +122,7 @@ def _choose_params(trials: DataFrame | None, settings: Settings) -> tuple[TreePa
 def _fit_production(
     overall: DataFrame, params: TreeParams, run_info: dict[str, Any], settings: Settings
 ) -> DataFrame:
-    fit = materialize(boosting.fit(overall, [params], settings))
+    fit = materialize(boosting.fit(overall, [params], settings)).coalesce(1)
     require_none(fit.where("error IS NOT NULL").select("error"), "The production fit failed")
     artifact = fit.select("series_name", "artifact")
     scored = per_series.holdout_scores(fit).join(artifact, "series_name")
@@ -140,14 +139,15 @@ def _verify(
     models: ModelRegistry, version: str, overall: DataFrame, settings: Settings
 ) -> dict[str, Any]:
     """Score what the pointer loads; it must be ``version`` and reproduce its saved error."""
-    served = models.serving().where(F.col("model_name") == settings.production_model)
+    served = materialize(models.serving(settings.production_model)).coalesce(1)
     pointed = served.select("model_version", "metrics.mae").first()
     if pointed is None or pointed.model_version != version:
         raise ValidationError(f"Version {version} was saved, but the pointer does not load it")
     _, test_rows = holdout.train_test(holdout.split_features(overall, settings))
-    key = {"model_name": F.lit(settings.production_model), "model_version": F.lit(version)}
-    predictions = serving.predict_rows(test_rows.withColumns(key), served, settings)
-    score = holdout.score(predictions).first()
+    inputs = feature_map({name: F.col(name) for name in feature_names(settings.lags)})
+    with_model = test_rows.withColumn("artifact", served.select("artifact").scalar())
+    prediction = evaluated_once(predict(F.col("artifact"), inputs))
+    score = holdout.score(with_model.withColumn("prediction", prediction)).first()
     if not math.isclose(score.mae, pointed.mae, abs_tol=1e-9):
         raise ValidationError(f"Reloaded, {version} has an MAE of {score.mae}, not {pointed.mae}")
     return {"n_train": score.n_train, "n_test": score.n_test, "reloaded_mae": score.mae}

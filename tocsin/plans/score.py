@@ -1,11 +1,11 @@
-"""The batch scoring job."""
+"""The batch scoring jobs: for forecast requests, and for a whole feature table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tocsin.operators import scoring
-from tocsin.session import concurrently, materialize
+from tocsin.operators import scoring, serving
+from tocsin.session import concurrently
 from tocsin.settings import DEFAULTS, Settings
 from tocsin.sinks.tables import publish
 from tocsin.sources.forecast_requests import parse_requests
@@ -20,7 +20,7 @@ def score_requests(
 ) -> DataFrame:
     """Write ``predictions`` and the ``rejected`` requests with their reason; return the former."""
     parsed = parse_requests(requests, settings.production_model)
-    judged = materialize(scoring.judge_requests(parsed, versions, promotions))
+    judged = scoring.judge_requests(parsed, versions, promotions)
     scored = scoring.score_accepted(judged, versions)
     predictions = scoring.item_predictions(scored).drop("received_at")
     rejected = judged.where("verdict != 'ok'").selectExpr(
@@ -32,3 +32,15 @@ def score_requests(
         lambda: publish(rejected, f"{output}/rejected"),
     )
     return stored
+
+
+def backfill_forecasts(
+    features: DataFrame,
+    versions: DataFrame,
+    promotions: DataFrame,
+    output: str,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Replace ``forecasts`` by what the service would have predicted for every feature row."""
+    forecasts = serving.forecasts_in_force(features, versions, promotions, settings)
+    return publish(forecasts, f"{output}/forecasts")

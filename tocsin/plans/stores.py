@@ -50,9 +50,10 @@ class ModelRegistry:
         """Every pointer ever written."""
         return self._promotions.read()
 
-    def serving(self) -> DataFrame:
-        """The versions that the pointers load now."""
-        return registry.serving_models(self.versions(), self.promotions())
+    def serving(self, model_name: str | None = None) -> DataFrame:
+        """The versions that the pointers load now: of all models, or of one."""
+        served = registry.serving_models(self.versions(), self.promotions())
+        return served if model_name is None else served.where(F.col("model_name") == model_name)
 
     def register(self, models: DataFrame) -> str:
         """Save each model as a new version, and only then point at it. Returns that version.

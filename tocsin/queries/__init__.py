@@ -1,7 +1,7 @@
-"""Ready-made queries over the tables of a data folder, with the default settings.
+"""Ready-made queries over the tables of a data folder.
 
-Each takes ``(spark, data_dir)`` and returns a DataFrame. One that also writes tables or reports
-takes an optional ``output`` folder; without it, it writes to a fresh folder below
-``spark.checkpoint.dir``. Beside a module, ``<module>_sql`` states the same results in DuckDB SQL
-wherever SQL can, and the tests hold each query to it.
+Each takes ``(spark, data_dir)`` and returns a DataFrame. One that depends on ``settings`` takes
+them too. One that also writes tables or reports takes an optional ``output`` folder; without it, it
+writes to a fresh folder below ``spark.checkpoint.dir``. Beside a module, ``<module>_sql`` states
+the same results in DuckDB SQL wherever SQL can, and the tests hold each query to it.
 """

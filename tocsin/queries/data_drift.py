@@ -10,34 +10,45 @@ from tocsin.operators.resample import all_series, overall_series, regional_serie
 from tocsin.plans.monitor import check_drift
 from tocsin.plans.stores import DriftReferences
 from tocsin.queries.common import archive_events, by_region, output_folder
+from tocsin.settings import DEFAULTS, Settings
 from tocsin.sources.tables import read_table
 
 
-def drift_check_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def drift_check_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The overall feature means against their saved values, which are seeded if there are none."""
     output = output_folder(spark, output)
-    features = feature_matrix(overall_series(archive_events(spark, data_dir)))
-    outcomes = check_drift(features, DriftReferences(spark, output, data_dir), output)
+    series = overall_series(archive_events(spark, data_dir))
+    features = feature_matrix(series, settings.lags, settings.time_zone)
+    outcomes = check_drift(features, DriftReferences(spark, output, data_dir), output, settings)
     return outcomes.drop("series_name")
 
 
 def regional_drift_check(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The same check for every region at once."""
     output = output_folder(spark, output)
-    features = feature_matrix(regional_series(archive_events(spark, data_dir)))
+    series = regional_series(archive_events(spark, data_dir))
+    features = feature_matrix(series, settings.lags, settings.time_zone)
     references = DriftReferences(spark, output, data_dir)
-    return by_region(check_drift(features, references, output, per_series=True)).drop("message")
+    outcomes = check_drift(features, references, output, settings, per_series=True)
+    return by_region(outcomes).drop("message")
 
 
-def weekly_drift_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_drift_timeline(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each region's mean hourly count, week by week, against the saved mean then in force."""
     series = regional_series(archive_events(spark, data_dir))
-    return by_region(drift.weekly_timeline(series, read_table(spark, data_dir, "drift_references")))
+    references = read_table(spark, data_dir, "drift_references")
+    return by_region(drift.weekly_timeline(series, references, settings))
 
 
-def what_if_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def what_if_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For which series five times as many alerts would trip the drift alarm."""
-    features = feature_matrix(all_series(archive_events(spark, data_dir)))
-    return drift.surge_sensitivity(features, read_table(spark, data_dir, "drift_references"))
+    series = all_series(archive_events(spark, data_dir))
+    features = feature_matrix(series, settings.lags, settings.time_zone)
+    references = read_table(spark, data_dir, "drift_references")
+    return drift.surge_sensitivity(features, references, threshold=settings.drift_threshold)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +12,18 @@ from tocsin.models import arima, autoregressive, boosting, linear, naive, per_se
 from tocsin.models.arima import ArimaOrder
 from tocsin.operators import holdout
 from tocsin.operators.ordering import with_row_number
-from tocsin.operators.resample import all_series, overall_series, regional_series
+from tocsin.operators.resample import (
+    SeriesSet,
+    all_series,
+    overall_series,
+    regional_counts,
+    regional_series,
+)
 from tocsin.plans import evaluate
 from tocsin.plans.analysis import run_analysis
 from tocsin.queries.common import archive_events, by_region, output_folder
 from tocsin.session import materialize
-from tocsin.settings import Settings
+from tocsin.settings import DEFAULTS, Settings
 from tocsin.sinks import reports
 from tocsin.sources.tables import table_path
 
@@ -24,121 +32,147 @@ _PREDICTION = ("hour_start", "alert_count", "prediction")
 
 
 def seasonal_naive_holdout(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How well the same hour of the day before predicts each series' holdout."""
     series = all_series(archive_events(spark, data_dir))
-    scores = naive.holdout_scores(series)
+    scores = naive.holdout_scores(series, settings)
     return evaluate.report_skipped(scores, series, output_folder(spark, output))
 
 
-def seasonal_naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_naive_forecast(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each series' next 24 hours, as a repeat of its last 24."""
-    return naive.forecast(all_series(archive_events(spark, data_dir)))
+    return naive.forecast(all_series(archive_events(spark, data_dir)), season=settings.season)
 
 
-def ar1_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def ar1_holdout(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each series' first-order autoregression and the error of its multi-step forecast."""
-    return autoregressive.ar1_scores(all_series(archive_events(spark, data_dir)))
+    return autoregressive.ar1_scores(all_series(archive_events(spark, data_dir)), settings)
 
 
-def seasonal_ar_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_ar_holdout(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each series' multiplicative seasonal autoregression and the error of its forecast."""
-    return autoregressive.seasonal_ar_scores(all_series(archive_events(spark, data_dir)))
+    return autoregressive.seasonal_ar_scores(all_series(archive_events(spark, data_dir)), settings)
 
 
 def seasonal_arima_holdout(
-    spark: SparkSession, data_dir: str, output: str | None = None, order: ArimaOrder = DAILY_ARMA
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    order: ArimaOrder = DAILY_ARMA,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Each series' maximum-likelihood seasonal ARIMA fit and the error of its forecast."""
     series = all_series(archive_events(spark, data_dir))
-    scores = arima.holdout_scores(series, order)
+    scores = arima.holdout_scores(series, order, settings)
     return evaluate.report_skipped(scores, series, output_folder(spark, output))
 
 
-def ar_order_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ar_order_search(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each series' autoregressive order, differencing and seasonal term of least holdout error."""
     series = all_series(archive_events(spark, data_dir))
-    best = autoregressive.best_orders(autoregressive.order_scores(series))
+    best = autoregressive.best_orders(autoregressive.order_scores(series, settings))
     found = evaluate.report_skipped(best, series, output_folder(spark, output))
     return found.drop("n_train", "n_test")
 
 
 def linear_holdout_predictions(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The linear baseline's prediction for each holdout hour of the overall series."""
-    predictions = linear.holdout_predictions(overall_series(archive_events(spark, data_dir)))
+    series = overall_series(archive_events(spark, data_dir))
+    predictions = linear.holdout_predictions(series, settings)
     return evaluate.report_holdout(predictions, output_folder(spark, output)).select(*_PREDICTION)
 
 
-def regional_linear_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_linear_holdout(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The holdout error of each region's own linear regression."""
     series = regional_series(archive_events(spark, data_dir))
-    return by_region(holdout.score(linear.holdout_predictions(series)))
+    return by_region(holdout.score(linear.holdout_predictions(series, settings)))
 
 
-def daily_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_retrain_backtest(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The next-day error that each region's linear model would have had, refitted every day."""
-    return by_region(linear.daily_backtest(regional_series(archive_events(spark, data_dir))))
+    series = regional_series(archive_events(spark, data_dir))
+    return by_region(linear.daily_backtest(series, settings))
 
 
 def boosted_holdout_predictions(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The production model's prediction for each holdout hour of the overall series."""
     series = overall_series(archive_events(spark, data_dir))
-    fit = boosting.fit(series, [boosting.production_params()])
+    fit = boosting.fit(series, [boosting.production_params(settings)], settings)
     predictions = per_series.holdout_predictions(fit)
     return evaluate.report_holdout(predictions, output_folder(spark, output)).select(*_PREDICTION)
 
 
 def regional_boosted_holdout(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The training and holdout error of each region's own boosted trees."""
     series = regional_series(archive_events(spark, data_dir))
-    scores = boosting.min_leaf_scores(series)
+    scores = boosting.min_leaf_scores(series, settings)
     return by_region(evaluate.report_skipped(scores, series, output_folder(spark, output)))
 
 
-def pooled_boosted_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def pooled_boosted_holdout(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each region's holdout error under one boosted model that is trained on all regions."""
     series = regional_series(archive_events(spark, data_dir))
-    return by_region(holdout.score(pooled.holdout_predictions(series)))
+    return by_region(holdout.score(pooled.holdout_predictions(series, settings)))
 
 
-def regional_mae_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_mae_pivot(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each region's seasonal-naive and boosted holdout MAE, and which is lower."""
-    return by_region(evaluate.regional_dashboard(regional_series(archive_events(spark, data_dir))))
+    series = regional_series(archive_events(spark, data_dir))
+    return by_region(evaluate.regional_dashboard(series, settings))
 
 
 def evaluation_report_markdown(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write the evaluation summary of the seasonal-naive baseline, and return its table rows."""
-    scores = naive.holdout_scores(all_series(archive_events(spark, data_dir)))
+    scores = naive.holdout_scores(all_series(archive_events(spark, data_dir)), settings)
     scores = materialize(scores.withColumn("model", F.lit("seasonal_naive")))
-    reports.write_evaluation(scores, output_folder(spark, output))
+    reports.write_evaluation(scores, output_folder(spark, output), settings.project_name)
     rows = with_row_number(reports.summary_rows(scores), "row_no", "section", ["label"])
     return rows.select("series_name", "section", "row_no", *METRICS, "line_text")
 
 
 def baseline_evaluation_job(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Score all baselines on the archive, write the reports, and return the scores."""
-    series = materialize(all_series(archive_events(spark, data_dir)))
-    return evaluate.evaluate_baselines(series, output_folder(spark, output))
+    series = SeriesSet.from_counts(regional_counts(archive_events(spark, data_dir)))
+    return evaluate.evaluate_baselines(series, output_folder(spark, output), settings)
 
 
-def tuning_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def tuning_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Search tree parameters and ARIMA orders, write the report, and return the trials."""
     series = overall_series(archive_events(spark, data_dir))
-    return evaluate.tune(series, output_folder(spark, output), Settings(tuning=True))
+    trials = evaluate.tune(series, output_folder(spark, output), replace(settings, tuning=True))
+    return trials.drop("converged")
 
 
-def analysis_run_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def analysis_run_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The whole analysis run on the local CSV exports, summed up in one row."""
     lines = table_path(data_dir, "alert_csv_lines")
-    return run_analysis(spark, "local_csv", lines, output_folder(spark, output))
+    return run_analysis(spark, "local_csv", lines, output_folder(spark, output), settings)

@@ -5,24 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tocsin.operators import registry, scoring, serving
-from tocsin.operators.resample import busy_periods
-from tocsin.plans.score import score_requests
+from tocsin.operators.features import feature_matrix
+from tocsin.operators.resample import all_series, busy_periods
+from tocsin.plans.score import backfill_forecasts, score_requests
 from tocsin.queries.common import archive_events, output_folder
-from tocsin.session import materialize
+from tocsin.settings import DEFAULTS, Settings
 from tocsin.sinks.tables import publish
 from tocsin.sources.forecast_requests import parse_requests
 from tocsin.sources.tables import read_table
 
 
-def batch_scoring_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def batch_scoring_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The prediction for each item of each acceptable request, by the version then in force."""
     requests = read_table(spark, data_dir, "scoring_requests")
-    return score_requests(requests, *_registry(spark, data_dir), output_folder(spark, output))
+    output = output_folder(spark, output)
+    return score_requests(requests, *_registry(spark, data_dir), output, settings)
 
 
-def scoring_request_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_backfill_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Every series' observed hours beside the forecast of the version that was then in force."""
+    series, output = all_series(archive_events(spark, data_dir)), output_folder(spark, output)
+    features = feature_matrix(series, settings.lags, settings.time_zone)
+    return backfill_forecasts(features, *_registry(spark, data_dir), output, settings)
+
+
+def scoring_request_verdicts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The verdict and HTTP status that the service would give each request."""
-    return _judged(spark, data_dir).selectExpr(
+    return _judged(spark, data_dir, settings).selectExpr(
         "scoring_id",
         "verdict",
         "status_code",
@@ -31,30 +46,38 @@ def scoring_request_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def scoring_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_missing_features(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The request items that lack inputs of their model, and which inputs."""
-    return scoring.missing_features(_judged(spark, data_dir))
+    return scoring.missing_features(_judged(spark, data_dir, settings))
 
 
-def scoring_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_feature_means(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The mean of each feature that callers send to each model, and how much is no number."""
     requests = read_table(spark, data_dir, "scoring_requests")
-    return scoring.sent_feature_means(parse_requests(requests))
+    return scoring.sent_feature_means(parse_requests(requests, settings.production_model))
 
 
-def served_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def served_forecast_accuracy(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each version's error on the regional forecasts that it served, against what then happened."""
-    batches = materialize(_judged(spark, data_dir, "is_batch"))
+    batches = _judged(spark, data_dir, settings, "is_batch")
     scored = scoring.score_accepted(batches, read_table(spark, data_dir, "model_versions"))
     archive = read_table(spark, data_dir, "alert_events")
     return scoring.served_accuracy(scoring.item_predictions(scored), archive)
 
 
-def next_day_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def next_day_forecast(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each series' next 24 hours by its serving model, every prediction feeding the next."""
     counts = busy_periods(archive_events(spark, data_dir))
     models = registry.serving_models(*_registry(spark, data_dir))
-    forecasts = serving.recursive_forecast(counts, models)
+    forecasts = serving.recursive_forecast(counts, models, settings)
     return publish(forecasts, f"{output_folder(spark, output)}/forecasts")
 
 
@@ -62,6 +85,9 @@ def _registry(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in ("model_versions", "model_promotions")]
 
 
-def _judged(spark: SparkSession, data_dir: str, which: str = "true") -> DataFrame:
+def _judged(
+    spark: SparkSession, data_dir: str, settings: Settings, which: str = "true"
+) -> DataFrame:
     requests = read_table(spark, data_dir, "scoring_requests").where(which)
-    return scoring.judge_requests(parse_requests(requests), *_registry(spark, data_dir))
+    parsed = parse_requests(requests, settings.production_model)
+    return scoring.judge_requests(parsed, *_registry(spark, data_dir))

@@ -8,30 +8,48 @@ from tocsin.operators import profiling, validation
 from tocsin.plans import ingest
 from tocsin.queries.common import output_folder
 from tocsin.session import materialize
+from tocsin.settings import DEFAULTS, Settings
 from tocsin.sources import csv_files, feed
 from tocsin.sources.tables import read_table, table_path
 
 
-def local_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def local_csv_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The alerts of the local CSV exports, each with the number of lines that gave it."""
     lines = table_path(data_dir, "alert_csv_lines")
-    return ingest.ingest_local_csv(spark, lines, output_folder(spark, output))
+    return ingest.ingest_local_csv(spark, lines, output_folder(spark, output), settings)
 
 
-def remote_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def remote_csv_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The alerts of the publisher's CSV files, with their local time and number of lines."""
     lines = table_path(data_dir, "alert_csv_lines")
-    return ingest.ingest_remote_csv(spark, lines, output_folder(spark, output))
+    return ingest.ingest_remote_csv(spark, lines, output_folder(spark, output), settings)
 
 
-def csv_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def mixed_time_csv_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The alerts of all CSV files, whichever way each line writes its time."""
+    lines = table_path(data_dir, "alert_csv_lines")
+    return ingest.ingest_mixed_csv(spark, lines, output_folder(spark, output), settings)
+
+
+def csv_file_verdicts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """For each local CSV file, the first rule that would fail an all-or-nothing load."""
-    return csv_files.file_verdicts(_local_lines(spark, data_dir))
+    return csv_files.file_verdicts(_local_lines(spark, data_dir), settings)
 
 
-def localize_wall_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def localize_wall_times(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each wall time of the local CSV files as an instant, unless a clock change forbids it."""
-    return csv_files.wall_times(csv_files.raw_rows(_local_lines(spark, data_dir)))
+    raw = csv_files.raw_rows(_local_lines(spark, data_dir), settings)
+    return csv_files.wall_times(raw, settings.time_zone)
 
 
 def feed_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -40,32 +58,42 @@ def feed_records(spark: SparkSession, data_dir: str, output: str | None = None)
     return ingest.ingest_feed_records(payloads, output_folder(spark, output))
 
 
-def feed_payload_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_payload_verdicts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """For each feed response, whether it loads or why not, with its record counts."""
-    judged = feed.judge_payloads(read_table(spark, data_dir, "feed_payloads"))
+    judged = feed.judge_payloads(read_table(spark, data_dir, "feed_payloads"), settings.alert_type)
     return judged.select("payload_id", "endpoint", "verdict", "records", "kept_records").distinct()
 
 
-def active_feed_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def active_feed_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The alerts of each snapshot of the live feed, with those it lists twice marked."""
     payloads = table_path(data_dir, "feed_payloads")
-    return ingest.ingest_active_feed(spark, payloads, output_folder(spark, output))
+    return ingest.ingest_active_feed(spark, payloads, output_folder(spark, output), settings)
 
 
-def history_feed_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def history_feed_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each alert of the history feed once, with the first response that held it."""
     payloads = table_path(data_dir, "feed_payloads")
-    return ingest.ingest_history_feed(spark, payloads, output_folder(spark, output))
+    return ingest.ingest_history_feed(spark, payloads, output_folder(spark, output), settings)
 
 
-def history_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_load_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """For each configured region, how its history fetches fared and what they delivered."""
     payloads = feed.read_payloads(spark, table_path(data_dir, "feed_payloads"), "history")
-    judged = materialize(feed.judge_payloads(payloads).drop("body"))
+    judged = materialize(feed.judge_payloads(payloads, settings.alert_type).drop("body"))
     return feed.fetch_report(judged, read_table(spark, data_dir, "feed_regions"))
 
 
-def source_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def source_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The archive with all four sources merged in, and where each alert was found."""
     output = output_folder(spark, output)
     lines, payloads = table_path(data_dir, "alert_csv_lines"), table_path(data_dir, "feed_payloads")
@@ -76,7 +104,7 @@ def source_merge(spark: SparkSession, data_dir: str, output: str | None = None)
         "history_feed": payloads,
     }
     ingest.merge_sources(spark, {"archive": table_path(data_dir, "alert_events")}, output)
-    return ingest.merge_sources(spark, sources, output)
+    return ingest.merge_sources(spark, sources, output, settings)
 
 
 def load_contract_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,36 @@ FROM (SELECT *, started_at AT TIME ZONE 'Europe/Kyiv' AS reading FROM csv_alerts
 WHERE source_type = 'remote_csv' GROUP BY ALL
 """
 
+_LOOSE_TIME = r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d+)?"
+
+MIXED_TIME_CSV_INGEST = rf"""
+WITH {CSV_ROWS},
+any_headers AS (
+    SELECT file_id, len(fields) AS width,
+        coalesce(list_position(fields, 'timestamp'), list_position(fields, 'began')) AS time_at,
+        coalesce(list_position(fields, 'region'), list_position(fields, 'area')) AS region_at
+    FROM csv_lines WHERE line_no = 1
+),
+readings AS (
+    SELECT fields[time_at] AS written, fields[region_at] AS region,
+        CASE WHEN regexp_full_match(written, '{_LOOSE_TIME}')
+             THEN try_cast(written AS TIMESTAMP) END AS wall,
+        CASE WHEN regexp_full_match(written, '{_LOOSE_TIME}(Z|[+-]\d\d:\d\d)')
+             THEN try_cast(written AS TIMESTAMPTZ) END AS zoned
+    FROM csv_lines JOIN any_headers USING (file_id) WHERE line_no > 1 AND len(fields) = width
+),
+localized AS (
+    SELECT *, [
+        t FOR t IN [wall - INTERVAL 2 HOUR, wall - INTERVAL 3 HOUR]::TIMESTAMPTZ[]
+        IF t AT TIME ZONE 'Europe/Kyiv' = wall
+    ] AS instants
+    FROM readings
+)
+SELECT if(len(instants) = 1, instants[1], zoned) AS started_at, region,
+    count(wall) AS wall_lines, count(zoned) AS zoned_lines
+FROM localized WHERE started_at IS NOT NULL AND region <> '' GROUP BY ALL
+"""
+
 CSV_FILE_VERDICTS = f"""
 WITH {CSV_ROWS},
 faults AS (

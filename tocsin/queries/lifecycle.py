@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.functions.clock import DAY, period_start
+from tocsin.functions.metrics import METRICS
 from tocsin.operators import degradation, registry, serving
 from tocsin.operators.resample import all_series, regional_series
-from tocsin.plans import monitor
+from tocsin.plans import challenge, monitor
+from tocsin.plans.release import check_releases
 from tocsin.plans.retrain import publish_linear_models, retrain
 from tocsin.plans.stores import DriftReferences, ModelRegistry
 from tocsin.queries.common import archive_events, by_region, output_folder
@@ -18,9 +22,11 @@ from tocsin.sinks.reports import write_json_lines
 from tocsin.sources.tables import read_table, table_path
 
 
-def retrain_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def retrain_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Retrain and register the production model; one row on how it compares with the last one."""
-    return _retrain(spark, data_dir, output, DEFAULTS).select(
+    return _retrain(spark, data_dir, output, settings).select(
         *registry.VERSION_KEY,
         "rows_processed",
         "rows_features",
@@ -33,9 +39,11 @@ def retrain_job(spark: SparkSession, data_dir: str, output: str | None = None) -
     )
 
 
-def retrain_tuned_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def retrain_tuned_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Retrain with tuning on; one row with the chosen parameters and the reloaded model's error."""
-    return _retrain(spark, data_dir, output, Settings(tuning=True)).selectExpr(
+    return _retrain(spark, data_dir, output, replace(settings, tuning=True)).selectExpr(
         *registry.VERSION_KEY,
         "previous_version",
         "n_train",
@@ -51,12 +59,12 @@ def retrain_tuned_job(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def regional_model_publish(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Register a linear model for each region, and forecast the next hour with it."""
     series = regional_series(archive_events(spark, data_dir))
     models = ModelRegistry(spark, output_folder(spark, output))
-    return by_region(publish_linear_models(series, models))
+    return by_region(publish_linear_models(series, models, settings))
 
 
 def registry_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,20 +95,26 @@ def registry_pointer_history(
     return audit.merge(promotions)
 
 
-def metric_degradation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_degradation_alerts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The metrics on which a model's newest version is over 15% worse than the one before."""
-    return degradation.current_alerts(_versions(spark, data_dir))
+    return degradation.current_alerts(_versions(spark, data_dir), settings.degradation_threshold)
 
 
-def monitoring_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def monitoring_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Check every version against its predecessor, and return the metrics history."""
-    history = monitor.monitor_registry(_versions(spark, data_dir), output_folder(spark, output))
-    return history.drop("recorded_at")
+    versions, output = _versions(spark, data_dir), output_folder(spark, output)
+    return monitor.monitor_registry(versions, output, settings).drop("recorded_at")
 
 
-def rollback_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def rollback_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Point degraded models back at a better predecessor; one row per promoted model."""
-    return monitor.roll_back(ModelRegistry(spark, output_folder(spark, output), data_dir))
+    return monitor.roll_back(ModelRegistry(spark, output_folder(spark, output), data_dir), settings)
 
 
 def registry_ab_comparison(
@@ -112,14 +126,37 @@ def registry_ab_comparison(
 
 
 def holdout_ab_comparison(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each model's two newest versions against each other, on the same current holdout."""
     series = all_series(archive_events(spark, data_dir))
-    comparisons = serving.compare_on_holdout(series, _versions(spark, data_dir))
+    comparisons = serving.compare_on_holdout(series, _versions(spark, data_dir), settings)
     return _report_ab(comparisons, "version", output)
 
 
+def challenger_ab_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """A fresh linear model against each series' serving model, on one holdout, by every metric."""
+    series, output = all_series(archive_events(spark, data_dir)), output_folder(spark, output)
+    challenger = challenge.fresh_linear("challenger")
+    incumbent = challenge.registered("serving", ModelRegistry(spark, output, data_dir))
+    compared = challenge.challenge(series, challenger, incumbent, output, METRICS, settings)
+    return compared.select(
+        "series_name", "primary_metric", "value_a", "value_b", "winner", "delta", "relative_delta"
+    )
+
+
+def release_check_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Whether each release of the production model loaded and kept the service within its SLOs."""
+    log, output = read_table(spark, data_dir, "request_log"), output_folder(spark, output)
+    promotions = read_table(spark, data_dir, "model_promotions")
+    verdicts = check_releases(log, _versions(spark, data_dir), promotions, output, settings)
+    return verdicts.drop("promoted_at", "model_name", "messages")
+
+
 def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_versions")
 

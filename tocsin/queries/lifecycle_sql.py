@@ -1,6 +1,6 @@
 """The results of the registry and monitoring queries, stated in DuckDB SQL."""
 
-from tocsin.queries.common_sql import ARCHIVE_FEATURES, CHANGES, OUTPUTS, VERSIONS
+from tocsin.queries.common_sql import ARCHIVE_FEATURES, CHANGES, OUTPUTS, REQUESTS, VERSIONS
 
 ALL_CHANGES = f"{VERSIONS}, candidates AS (SELECT * FROM scored), {CHANGES}"
 
@@ -103,3 +103,26 @@ SELECT model_name, a.model_version AS version_a, b.model_version AS version_b,
     mae_b - mae_a AS delta, if(mae_b = 0, delta, delta / mae_b) AS relative_delta
 FROM sides a JOIN sides b USING (model_name) WHERE a.recency = 1 AND b.recency = 2
 """
+
+RELEASE_CHECK_JOB = f"""
+WITH {VERSIONS}, {REQUESTS},
+observed AS (
+    SELECT promotion_id, i.model_version, coalesce(loads, false) AS model_loads,
+        count(*) FILTER (url_path = '/health' AND status_code <> 200) AS health_failures,
+        count(*) FILTER (is_forecast) AS n,
+        count(*) FILTER (is_forecast AND status_code >= 400) AS failed,
+        list(duration_s ORDER BY duration_s) FILTER (is_forecast) AS durations
+    FROM intervals i
+    LEFT JOIN versions USING (model_name, model_version)
+    LEFT JOIN (
+        SELECT *, url_path IN ('/v1/predict', '/v1/predict/batch') AS is_forecast FROM requests
+    ) ON valid_from <= requested_at AND requested_at < coalesce(valid_to, 'infinity')
+    WHERE i.model_name = 'boosted_global' GROUP BY ALL
+)
+SELECT promotion_id, model_version, model_loads, health_failures, n AS requests,
+    if(n = 0, 0, failed / n) AS error_rate,
+    if(n = 0, 0, durations[1 + round_even(0.95::DOUBLE * (n - 1), 0)::BIGINT]) AS p95_s,
+    CASE WHEN NOT model_loads OR health_failures > 0 OR p95_s > 0.5 OR error_rate > 0.01
+         THEN 'failed' WHEN n = 0 THEN 'untested' ELSE 'passed' END AS verdict
+FROM observed
+"""

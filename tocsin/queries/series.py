@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.functions.clock import HOUR, local_midnight, utc_date
 from tocsin.operators import holdout, resample
-from tocsin.operators.features import add_features, feature_matrix, feature_schema
+from tocsin.operators.features import add_features, feature_matrix, feature_schema, target_renames
 from tocsin.plans.daily_loads import HourlyCounts
 from tocsin.plans.prepare import prepare_series
 from tocsin.queries.common import archive_events, by_region, output_folder
-from tocsin.settings import DEFAULTS
+from tocsin.settings import DEFAULTS, Settings
 from tocsin.sinks.csv_export import export_csv, read_export
 from tocsin.sinks.tables import publish
 from tocsin.sources.tables import read_table, table_path
@@ -27,9 +29,11 @@ def regional_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_region(resample.regional_series(archive_events(spark, data_dir)))
 
 
-def regional_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_daily_counts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each region's counts per local calendar day, with the day's start and length."""
-    zone = DEFAULTS.time_zone
+    zone = settings.time_zone
     days = resample.regional_series(archive_events(spark, data_dir), resample.local_days(zone))
     start, end = (local_midnight(F.date_add("local_date", ahead), zone) for ahead in (0, 1))
     return by_region(days).select(
@@ -58,42 +62,70 @@ def hourly_counts_upsert(
     return stored.apply(archive)
 
 
-def calendar_and_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_and_lag_features(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The overall series with calendar and lag features; the first rows keep their null lags."""
     series = resample.overall_series(archive_events(spark, data_dir))
-    return add_features(series).drop("series_name")
+    return add_features(series, settings.lags, settings.time_zone).drop("series_name")
 
 
-def regional_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_feature_matrix(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every region's model-ready feature rows."""
-    return by_region(feature_matrix(resample.regional_series(archive_events(spark, data_dir))))
+    series = resample.regional_series(archive_events(spark, data_dir))
+    return by_region(feature_matrix(series, settings.lags, settings.time_zone))
 
 
 def feature_csv_roundtrip(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The overall feature matrix, exported as CSV with local times and read back typed."""
     path = f"{output_folder(spark, output)}/features"
-    features = feature_matrix(resample.overall_series(archive_events(spark, data_dir)))
-    export_csv(features.drop("series_name"), path)
-    return read_export(spark, path, feature_schema())
+    series = resample.overall_series(archive_events(spark, data_dir))
+    features = feature_matrix(series, settings.lags, settings.time_zone)
+    export_csv(features.drop("series_name"), path, settings.time_zone)
+    return read_export(spark, path, feature_schema(settings.lags))
 
 
-def prepare_series_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def prepare_series_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Prepare the local CSV exports for forecasting, and return the overall feature matrix."""
     lines = table_path(data_dir, "alert_csv_lines")
-    prepared = prepare_series(spark, "local_csv", lines, output_folder(spark, output))
+    prepared = prepare_series(spark, "local_csv", lines, output_folder(spark, output), settings)
     return prepared.features.drop("series_name")
 
 
-def chronological_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def history_prepare_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Strictly prepare the configured regions' history feed, and return every series' features."""
+    configured = [row.region_uid for row in read_table(spark, data_dir, "feed_regions").collect()]
+    settings = replace(
+        settings,
+        source_type="history_feed",
+        history_regions=configured,
+        strict=True,
+        regional_features=True,
+    )
+    payloads, output = table_path(data_dir, "feed_payloads"), output_folder(spark, output)
+    _, overall, regional = prepare_series(spark, settings.source_type, payloads, output, settings)
+    names = target_renames(settings.target, settings.lags)
+    return overall.unionByName(regional).withColumnsRenamed(names)
+
+
+def chronological_split(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Where each series, and each feature matrix, divides into training rows and holdout.
 
     The rows themselves are written to ``split_rows``, marked by ``basis`` and ``is_test``.
     """
     series = resample.all_series(archive_events(spark, data_dir))
-    whole = holdout.split(series).withColumn("basis", F.lit("series"))
-    featured = holdout.split_features(series).withColumn("basis", F.lit("features"))
+    whole = holdout.split(series, settings.test_share).withColumn("basis", F.lit("series"))
+    featured = holdout.split_features(series, settings).withColumn("basis", F.lit("features"))
     rows = featured.unionByName(whole, allowMissingColumns=True)
     stored = publish(rows, f"{output_folder(spark, output)}/split_rows")
     return holdout.split_summary(stored, "basis")

@@ -1,6 +1,6 @@
 """The results of the series queries, stated in DuckDB SQL."""
 
-from tocsin.queries.common_sql import ARCHIVE_FEATURES, CSV_ROWS, EVENTS, FEATURES, SERIES
+from tocsin.queries.common_sql import ARCHIVE_FEATURES, CSV_ROWS, EVENTS, FEATURES, FEED, SERIES
 
 HOURLY_COUNTS = f"WITH {EVENTS}, {SERIES} SELECT * FROM overall"
 
@@ -59,6 +59,16 @@ WITH {ARCHIVE_FEATURES}
 SELECT * RENAME (series_name AS region) FROM features WHERE series_name <> '*'
 """
 
+HISTORY_PREPARE_JOB = f"""
+WITH {FEED},
+alerts AS (
+    SELECT DISTINCT started_at, region FROM feed_alerts
+    WHERE endpoint = 'history' AND region_uid IN (SELECT region_uid FROM feed_regions)
+),
+{SERIES}, {FEATURES}
+SELECT * FROM features
+"""
+
 FEATURE_CSV_ROUNDTRIP = f"""
 WITH {ARCHIVE_FEATURES}
 SELECT hour_start,

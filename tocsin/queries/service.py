@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tocsin.operators import rate_limit, service_health, traffic
-from tocsin.settings import DEFAULTS
+from tocsin.settings import DEFAULTS, Settings
 from tocsin.sources.tables import read_table
 
 
@@ -45,9 +45,9 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.estimated_daily_latency(_log(spark, data_dir))
 
 
-def slo_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def slo_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each path met its latency and error objectives, hour by hour."""
-    return traffic.slo_report(_log(spark, data_dir))
+    return traffic.slo_report(_log(spark, data_dir), settings)
 
 
 def service_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +65,11 @@ def client_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.client_activity(_log(spark, data_dir))
 
 
-def approx_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_clients(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How many clients the rate limiter has to track per hour, per day and in all, estimated."""
-    return traffic.estimated_active_clients(_log(spark, data_dir))
+    return traffic.estimated_active_clients(_log(spark, data_dir), settings)
 
 
 def approx_heavy_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,26 +77,36 @@ def approx_heavy_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.estimated_heavy_clients(_log(spark, data_dir))
 
 
-def trailing_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_request_counts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """For each rate-limited request, its client's attempts in the minute that ends with it."""
-    return rate_limit.trailing_counts(rate_limit.attempts(_log(spark, data_dir)))
+    requests = rate_limit.attempts(_log(spark, data_dir), settings)
+    return rate_limit.trailing_counts(requests, settings.window_seconds)
 
 
-def rate_limit_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_limit_decisions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """What one shared limiter of 60 requests per client and minute would answer each request."""
-    return rate_limit.decide(rate_limit.attempts(_log(spark, data_dir))).drop("requested_at")
+    requests = rate_limit.attempts(_log(spark, data_dir), settings)
+    return rate_limit.decide(requests, settings).drop("requested_at")
 
 
-def rate_limit_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_limit_sizing(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The requests and clients that half, the present and double the limit would turn away."""
-    limit = DEFAULTS.max_requests
-    requests = rate_limit.attempts(_log(spark, data_dir))
-    return rate_limit.sizing(requests, [limit // 2, limit, limit * 2])
+    limit = settings.max_requests
+    requests = rate_limit.attempts(_log(spark, data_dir), settings)
+    return rate_limit.sizing(requests, [limit // 2 or 1, limit, limit * 2], settings.window_seconds)
 
 
-def rate_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_limit_audit(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Hour by hour, where the replicas' own limiters disagreed with one shared limiter."""
-    return rate_limit.audit(_log(spark, data_dir))
+    return rate_limit.audit(_log(spark, data_dir), settings)
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,72 +7,97 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tocsin.plans.stores import ModelRegistry
+from tocsin.plans.stores import DriftReferences, ModelRegistry
 from tocsin.queries.common import output_folder
-from tocsin.sources.tables import read_table
+from tocsin.settings import DEFAULTS, Settings
 from tocsin.streaming import alerts, live, models, service
 
 
-def stream_feed_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_feed_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each alert of the arriving feed responses, exactly once."""
-    return alerts.FeedIngest(spark, output_folder(spark, output)).catch_up(data_dir)
+    job = alerts.FeedIngest(spark, output_folder(spark, output), settings)
+    return job.catch_up(data_dir)
 
 
-def stream_event_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_event_dedup(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each valid arriving alert, with its first delivery."""
-    return alerts.EventDedup(spark, output_folder(spark, output)).catch_up(data_dir)
+    job = alerts.EventDedup(spark, output_folder(spark, output), settings)
+    return job.catch_up(data_dir)
 
 
 def stream_hourly_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per region and hour, the alerts that came within an hour's grace, and the late rows."""
-    return alerts.OnTimeCounts(spark, output_folder(spark, output)).catch_up(data_dir)
+    job = alerts.OnTimeCounts(spark, output_folder(spark, output), settings)
+    return job.catch_up(data_dir)
 
 
 def stream_regional_features(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Calendar and lag features of each region's hours with alerts, revised for late ones."""
-    return alerts.RegionalFeatures(spark, output_folder(spark, output)).catch_up(data_dir)
+    job = alerts.RegionalFeatures(spark, output_folder(spark, output), settings)
+    return job.catch_up(data_dir)
 
 
-def stream_count_drift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_count_drift(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The regions and days whose alert rate runs over 25% above the saved mean."""
-    references = read_table(spark, data_dir, "drift_references")
-    return alerts.CountDrift(spark, output_folder(spark, output), references).catch_up(data_dir)
+    output = output_folder(spark, output)
+    job = alerts.CountDrift(spark, output, DriftReferences(spark, output, data_dir), settings)
+    return job.catch_up(data_dir)
 
 
-def stream_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_scoring(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The response to each arriving forecast request."""
     output = output_folder(spark, output)
-    return models.Scorer(spark, output, ModelRegistry(spark, output, data_dir)).catch_up(data_dir)
+    job = models.Scorer(spark, output, ModelRegistry(spark, output, data_dir), settings)
+    return job.catch_up(data_dir)
 
 
 def stream_degradation_monitor(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each model's last two versions, and the metrics that degraded between them."""
-    return models.DegradationMonitor(spark, output_folder(spark, output)).catch_up(data_dir)
+    job = models.DegradationMonitor(spark, output_folder(spark, output), settings)
+    return job.catch_up(data_dir)
 
 
-def stream_request_rate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_request_rate(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Five-minute request counts, rates and mean latency by method, path and status."""
-    return service.RequestRate(spark, output_folder(spark, output)).catch_up(data_dir)
+    job = service.RequestRate(spark, output_folder(spark, output), settings)
+    return job.catch_up(data_dir)
 
 
-def stream_alert_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_alert_rules(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every minute at which one of the operational alert rules fires."""
-    return service.AlertRules(spark, output_folder(spark, output)).catch_up(data_dir)
+    job = service.AlertRules(spark, output_folder(spark, output), settings)
+    return job.catch_up(data_dir)
 
 
-def stream_rate_limit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_rate_limit(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The rate limiter's decision on each arriving request."""
-    return service.RateLimiter(spark, output_folder(spark, output)).catch_up(data_dir)
+    job = service.RateLimiter(spark, output_folder(spark, output), settings)
+    return job.catch_up(data_dir)
 
 
 def stream_latency_histogram(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each endpoint's live five-minute latency histogram and its p95."""
-    return live.LatencyHistogram(spark, output_folder(spark, output)).catch_up(data_dir)
+    job = live.LatencyHistogram(spark, output_folder(spark, output), settings)
+    return job.catch_up(data_dir)

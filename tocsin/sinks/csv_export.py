@@ -1,12 +1,12 @@
-"""Hourly tables as CSV for spreadsheets and other tools, and the way back."""
+"""Alerts and hourly tables as CSV for spreadsheets and other tools, and the way back."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tocsin.functions.clock import local_text
-from tocsin.settings import DEFAULTS
+from tocsin.functions.clock import local_text, utc_text
+from tocsin.settings import DEFAULTS, Settings
 from tocsin.sinks.commits import OutputFolder
 
 # RFC 4180 with a header, and no trimming.
@@ -30,6 +30,19 @@ def export_csv(rows: DataFrame, path: str, zone: str = DEFAULTS.time_zone) -> st
     return OutputFolder(rows.sparkSession, path).replace(table.write.options(**_DIALECT).csv)
 
 
+def export_alerts(alerts: DataFrame, path: str, settings: Settings = DEFAULTS) -> str:
+    """Replace the export at ``path`` with alerts as a CSV source; return the folder written.
+
+    Times are written in UTC, as no wall time can stand for the repeated autumn hour. The folder
+    loads with a ``time_format`` of ``offset`` or ``auto``.
+    """
+    table = alerts.select(
+        utc_text("started_at").alias(settings.time_column),
+        F.col("region").alias(settings.region_column or "region"),
+    )
+    return OutputFolder(alerts.sparkSession, path).replace(table.write.options(**_DIALECT).csv)
+
+
 def read_export(spark: SparkSession, path: str, value_schema: str) -> DataFrame:
     """Reload an export as ``hour_start``, ``time_text`` and the columns of ``value_schema``.
 

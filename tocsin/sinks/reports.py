@@ -1,7 +1,7 @@
 """JSON and Markdown reports. Executors render and write them; each replaces its earlier edition.
 
 Reports with an entry per model or series are JSON Lines, written in parallel. The evaluation
-reports are single documents of one line per series and model, and only their last step is serial.
+reports are single documents of one line per series and model, rendered from stored scores.
 """
 
 from __future__ import annotations
@@ -51,14 +51,19 @@ def summary_rows(scores: DataFrame) -> DataFrame:
 
 
 def write_evaluation(
-    scores: DataFrame, output: str, project_name: str = DEFAULTS.project_name
+    scores: DataFrame,
+    output: str,
+    project_name: str = DEFAULTS.project_name,
+    notes: Sequence[str] = (),
 ) -> list[str]:
-    """Write holdout scores as nested JSON and as the Markdown summary; return both paths."""
+    """Write holdout scores as nested JSON and as Markdown with ``notes``; return both paths."""
+    # One task writes each document anyway; starting there spares an exchange at every step.
+    scores = scores.coalesce(1)
     require_rows(only_overall(scores), "An evaluation report needs metrics of the overall series")
     return concurrently(
         scores.sparkSession,
         lambda: _write_nested_metrics(scores, f"{output}/baseline_metrics"),
-        lambda: _write_summary(scores, f"{output}/evaluation_summary", project_name),
+        lambda: _write_summary(scores, f"{output}/evaluation_summary", project_name, notes),
     )
 
 
@@ -72,6 +77,8 @@ def write_tuning(trials: DataFrame, families: Sequence[str], path: str) -> str:
             if(count_if({own}) = 0, 'The series is too short.', NULL) AS reason,
             count_if({own}) AS n_trials,
             count_if({own} AND mae IS NULL) AS n_failed,
+            count_if({own} AND NOT converged) AS n_not_converged,
+            bool_and(converged) FILTER (WHERE {own} AND is_best) AS best_converged,
             parse_json(max(params) FILTER (WHERE {own} AND is_best)) AS best_params,
             min(mae) FILTER (WHERE {own}) AS best_mae
         ) AS {family}""")
@@ -125,7 +132,7 @@ def _write_nested_metrics(scores: DataFrame, path: str) -> str:
     return _write_document(series.withColumn("line", line), ["place"], path, "json")
 
 
-def _write_summary(scores: DataFrame, path: str, project_name: str) -> str:
+def _write_summary(scores: DataFrame, path: str, project_name: str, notes: Sequence[str]) -> str:
     rows = summary_rows(scores).selectExpr("1 AS part", "section", "label", "line_text AS line")
     heading = F.format_string(
         "\n## %s\n\n| %s | MAE | RMSE | MAPE (%%) |\n|---|---:|---:|---:|",
@@ -134,8 +141,9 @@ def _write_summary(scores: DataFrame, path: str, project_name: str) -> str:
     )
     # A heading has no label, and so sorts before the rows of its section.
     headings = rows.select("part", "section", heading.alias("line")).distinct()
+    closing = "\n- ".join([_SUMMARY_NOTES, *notes])
     frame = scores.sparkSession.range(1).select(
-        F.stack(*map(F.lit, [2, 0, f"# {project_name} — Evaluation Summary", 2, _SUMMARY_NOTES]))
+        F.stack(*map(F.lit, [2, 0, f"# {project_name} — Evaluation Summary", 2, closing]))
     )
     lines = rows.unionByName(headings, True).unionByName(frame.toDF("part", "line"), True)
     return _write_document(lines, ["part", "section", "label"], path, "md")

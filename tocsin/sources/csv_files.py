@@ -6,7 +6,7 @@ extra columns, so each line is matched to the header of its own file.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,17 +22,18 @@ from tocsin.settings import DEFAULTS, Settings
 from tocsin.sources.tables import is_table, read_table_at
 
 
-def read_lines(spark: SparkSession, location: str | None, source_type: str) -> DataFrame:
+def read_lines(spark: SparkSession, location: str | None, source_type: str | None) -> DataFrame:
     """``file_id``, ``line_no`` and ``line_text`` of the CSV data at ``location``.
 
     That is a CSV file, folder or pattern on any Hadoop file system, or a Parquet table of landed
-    lines, of which those of ``source_type`` are taken. A plain file is identified by its path.
+    lines, of which those of ``source_type``, or all, are taken. A plain file's id is its path.
     """
     if not location:
-        raise ValueError(f"No source location is given for {source_type}")
+        raise ValueError(f"No source location is given for {source_type or 'CSV files'}")
     if is_table(location):
         landed = read_table_at(spark, location, "alert_csv_lines")
-        return landed.where(F.col("source_type") == source_type).drop("source_type")
+        chosen = landed.where(F.col("source_type") == source_type) if source_type else landed
+        return chosen.drop("source_type")
 
     lines = spark.read.text(location).select(
         F.col("_metadata.file_path").alias("file_id"),
@@ -49,9 +50,9 @@ def raw_rows(
 ) -> DataFrame:
     """The non-empty data lines with their ``timestamp`` and ``region`` fields as text.
 
-    Header names are first translated by ``column_map``. ``has_time`` and ``has_region`` tell
-    whether the file has the column. The fields are null if it does not, or if the line is not
-    ``well_formed``: its quoting is broken or its field count is not the header's.
+    A file that lacks a column may have it under a name that ``column_map`` translates. ``has_time``
+    and ``has_region`` tell whether it has the column either way. The fields are null if it does
+    not, or if the line is not ``well_formed``: its quoting is broken or its field count is wrong.
     """
     headers = _headers(lines, settings, column_map)
     matched = lookup_join(lines, headers, ["file_id"], ["line_no"], "left")
@@ -76,13 +77,17 @@ def raw_rows(
     )
 
 
-def localize(raw: DataFrame, zone: str = DEFAULTS.time_zone) -> DataFrame:
+def localize(
+    raw: DataFrame,
+    zone: str = DEFAULTS.time_zone,
+    parse: Callable[[Column], Column] = clock.parse_clock_reading,
+) -> DataFrame:
     """Read ``timestamp`` as a wall time of ``zone``; add ``clock_status`` and ``started_at``.
 
     The status is null if the text is no real time. Only a time that the clocks show exactly once
     gets an instant: none is shifted or guessed.
     """
-    reading = clock.parse_clock_reading(F.col("timestamp"))
+    reading = parse(F.col("timestamp"))
     instant = F.when(F.col("clock_status") == "ok", F.to_utc_timestamp("reading", zone))
     return (
         raw.withColumn("reading", evaluated_once(reading))
@@ -114,19 +119,24 @@ def wall_times(
     return times
 
 
-def judge_local_rows(raw: DataFrame, zone: str = DEFAULTS.time_zone) -> DataFrame:
-    """Raw rows with wall times, each with its ``started_at`` or the ``reason`` why it is bad."""
-    time_fault = F.expr(
-        "CASE WHEN clock_status IS NULL THEN 'bad_timestamp' "
-        "WHEN clock_status != 'ok' THEN clock_status || '_time' END"
-    )
-    return _judge(localize(raw, zone), time_fault)
-
+def judge_rows(raw: DataFrame, time_format: str, zone: str = DEFAULTS.time_zone) -> DataFrame:
+    """Raw rows, each with its ``started_at`` and ``is_zoned``, or the ``reason`` why it is bad.
 
-def judge_remote_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows with RFC 3339 times, each with its ``started_at`` or the ``reason`` it is bad."""
-    timed = raw.withColumn("started_at", evaluated_once(clock.parse_instant(F.col("timestamp"))))
-    return _judge(timed, F.when(F.isnull("started_at"), "bad_timestamp"))
+    Times are exact ``wall`` times of ``zone``, or RFC 3339 with an ``offset``. With ``auto``, each
+    is told by its own text, which may have a space or a ``T``, a fraction, and a zone or none.
+    """
+    text = F.col("timestamp")
+    if time_format == "offset":
+        timed = raw.withColumn("started_at", evaluated_once(clock.parse_instant(text)))
+        timed = timed.withColumn("clock_status", F.lit(None).cast("string"))
+    elif time_format == "auto":
+        instant = evaluated_once(F.coalesce("started_at", clock.parse_loose_instant(text)))
+        timed = localize(raw, zone, clock.parse_loose_reading).withColumn("started_at", instant)
+    else:
+        timed = localize(raw, zone)
+    fault = F.expr("coalesce(clock_status || '_time', 'bad_timestamp')")
+    marked = timed.withColumn("is_zoned", F.isnull("clock_status"))
+    return _judge(marked, F.when(F.isnull("started_at"), fault))
 
 
 def file_verdicts(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -174,12 +184,13 @@ def _headers(
         return F.coalesce(*renamed, name)
 
     def position(name: str) -> Column:
-        return (F.nullifzero(F.array_position("names", name)) - 1).cast("int")
+        spellings = (F.transform("names", read) for read in (unquote, header_name))
+        found = (F.nullifzero(F.array_position(names, name)) for names in spellings)
+        return (F.coalesce(*found) - 1).cast("int")
 
-    names = F.transform(csv_fields(F.col("line_text")), header_name)
     return (
         lines.where("line_no = 1")
-        .withColumn("names", names)
+        .withColumn("names", csv_fields(F.col("line_text")))
         .select(
             "file_id",
             F.array_size("names").alias("width"),
@@ -202,6 +213,7 @@ def _judge(rows: DataFrame, time_fault: Column) -> DataFrame:
         "line_no",
         "started_at",
         "region",
+        "is_zoned",
         "reason",
         "if(reason IS NULL, NULL, line_text) AS line_text",
     )

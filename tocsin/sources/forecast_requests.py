@@ -26,7 +26,7 @@ def parse_requests(
     null. A single request is one unlabeled item. Whatever can be read of a malformed request is
     kept; ``model_name`` is null only if the body is no JSON object.
     """
-    parsed = with_json(requests.distinct(), "document", F.col("body"))
+    parsed = with_json(requests.dropDuplicates(["scoring_id"]), "document", F.col("body"))
     typed = parsed.withColumn("sent", evaluated_once(F.col("document").try_cast(BODY_TYPE)))
     sent_items = F.expr(
         "if(is_batch, sent.items, array(struct(CAST(NULL AS VARIANT) AS region, sent.features)))"

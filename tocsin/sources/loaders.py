@@ -6,37 +6,60 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tocsin.operators import validation
 from tocsin.session import materialize
 from tocsin.settings import DEFAULTS, Settings
+from tocsin.sinks.csv_export import export_alerts
 from tocsin.sources import csv_files, feed
 from tocsin.sources.tables import read_table_at
 
+_REMOTE_SOURCES = ("remote_csv", "active_feed", "history_feed")
+
 
 class Loaded(NamedTuple):
     """What a source delivered.
 
     ``rows`` holds the usable ``(started_at, region)`` pairs, repeats included. ``rejected`` holds
-    the rest in the source's own form, each with a ``reason``.
+    the rest in the source's own form, each with a ``reason``. A source that ``is_polled`` region
+    by region is expected to overlap and to fail in part: its rows come once each, and what it
+    rejected is no fault.
     """
 
     rows: DataFrame
     rejected: DataFrame
+    is_polled: bool = False
 
 
 def load_source(
-    spark: SparkSession, source_type: str, location: str | None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source_type: str,
+    location: str | None,
+    settings: Settings = DEFAULTS,
+    cache: str | None = None,
 ) -> Loaded:
-    """Read and parse the data at ``location`` with the loader of ``source_type``."""
+    """Read and parse the data at ``location`` with the loader of ``source_type``.
+
+    The alerts of a remote source, not yet validated, replace the CSV export at ``cache``.
+    """
     if source_type not in LOADERS:
         raise ValueError(f"Unknown source type {source_type!r}; expected one of {list(LOADERS)}")
-    return LOADERS[source_type](spark, location, settings)
+    loaded = LOADERS[source_type](spark, location, settings)
+    if cache and source_type in _REMOTE_SOURCES:
+        export_alerts(loaded.rows, cache, settings)
+    return loaded
+
+
+def judge_lines(raw: DataFrame, source_type: str, settings: Settings) -> DataFrame:
+    """Judge raw CSV rows once, by the configured time format or their source's usual one."""
+    usual = "offset" if source_type in _REMOTE_SOURCES else "wall"
+    time_format = usual if settings.time_format == "by_source" else settings.time_format
+    return materialize(csv_files.judge_rows(raw, time_format, settings.time_zone))
 
 
 def sort_out_lines(judged: DataFrame) -> Loaded:
-    """Separate judged CSV rows into good and bad ones, parsing them only once."""
-    judged = materialize(judged)
+    """Separate judged CSV rows into good and bad ones."""
     return Loaded(
         judged.where("reason IS NULL").select(*validation.EVENT_KEY),
         judged.where("reason IS NOT NULL").select("file_id", "line_no", "reason", "line_text"),
@@ -57,22 +80,26 @@ def _load_archive(spark: SparkSession, location: str | None, settings: Settings)
 
 def _load_local_csv(spark: SparkSession, location: str | None, settings: Settings) -> Loaded:
     raw = csv_files.raw_rows(csv_files.read_lines(spark, location, "local_csv"), settings)
-    return sort_out_lines(csv_files.judge_local_rows(raw, settings.time_zone))
+    return sort_out_lines(judge_lines(raw, "local_csv", settings))
 
 
 def _load_remote_csv(spark: SparkSession, location: str | None, settings: Settings) -> Loaded:
     lines = csv_files.read_lines(spark, location, "remote_csv")
     raw = csv_files.raw_rows(lines, settings, settings.column_map)
-    return sort_out_lines(csv_files.judge_remote_rows(raw))
+    return sort_out_lines(judge_lines(raw, "remote_csv", settings))
 
 
 def _load_feed(
     endpoint: str, spark: SparkSession, location: str | None, settings: Settings
 ) -> Loaded:
     payloads = feed.read_payloads(spark, location, endpoint)
+    is_history = endpoint == "history"
+    if is_history and settings.history_regions is not None:
+        payloads = payloads.where(F.col("region_uid").isin(list(settings.history_regions)))
     judged = materialize(feed.judge_payloads(payloads, settings.alert_type))
     usable = feed.alert_rows(judged).select(*validation.EVENT_KEY)
-    return Loaded(usable, feed.failed_payloads(judged))
+    rows = usable.distinct() if is_history else usable
+    return Loaded(rows, feed.failed_payloads(judged), is_polled=is_history)
 
 
 LOADERS = {

@@ -9,6 +9,7 @@ from tocsin.functions.clock import DAY, HOUR, add_seconds, calendar_features, pe
 from tocsin.operators import drift
 from tocsin.operators.features import TARGET, feature_schema, lag_columns
 from tocsin.operators.validation import EVENT_KEY, invalid_rows, valid_rows
+from tocsin.plans.stores import DriftReferences
 from tocsin.session import concurrently, materialize
 from tocsin.settings import DEFAULTS, Settings
 from tocsin.sources import feed
@@ -23,6 +24,7 @@ class FeedIngest(StreamJob):
     """Append each alert of the landed feed responses to ``events``, exactly once."""
 
     SOURCE = "feed_payloads"
+    REREADS_BATCH = False
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
         super().__init__(spark, folder, settings)
@@ -167,7 +169,11 @@ class RegionalFeatures(StreamJob):
 
 
 class CountDrift(StreamJob):
-    """Alert on each region and UTC day whose hourly mean runs above the region's saved mean."""
+    """Alert on each region and UTC day whose hourly mean runs above the region's saved mean.
+
+    The references are read anew for each batch, so a new one judges every day that gains an alert
+    from then on. If it clears a day that had alerted, that alert is withdrawn.
+    """
 
     SOURCE = "alert_events"
 
@@ -175,13 +181,11 @@ class CountDrift(StreamJob):
         self,
         spark: SparkSession,
         folder: str,
-        references: DataFrame,
+        references: DriftReferences,
         settings: Settings = DEFAULTS,
     ):
         super().__init__(spark, folder, settings)
-        self._references = drift.newest_references(references).selectExpr(
-            "series_name AS region", f"reference_stats.{TARGET} AS reference_mean"
-        )
+        self._references = references
         self._events = self._table("events", _EVENT_SCHEMA, time="started_at")
         self._days = self._table(
             "daily_counts", "region STRING, day TIMESTAMP, count BIGINT", ["region", "day"], "day"
@@ -189,7 +193,7 @@ class CountDrift(StreamJob):
         self.alerts = self._table(
             "alerts",
             "region STRING, event_date DATE, observed_mean DOUBLE, reference_mean DOUBLE, "
-            "relative_change DOUBLE",
+            "relative_change DOUBLE, drifted BOOLEAN",
             ["region", "event_date"],
         )
 
@@ -197,11 +201,18 @@ class CountDrift(StreamJob):
         new = append_unseen(valid_rows(batch).select(*EVENT_KEY), self._events, EVENT_KEY, batch_id)
         increments = new.groupBy("region", period_start("started_at", DAY).alias("day")).count()
         days = materialize(plus_stored(increments, self._days, ["region", "day"], batch_id))
-        rates = days.join(self._references, "region").withColumns(
+        references = drift.newest_references(self._references.read()).selectExpr(
+            "series_name AS region", f"reference_stats.{TARGET} AS reference_mean"
+        )
+        rates = days.join(references, "region").withColumns(
             {"event_date": utc_date("day"), "observed_mean": F.col("count") / 24}
         )
-        # A day's count only grows, so an alert is updated but never withdrawn.
-        alerts = drift.with_change(rates, "drifted", self.settings.drift_threshold).where("drifted")
+        standing = self.alerts.read(batch_id).selectExpr("region", "event_date", "drifted AS stood")
+        alerts = (
+            drift.with_change(rates, "drifted", self.settings.drift_threshold)
+            .join(standing, ["region", "event_date"], "left")
+            .where("drifted OR stood")
+        )
         concurrently(
             self.spark,
             lambda: self._days.write(days, batch_id),
@@ -209,7 +220,7 @@ class CountDrift(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().where("drifted").drop("drifted")
 
 
 def _shifted(rows: DataFrame, hours: set[int]) -> DataFrame:

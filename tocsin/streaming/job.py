@@ -2,8 +2,8 @@
 
 Most jobs must count a row however late it comes and drop a repeat however far apart its copies
 are. A watermark cannot promise that, and without one Spark's state store would grow for ever. What
-a job has to remember is therefore kept in tables laid out by week, and a micro-batch reads only
-the weeks that its rows fall in.
+a job has to remember is therefore kept in tables laid out by day, and a micro-batch reads only
+the days that its rows fall in.
 
 A micro-batch reads each table as it was before the batch, and writes under the batch's number.
 Replayed after a stop, it sees the same state and its finished writes are not repeated, so every
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tocsin.session import materialize
 from tocsin.settings import DEFAULTS, Settings
 from tocsin.sinks.tables import Table
 from tocsin.sources.tables import stream_table
@@ -34,6 +35,8 @@ class StreamJob(ABC):
     SOURCE: str
     NEEDS_TIME_ORDER = False
     OUTPUT_MODE = "append"
+    # Whether `process` reads its batch more than once, in which case the batch is cached for it.
+    REREADS_BATCH = True
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
         self.spark = spark
@@ -60,7 +63,7 @@ class StreamJob(ABC):
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.OUTPUT_MODE)
-            .foreachBatch(self.process)
+            .foreachBatch(self._process_cached if self.REREADS_BATCH else self.process)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -71,10 +74,18 @@ class StreamJob(ABC):
         self.start(data_dir).awaitTermination()
         return self.result()
 
+    def _process_cached(self, batch: DataFrame, batch_id: int) -> None:
+        try:
+            batch.persist().count()
+            self.process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     def _table(
         self, name: str, schema: str, key: Sequence[str] = (), time: str | None = None
     ) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", schema, key, time)
+        retention = self.settings.stream_retention_seconds
+        return Table(self.spark, f"{self.folder}/{name}", schema, key, time, retention)
 
 
 def unseen(rows: DataFrame, seen: Table, key: Sequence[str], batch_id: int) -> DataFrame:
@@ -91,6 +102,9 @@ def plus_stored(
     increments: DataFrame, totals: Table, key: Sequence[str], batch_id: int
 ) -> DataFrame:
     """The new totals of the keys in ``increments``: its other columns added to the stored ones."""
+    if totals.is_unwritten(batch_id):
+        return increments
+    increments = materialize(increments)
     counters = [name for name in increments.columns if name not in key]
     stored = totals.read(batch_id, near=increments, on=key)
     old = stored.select(*key, F.struct(*counters).alias("old"))

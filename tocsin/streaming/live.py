@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tocsin.functions.clock import DAY
 from tocsin.operators.traffic import ENDPOINT, RATE_WINDOW, cumulative_buckets, histogram_quantile
-from tocsin.session import materialize
+from tocsin.session import concurrently, materialize
 from tocsin.settings import DEFAULTS, Settings
 from tocsin.streaming.job import StreamJob
 
@@ -21,45 +22,72 @@ _SALTS = 256
 class LatencyHistogram(StreamJob):
     """Keep each endpoint's five-minute latency ``histograms`` and their p95.
 
-    A row that is more than ``max_lateness`` older than the newest of an earlier batch is ignored.
+    The watermark trails the newest request of earlier batches by ``max_lateness_seconds``. Rows
+    behind it are not counted but appended to ``late_rows``, repeats included.
     """
 
     SOURCE = "request_log"
     NEEDS_TIME_ORDER = True
     OUTPUT_MODE = "update"
+    REREADS_BATCH = False
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         settings: Settings = DEFAULTS,
-        max_lateness: str = "1 day",
+        max_lateness_seconds: int = DAY,
     ):
         super().__init__(spark, folder, settings)
-        self._max_lateness = max_lateness
+        self._lateness = max_lateness_seconds
         schema = (
             "window_start TIMESTAMP, http_method STRING, url_path STRING, requests BIGINT, "
             "cumulative_counts ARRAY<BIGINT>, p95_s DOUBLE"
         )
         key = ["window_start", *ENDPOINT]
         self.histograms = self._table("histograms", schema, key, "window_start")
+        schema = (
+            "request_id BIGINT, requested_at TIMESTAMP, http_method STRING, url_path STRING, "
+            "duration_s DOUBLE"
+        )
+        self.late_rows = self._table("late_rows", schema)
+        self._watermarks = self._table("watermarks", "in_force BIGINT, upcoming BIGINT")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.select("request_id", "requested_at", *ENDPOINT, "duration_s")
-            .withWatermark("requested_at", self._max_lateness)
+        requests = stream.select("request_id", "requested_at", *ENDPOINT, "duration_s")
+        histograms = (
+            requests.withWatermark("requested_at", f"{self._lateness} seconds")
             .withColumn("salt", F.spark_partition_id() % _SALTS)
             .dropDuplicates(["request_id", "requested_at", "salt"])
             .dropDuplicates(["request_id", "requested_at"])
             .groupBy(F.window("requested_at", f"{RATE_WINDOW} seconds"), *ENDPOINT)
-            .agg(F.count("*").alias("requests"), F.array(*cumulative_buckets()).alias("counts"))
+            .agg(
+                F.count("*").alias("requests"),
+                F.array(*cumulative_buckets()).alias("counts"),
+                F.max(F.unix_millis("requested_at") - 1000 * self._lateness).alias("watermark"),
+            )
             .selectExpr("*", "window.start AS window_start", "counts AS cumulative_counts")
             .withColumn("p95_s", histogram_quantile("counts", 0.95))
         )
+        # Spark drops late rows without handing them out, so the requests travel beside the result.
+        return histograms.unionByName(requests, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch must be computed to commit its state, even if its write is skipped.
-        self.histograms.write(materialize(batch), batch_id)
+        # A batch's times move the watermark, in milliseconds, for late rows two batches later.
+        in_force, upcoming = self._watermarks.read(batch_id).first() or (0, 0)
+        is_histogram = F.isnotnull("window_start")
+        is_late = F.col("requested_at") <= F.timestamp_millis(F.lit(in_force))
+        # A replayed batch must be computed to commit its state, even if its writes are skipped.
+        rows = materialize(batch.where(is_histogram | is_late))
+        watermarks = rows.selectExpr(
+            f"{upcoming} AS in_force", f"greatest(max(watermark), {upcoming}) AS upcoming"
+        )
+        concurrently(
+            self.spark,
+            lambda: self.histograms.write(rows.where(is_histogram), batch_id),
+            lambda: self.late_rows.write(rows.where(~is_histogram), batch_id),
+            lambda: self._watermarks.replace(watermarks, batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.histograms.read()

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tocsin.functions.metrics import METRICS
 from tocsin.operators import degradation, registry, scoring
 from tocsin.plans.stores import ModelRegistry
-from tocsin.session import materialize
 from tocsin.settings import DEFAULTS, Settings
 from tocsin.sources.forecast_requests import parse_requests
-from tocsin.streaming.job import StreamJob, unseen
+from tocsin.streaming.job import StreamJob
 
 
 class Scorer(StreamJob):
@@ -34,10 +33,11 @@ class Scorer(StreamJob):
         self.responses = self._table("responses", schema, time="received_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = unseen(batch, self.responses, ["scoring_id"], batch_id)
+        answered = self.responses.read(batch_id, near=batch, on=["scoring_id"])
+        new = batch.join(answered, "scoring_id", "left_anti")
         parsed = parse_requests(new, self.settings.production_model)
         versions = self._models.versions()
-        judged = materialize(scoring.judge_requests(parsed, versions, self._models.promotions()))
+        judged = scoring.judge_requests(parsed, versions, self._models.promotions())
         accepted = scoring.score_accepted(judged, versions).withColumn("status_code", F.lit(200))
         rejected = judged.where("verdict != 'ok'").drop("model_version")
         responses = accepted.unionByName(rejected, allowMissingColumns=True)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tocsin.functions.clock import DAY, MICROS, MINUTE, period_index, period_start
 from tocsin.operators import rate_limit, service_health
+from tocsin.operators.joins import lookup_join
 from tocsin.operators.service_health import COUNTERS, MEASURED_COLUMNS, TICKS_PER_DAY
 from tocsin.operators.traffic import LABELS, RATE_WINDOW, client_key, rate_limited
 from tocsin.session import concurrently, materialize
@@ -113,8 +114,8 @@ class AlertRules(StreamJob):
 
     def _changed_alerts(self, days: DataFrame, batch_id: int) -> DataFrame:
         earliest = f"day * {TICKS_PER_DAY} - {service_health.lookback()}"
-        ends = f"explode(array({earliest}, (day + 1) * {TICKS_PER_DAY} - 1)) AS tick"
-        near = _as_instant(days.selectExpr(ends))
+        ticks = f"explode(sequence({earliest}, (day + 1) * {TICKS_PER_DAY} - 1)) AS tick"
+        near = _as_instant(days.selectExpr(ticks))
         minutes = self._minutes.read(near=near).withColumn("tick", period_index("tick", MINUTE))
         firing = _as_instant(service_health.firing_ticks(minutes, days))
         standing = (
@@ -133,9 +134,11 @@ class AlertRules(StreamJob):
 class RateLimiter(StreamJob):
     """Append the limiter's decision for each request to ``decisions``.
 
-    Between batches the job keeps only the admissions of the last window. Batches are expected in
-    time order. A request that comes after a later one was admitted is decided as of that
-    admission, as a live limiter would have to.
+    Batches are expected in time order. A request that comes after a later one of the same client
+    was admitted is decided as of that admission, as a live limiter would have to.
+
+    An admission is forgotten when it is a window older than its client's last one, or than the
+    median of all clients' last ones. A wrong clock therefore affects only its own client.
     """
 
     SOURCE = "request_log"
@@ -157,20 +160,30 @@ class RateLimiter(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         held = self.admissions.read(batch_id)
-        last = held.selectExpr("max((unix_micros(decided_at) AS at, request_id))").scalar()
+        lasts = held.groupBy("client_key").agg(
+            F.expr("max((unix_micros(decided_at) AS at, request_id)) AS last")
+        )
+        last = F.col("last")
         is_late = F.expr("(unix_micros(requested_at) AS at, request_id)") < last
         decided_at = F.coalesce(F.when(is_late, F.timestamp_micros(last["at"] + 1)), "requested_at")
         new = unseen(batch, self.decisions, ["request_id"], batch_id)
+        timed = lookup_join(new, lasts, ["client_key"], ["request_id"], "left").select(
+            *new.columns, decided_at.alias("decided_at")
+        )
         # Replayed ahead of the new requests, the held admissions take their slots again.
-        queue = new.withColumn("decided_at", decided_at).unionByName(held, allowMissingColumns=True)
+        queue = timed.unionByName(held, allowMissingColumns=True)
         replayed = rate_limit.decide(queue, self.settings, time="decided_at")
         written = self.decisions.write(replayed.where("requested_at IS NOT NULL"), batch_id)
 
         allowed = self.decisions.read_commit(written).where("allowed")
         admitted = held.unionByName(allowed.select(*held.columns))
         at = F.unix_micros("decided_at")
-        expired_until = admitted.agg(F.max(at)).scalar() - self.settings.window_seconds * MICROS
-        self.admissions.replace(admitted.where(at > expired_until), batch_id)
+        clocks = admitted.groupBy("client_key").agg(F.max(at).alias("now"))
+        median = clocks.agg(F.percentile_approx("now", 0.5)).scalar()
+        clocks = clocks.withColumn("now", F.greatest("now", median))
+        dated = lookup_join(admitted, clocks, ["client_key"], ["request_id"])
+        is_live = at > F.col("now") - self.settings.window_seconds * MICROS
+        self.admissions.replace(dated.where(is_live), batch_id)
 
     def result(self) -> DataFrame:
         return self.decisions.read().drop("requested_at", "decided_at")
