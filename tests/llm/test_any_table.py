@@ -64,6 +64,6 @@ def test_clashing_columns_are_kept_or_replaced(spark, name):
     rows = dicts(result)
     assert sorted(row["doc_id"] for row in rows) == [0, 1, 2]
     assert len({column.lower() for column in result.columns}) == len(result.columns)
-    kept = [] if added is None else [clash for clash in CLASHING if clash.lower() not in added.split()]
+    kept = [c for c in CLASHING if added is not None and c.lower() not in added.split()]
     for row in rows:
         assert [column for column, value in row.items() if value == "mine"] == kept

@@ -16,6 +16,7 @@ from tocsin.llm import bpe, queries
 from tocsin.llm.prefix_table import PrefixTable
 
 RANKS = bpe.read_ranks()
+CHARACTERS = st.sampled_from("aelst '\n\t-=01\x1c\x85") | st.characters(exclude_categories=["C"])
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
@@ -51,7 +52,7 @@ def test_odd_rows_round_trip(spark):
 
 
 @settings(deadline=None, max_examples=300, database=None, derandomize=True)
-@given(st.text(st.sampled_from("aelst '\n\t-=01\x1c\x85") | st.characters(exclude_categories=["C"])))
+@given(st.text(CHARACTERS))
 def test_any_text_matches_the_library(text):
     assert list(ENCODER.encode([text])) == [packed(EXPECTED(text))]
 

@@ -8,23 +8,23 @@ from tocsin.llm import exact_dedup
 
 
 @pytest.fixture
-def groups_of_all_sizes(spark):
+def all_sizes(spark):
     """20,000 unique digests, and groups of 2 to 70 copies, which overflow any counter."""
     sizes = spark.range(2, 20_071).selectExpr("id", "if(id <= 70, id, 1) AS copies")
-    return sizes.selectExpr("binary(string(id)) AS digest", "copies", "explode(sequence(1, copies))")
+    return sizes.selectExpr("binary(string(id)) digest", "copies", "explode(sequence(1, copies))")
 
 
-def test_few_unique_rows_are_suspects(groups_of_all_sizes):
-    unique, suspects = exact_dedup.split_by_filter(groups_of_all_sizes, exact_dedup.MAX_FILTER_WORDS)
+def test_few_unique_rows_are_suspects(all_sizes):
+    unique, suspects = exact_dedup.split_by_filter(all_sizes, exact_dedup.MAX_FILTER_WORDS)
     assert unique.where("copies > 1").isEmpty()
     assert suspects.where("copies > 1").count() == sum(range(2, 71))
     assert suspects.where("copies = 1").count() < 400
 
 
-def test_a_filter_of_one_word_still_misses_nothing(groups_of_all_sizes):
-    unique, suspects = exact_dedup.split_by_filter(groups_of_all_sizes, 1)
+def test_a_filter_of_one_word_still_misses_nothing(all_sizes):
+    unique, suspects = exact_dedup.split_by_filter(all_sizes, 1)
     assert unique.where("copies > 1").isEmpty()
-    assert unique.count() + suspects.count() == groups_of_all_sizes.count()
+    assert unique.count() + suspects.count() == all_sizes.count()
 
 
 def test_the_largest_id_of_each_text_stays_once(spark):

@@ -26,8 +26,8 @@ PLAIN_RULES = {
 
 def expected_report(doc_id, text):
     by_kind = [
-        [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, text or "") if is_valid(m[0])]
-        for kind, (pattern, is_valid) in PLAIN_RULES.items()
+        [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, text or "") if valid(m[0])]
+        for kind, (pattern, valid) in PLAIN_RULES.items()
     ]
     return (doc_id, *map(len, by_kind), sha256(",".join(sum(by_kind, []))))
 
@@ -42,7 +42,7 @@ def assert_report(spark, data_dir):
 def spans(spark, *texts):
     rows = dicts(pii.find_pii(documents(spark, list(texts))), "doc_id")
     return [
-        [(span["kind"], row["text"][span["start"] : span["end"]], span["score"]) for span in row["pii"]]
+        [(s["kind"], row["text"][s["start"] : s["end"]], s["score"]) for s in row["pii"]]
         for row in rows
     ]
 
@@ -61,7 +61,8 @@ def test_odd_rows_and_random_fragments_match_plain_patterns(spark, tmp_path):
 
 
 def test_long_runs_and_many_spans(spark):
-    runs = ["1" * 300_000, "1 " * 150_000, "a" * 300_000 + "@", "+1" + " " * 300_000, "AB12" * 75_000]
+    long = 300_000
+    runs = ["1" * long, "1 " * long, "a" * long + "@", "+1" + " " * long, "AB12" * long]
     domain = "x@" + "b." * 100_000 + "c"
     *nothing, one, many = spans(spark, *runs, domain, "é a@example.com" * 20_000)
     assert nothing == [[]] * len(runs)
@@ -89,10 +90,10 @@ def test_checksums_and_context_decide(spark):
 
 def test_redaction_leaves_nothing_of_overlapping_spans(spark):
     cases = {
-        "😀 a@example.com﻿, é 192.0.2.1": "😀 [EMAIL]﻿, é [IP]",
+        "😀 a@example.com\ufeff, é 192.0.2.1": "😀 [EMAIL]\ufeff, é [IP]",
         "to root@192.0.2.1.example now": "to [EMAIL][IP] now",
         CARD: "[CARD]",
-        "﻿nothing here": "﻿nothing here",
+        "\ufeffnothing here": "\ufeffnothing here",
         "": "",
         None: None,
     }

@@ -18,7 +18,7 @@ CASES = [
 
 def sql_result(data_dir, sql):
     documents = pq.read_table(Path(data_dir, "documents.parquet"))
-    return duckdb.connect().register("documents", documents).execute(sql).to_arrow_table()
+    return duckdb.connect().register("documents", documents).sql(sql).to_arrow_table()
 
 
 @pytest.mark.parametrize(("query", "sql"), CASES)

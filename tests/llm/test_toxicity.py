@@ -58,7 +58,7 @@ def test_pairs_of_terms_are_learned_where_linear_weights_fail(spark):
 
 def test_the_fast_form_equals_the_sum_over_pairs():
     draw = np.random.default_rng(0)
-    machine = FactorizationMachine(draw.normal(size=1), draw.normal(size=6), draw.normal(size=(6, 3)))
+    machine = FactorizationMachine(*(draw.normal(size=shape) for shape in (1, 6, (6, 3))))
     rows = [np.array(row, int) for row in ([], [2], [0, 3, 5])]
     log_odds = [
         machine.bias[0]

@@ -4,8 +4,8 @@ The first pass adds every text's hash to a counting Bloom filter, whose cells th
 become a filter of possibly repeated hashes. In the second pass only the rows that this filter flags
 are shuffled and compared by SHA-256. All others are certainly unique and pass straight through.
 
-A hash counts in three 3-bit cells of one 64-bit word, so a plain ``sum`` per word builds the filter,
-and any number of copies is combined before it leaves its task.
+A hash counts in three 3-bit cells of one 64-bit word, so a plain ``sum`` per word builds the
+filter, and any number of copies is combined before it leaves its task.
 """
 
 from __future__ import annotations

@@ -86,7 +86,7 @@ class GrayIndex:
         )
 
     def _near_pages(self, pages: DataFrame) -> DataFrame:
-        """The pairs of pages ``a`` <= ``b`` that the descent from each tree's root doesn't prune."""
+        """The pairs of pages ``a`` <= ``b`` that the descent from the roots doesn't prune."""
         pages = stored(with_row_number(pages, "number", "rotation", ["page"]))
         n_pages = pages.agg(F.max("number")).first()[0] or 0
         widths = [1]

@@ -28,7 +28,7 @@ def remove_boilerplate(
     """Take from ``text`` every line found on ``min_sites`` or more sites; add n_lines, n_removed.
 
     Lines end at line feeds and compare without the white space around them. Blank lines stay, as
-    do lines that repeat within few sites, however often. All rows with a null ``site`` are one site.
+    do lines that repeat within few sites, however often. Rows with a null ``site`` are one site.
     A null text stays null and has no lines. Every row is returned, even if nothing is left of it.
     """
     cleaned = _cleaned(docs, site, min_sites)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tocsin.session import scratch_folder
+from tocsin.session import materialize_columnar
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -12,18 +12,13 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table that outlives any executor, and read it back.
 
-    Unlike a checkpoint, the table is compressed and its readers skip the columns they don't need.
     The shuffle files behind it are freed at once, so an iteration needs the disk of one step. The
     table itself is removed when the application ends.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "table")
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    conf = rows.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLES)
+    conf.set(_FREE_SHUFFLES, "true")
     try:
-        rows.write.parquet(folder)
+        return materialize_columnar(rows)
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+        conf.set(_FREE_SHUFFLES, before)

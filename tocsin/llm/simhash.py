@@ -46,8 +46,8 @@ def near_duplicates(
     """One row per document: doc_id, fingerprint in 16 hexadecimal digits, and component_id.
 
     Documents link if their fingerprints are within the index's ``max_distance``, and component_id
-    is the smallest doc_id that links lead to. It is null only if all those ids are null. Null, blank
-    and repeated texts link like any others, and every repeated row is returned.
+    is the smallest doc_id that links lead to. It is null only if all those ids are null. Null,
+    blank and repeated texts link like any others, and every repeated row is returned.
     """
     prints = _fingerprints(docs, shingle_words)
     grouped = lookup_join(prints, _groups(prints, index), ["fingerprint"], ["doc_id"], "left")
@@ -84,9 +84,8 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 def _groups(prints: DataFrame, index: GrayIndex) -> DataFrame:
     """The fingerprints of components with several rows, with a ``root`` and a ``component_id``."""
-    distinct = stored(
-        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
-    )
+    summary = F.min("doc_id").alias("first"), F.count("*").alias("rows")
+    distinct = stored(prints.groupBy("fingerprint").agg(*summary))
     roots = connected_components(index.links(distinct)).withColumnRenamed("node", "fingerprint")
     linked = roots.union(roots.select("root", "root").distinct())
     members = stored(

@@ -66,7 +66,7 @@ def _tied_anchors(docs: DataFrame, min_length: int) -> DataFrame:
 
 
 def _reranked(suffixes: DataFrame, order: list[str]) -> DataFrame:
-    """Replace the ``order`` columns by their sorted ``rank``, and drop the suffixes without ``ties``.
+    """Replace the ``order`` columns by their sorted ``rank``, and drop suffixes without ``ties``.
 
     Equal suffixes are counted before they are shuffled, and only distinct values are sorted. The
     join back is of the plain kind that adaptive execution splits for a very common passage.
@@ -196,8 +196,8 @@ def _with_flanks(docs: DataFrame, wanted: DataFrame, min_length: int) -> DataFra
 def _unique_windows(flanked: DataFrame, width: int) -> DataFrame:
     """The windows at edges that occur only once, by their anchor's ``first`` and their ``number``.
 
-    Windows are equal if they have the same core at the same offset, and ``width`` equal bytes around
-    it. Where there is just one, any aggregate of its group tells where it is.
+    Windows are equal if they have the same core at the same offset, and ``width`` equal bytes
+    around it. Where there is just one, any aggregate of its group tells where it is.
     """
     place = [F.max(name).alias(name) for name in (*TEXT_KEY, "first", "at_edge")]
     distinct = flanked.groupBy("rank", F.expr("at - first AS offset"), "n_windows", "flanks").agg(
