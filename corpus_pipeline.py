@@ -1,7 +1,7 @@
 """From crawled documents to the token ids of a training mix.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that
-the stage before it kept. All but the last return the columns of ``documents``.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
+that the stage before it kept. All but the last return the columns of ``documents``.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's token ids, none for a null text, with digests of them and of their decoding."""
+    """Give each row's token ids, none for a null text, with digests of them and their decoding."""
     return queries.round_trip_report(docs, with_ids=True)
 
 
