@@ -49,7 +49,7 @@ def retrain(
         if not settings.drift_check:
             return None
         outcomes = monitor.check_drift(features, references, output, settings)
-        return outcomes.where("outcome = 'alert'").count()
+        return outcomes.coalesce(1).where("outcome = 'alert'").count()
 
     def train() -> tuple[DataFrame, dict[str, Any]]:
         params, tuning_info = _choose_params(tune(overall, output, settings), settings)

@@ -92,8 +92,8 @@ class ModelRegistry:
 
     def _next_version(self, models: DataFrame) -> str:
         """The present UTC time, or a later one if a stored version would not sort before it."""
-        newest = self.versions().groupBy("model_name").agg(F.max("model_version").alias("newest"))
-        (stored,) = newest.join(models, "model_name", "left_semi").agg(F.max("newest")).first()
+        earlier = self.versions().join(models, "model_name", "left_semi")
+        (stored,) = earlier.agg(F.max("model_version")).first()
         now = datetime.now(UTC).strftime(_VERSION)
         if stored is None or stored < now:
             return now

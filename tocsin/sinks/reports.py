@@ -94,7 +94,7 @@ def write_drift_alerts(outcomes: DataFrame, path: str, threshold: float, per_ser
     )) FILTER (WHERE outcome = 'alert')) AS alerts""")
     if per_series:
         return write_json_lines(_stamped(outcomes.groupBy("series_name").agg(alerts)), path)
-    return write_json(_stamped(outcomes.agg(alerts)), path)
+    return write_json(_stamped(outcomes.coalesce(1).agg(alerts)), path)
 
 
 def write_degradation_alerts(checked: DataFrame, path: str) -> str:

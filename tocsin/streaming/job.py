@@ -2,7 +2,7 @@
 
 Most jobs must count a row however late it comes and drop a repeat however far apart its copies
 are. A watermark cannot promise that, and without one Spark's state store would grow for ever. What
-a job has to remember is therefore kept in tables laid out by day, and a micro-batch reads only
+a job has to remember is therefore kept in tables laid out by time, and a micro-batch reads only
 the days that its rows fall in.
 
 A micro-batch reads each table as it was before the batch, and writes under the batch's number.
