@@ -38,12 +38,13 @@ def with_predictions(
     """
     sizes = materialize(rows.groupBy(*VERSION_KEY).agg(F.sum(F.size("inputs")).alias("count")))
     in_use = versions.join(sizes, VERSION_KEY, "left_semi").select(*VERSION_KEY, "artifact")
-    group = [*VERSION_KEY, "_shard"]
-    n_tasks = (sizes.agg(F.sum("count")).first()[0] or 0) // inputs_per_shard
-    dealt, copied = (
-        spread(side, *group, at_least=n_tasks).groupBy(*group)
-        for side in with_shards(rows, in_use, sizes, VERSION_KEY, salt, inputs_per_shard)
-    )
+    total, largest = (count or 0 for count in sizes.agg(F.sum("count"), F.max("count")).first())
+    sides, group = (rows, in_use), VERSION_KEY
+    if largest > inputs_per_shard:
+        sides = with_shards(rows, in_use, sizes, VERSION_KEY, salt, inputs_per_shard)
+        group = [*VERSION_KEY, "_shard"]
+    n_tasks = total // inputs_per_shard
+    dealt, copied = (spread(side, *group, at_least=n_tasks).groupBy(*group) for side in sides)
     schema = rows.drop("inputs").schema.add("predictions", ArrayType(DoubleType()))
     arrow_schema = to_arrow_schema(schema)
 
