@@ -41,9 +41,10 @@ def test_the_report_matches_the_library_on_all_documents(spark, data_dir):
     assert Counter(tuples(queries.token_round_trip(spark, data_dir))) == Counter(expected)
 
 
-def test_odd_rows_round_trip(spark):
+def test_odd_rows_round_trip(spark, monkeypatch):
+    monkeypatch.setattr(bpe, "_IDS_AT_ONCE", 300)
     tokenizer = bpe.Tokenizer(spark, RANKS)
-    encoded = documents(spark, ODD_ROWS).withColumn("ids", tokenizer.encode("text"))
+    encoded = documents(spark, ODD_ROWS).coalesce(1).withColumn("ids", tokenizer.encode("text"))
     rows = dicts(encoded.withColumn("decoded", tokenizer.decode("ids")))
     assert len(rows) == len(ODD_ROWS)
     for row in rows:

@@ -25,6 +25,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ID = np.dtype("<i4")
 _PIECES_AT_ONCE = 300_000
+_IDS_AT_ONCE = 500_000
 _REMEMBERED_BYTES = 80 << 20
 _BYTES_PER_REMEMBERED_PIECE = 160
 
@@ -58,7 +59,7 @@ class Tokenizer:
         def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = Encoder(self.ranks.value, self.pattern)
             for texts in batches:
-                yield _id_lists(encoder.encode(text.as_py() or "" for text in texts))
+                yield from _id_lists(encoder.encode(text.as_py() or "" for text in texts))
 
         return bpe_encode(text)
 
@@ -81,7 +82,7 @@ class Tokenizer:
         def bpe_reencode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             encoder, decoder = Encoder(self.ranks.value, self.pattern), Decoder(self.ranks.value)
             for id_lists, texts in batches:
-                yield _id_lists(
+                yield from _id_lists(
                     encoder.reencode(decoder.tokens(id_lists[row : row + 1]), text.as_py() or "")
                     for row, text in enumerate(texts)
                 )
@@ -165,9 +166,13 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}i", *ids)
 
 
-def _id_lists(encodings: Iterable[bytes]) -> pa.ListArray:
-    values, offsets = bytearray(), [0]
-    for ids in encodings:
-        values += ids
-        offsets.append(len(values) // _ID.itemsize)
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.frombuffer(values, _ID))
+def _id_lists(encodings: Iterator[bytes]) -> Iterator[pa.ListArray]:
+    """The encodings as Arrow arrays, each closed as soon as it holds ``_IDS_AT_ONCE`` ids."""
+    while True:
+        values, offsets = bytearray(), [0]
+        while offsets[-1] < _IDS_AT_ONCE and (ids := next(encodings, None)) is not None:
+            values += ids
+            offsets.append(len(values) // _ID.itemsize)
+        if len(offsets) == 1:
+            return
+        yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.frombuffer(values, _ID))

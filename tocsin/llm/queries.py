@@ -28,7 +28,6 @@ from tocsin.llm.corpus import read_documents, read_labels, whole_text
 
 TRAINING_MIX = mixing.Recipe(weights=(3, 1, 2), volume=1.5, max_epochs=2)
 TRAINING_SHARDS = sharding.Layout(n_shards=40)
-_DECODED_AT_ONCE = 256
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,16 +129,14 @@ def round_trip_report(docs: DataFrame, with_ids: bool = False) -> DataFrame:
     @F.arrow_udf(f"{fields}, token_ids ARRAY<INT>" if with_ids else fields)
     def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = bpe.Decoder(tokenizer.ranks.value)
-        for batch in batches:
-            for start in range(0, len(batch), _DECODED_AT_ONCE):
-                id_lists = batch.slice(start, _DECODED_AT_ONCE)
-                as_words = (ids.values.to_numpy().astype("<u4").tobytes() for ids in id_lists)
-                columns = {
-                    "n_tokens": id_lists.value_lengths().cast(pa.int64()),
-                    "ids_sha256": [_sha256(data) for data in as_words],
-                    "decoded_sha256": [_sha256(data.as_py()) for data in decoder.decode(id_lists)],
-                } | ({"token_ids": id_lists} if with_ids else {})
-                yield pa.table(columns).to_struct_array().combine_chunks()
+        for id_lists in batches:
+            as_words = (ids.values.to_numpy().astype("<u4").tobytes() for ids in id_lists)
+            columns = {
+                "n_tokens": id_lists.value_lengths().cast(pa.int64()),
+                "ids_sha256": [_sha256(data) for data in as_words],
+                "decoded_sha256": [_sha256(data.as_py()) for data in decoder.decode(id_lists)],
+            } | ({"token_ids": id_lists} if with_ids else {})
+            yield pa.record_batch(columns).to_struct_array()
 
     report = docs.select("doc_id", digests(tokenizer.encode("text")).alias("report"))
     return report.select("doc_id", "report.*")
