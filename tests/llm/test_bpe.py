@@ -13,10 +13,11 @@ from hypothesis import strategies as st
 from tests.llm.samples import ODD_ROWS, documents, prose, sha256, stored_rows
 from tests.support import dicts, frame, tuples
 from tocsin.llm import bpe, queries
+from tocsin.llm.pieces import Splitter
 from tocsin.llm.prefix_table import PrefixTable
 
 RANKS = bpe.read_ranks()
-CHARACTERS = st.sampled_from("aelst '\n\t-=01\x1c\x85") | st.characters(exclude_categories=["C"])
+CHARACTERS = st.sampled_from("aelst '\n\t-=01\x1c\x85") | st.characters(codec="utf-8")
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
@@ -58,6 +59,18 @@ def test_any_text_matches_the_library(text):
     assert list(ENCODER.encode([text])) == [packed(EXPECTED(text))]
 
 
+@pytest.mark.parametrize("character_class", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_classed_as_by_the_library(character_class):
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    expected = bytes(library_encoder(BYTES, character_class)(text)).decode()
+    assert set(Splitter(character_class).split(text)) ^ set(expected) == set()
+
+
+def test_recently_assigned_letters_and_digits_match_the_library():
+    texts = [f"é {new}'s a{new}b 1{new}2 ({new})" for new in "\u088f\ua7ce\U00011de0\U000323b0"]
+    assert list(ENCODER.encode(texts)) == [packed(EXPECTED(text)) for text in texts]
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_vocabularies_with_unreachable_and_out_of_order_tokens(seed):
     draw = random.Random(seed)

@@ -14,15 +14,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tocsin.llm.pieces import SPLIT_PATTERN, Splitter
 from tocsin.llm.prefix_table import PrefixTable, shared_length
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
-# How the default vocabulary cuts a text into pieces, which no token crosses.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ID = np.dtype("<i4")
 _PIECES_AT_ONCE = 300_000
 _IDS_AT_ONCE = 500_000
@@ -95,7 +93,7 @@ class Encoder:
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str) -> None:
         self._ranks = ranks
-        self._split = regex.compile(pattern).findall
+        self._split = Splitter(pattern).split
         self._table = PrefixTable(ranks)
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
@@ -104,7 +102,7 @@ class Encoder:
         """The ids of each text."""
         waiting, count = [], 0
         for text in texts:
-            waiting.append(self._split(text, concurrent=False))
+            waiting.append(self._split(text))
             count += len(waiting[-1])
             if count >= _PIECES_AT_ONCE:
                 yield from self._encode_pieces(waiting)
