@@ -88,6 +88,36 @@ def test_checksums_and_context_decide(spark):
     assert dict(zip(cases, spans(spark, *cases))) == cases
 
 
+def test_ipv6_addresses_need_a_complete_form(spark):
+    full = "2001:db8:0:0:0:8a2e:370:7334"
+    cases = {
+        f"from {full}.": [("ipv6", full, 0.6)],
+        "client [2001:DB8::1]:443": [("ipv6", "2001:DB8::1", 0.9)],
+        f"{full}:1": [],
+        "2001:db8::1::2 or 2001:db8:::1": [],
+        "at 12:30:45 call add::face::bad": [],
+        ":" * 300_000: [],
+        "a1:" * 300_000: [],
+    }
+    assert spans(spark, *cases) == list(cases.values())
+
+
+def test_random_strings_are_secrets_where_the_context_says_so(spark):
+    # These credentials are made up for the test.
+    key = sha256("made up")[:40]
+    signed = f"{key[:25]}.{key[5:]}.{key[::-1]}"
+    cases = {
+        f'token = "{key}"': [("secret", key, 0.65)],
+        f"SHOP_API_KEY={key}==": [("secret", f"{key}==", 0.65)],
+        f"Authorization: Bearer {signed}.": [("secret", signed, 0.65)],
+        f"see {key}": [],
+        f"the key commit {key}": [],
+        "token = " + "x1" * 20: [],
+        "the key to counterrevolutionaries": [],
+    }
+    assert dict(zip(cases, spans(spark, *cases))) == cases
+
+
 def test_redaction_leaves_nothing_of_overlapping_spans(spark):
     cases = {
         "😀 a@example.com\ufeff, é 192.0.2.1": "😀 [EMAIL]\ufeff, é [IP]",

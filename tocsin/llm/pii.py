@@ -20,6 +20,7 @@ MIN_SCORE = 0.5
 _CONTEXT_CHARS = 40
 _SUPPORT, _DOUBT = 0.3, 0.2
 _BYTES_PER_CHAR = 4
+_SECRET_KINDS_OF_CHAR = 10
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -69,6 +70,20 @@ def _is_issued_ssn(match: Column) -> Column:
     return ~match.rlike("^(000|666|9)|-00-|-0000")
 
 
+def _is_ipv6(match: Column) -> Column:
+    """Eight groups, or three to seven around one ``::``. Shorter forms are mostly source code."""
+    n_groups = F.regexp_count(match, F.lit("[^:]+"))
+    n_gaps = F.regexp_count(match, F.lit("::"))
+    is_complete = F.when(n_gaps == 0, n_groups == 8).when(n_gaps == 1, n_groups.between(3, 7))
+    return is_complete.otherwise(False) & match.rlike("[0-9]") & ~match.rlike(":::|^:[^:]|[^:]:$")
+
+
+def _looks_random(match: Column) -> Column:
+    """Letters and digits, of more kinds than padding or a placeholder has."""
+    kinds = F.size(F.array_distinct(F.split(match, "")))
+    return match.rlike("[0-9]") & match.rlike("[A-Za-z]") & (kinds >= _SECRET_KINDS_OF_CHAR)
+
+
 @dataclass(frozen=True)
 class Recognizer:
     """One kind of personal data.
@@ -119,7 +134,15 @@ RECOGNIZERS = (
         score=0.85,
         support="iban|account|bank|transfer|konto|compte|cuenta",
     ),
-    # Many harmless numbers have the next three forms, so they count only with a supporting word.
+    Recognizer(
+        "ipv6",
+        r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,8}+[0-9A-Fa-f]{0,4}+(?![\w:])",
+        _is_ipv6,
+        score=0.6,
+        support="ip|ipv6|address|host|client|login",
+        marker=":",
+    ),
+    # Many harmless strings have the next four forms, so they count only with a supporting word.
     Recognizer(
         "short_card", r"[0-9](?:[ -]?+[0-9])++", _digits(13, 15, passes_luhn), 0.35, _CARD_WORDS
     ),
@@ -138,6 +161,14 @@ RECOGNIZERS = (
         score=0.3,
         support=_PHONE_WORDS,
     ),
+    Recognizer(
+        "secret",
+        r"(?<![\w+/-])[\w+/-]{20,}+(?:\.[\w-]{20,}+){0,2}+={0,2}",
+        _looks_random,
+        score=0.35,
+        support=r"(?:\w+_|api|access|auth)?(?:token|secret|key)|password|passwd|bearer",
+        doubt="public|commit|checksum|digest|md5|sha-?[0-9]+",
+    ),
 )
 
 
