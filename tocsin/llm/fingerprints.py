@@ -95,9 +95,10 @@ def contained_in(docs: DataFrame, corpus: DataFrame, sketcher: Sketcher = Sketch
     """
     sampled = F.explode(sketcher.sampled(sketcher.sketch(whole_text()))).alias("hash")
     merged = corpus.select(sampled).distinct().withColumn("found", F.lit(True))
-    wanted = docs.select("text").withColumns(text_key()).select(*TEXT_KEY, sampled)
+    keyed = docs.select("doc_id", "text").withColumns(text_key())
+    wanted = keyed.select("doc_id", *TEXT_KEY, sampled)
     shares = (
-        lookup_join(wanted, merged, ["hash"], salt=TEXT_KEY, how="left")
+        lookup_join(wanted, merged, ["hash"], salt=["doc_id", *TEXT_KEY], how="left")
         .groupBy(*TEXT_KEY)
         .agg((F.count("found") / F.count("*")).alias("share"))
     )

@@ -44,7 +44,10 @@ def strip_boilerplate(
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """Of rows with a ``line`` and a ``site``, both hashes, the lines on ``min_sites`` or more."""
+    """Of rows with a ``line`` and a ``site``, both hashes, the lines on ``min_sites`` or more.
+
+    Any further columns help to spread the rows of a very common line over tasks.
+    """
     spread = F.hll_sketch_estimate(F.hll_sketch_agg("site", _SKETCH_BITS))
     margin = max(_MARGIN * min_sites, 1)
     estimates = stored(
@@ -63,10 +66,11 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 
 def _cleaned(docs: DataFrame, site: str, min_sites: int) -> DataFrame:
     split = F.split(whole_text(), "\n")
+    # Only doc_id tells apart the copies of a text on one site, so the joins need it as a salt.
     lines = stored(
-        docs.select("text", F.xxhash64(site).alias("site"))
+        docs.select("doc_id", "text", F.xxhash64(site).alias("site"))
         .withColumns(text_key())
-        .select(*TEXT_KEY, "site", F.posexplode(split).alias("position", "line"))
+        .select("doc_id", *TEXT_KEY, "site", F.posexplode(split).alias("position", "line"))
         .withColumn("line", F.btrim("line", F.lit(_PADDING)))
         .where("line != ''")
         .withColumn("line", F.xxhash64("line"))
