@@ -1,6 +1,7 @@
 """Streams give their batch result whatever the arrival order, batch borders and stops."""
 
 import itertools
+import os
 import random
 from datetime import timedelta
 
@@ -137,6 +138,25 @@ def test_the_live_histogram_counts_a_row_or_sets_it_aside(spark, tmp_path, idle_
     assert sum(count for (count,) in tuples(result, "requests")) == 7 - len(late)
 
 
+@pytest.mark.parametrize(
+    ("job_type", "column", "expected"),
+    [(RateLimiter, "allowed", [False, True, True]), (LatencyHistogram, "requests", [3])],
+)
+@pytest.mark.parametrize(("batch_bytes", "n_batches"), [(1, 2), (0, 1)])
+def test_a_backlog_is_cut_into_batches_with_the_same_result(
+    spark, tmp_path, job_type, column, expected, batch_bytes, n_batches
+):
+    for part, rows in enumerate([[request(1, 0), request(2, 1)], [request(3, 2)]]):
+        write_table(tmp_path, "request_log", rows, part)
+        os.utime(f"{table_path(str(tmp_path), 'request_log')}/part-{part}.parquet", (1, 1 + part))
+    settings = Settings(max_requests=2, stream_batch_bytes=batch_bytes)
+    job = job_type(spark, f"{tmp_path}/out", settings)
+    running = job.start(str(tmp_path))
+    running.awaitTermination()
+    assert sum(progress.numInputRows > 0 for progress in running.recentProgress) == n_batches
+    assert sorted(value for (value,) in tuples(job.result(), column)) == expected
+
+
 def test_a_batch_is_read_from_its_source_once(spark, tmp_path):
     start = at("2024-01-01")
     rows = [(start + n * HOUR, "a", "local_csv", start + 9 * HOUR) for n in range(10)]

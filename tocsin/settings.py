@@ -23,6 +23,7 @@ _RANGES = {
     "window_seconds": (1, 3600),
     "slo_p95_seconds": (0.01, 30.0),
     "slo_error_rate": (0.0, 1.0),
+    "stream_batch_bytes": (0, math.inf),
     "stream_retention_seconds": (0, math.inf),
 }
 # How CSV times are written: as local wall times, with an offset, or either, told apart by value.
@@ -48,6 +49,7 @@ class Settings:
     alert_type: str = "air_raid"
     history_regions: Sequence[int] | None = None  # The region_uid values to load; None for all.
     strict: bool = False
+    stream_batch_bytes: int = 256 << 30  # The most input that a micro-batch takes; 0 for no bound.
 
     # Output
     target: str = "alert_count"  # What prepared tables call the count and its lags.

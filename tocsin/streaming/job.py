@@ -24,16 +24,12 @@ from tocsin.settings import DEFAULTS, Settings
 from tocsin.sinks.tables import Table
 from tocsin.sources.tables import stream_table
 
-BYTES_PER_BATCH = 256 << 30
-
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its tables in one ``folder``."""
 
-    # The table that the job reads. One that depends on time order takes all that has landed as
-    # one batch, since the files need not follow that order.
+    # The table that the job reads, oldest files first and `stream_batch_bytes` at a time.
     SOURCE: str
-    NEEDS_TIME_ORDER = False
     OUTPUT_MODE = "append"
     # Whether `process` reads its batch more than once, in which case the batch is cached for it.
     REREADS_BATCH = True
@@ -57,8 +53,7 @@ class StreamJob(ABC):
 
     def start(self, data_dir: str, every: str | None = None) -> StreamingQuery:
         """Start or resume on a data folder. Polls ``every`` interval, or stops once caught up."""
-        batch_size = None if self.NEEDS_TIME_ORDER else BYTES_PER_BATCH
-        stream = stream_table(self.spark, data_dir, self.SOURCE, batch_size)
+        stream = stream_table(self.spark, data_dir, self.SOURCE, self.settings.stream_batch_bytes)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)

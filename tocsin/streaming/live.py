@@ -27,7 +27,6 @@ class LatencyHistogram(StreamJob):
     """
 
     SOURCE = "request_log"
-    NEEDS_TIME_ORDER = True
     OUTPUT_MODE = "update"
     REREADS_BATCH = False
 

@@ -142,7 +142,6 @@ class RateLimiter(StreamJob):
     """
 
     SOURCE = "request_log"
-    NEEDS_TIME_ORDER = True
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
         super().__init__(spark, folder, settings)
