@@ -62,6 +62,22 @@ def test_random_texts_of_two_letters(spark, length):
     assert_exact(spark, texts, length)
 
 
+def test_stripping_takes_whole_characters(spark):
+    draw = random.Random(5)
+    # These share leading or trailing bytes, so that many repeats begin or end inside a character.
+    texts = ["".join(draw.choices("aéèĩ€₭😀😁🐀", k=draw.randrange(150))) for _ in range(60)]
+    rows = [*ODD_ROWS[:3], *ODD_ROWS[4:], *((100 + n, text, "a") for n, text in enumerate(texts))]
+    expected, n_cut_characters = [], 0
+    for (doc_id, text, source), (runs, kept) in zip(rows, brute_force([r[1] for r in rows], 16)):
+        data, cuts = (text or "").encode(), [0, *(end for run in runs for end in run), None]
+        left = "".join(data[a:b].decode(errors="ignore") for a, b in zip(cuts[::2], cuts[1::2]))
+        n_cut_characters += left.encode() != kept
+        expected.append((doc_id, text and left, source))
+    assert n_cut_characters > 10
+    stripped = suffix_dedup.strip_repeats(documents(spark, rows), 16)
+    assert tuples(stripped) == tuples(documents(spark, expected))
+
+
 def test_too_short_a_threshold_is_refused(spark):
     with pytest.raises(ValueError, match="at least"):
         suffix_dedup.remove_repeats(documents(spark, []), 15)

@@ -28,6 +28,7 @@ from tocsin.operators.joins import lookup_join
 MIN_LENGTH = 200
 # The windows of a core with more occurrences are spread over all tasks instead of compared in one.
 HOT_CORE = 100
+_LONGEST_CHARACTER = 4
 
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -38,6 +39,41 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     occurrences go, also overlapping ones within a text and those in repeated rows. Matches never
     cross documents. Null counts as empty, and a text shorter than ``min_length`` stays whole.
     """
+    removed = F.col("removed")
+    kept = _without(F.coalesce("row.text", F.lit("")).cast("binary"), removed).cast("binary")
+    return unpacked(_with_removed(docs, min_length), removed=removed, kept_bytes=kept)
+
+
+def strip_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+    """Like ``remove_repeats``, but adds no column and cuts ``text`` itself, which stays valid.
+
+    A character goes if any of its bytes does. A null text stays null, and every row is returned,
+    even if nothing is left of it.
+    """
+
+    def stripped(data: Column) -> Column:
+        def is_border(at: Column) -> Column:
+            return ~data.substr(at + 1, F.lit(1)).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+
+        def widened(span: Column, name: str, step: int) -> Column:
+            nearby = F.sequence(span[name], span[name] + step * (_LONGEST_CHARACTER - 1))
+            return F.coalesce(F.get(F.filter(nearby, is_border), 0), span[name]).alias(name)
+
+        def to_characters(span: Column) -> Column:
+            return F.struct(widened(span, "start", -1), widened(span, "end", 1))
+
+        return _without(data, F.transform("removed", to_characters))
+
+    text = let(F.col("row.text").cast("binary"), stripped)
+    return unpacked(_with_removed(docs, min_length), text=F.when(F.isnotnull("row.text"), text))
+
+
+def _without(data: Column, spans: Column) -> Column:
+    return F.array_join(between_spans(data, spans).cast("array<string>"), "")
+
+
+def _with_removed(docs: DataFrame, min_length: int) -> DataFrame:
+    """The ``packed`` documents with their ``removed`` runs."""
     if min_length < SMALLEST_WINDOW:
         raise ValueError(f"min_length must be at least {SMALLEST_WINDOW}")
     tied = _tied_anchors(docs, min_length)
@@ -49,10 +85,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
     )
     marked = lookup_join(packed(docs, **text_key()), removals, TEXT_KEY, ["doc_id"], "left")
-    removed = F.coalesce("removed", F.array())
-    pieces = between_spans(F.coalesce("row.text", F.lit("")).cast("binary"), removed)
-    kept = F.array_join(pieces.cast("array<string>"), "").cast("binary")
-    return unpacked(marked, removed=removed, kept_bytes=kept)
+    return marked.withColumn("removed", F.coalesce("removed", F.array()))
 
 
 def _tied_anchors(docs: DataFrame, min_length: int) -> DataFrame:
