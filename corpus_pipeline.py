@@ -6,12 +6,16 @@ that the stage before it kept. All but the last return the columns of ``document
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.llm import line_dedup, mixing, queries, simhash, toxicity
 from tocsin.llm.corpus import read_documents, read_labels
 from tocsin.llm.scratch import stored
+from tocsin.session import build_session
+from tocsin.sinks.commits import OutputFolder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +59,26 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in leading:
         docs = stored(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result in a folder of its name below ``output``.
+
+    A stage that an earlier run completed there is not done again, so a job that was stopped goes
+    on with the stage that it was in. Another corpus therefore needs another ``output``.
+    """
+    docs = read_documents(spark, sf_dir)
+    for name, stage in STAGES:
+        folder = OutputFolder(spark, f"{output}/{name}")
+        if not folder.live():
+            folder.replace(stage(spark, docs, sf_dir).write.parquet)
+        docs = spark.read.parquet(folder.current())
+    return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder of documents and labels")
+    parser.add_argument("--output", required=True, help="where the stages keep their results")
+    given = parser.parse_args()
+    run_resumable(build_session("corpus pipeline"), given.data, given.output)
