@@ -74,5 +74,26 @@ def test_the_mix_repeats_documents_and_all_are_tokenized(outputs):
     assert all(row["n_tokens"] == len(row["token_ids"]) for row in tokenized)
 
 
+def test_a_stopped_run_resumes_at_the_stage_that_failed(spark, tmp_path, monkeypatch):
+    folder, started = write_corpus(tmp_path, [(1, "text", "a")], []), []
+
+    def appending(name, suffix):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            return docs.withColumn("text", F.concat("text", suffix))
+
+        return name, stage
+
+    def run(last_suffix):
+        stages = [appending("first", F.lit(" 1")), appending("second", last_suffix)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return dicts(corpus_pipeline.run_resumable(spark, folder, str(tmp_path / "out")))
+
+    with pytest.raises(Exception, match="stopped"):
+        run(F.raise_error("stopped"))
+    assert [row["text"] for row in run(F.lit(" 2"))] == ["text 1 2"]
+    assert started == ["first", "second", "second"]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert dicts(corpus_pipeline.run(spark, write_corpus(tmp_path, [], []))) == []
