@@ -69,6 +69,18 @@ def test_the_fast_form_equals_the_sum_over_pairs():
     assert machine.probabilities(rows) == pytest.approx(1 / (1 + np.exp(-np.array(log_odds))))
 
 
+@pytest.mark.parametrize("n_terms", [0, 5])
+def test_a_saved_model_loads_unchanged(spark, tmp_path, n_terms):
+    draw = np.random.default_rng(0)
+    machine = FactorizationMachine(*(draw.normal(size=n) for n in (1, n_terms, (n_terms, 3))))
+    model = toxicity.ToxicityModel(np.arange(n_terms, dtype=np.int32), machine)
+    model.save(spark, str(tmp_path / "model"))
+    loaded = toxicity.ToxicityModel.load(spark, str(tmp_path / "model"))
+    np.testing.assert_array_equal(loaded.terms, model.terms, strict=True)
+    for name, values in vars(machine).items():
+        np.testing.assert_array_equal(getattr(loaded.machine, name), values, strict=True)
+
+
 def test_odd_rows_and_labels_and_the_end_of_a_long_text(spark):
     taught = [(100 + n, prose(100 + n, 20) + " grub" * (n % 4 == 0), "a") for n in range(200)]
     labels = [(doc_id, int(text.endswith("grub"))) for doc_id, text, _ in taught]

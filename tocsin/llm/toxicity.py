@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.llm.corpus import whole_text
@@ -21,6 +21,7 @@ from tocsin.llm.factorization import FactorizationMachine, Fitting
 from tocsin.llm.scratch import stored
 
 THRESHOLD = 0.7
+MAX_EXAMPLES = 40_000
 _TERM_BITS = 24
 _STEM_LENGTHS = (4, 6)
 # The G statistic that chance exceeds for one term in a thousand.
@@ -49,6 +50,21 @@ class ToxicityModel:
 
         return toxicity(_features(hashed_terms(text), self.terms))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new ``path``, as a Parquet table of one row."""
+        arrays = {"terms": self.terms, **vars(self.machine)}
+        row = {name: [values.ravel()] for name, values in arrays.items()}
+        table = pa.table(row | {"rank": [self.machine.factors.shape[1]]})
+        spark.createDataFrame(table).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """The model that ``save`` wrote to ``path``."""
+        row = spark.read.parquet(path).first()
+        factors = np.reshape(row.factors, (len(row.terms), row.rank))
+        machine = FactorizationMachine(np.array(row.bias), np.array(row.weights), factors)
+        return cls(np.array(row.terms, np.int32), machine)
+
 
 def hashed_terms(text: Column) -> Column:
     """The distinct hashes of a text's lower-cased words, and of their stems for unseen forms."""
@@ -70,7 +86,7 @@ def hashed_terms(text: Column) -> Column:
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    max_examples: int = 40_000,
+    max_examples: int = MAX_EXAMPLES,
     max_terms: int = 16_384,
     fitting: Fitting = Fitting(),
 ) -> ToxicityModel:
