@@ -92,8 +92,17 @@ class ModelRegistry:
 
     def _next_version(self, models: DataFrame) -> str:
         """The present UTC time, or a later one if a stored version would not sort before it."""
-        earlier = self.versions().join(models, "model_name", "left_semi")
-        (stored,) = earlier.agg(F.max("model_version")).first()
+        latest = (
+            self.versions()
+            .selectExpr(*VERSION_KEY, "false AS is_new")
+            .union(models.selectExpr("model_name", "NULL", "true"))
+            .groupBy("model_name")
+            .agg(F.max("model_version").alias("version"), F.max("is_new").alias("is_new"))
+            .where("is_new")
+            .orderBy(F.desc("version"))
+            .first()
+        )
+        stored = latest.version if latest else None
         now = datetime.now(UTC).strftime(_VERSION)
         if stored is None or stored < now:
             return now

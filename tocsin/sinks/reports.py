@@ -155,7 +155,7 @@ def _write_document(lines: DataFrame, order: Sequence[str], path: str, suffix: s
     name = f"{path.rstrip('/').rpartition('/')[2]}.{suffix}"
 
     def write(commit: str) -> None:
-        lines.repartition(1).sortWithinPartitions(*order).select("line").write.text(commit)
+        lines.coalesce(1).sortWithinPartitions(*order).select("line").write.text(commit)
         folder.name_part_file(commit, name)
 
     return f"{folder.replace(write)}/{name}"
