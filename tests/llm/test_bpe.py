@@ -59,6 +59,15 @@ def test_any_text_matches_the_library(text):
     assert list(ENCODER.encode([text])) == [packed(EXPECTED(text))]
 
 
+def test_forgetting_pieces_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(bpe, "_PIECES_AT_ONCE", 50)
+    monkeypatch.setattr(bpe, "_REMEMBERED_BYTES", 4_000)
+    texts = [prose(seed % 9, 7 * (seed % 6)) for seed in range(120)]
+    encoder = bpe.Encoder(RANKS, bpe.SPLIT_PATTERN)
+    assert list(encoder.encode(texts)) == [packed(EXPECTED(text)) for text in texts]
+    assert list(encoder.encode([])) == []
+
+
 @pytest.mark.parametrize("character_class", [r"\p{L}", r"\p{N}", r"\s"])
 def test_every_code_point_is_classed_as_by_the_library(character_class):
     text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))

@@ -14,18 +14,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tocsin.llm.corpus import use_small_batches
 from tocsin.llm.pieces import SPLIT_PATTERN, Splitter
 from tocsin.llm.prefix_table import PrefixTable, shared_length
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 _ID = np.dtype("<i4")
-_PIECES_AT_ONCE = 300_000
-_IDS_AT_ONCE = 500_000
-_REMEMBERED_BYTES = 80 << 20
-_BYTES_PER_REMEMBERED_PIECE = 160
+_ENCODED_PIECES = pa.schema({"piece": pa.binary(), "ids": pa.list_(pa.int32())})
+_PIECES_AT_ONCE = 75_000
+_IDS_AT_ONCE = 250_000
+_REMEMBERED_BYTES = 20 << 20
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -47,6 +49,7 @@ class Tokenizer:
     ) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
+        use_small_batches(spark)
         self.ranks = spark.sparkContext.broadcast(dict(ranks))
         self.pattern = pattern
 
@@ -95,8 +98,7 @@ class Encoder:
         self._ranks = ranks
         self._split = Splitter(pattern).split
         self._table = PrefixTable(ranks)
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._known = _ENCODED_PIECES.empty_table()
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each text."""
@@ -117,24 +119,38 @@ class Encoder:
         after = shared_length(old[before:][::-1], new[before:][::-1])
         changed = [len("".join(old[:count]).encode()) for count in (before, len(old) - after)]
         first, end = np.searchsorted(np.cumsum([len(token) for token in tokens]), changed, "right")
-        ids = [self._ranks[token] for token in tokens]
-        (middle,) = self._encode_pieces([new[before : len(new) - after]])
-        return _packed(ids[:first]) + middle + _packed(ids[end:])
+        ids = [self._ranks[token] for token in tokens[:first]]
+        for piece in new[before : len(new) - after]:
+            ids += self._ids_of(piece.encode())
+        return _packed(ids + [self._ranks[token] for token in tokens[end:]])
 
     def _encode_pieces(self, texts: list[list[str]]) -> list[bytes]:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
+        # Arrow's allocator would otherwise keep what the last call freed for the worker's life.
+        pa.default_memory_pool().release_unused()
+        lists = pa.array(texts, pa.list_(pa.binary()))
+        encoded = self._encoded(lists.values.unique())
+        ids = encoded["ids"].take(pc.index_in(lists.values, encoded["piece"])).combine_chunks()
+        text_starts = ids.offsets.take(lists.offsets).to_numpy()
+        return [text.tobytes() for text in np.split(ids.values.to_numpy(), text_starts)[1:-1]]
+
+    def _encoded(self, pieces: pa.Array) -> pa.Table:
+        """Distinct ``pieces`` with their ids. Those of earlier calls are looked up.
+
+        They are remembered in an Arrow table, which takes a quarter of a dictionary's memory.
+        """
+        found = self._known.filter(pc.is_in(self._known["piece"], pieces))
         # In sorted order a piece mostly appends a few bytes to a prefix of the one before.
-        for piece in sorted(set().union(*texts).difference(self._known)):
-            data = piece.encode()
-            if data in self._ranks:
-                ids = [self._ranks[data]]
-            else:
-                self._table.rewrite(data)
-                ids = self._table.token_ids()
-            self._known[piece] = _packed(ids)
-            self._known_bytes += _BYTES_PER_REMEMBERED_PIECE + len(data) + _ID.itemsize * len(ids)
-        return [b"".join(map(self._known.__getitem__, pieces)) for pieces in texts]
+        new = pieces.filter(pc.invert(pc.is_in(pieces, found["piece"]))).sort()
+        computed = pa.table([new, list(map(self._ids_of, new.to_pylist()))], _ENCODED_PIECES)
+        remembered = self._known if self._known.nbytes < _REMEMBERED_BYTES else found
+        self._known = pa.concat_tables([remembered, computed])
+        return pa.concat_tables([found, computed])
+
+    def _ids_of(self, piece: bytes) -> list[int]:
+        if piece in self._ranks:
+            return [self._ranks[piece]]
+        self._table.rewrite(piece)
+        return self._table.token_ids()
 
 
 class Decoder:

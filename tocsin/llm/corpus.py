@@ -9,6 +9,8 @@ from tocsin.sources.tables import table_path
 
 # The columns that stand for a text where the text itself would be too large to move.
 TEXT_KEY = ["text_hash", "n_bytes"]
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 << 20
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +23,16 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "labels"))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python two megabytes at a time, unless it sets its own size.
+
+    Texts fill Spark's default batch of 64 MB, and each task holds several copies of a batch outside
+    the heap. The setting is read when a plan runs, so it stays in force; it changes no result.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
     return F.coalesce(F.col("text"), F.lit(""))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.llm.components import connected_components
-from tocsin.llm.corpus import TEXT_KEY, packed, text_key, unpacked
+from tocsin.llm.corpus import TEXT_KEY, packed, text_key, unpacked, use_small_batches
 from tocsin.llm.gray_index import GrayIndex
 from tocsin.llm.scratch import stored
 from tocsin.operators.joins import lookup_join
@@ -78,6 +78,7 @@ def drop_near_duplicates(
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    use_small_batches(docs.sparkSession)
     fingerprint = simhash(F.col("text"), shingle_words)
     return stored(packed(docs, fingerprint=fingerprint, **text_key()).drop("row"))
 

@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tocsin.llm.corpus import whole_text
+from tocsin.llm.corpus import use_small_batches, whole_text
 from tocsin.llm.expressions import let
 from tocsin.llm.factorization import FactorizationMachine, Fitting
 from tocsin.llm.scratch import stored
@@ -96,6 +97,7 @@ def fit_toxicity(
     most about the label. Labels with a null or without a document are ignored. Copies of a text
     count once, and as toxic if any label says so. Without examples every text scores 0.5.
     """
+    use_small_batches(docs.sparkSession)
     order = [F.xxhash64("doc_id", F.lit(fitting.seed)), "doc_id"]
     sample = (
         labels.select("doc_id", F.col("toxic").cast("int"))
@@ -133,12 +135,14 @@ def score_toxicity(
 
     The text is the only input. A null or empty one gets the score of a text without known terms.
     """
+    use_small_batches(docs.sparkSession)
     scored = docs.withColumn("score", model.score(whole_text()))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score below ``threshold``, unchanged."""
+    use_small_batches(docs.sparkSession)
     return docs.where(model.score(whole_text()) < threshold)
 
 
@@ -176,9 +180,8 @@ def _features(hashes: Column, terms: np.ndarray) -> Column:
 
     @F.arrow_udf("array<int>")
     def known_terms(lists: pa.Array) -> pa.Array:
-        number_of = np.full(1 << _TERM_BITS, -1, np.int32)
-        number_of[terms] = np.arange(len(terms))
-        numbers = (number_of[row] for row in _as_numpy_rows(lists))
+        found = pc.index_in(lists.values, pa.array(terms, pa.int32())).fill_null(-1)
+        numbers = _as_numpy_rows(pa.ListArray.from_arrays(lists.offsets, found))
         return pa.array([row[row >= 0] for row in numbers], pa.list_(pa.int32()))
 
     return known_terms(hashes)
