@@ -1,10 +1,12 @@
 """Properties of the plans that decide whether a query scales."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from tocsin.models import naive
+from tocsin.operators import serving
 from tocsin.operators.resample import SeriesSet, regional_counts
 from tocsin.queries import forecasting, inference, ingestion, lifecycle, series, service
 from tocsin.queries.common import archive_events
@@ -28,6 +30,15 @@ def test_gap_filled_rows_are_never_shuffled(plan_of, query):
     assert shuffled and not any(re.search("hour_start|alert_count", row) for row in shuffled)
 
 
+def test_feature_rows_meet_their_version_without_a_shuffle(spark, data_dir, plan_of, monkeypatch):
+    store = Mock(wraps=serving.materialize_columnar)
+    monkeypatch.setattr(serving, "materialize_columnar", store)
+    inference.forecast_backfill_job(spark, data_dir)
+    (versioned,) = store.call_args.args
+    shuffled = re.findall(r"Exchange\nInput .*", plan_of(lambda *_: versioned))
+    assert shuffled and not any("alert_count" in row for row in shuffled)
+
+
 def test_overall_models_read_no_regional_rows_and_shuffle_nothing(plan_of):
     def overall_scores(spark, data_dir):
         stored = SeriesSet.from_counts(regional_counts(archive_events(spark, data_dir)))

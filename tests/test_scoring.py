@@ -14,6 +14,7 @@ from tocsin.models import bulk
 from tocsin.operators import scoring
 from tocsin.operators.validation import ValidationError
 from tocsin.plans.score import backfill_forecasts, score_requests
+from tocsin.settings import Settings
 from tocsin.sinks.tables import read_published
 from tocsin.sources.forecast_requests import parse_requests
 
@@ -103,6 +104,30 @@ def test_each_past_hour_meets_the_version_in_force(spark, registry, tmp_path):
         backfill_forecasts(features.drop("is_weekend"), versions, promotions, str(tmp_path))
 
 
+def test_backfill_of_null_and_repeated_rows_and_of_a_shared_model(spark, tmp_path):
+    stored = {**version("1", staircase(3), ["hour"]), "model_name": "boosted_a"}
+    promoted = [
+        (1, "boosted_a", "1", None),
+        (2, "boosted_a", None, TEN + HOUR),
+        (3, None, "1", TEN),
+        (4, "another_b", "1", TEN),
+        (5, "boosted_*", "1", TEN),
+    ]
+    times = {0: None, 1: TEN, 2: TEN, 3: TEN + HOUR}
+    rows = [(name, time, n, 2) for name in ("*", "a", "b", None) for n, time in times.items()]
+    forecasts = backfill_forecasts(
+        frame(spark, "series_name STRING, hour_start TIMESTAMP, alert_count LONG, hour INT", rows),
+        frame(spark, "model_versions", [stored] * 2),
+        frame(spark, "model_promotions", promoted * 2),
+        str(tmp_path),
+        Settings(production_model="boosted_a"),
+    )
+    outcomes = [(0, "1", 2.5), (1, "1", 2.5), (2, "1", 2.5), (3, None, None)]
+    assert tuples(forecasts, "series_name", "alert_count", "model_version", "prediction") == [
+        (name, *outcome) for name in "*a" for outcome in outcomes
+    ]
+
+
 def test_sharded_and_inline_predictions_equal_a_plain_walk(spark):
     linear = {"base_score": 1.0, "trees": [], "slopes": [{"feature": "hour", "slope": -2.0}]}
     artifacts = {"deep": staircase(30), "flat": staircase(0), "linear": linear}

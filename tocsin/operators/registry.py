Find each hour's model version without shuffling the feature rows

Symptom: forecast_backfill_job wrote and read 414 MB of shuffle for 54 MB of input.
Evidence: 59 MB of it moved all 2.8M gap-filled feature rows from series to model partitions, only to sort them in among the promotions.
Fix: Promotions become one timeline per series, with at most one entry an hour. It is merge-joined to the feature rows where they already lie, and each row finds its entry by binary search. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1350 -> 1149 s, shuffle 3.72 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.22 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 638 -> 738 MB; at 6 GB of input CPU 5874 -> 5620 s, shuffle 26.40 -> 12.35 GB, spill 2.82 -> 2.90 GB, read 4.82 -> 7.21 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 1409 -> 1141 MB; with hot keys, at 1 GB of input CPU 1079 -> 1116 s, shuffle 3.42 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.18 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 671 -> 705 MB.

@@ -22,14 +22,23 @@ VERSION_KEY = ["model_name", "model_version"]
 PROMOTION_ORDER = ("promoted_at", "promotion_id")
 # Testing one field of the artifact spares reading its trees.
 IS_LOADABLE = "feature_columns IS NOT NULL AND artifact.base_score IS NOT NULL"
+_REGIONAL_PREFIX = "boosted_"
 
 
 def model_of_series(production_model: str = DEFAULTS.production_model) -> Column:
     """The name of the model that forecasts ``series_name``."""
-    regional = F.concat(F.lit("boosted_"), "series_name")
+    regional = F.concat(F.lit(_REGIONAL_PREFIX), "series_name")
     return F.when(F.col("series_name") == OVERALL, production_model).otherwise(regional)
 
 
+def with_series(models: DataFrame, production_model: str = DEFAULTS.production_model) -> DataFrame:
+    """A copy of each row for each ``series_name`` that its ``model_name`` forecasts, if any."""
+    region = F.substr("model_name", F.lit(len(_REGIONAL_PREFIX) + 1))
+    candidates = F.explode(F.array_distinct(F.array(F.lit(OVERALL), region)))
+    named = models.withColumn("series_name", candidates)
+    return named.where(model_of_series(production_model) == F.col("model_name"))
+
+
 def loadable(versions: DataFrame) -> DataFrame:
     """The versions that can serve: both their metadata and their model are there."""
     return versions.where(IS_LOADABLE)

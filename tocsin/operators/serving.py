@@ -13,6 +13,7 @@ from tocsin.functions.prediction import feature_map, predict
 from tocsin.models import bulk
 from tocsin.operators import degradation, holdout, registry
 from tocsin.operators.features import TARGET, feature_names, lag_columns
+from tocsin.operators.ordering import with_prefix_length
 from tocsin.operators.validation import require_columns
 from tocsin.session import materialize, materialize_columnar, spread
 from tocsin.settings import DEFAULTS, Settings
@@ -39,27 +40,8 @@ def forecasts_in_force(
     """
     require_columns(features, ["series_name", "hour_start", TARGET])
     inputs = registry.loadable(versions).select(*registry.VERSION_KEY, "feature_columns")
-    # Only an hour's last promotion can matter, so a timeline is as bounded as a series.
-    almost_an_hour_on = F.timestamp_micros(F.unix_micros("promoted_at") + (HOUR * MICROS - 1))
-    takes_effect = period_start(almost_an_hour_on, HOUR).alias("hour_start")
-    pointer = F.struct("model_version", "feature_columns")
-    changes = (
-        promotions.join(inputs, registry.VERSION_KEY, "left")
-        .groupBy("model_name", takes_effect)
-        .agg(F.max_by(pointer, F.struct(*registry.PROMOTION_ORDER)).alias("pointer"))
-    )
-    so_far = (
-        Window.partitionBy("model_name")
-        .orderBy("hour_start", F.isnull("pointer"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    rows = materialize_columnar(
-        features.withColumn("model_name", registry.model_of_series(settings.production_model))
-        .unionByName(changes, allowMissingColumns=True)
-        .withColumn("pointer", F.last("pointer", ignorenulls=True).over(so_far))
-        .where("series_name IS NOT NULL AND pointer IS NOT NULL")
-        .select(*features.columns, "model_name", "pointer.*")
-    )
+    pointed = promotions.join(inputs, registry.VERSION_KEY, "left")
+    rows = materialize_columnar(_with_pointer(features, _timelines(pointed, settings)))
     needed = [name for (name,) in rows.select(F.explode("feature_columns")).distinct().collect()]
     require_columns(features, needed)
 
@@ -142,3 +124,40 @@ def compare_on_holdout(
         .withColumn("evaluation_type", F.lit("holdout_ab"))
     )
     return degradation.compare(pairs)
+
+
+def _timelines(promotions: DataFrame, settings: Settings) -> DataFrame:
+    """A stored row per series: its model's ``pointers`` in order, and the hour each ``starts``."""
+    # Only an hour's last promotion can matter, so a timeline is as bounded as a series.
+    almost_an_hour_on = F.timestamp_micros(F.unix_micros("promoted_at") + (HOUR * MICROS - 1))
+    takes_effect = _time_rank(period_start(almost_an_hour_on, HOUR)).alias("start")
+    pointer = F.struct("model_version", "feature_columns")
+    by_model = (
+        promotions.groupBy("model_name", takes_effect)
+        .agg(F.max_by(pointer, F.struct(*registry.PROMOTION_ORDER)).alias("pointer"))
+        .groupBy("model_name")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "pointer"))).alias("changes"))
+        .selectExpr("model_name", "changes.start AS starts", "changes.pointer AS pointers")
+    )
+    return materialize(registry.with_series(by_model, settings.production_model))
+
+
+def _with_pointer(features: DataFrame, timelines: DataFrame) -> DataFrame:
+    """The feature rows from their timeline's start on, with the model and pointer then in force."""
+    (longest,) = timelines.agg(F.max(F.size("starts"))).first()
+    # A feature matrix is partitioned and sorted by series, so a merge join leaves it in place.
+    paired = (
+        features.withColumn("_time", _time_rank(F.col("hour_start")))
+        .join(timelines.hint("merge"), "series_name")
+        .where("starts[0] <= _time")
+    )
+    return (
+        with_prefix_length(paired, "_started", "starts", "{} <= _time", longest or 0)
+        .withColumn("pointer", F.expr("pointers[_started - 1]"))
+        .select(*features.columns, "model_name", "pointer.*")
+    )
+
+
+def _time_rank(instant: Column) -> Column:
+    """A number that orders whole seconds as a sort does, with an unknown time first."""
+    return F.coalesce(F.unix_seconds(instant), F.lit(-(2**63)))
