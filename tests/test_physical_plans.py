@@ -7,9 +7,12 @@ import pytest
 
 from tocsin.models import naive
 from tocsin.operators import serving
-from tocsin.operators.resample import SeriesSet, regional_counts
+from tocsin.operators.resample import SeriesSet, all_series, regional_counts
+from tocsin.plans import challenge
+from tocsin.plans.stores import ModelRegistry
 from tocsin.queries import forecasting, inference, ingestion, lifecycle, series, service
 from tocsin.queries.common import archive_events
+from tocsin.settings import DEFAULTS
 
 
 @pytest.fixture
@@ -21,6 +24,13 @@ def plan_of(spark, data_dir, capsys):
     return explain
 
 
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.mark.parametrize(
     "query",
     [series.regional_feature_matrix, forecasting.ar1_holdout, forecasting.seasonal_ar_holdout],
@@ -39,6 +49,17 @@ def test_feature_rows_meet_their_version_without_a_shuffle(spark, data_dir, plan
     assert shuffled and not any("alert_count" in row for row in shuffled)
 
 
+def test_idle_models_are_dropped_before_the_shuffle(plan_of, no_automatic_broadcast, tmp_path):
+    def serving_predictions(spark, data_dir):
+        side = challenge.registered("serving", ModelRegistry(spark, str(tmp_path), data_dir))
+        return side.predict(all_series(archive_events(spark, data_dir)), DEFAULTS)
+
+    plan = plan_of(serving_predictions)
+    (shuffle,) = re.finditer(r"\) Exchange\nInput .*artifact", plan)
+    assert plan.index("Join type: LeftSemi") < shuffle.start()
+    assert not re.search(r"BroadcastExchange\nInput .*(artifact|model_name)", plan)
+
+
 def test_overall_models_read_no_regional_rows_and_shuffle_nothing(plan_of):
     def overall_scores(spark, data_dir):
         stored = SeriesSet.from_counts(regional_counts(archive_events(spark, data_dir)))

@@ -11,7 +11,7 @@ from tests import brute_force
 from tests.support import HOUR, at, frame, tuples
 from tocsin.functions.prediction import predict
 from tocsin.models import bulk
-from tocsin.operators import scoring
+from tocsin.operators import joins, scoring
 from tocsin.operators.validation import ValidationError
 from tocsin.plans.score import backfill_forecasts, score_requests
 from tocsin.settings import Settings
@@ -150,3 +150,17 @@ def test_sharded_and_inline_predictions_equal_a_plain_walk(spark):
     assert sharded.rdd.getNumPartitions() == sum(len(row[3]) for row in rows) // 3
     inline = F.transform("inputs", lambda features: predict(F.col("artifact"), features))
     assert tuples(requests.join(versions, "model_version"), "id", inline) == expected
+
+
+@pytest.mark.parametrize("inputs_per_shard", [1, 100])
+def test_idle_null_and_repeated_versions_in_one_bucket_add_no_rows(
+    spark, monkeypatch, inputs_per_shard
+):
+    monkeypatch.setattr(joins, "KEY_BUCKETS", 1)
+    stored = {"1": staircase(3), "idle": staircase(3, 100), "incomplete": None, None: staircase(1)}
+    versions = frame(spark, "model_versions", [version(*entry) for entry in stored.items()] * 2)
+    schema = "id INT, model_name STRING, model_version STRING, inputs ARRAY<MAP<STRING, DOUBLE>>"
+    rows = frame(spark, schema, [(i, "boosted_global", "1", [{"hour": i}]) for i in (0, 1, 1)])
+    scored = bulk.with_predictions(rows, versions, ["id"], inputs_per_shard)
+    assert tuples(scored, "id", "predictions") == [(0, [0.5]), (1, [1.5]), (1, [1.5])]
+    assert tuples(bulk.with_predictions(rows.limit(0), versions, ["id"], inputs_per_shard)) == []

Drop idle model versions before their trees are shuffled

Symptom: challenger_ab_job wrote 285 MB and read 307 MB of shuffle for 54 MB of input.
Evidence: 57 MB of it carried the trees of all 30,000 registered versions to a semi-join that kept 517.
Fix: Bulk scoring filters the registry at the scan by the hash buckets of the versions in use, and shuffles what is left once. Only bucket numbers are broadcast, 524,288 at most for any data size; an idle version in a shared bucket gives no rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 946 -> 784 s, shuffle 2.92 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.93 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 638 -> 738 MB; at 6 GB of input CPU 3789 -> 2844 s, shuffle 19.19 -> 7.37 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 5.59 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 887 -> 870 s, shuffle 2.70 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.92 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 671 -> 705 MB.

@@ -2,7 +2,8 @@
 
 The registry grows with the data, so it is never broadcast. Rows are co-grouped with their model
 version instead, and a popular version's rows are split into shards of bounded size. A model then
-travels once per shard, and its trees are walked for all of the shard's rows together.
+travels once per shard, and its trees are walked for all of the shard's rows together. Versions
+that no row names are weeded out where they are read.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType
 
-from tocsin.operators.joins import with_shards
+from tocsin.operators.joins import possible_matches, with_shards
 from tocsin.operators.registry import VERSION_KEY
 from tocsin.session import materialize, spread
 
@@ -37,7 +38,7 @@ def with_predictions(
     Every row names a loadable version. ``rows`` is read twice and should be cheap to read.
     """
     sizes = materialize(rows.groupBy(*VERSION_KEY).agg(F.sum(F.size("inputs")).alias("count")))
-    in_use = versions.join(sizes, VERSION_KEY, "left_semi").select(*VERSION_KEY, "artifact")
+    in_use = possible_matches(versions.select(*VERSION_KEY, "artifact"), sizes, VERSION_KEY)
     total, largest = (count or 0 for count in sizes.agg(F.sum("count"), F.max("count")).first())
     sides, group = (rows, in_use), VERSION_KEY
     if largest > inputs_per_shard:
@@ -49,6 +50,8 @@ def with_predictions(
     arrow_schema = to_arrow_schema(schema)
 
     def score_shard(shard: pa.Table, model: pa.Table) -> pa.Table:
+        if not shard.num_rows:  # An idle version that shares its bucket with one in use.
+            return arrow_schema.empty_table()
         # A fixed row order makes later sums repeatable, so that two equal models tie exactly.
         shard = shard.sort_by([(name, "ascending") for name in salt])
         inputs = shard["inputs"].combine_chunks()

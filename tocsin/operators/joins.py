@@ -13,6 +13,7 @@ ROWS_PER_SHARD = 500_000
 MAX_BROADCAST_BYTES = 32 << 20
 # What a broadcast row costs beyond the text of its values.
 _ROW_OVERHEAD_BYTES = 64
+KEY_BUCKETS = MAX_BROADCAST_BYTES // _ROW_OVERHEAD_BYTES
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -21,6 +22,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.selectExpr(size).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
+def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Without shuffling ``rows``, keep all whose ``keys`` are in ``wanted``, and some others.
+
+    Only the numbers of the hash buckets that hold a wanted key are broadcast: ``KEY_BUCKETS`` at
+    most, whatever the size of either table. The other rows that stay share such a bucket.
+    """
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    bucket = F.pmod(key_hash, F.lit(KEY_BUCKETS))
+    occupied = wanted.select(bucket.alias("_bucket")).distinct()
+    return rows.join(F.broadcast(occupied), bucket == F.col("_bucket"), "left_semi")
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: Sequence[str], how: str = "inner"
 ) -> DataFrame:
