Deduplicate and count alerts in one shuffle

Symptom: chronological_split wrote 191 MB and read 213 MB of shuffle for 42 MB of input.
Evidence: Deduplicating by instant and region (102 MB) scattered each region's hour over all tasks, so counting moved 3.5M partial counts again (67 MB).
Fix: distinct_events shuffles by region and hour, which the hourly counts reuse. One more scan of the two key columns finds partitions that a burst or many repeats would crowd, and their rows are still deduplicated by the whole key.
Effect: at 1 GB of input CPU 707 -> 652 s, shuffle 2.01 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.88 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 638 -> 738 MB; at 6 GB of input CPU 2814 -> 2534 s, shuffle 13.07 -> 5.43 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 5.23 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 636 -> 630 s, shuffle 1.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.88 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 671 -> 705 MB.

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from tocsin.functions.clock import utc_date
+from tocsin.functions.clock import HOUR, period_index, utc_date
 
 EVENT_KEY = ("started_at", "region")
 _EXAMPLES = 5
+# A partition is crowded above this many rows, and this many times an even share of the alerts.
+_CROWDED_ROWS = 10_000
+_CROWDED_SHARE = 1.25
 
 
 class ValidationError(ValueError):
@@ -58,8 +61,22 @@ def invalid_rows(rows: DataFrame) -> DataFrame:
 
 
 def distinct_events(rows: DataFrame) -> DataFrame:
-    """Each alert once: the distinct ``(started_at, region)`` pairs of the valid rows."""
-    return valid_rows(rows).select(*EVENT_KEY).distinct()
+    """Each alert once: the distinct ``(started_at, region)`` pairs of the valid rows.
+
+    Rows are shuffled by region and hour, so that counting them by both takes no second shuffle.
+    Those that would crowd a partition, such as a burst or many repeats, are thinned in place and
+    shuffled by the whole pair instead. ``rows`` are measured for this and should be cheap to read.
+    """
+    events = valid_rows(rows).select(*EVENT_KEY)
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partition = F.pmod(F.hash(*_region_and_hour()), F.lit(n_partitions))
+    crowded = _crowded_partitions(events, partition, n_partitions)
+    if not crowded:
+        return _distinct_by_hour(events)
+    if len(crowded) == n_partitions:
+        return events.distinct()
+    is_crowded = partition.isin(crowded)
+    return _distinct_by_hour(events.where(~is_crowded)).union(events.where(is_crowded).distinct())
 
 
 def fault_counts(
@@ -113,6 +130,35 @@ def duplicated_alerts(archive: DataFrame) -> DataFrame:
     )
 
 
+def _region_and_hour() -> list[Column]:
+    return [F.col("region"), period_index("started_at", HOUR)]
+
+
+def _crowded_partitions(events: DataFrame, partition: Column, n_partitions: int) -> list[int]:
+    """The numbers of the partitions that would get too many rows."""
+    alerts = F.approx_count_distinct(F.xxhash64(*EVENT_KEY), rsd=0.1)
+    sizes = (
+        events.groupBy(partition.alias("number"))
+        .agg(F.count("*").alias("rows"), alerts.alias("alerts"))
+        .collect()
+    )
+    even_share = sum(size.alerts for size in sizes) / n_partitions
+    limit = max(_CROWDED_ROWS, _CROWDED_SHARE * even_share)
+    return [size.number for size in sizes if size.rows > limit]
+
+
+def _distinct_by_hour(events: DataFrame) -> DataFrame:
+    keys = _region_and_hour()
+    previous = F.lag("started_at").over(Window.partitionBy(*keys).orderBy("started_at"))
+    # The window's own shuffle would be by a hidden column, which no later grouping can reuse.
+    return (
+        events.repartition(*keys)
+        .withColumn("_previous", previous)
+        .where("started_at IS DISTINCT FROM _previous")
+        .drop("_previous")
+    )
+
+
 def _blanks_as_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     texts = [name for name, kind in rows.dtypes if name in columns and kind == "string"]
     return rows.withColumns({name: F.expr(f"nullif({name}, '')") for name in texts})
